@@ -1,0 +1,46 @@
+"""Savitzky-Golay smoothing as a weighted sum that stays inside generated code."""
+
+import math
+from fractions import Fraction
+from functools import cache, reduce
+from operator import add
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyframe.functions.arrays import double_array
+
+# The trend line of the daily charts is a quadratic fitted to 21 points.
+TREND_WINDOW = 21
+TREND_DEGREE = 2
+
+
+def trend_at(series: Column, index: Column, window: int = TREND_WINDOW, degree: int = TREND_DEGREE) -> Column:
+    """The value at `index` of the least-squares polynomial through the `window` elements centred there.
+
+    Near either end, the first or last `window` elements are fitted. A shorter series has no trend.
+    """
+    weights, divisor = fit_weights(window, degree)
+    start = F.least(F.greatest(index - window // 2, F.lit(0)), F.size(series) - window)
+    place = index - start
+    terms = [double_array(row)[place] * series[start + offset] for offset, row in enumerate(weights)]
+    return F.when(F.size(series) >= window, reduce(add, terms) / float(divisor))
+
+
+@cache
+def fit_weights(window: int, degree: int) -> tuple[list[list[int]], int]:
+    """The symmetric matrix that turns `window` equally spaced values into their fitted values.
+
+    It is returned as whole numbers and their divisor, so that a weighted sum of counts is rounded only once.
+    """
+    if window % 2 == 0 or not 0 <= degree < window:
+        raise ValueError(f"The window must be odd and larger than the degree, not {window} and {degree}.")
+    points = range(window)
+    matrix = [[Fraction(0)] * window for _ in points]
+    for power in range(degree + 1):
+        # The part of this power that the lower ones leave unexplained is the next orthogonal polynomial.
+        rest = [i**power - sum(matrix[i][j] * j**power for j in points) for i in points]
+        norm = sum(value * value for value in rest)
+        matrix = [[matrix[i][j] + rest[i] * rest[j] / norm for j in points] for i in points]
+    divisor = math.lcm(*(weight.denominator for row in matrix for weight in row))
+    return [[int(weight * divisor) for weight in row] for row in matrix], divisor
