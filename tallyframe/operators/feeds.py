@@ -3,22 +3,27 @@
 Batch loads and streams share these operators.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.days import day_file, day_range
 from tallyframe.functions.dates import report_date, update_time
 from tallyframe.functions.labels import NATION
-from tallyframe.operators.relational import conform, fill_zero, sum_or_zero
-from tallyframe.schemas import COUNTRY_HISTORY, STATE_HISTORY
+from tallyframe.operators.relational import conform, fill_zero, overall, sum_or_zero
+from tallyframe.schemas import COUNTRY_HISTORY, STATE_FILE, STATE_HISTORY, WORLD_FILE
 
 # The columns that together name a place in the world feed, and what the results call them.
 WORLD_PLACE_NAMES = {"country_region": "country", "province_state": "province", "admin2": "district"}
 WORLD_PLACE = tuple(WORLD_PLACE_NAMES.values())
 
+# The one column of the state feed that the history stores under another name.
+STATE_RENAMES = {"case_fatality_ratio": "mortality_rate"}
+
 
 def dated(reports: DataFrame) -> DataFrame:
     """The rows of day files, with their report date as `add_date`. Rows of other files are left out."""
@@ -37,6 +42,12 @@ def between_days(reports: DataFrame, first: date | None, last: date) -> DataFram
     return of_days(reports, day_range(first, last))
 
 
+def not_yet_loaded(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows whose `add_date` is later than every one in `history`."""
+    mark = overall(history, F.max("add_date"))
+    return rows.where(mark.isNull() | (F.col("add_date") > mark))
+
+
 def report_days(reports: DataFrame) -> list[date]:
     """The dates of the day files among `reports`, in order. The list is no longer than the calendar."""
     days = dated(reports.select("file_name").distinct())
@@ -51,7 +62,7 @@ def domestic(state_reports: DataFrame) -> DataFrame:
 def state_snapshots(state_reports: DataFrame) -> DataFrame:
     """State history rows: the domestic reports, with a parsed update time and 0 for every missing number."""
     timed = domestic(state_reports).withColumn("last_update", update_time(F.col("last_update"), F.col("add_date")))
-    return fill_zero(conform(timed, STATE_HISTORY, {"case_fatality_ratio": "mortality_rate"}))
+    return fill_zero(conform(timed, STATE_HISTORY, STATE_RENAMES))
 
 
 def country_totals(world_reports: DataFrame, missing_as_zero: bool = False) -> DataFrame:
@@ -88,3 +99,20 @@ def state_counts(state_reports: DataFrame) -> DataFrame:
     rows = domestic(state_reports).withColumnsRenamed({"province_state": "state", "add_date": "date"})
     counted = rows.where(F.col("state").isNotNull() & F.col("confirmed").isNotNull())
     return counted.groupBy("state", "date").agg(F.max("confirmed").alias("confirmed"))
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One of the publisher's series of day files: what is read from a file, and how it reaches which history."""
+
+    name: str
+    file_columns: StructType
+    reports_table: str
+    history_table: str
+    to_history: Callable[[DataFrame], DataFrame]
+
+
+STATE = Feed("state", STATE_FILE, "state_reports", "state_history", state_snapshots)
+WORLD = Feed("world", WORLD_FILE, "world_reports", "country_history", country_totals)
+FEEDS = (STATE, WORLD)
+FEED_NAMES = [feed.name for feed in FEEDS]

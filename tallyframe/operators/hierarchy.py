@@ -16,16 +16,16 @@ def has_county() -> Column:
     return F.col("state").isNotNull() & F.col("county").isNotNull()
 
 
-def place_increments(places: Panel) -> Panel:
+def place_increments(places: Panel, count_unnamed: bool = False) -> Panel:
     """Each place's new cases or deaths per day, from its running totals.
 
-    The increment is 0 on the first day, and on every day for a place without both names. It is null next to a
-    missing total, and negative where a total was corrected downwards.
+    The increment is 0 on the first day, and on every day for a place without both names unless `count_unnamed`.
+    It is null next to a missing total, and negative where a total was corrected downwards.
     """
     zeros = F.array_repeat(F.lit(0).cast("bigint"), len(places.days))
     from_second_day = F.slice("series", 2, len(places.days))
     counted = F.concat(F.slice(zeros, 1, 1), from_second_day)
-    return places.changes().with_series(F.when(has_county(), counted).otherwise(zeros))
+    return places.changes().with_series(F.when(has_county() | count_unnamed, counted).otherwise(zeros))
 
 
 def long_panel(places: Panel) -> DataFrame:

@@ -15,9 +15,14 @@ def latest_snapshot(history: DataFrame) -> DataFrame:
     return history.where(F.col("add_date") == overall(history, F.max("add_date")))
 
 
+def with_region(states: DataFrame) -> DataFrame:
+    """Add to the state list the `region` under which the outlines know each state."""
+    return states.withColumn("region", region_key(F.col("name")))
+
+
 def with_state_names(snapshots: DataFrame, states: DataFrame) -> DataFrame:
     """Join history rows to the state list by `fips`, adding `abbr`, `name` and the outline key `region`."""
-    return snapshots.join(states.withColumn("region", region_key(F.col("name"))), "fips")
+    return snapshots.join(with_region(states), "fips")
 
 
 def state_names(states: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import parse_time, week_start
-from tallyframe.operators.feeds import WORLD_PLACE, WORLD_PLACE_NAMES, dated, world_places
+from tallyframe.operators.feeds import FEED_NAMES, FEEDS, STATE, WORLD, WORLD_PLACE, WORLD_PLACE_NAMES, Feed, dated, world_places
 from tallyframe.operators.relational import join_null_safe, overall, stack
 from tallyframe.operators.series import gaps
-from tallyframe.plans.loads import HISTORY_OF_FEED
 from tallyframe.sources.data_sets import publish
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import new_folder
@@ -46,27 +45,27 @@ def validate_world_reports(spark: SparkSession, tables: str, output: str | None
 def history_gap_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The runs of days on which a state or country, once it has appeared, is missing from its history."""
 
-    def audit(feed: str, name: str) -> DataFrame:
-        history = read_table(spark, tables, HISTORY_OF_FEED[feed])
+    def audit(feed: Feed, name: str) -> DataFrame:
+        history = read_table(spark, tables, feed.history_table)
         last_day = overall(history, F.max("add_date"))
         present = history.select(F.col(name).alias("name"), F.col("add_date").alias("date")).dropna().distinct()
         return gaps(present, ["name"], last_day).withColumns(
             {"n_days": F.datediff("gap_end", "gap_start") + 1, "still_open": F.col("gap_end") == last_day}
         )
 
-    return stack("feed", {"state": audit("state", "province_state"), "world": audit("world", "country")})
+    return stack("feed", {STATE.name: audit(STATE, "province_state"), WORLD.name: audit(WORLD, "country")})
 
 
 def late_file_losses(spark: SparkSession, tables: str) -> DataFrame:
     """The day files published after a later day's file, which a catch-up load may have passed over, and their size."""
-    listed = read_table(spark, tables, "report_files").where(F.col("feed").isin(*HISTORY_OF_FEED))
+    listed = read_table(spark, tables, "report_files").where(F.col("feed").isin(FEED_NAMES))
     files = dated(listed).withColumnRenamed("add_date", "date")
     days = files.groupBy("feed", "date").agg(F.min("published_at").alias("published_at"))
     later_days = Window.partitionBy("feed").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     overtaking = days.select("feed", "date", F.min("published_at").over(later_days).alias("overtaken_at"))
     late = files.join(overtaking, ["feed", "date"]).where(F.col("overtaken_at") < F.col("published_at"))
 
-    reports = {feed: read_table(spark, tables, f"{feed}_reports").select("file_name") for feed in HISTORY_OF_FEED}
+    reports = {feed.name: read_table(spark, tables, feed.reports_table).select("file_name") for feed in FEEDS}
     typed = stack("feed", reports).groupBy("feed", "file_name").agg(F.count("*").alias("typed_rows"))
     raw = read_table(spark, tables, "report_lines").groupBy("file_id").agg(F.count("*").alias("raw_lines"))
     sized = late.join(typed, ["feed", "file_name"], "left").join(raw, "file_id", "left")

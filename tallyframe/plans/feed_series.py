@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.days import day_header, day_range
 from tallyframe.functions.dates import week_start
-from tallyframe.operators.feeds import WORLD_PLACE, domestic, place_counts, report_days, world_places
+from tallyframe.operators.feeds import WORLD_PLACE, domestic, not_yet_loaded, place_counts, report_days, world_places
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.relational import overall
 from tallyframe.operators.series import by_date, carry_forward, with_increments, with_trend
@@ -29,8 +29,7 @@ def state_report_increments(spark: SparkSession, tables: str) -> DataFrame:
     Missing counts were stored as 0, so rows without a positive case total are left out.
     """
     history = read_table(spark, tables, "state_history")
-    mark = overall(history, F.max("add_date"))
-    pending = domestic(read_table(spark, tables, "state_reports")).where(mark.isNull() | (F.col("add_date") > mark))
+    pending = not_yet_loaded(domestic(read_table(spark, tables, "state_reports")), history)
     columns = [F.col("province_state").alias("state"), F.col("add_date").alias("date"), "confirmed", "deaths"]
     totals = (
         history.select(columns)

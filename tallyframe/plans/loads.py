@@ -10,14 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import day_file_name, days_after
-from tallyframe.operators.feeds import (
-    between_days,
-    country_totals,
-    domestic,
-    of_days,
-    report_days,
-    state_snapshots,
-)
+from tallyframe.operators.feeds import FEEDS, STATE, WORLD, Feed, between_days, country_totals, domestic, of_days, report_days
 from tallyframe.operators.relational import stack, sum_or_zero
 from tallyframe.plans.defaults import FIRST_REPORT_DAY, LOAD_AS_OF, RUN_TIME
 from tallyframe.schemas import TABLES
@@ -25,29 +18,32 @@ from tallyframe.sources.history import History
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import new_folder
 
-# The history that each feed is loaded into.
-HISTORY_OF_FEED = {"state": "state_history", "world": "country_history"}
 
+def history_in(spark: SparkSession, output: str | None, feed: Feed) -> History:
+    """A feed's history in the folder `output`, or in a new scratch folder. It need not exist yet."""
+    folder = output or new_folder(spark, "histories")
+    return History(spark, f"{folder}/{feed.history_table}", TABLES[feed.history_table])
 
-def history_in(spark: SparkSession, output: str | None, name: str) -> History:
-    """The history called `name` in the folder `output`, or in a new scratch folder. It need not exist yet."""
-    return History(spark, f"{output or new_folder(spark, 'histories')}/{name}", TABLES[name])
 
-
-def working_copy(spark: SparkSession, tables: str, output: str | None, name: str) -> History:
-    """The history called `name` in `output`, copied from the input tables if it is not there yet."""
-    history = history_in(spark, output, name)
+def working_copy(spark: SparkSession, tables: str, output: str | None, feed: Feed) -> History:
+    """A feed's history in `output`, copied from the input tables if it is not there yet."""
+    history = history_in(spark, output, feed)
     history.recover()
-    history.seed(read_table(spark, tables, name))
+    history.seed(read_table(spark, tables, feed.history_table))
     return history
 
 
+def store_state_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store the state history by day in `output` without loading anything, and return it as read back."""
+    return working_copy(spark, tables, output, STATE).read()
+
+
 def load_state_daily(
     spark: SparkSession, tables: str, output: str | None = None, as_of: date = LOAD_AS_OF
 ) -> DataFrame:
     """Add every state day file after the last loaded day, up to `as_of`, and return the whole history."""
-    history = working_copy(spark, tables, output, "state_history")
-    history.catch_up(read_table(spark, tables, "state_reports"), state_snapshots, as_of)
+    history = working_copy(spark, tables, output, STATE)
+    history.catch_up(read_table(spark, tables, "state_reports"), STATE.to_history, as_of)
     return history.read()
 
 
@@ -55,8 +51,8 @@ def load_world_daily(
     spark: SparkSession, tables: str, output: str | None = None, as_of: date = LOAD_AS_OF
 ) -> DataFrame:
     """Add the country totals of every world day file after the last loaded day, and return the whole history."""
-    history = working_copy(spark, tables, output, "country_history")
-    history.catch_up(read_table(spark, tables, "world_reports"), country_totals, as_of)
+    history = working_copy(spark, tables, output, WORLD)
+    history.catch_up(read_table(spark, tables, "world_reports"), WORLD.to_history, as_of)
     return history.read()
 
 
@@ -68,7 +64,7 @@ def backfill_country_history(
     as_of: date = RUN_TIME.date(),
 ) -> DataFrame:
     """Build the country history from nothing, counting a missing figure as 0 so that it cannot blank a country."""
-    history = history_in(spark, output, "country_history")
+    history = history_in(spark, output, WORLD)
     reports = read_table(spark, tables, "world_reports")
     history.catch_up(reports, lambda pending: country_totals(pending, missing_as_zero=True), as_of, start)
     return history.read()
@@ -81,14 +77,14 @@ def resume_interrupted_load(
 
     Returns control totals of every stored day, and whether it was `replaced`, `added` or `kept`.
     """
-    history = working_copy(spark, tables, output, "state_history")
+    history = working_copy(spark, tables, output, STATE)
     stored = history.days()
     first = history.next_day()
     if first and stored:
         first = min(first, stored[-1])
     reports = read_table(spark, tables, "state_reports")
     reloaded = report_days(domestic(between_days(reports, first, as_of)))
-    history.load(reports, state_snapshots, first, as_of)
+    history.load(reports, STATE.to_history, first, as_of)
 
     day = F.col("add_date")
     outcome = F.when(~day.isin(reloaded), "kept").when(day.isin(stored), "replaced").otherwise("added")
@@ -107,7 +103,7 @@ def resume_interrupted_load(
 
 def load_skipped_days(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the world day files that arrived after the catch-up load had passed their date; returns the new rows."""
-    history = working_copy(spark, tables, output, "country_history")
+    history = working_copy(spark, tables, output, WORLD)
     reports = read_table(spark, tables, "world_reports")
     stored = set(history.days())
     last_day = max(stored, default=date.min)
@@ -118,11 +114,8 @@ def load_skipped_days(spark: SparkSession, tables: str, output: str | None = Non
 
 def high_water_marks(spark: SparkSession, tables: str) -> DataFrame:
     """Each feed's load position: the last day of its history, as `mark`."""
-    marks = {
-        feed: read_table(spark, tables, name).agg(F.max("add_date").alias("mark"))
-        for feed, name in HISTORY_OF_FEED.items()
-    }
-    return stack("feed", marks)
+    mark = F.max("add_date").alias("mark")
+    return stack("feed", {feed.name: read_table(spark, tables, feed.history_table).agg(mark) for feed in FEEDS})
 
 
 def pending_dates(spark: SparkSession, tables: str, as_of: date = LOAD_AS_OF) -> DataFrame:

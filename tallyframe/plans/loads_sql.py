@@ -11,6 +11,8 @@ WITH {WORLD_FEED}, {COUNTRY_ROWS}
 SELECT * FROM country_rows
 WHERE add_date > ALL (SELECT add_date FROM country_history) AND add_date <= DATE '2021-01-28'"""
 
+STORE_STATE_HISTORY = "SELECT * FROM state_history"
+
 LOAD_STATE_DAILY = f"SELECT * FROM state_history UNION ALL SELECT * FROM ({PENDING_STATE_ROWS})"
 
 LOAD_WORLD_DAILY = f"SELECT * FROM country_history UNION ALL SELECT * FROM ({PENDING_COUNTRY_ROWS})"

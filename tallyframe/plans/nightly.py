@@ -12,20 +12,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.feeds import country_totals, state_snapshots
+from tallyframe.operators.feeds import FEEDS, STATE
 from tallyframe.operators.rates import RATE_COLUMNS
 from tallyframe.operators.relational import stack
 from tallyframe.plans.defaults import LOAD_AS_OF
-from tallyframe.plans.loads import working_copy
+from tallyframe.plans.loads import history_in, working_copy
 from tallyframe.plans.maps import publish_maps
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-# For each history, the table of reports that it is loaded from and how they become its rows.
-_LOADS = {"state_history": ("state_reports", state_snapshots), "country_history": ("world_reports", country_totals)}
-
 
 @dataclass(frozen=True)
 class NightlyConfig:
@@ -54,17 +51,18 @@ def run_nightly(spark: SparkSession, config: NightlyConfig) -> DataFrame:
     For a history, `n_rows` counts the rows added; for a map, the vertices that have a rate. Every step can be
     repeated, so a run that was stopped is finished by starting it again.
     """
-    histories, products = {}, {}
-    for name, (reports, to_rows) in _LOADS.items():
-        history = histories[name] = working_copy(spark, config.tables, config.output, name)
-        first = history.catch_up(read_table(spark, config.tables, reports), to_rows, config.as_of)
-        logger.info("Loaded %s from %s to %s", name, first or "the beginning", config.as_of)
+    products = {}
+    for feed in FEEDS:
+        history = working_copy(spark, config.tables, config.output, feed)
+        first = history.catch_up(read_table(spark, config.tables, feed.reports_table), feed.to_history, config.as_of)
+        logger.info("Loaded %s from %s to %s", feed.history_table, first or "the beginning", config.as_of)
         added = history.read_days(first, config.as_of).withColumn("rate", F.lit(None).cast("double"))
-        products[name] = _log_row(added, history.last_day())
+        products[feed.history_table] = _log_row(added, history.last_day())
 
-    mapped_day = histories["state_history"].last_day()
+    state_history = history_in(spark, config.output, STATE)
+    mapped_day = state_history.last_day()
     states, vertices = (read_table(spark, config.tables, name) for name in ("state_dim", "outline_vertices"))
-    maps = publish_maps(histories["state_history"].read_days(mapped_day, mapped_day), states, vertices, config.output)
+    maps = publish_maps(state_history.read_days(mapped_day, mapped_day), states, vertices, config.output)
     logger.info("Mapped the rates of %s", mapped_day)
     for metric in RATE_COLUMNS:
         products[f"{metric}_map"] = _log_row(maps.where(F.col("metric") == metric).dropna(subset="rate"), mapped_day)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.hierarchy import long_panel, roll_up
 from tallyframe.operators.ordering import with_rows_before
+from tallyframe.operators.panel import Panel
 from tallyframe.operators.relational import join_null_safe, profile_columns, stack
 from tallyframe.plans.defaults import CHART_CUTOFF
 from tallyframe.sources.data_sets import publish
@@ -57,9 +58,18 @@ def sorted_panel(spark: SparkSession, tables: str) -> DataFrame:
 
 def panel_preview(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
     """The first `size` rows of the long case panel by date and uid, for a quick look."""
+    return _first_rows(read_panel(spark, tables, "cases"), "confirmed", size)
+
+
+def death_panel_preview(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
+    """The same look at the death panel."""
+    return _first_rows(read_panel(spark, tables, "deaths"), "deaths", size)
+
+
+def _first_rows(panel: Panel, value: str, size: int) -> DataFrame:
     # Every place has every day, so these rows all belong to the first `size` places.
-    first_places = read_panel(spark, tables, "cases").transform(lambda places: places.orderBy("uid").limit(size))
-    rows = first_places.rows("confirmed").select("uid", "fips", "county", "state", "date", "confirmed")
+    first_places = panel.transform(lambda places: places.orderBy("uid").limit(size))
+    rows = first_places.rows(value).select("uid", "fips", "county", "state", "date", value)
     position = F.row_number().over(Window.orderBy("date", "uid")).alias("position")
     return rows.orderBy("date", "uid").limit(size).select(position, "*")
 

@@ -23,13 +23,20 @@ WHERE metric = 'cases'"""
 
 SORTED_PANEL_EXPORT = SORTED_PANEL
 
-PANEL_PREVIEW = f"""
+
+def _first_rows(metric: str, value: str) -> str:
+    return f"""
 WITH {CELLS}
-SELECT row_number() OVER (ORDER BY date, uid)::INT AS position, uid, fips, county, state, date, cell AS confirmed
+SELECT row_number() OVER (ORDER BY date, uid)::INT AS position, uid, fips, county, state, date, cell AS {value}
 FROM cells
-WHERE metric = 'cases'
+WHERE metric = '{metric}'
 QUALIFY position <= 1000"""
 
+
+PANEL_PREVIEW = _first_rows("cases", "confirmed")
+
+DEATH_PANEL_PREVIEW = _first_rows("deaths", "deaths")
+
 PROFILE_PANEL_COLUMNS = f"""
 SELECT metric,
        unnest(['fips', 'county', 'state', 'date', 'cumulative', 'daily_new']) AS column_name,

@@ -1,62 +1,45 @@
-"""Jobs on the publisher's files as raw text: fetching them, checking their lines and loading them."""
-
-from datetime import date
+"""Jobs on the publisher's files as raw text: checking their lines and headers, and loading them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.csv_text import without_byte_order_mark
-from tallyframe.functions.dates import day_file_name
-from tallyframe.operators.feeds import country_totals, dated, state_snapshots
+from tallyframe.operators.feeds import FEED_NAMES, STATE, WORLD, Feed, dated
 from tallyframe.operators.relational import stack, union_all
-from tallyframe.plans.loads import HISTORY_OF_FEED, history_in
-from tallyframe.schemas import STATE_FILE, TEXT, WHOLE, WORLD_FILE, schema
+from tallyframe.plans.loads import history_in
+from tallyframe.schemas import TEXT, WHOLE, schema
 from tallyframe.sources.csv_lines import RawCsv
-from tallyframe.sources.remote import fetch_files
 from tallyframe.sources.data_sets import publish, write_data_set
+from tallyframe.sources.partitioned_table import PartitionedTable
 from tallyframe.sources.tables import METRICS
 from tallyframe.workspace import new_folder
 
-# For each feed, the columns read from its day files and how they become history rows.
-_DAY_FEEDS = {"state": (STATE_FILE, state_snapshots), "world": (WORLD_FILE, country_totals)}
-
-
-def fetch_reports(spark: SparkSession, url_pattern: str, landing: str, first: date, last: date) -> DataFrame:
-    """Download both feeds' day files from `first` to `last` into `landing`, skipping days that were not published.
-
-    `url_pattern` holds the placeholders `{feed}` and `{file_name}`. Returns one row per feed and date.
-    """
-    day = F.date_add(F.lit(first), F.col("id").cast("int"))
-    requests = spark.range((last - first).days + 1).select(
-        F.explode(F.lit(list(_DAY_FEEDS))).alias("feed"), day_file_name(day).alias("file_name")
-    )
-    fetched = dated(fetch_files(requests, url_pattern, landing))
-    return fetched.select("feed", F.col("add_date").alias("date"), "file_name", "found", "n_lines", "n_bytes")
 
+def parse_day_files(raw: RawCsv, feed: Feed, output: str) -> DataFrame:
+    """The typed rows of a feed's raw day files. Rejected lines are stored by day in `quarantine/<feed>`."""
+    accepted, rejected = raw.of_feed(feed.name).day_files().parse(feed.file_columns)
+    set_aside = dated(rejected)
+    PartitionedTable(rejected.sparkSession, f"{output}/quarantine/{feed.name}", set_aside.schema).replace(set_aside)
+    return accepted.select("file_name", *feed.file_columns.names)
 
-def load_day_files(raw: RawCsv, feed: str, output: str | None = None) -> DataFrame:
-    """Load one feed's raw day files into its history in `output`, and return that history.
 
-    Every day that has rows replaces the stored one. This run's rejected lines are written to `quarantine/<feed>`.
-    """
+def load_day_files(raw: RawCsv, feed: Feed, output: str | None = None) -> DataFrame:
+    """Load a feed's raw day files into its history in `output`, each replacing its day, and return that history."""
     spark = raw.lines.sparkSession
     output = output or new_folder(spark, "histories")
-    columns, to_rows = _DAY_FEEDS[feed]
-    accepted, rejected = raw.of_feed(feed).day_files().parse(columns)
-    write_data_set(rejected, output, f"quarantine/{feed}")
-    history = history_in(spark, output, HISTORY_OF_FEED[feed])
-    history.replace(to_rows(accepted))
+    history = history_in(spark, output, feed)
+    history.replace(feed.to_history(parse_day_files(raw, feed, output)))
     return history.read()
 
 
 def load_state_from_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the raw state day files, whose headers change from day to day, into a state history."""
-    return load_day_files(RawCsv.from_tables(spark, tables), "state", output)
+    return load_day_files(RawCsv.from_tables(spark, tables), STATE, output)
 
 
 def load_world_from_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the raw world day files, whose headers change from day to day, into a history of country totals."""
-    return load_day_files(RawCsv.from_tables(spark, tables), "world", output)
+    return load_day_files(RawCsv.from_tables(spark, tables), WORLD, output)
 
 
 def scan_wide_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -84,7 +67,7 @@ def quarantine_bad_lines(spark: SparkSession, tables: str, output: str | None =
 def header_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     """The day files whose columns differ from those of their feed's earliest file, and how many lines they hold."""
     raw = RawCsv.from_tables(spark, tables)
-    headed = dated(raw.files).where(F.col("feed").isin(*_DAY_FEEDS) & F.col("header_line").isNotNull())
+    headed = dated(raw.files).where(F.col("feed").isin(FEED_NAMES) & F.col("header_line").isNotNull())
     files = headed.withColumn("columns", F.split(without_byte_order_mark(F.col("header_line")), ","))
     baselines = files.groupBy("feed").agg(F.min_by("columns", F.struct("add_date", "file_id")).alias("baseline"))
     drifted = files.join(baselines, "feed").where(F.col("columns") != F.col("baseline"))

@@ -9,12 +9,12 @@ _VALUE = {TEXT: "field", WHOLE: "whole", REAL: "try_cast(field AS DOUBLE)"}
 
 
 def parsed_feed(feed: str, columns: StructType) -> str:
-    """An expression `<feed>_feed` with the typed and dated rows of a feed's accepted lines."""
+    """An expression `<feed>_lines` with the typed and dated rows of a feed's accepted lines."""
     values = ", ".join(f"max({_VALUE[c.dataType]}) FILTER (lower(name) = '{c.name}') AS {c.name}" for c in columns)
     unreadable = " OR ".join(f"(lower(name) = '{c.name}' AND {_VALUE[c.dataType]} IS NULL)" for c in columns)
     return f"""{FIELDS},
-{feed}_feed AS (
-    SELECT {values}, {REPORT_DATE} AS add_date
+{feed}_lines AS (
+    SELECT file_name, {values}, {REPORT_DATE} AS add_date
     FROM fields
     WHERE feed = '{feed}' AND add_date IS NOT NULL
     GROUP BY line_id, file_name
@@ -22,9 +22,13 @@ def parsed_feed(feed: str, columns: StructType) -> str:
 )"""
 
 
-LOAD_STATE_FROM_CSV = f"WITH {parsed_feed('state', STATE_FILE)}, {STATE_ROWS} SELECT * FROM state_rows"
+LOAD_STATE_FROM_CSV = f"""
+WITH {parsed_feed("state", STATE_FILE)}, state_feed AS (FROM state_lines WHERE country_region = 'US'), {STATE_ROWS}
+SELECT * FROM state_rows"""
 
-LOAD_WORLD_FROM_CSV = f"WITH {parsed_feed('world', WORLD_FILE)}, {COUNTRY_ROWS} SELECT * FROM country_rows"
+LOAD_WORLD_FROM_CSV = f"""
+WITH {parsed_feed("world", WORLD_FILE)}, world_feed AS (FROM world_lines), {COUNTRY_ROWS}
+SELECT * FROM country_rows"""
 
 SCAN_WIDE_CSV = f"""
 WITH {FIELDS}, {raw_cells("cells", "date IS NOT NULL OR name IN ('UID', 'FIPS')")}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.feeds import country_totals, of_days, report_days, state_snapshots
+from tallyframe.operators.feeds import STATE, WORLD, country_totals, of_days, report_days, state_snapshots
 from tallyframe.operators.relational import stack
 from tallyframe.plans.loads import working_copy
 from tallyframe.schemas import STATE_HISTORY
@@ -20,7 +20,7 @@ def upsert_state_revisions(spark: SparkSession, tables: str, output: str | None
     The feed's row wins over the stored one. Returns every key's figures and its `action`: `inserted`, `updated`,
     `unchanged`, or `kept` if the feed does not have it.
     """
-    history = working_copy(spark, tables, output, "state_history")
+    history = working_copy(spark, tables, output, STATE)
     key = ("province_state", "add_date")
     details = [name for name in STATE_HISTORY.names if name not in key + CURRENT_ROW_ORDER]
     sides = {
@@ -51,7 +51,7 @@ def restate_country_history(spark: SparkSession, tables: str, output: str | None
 
     A row's `action` is `insert`, `update` or `delete`. Totals that stay the same are not listed.
     """
-    history = working_copy(spark, tables, output, "country_history")
+    history = working_copy(spark, tables, output, WORLD)
     reports = read_table(spark, tables, "world_reports")
     days = sorted(set(report_days(reports)) & set(history.days()))
     key = ["country", "add_date"]

@@ -75,11 +75,22 @@ def daily_series(totals: Mapping[str, Panel]) -> dict[str, Panel]:
     return roll_up_metrics(place_increments(totals["cases"]), place_increments(totals["deaths"]))
 
 
-def _publish_daily_trends(totals: Mapping[str, Panel], output: str, cutoff: date) -> DataFrame:
-    packed = stack("metric", {metric: panel.after(cutoff).packed() for metric, panel in daily_series(totals).items()})
+def daily_trends(spark: SparkSession, tables: str, cutoff: date = CHART_CUTOFF) -> DataFrame:
+    """The rows of the daily report, without writing them."""
+    return _with_trends(_charted_series(read_panels(spark, tables), cutoff))
+
+
+def _charted_series(totals: Mapping[str, Panel], cutoff: date) -> DataFrame:
+    return stack("metric", {metric: panel.after(cutoff).packed() for metric, panel in daily_series(totals).items()})
+
+
+def _with_trends(packed: DataFrame) -> DataFrame:
     trend = trend_at(F.col("series"), F.col("index")).alias("trend")
-    rows = unpack(by_folder(packed), "daily_new").select("metric", *JURISDICTION, "date", "daily_new", trend, "folder")
-    return publish_tree(rows, output, "daily_trends")
+    return unpack(packed, "daily_new").select(*packed.drop("dates", "series").columns, "date", "daily_new", trend)
+
+
+def _publish_daily_trends(totals: Mapping[str, Panel], output: str, cutoff: date) -> DataFrame:
+    return publish_tree(_with_trends(by_folder(_charted_series(totals, cutoff))), output, "daily_trends")
 
 
 def jurisdiction_summary(
@@ -89,8 +100,12 @@ def jurisdiction_summary(
 
     The total adds up the increments of all days, also those before the chart's cutoff.
     """
-    index = _daily_chart_index(read_panels(spark, tables), run_time)
-    return publish(index, output or new_folder(spark, "report"), "index")
+    return publish(daily_chart_labels(spark, tables, run_time), output or new_folder(spark, "report"), "index")
+
+
+def daily_chart_labels(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The rows of that index, without writing them."""
+    return _daily_chart_index(read_panels(spark, tables), run_time)
 
 
 def increment_totals(totals: Mapping[str, Panel]) -> DataFrame:
@@ -200,6 +215,5 @@ def incremental_trend_refresh(
 
 
 def _county_trends(wide: DataFrame, days: Sequence[date]) -> DataFrame:
-    rows = county_increments(Panel.from_wide(wide, days)).after(CHART_CUTOFF).rows("daily_new")
-    derived = {"trend": trend_at(F.col("series"), F.col("index")), "week": week_start(F.col("date"))}
-    return rows.withColumns(derived).select(*COUNTY_TRENDS.names)
+    counties = county_increments(Panel.from_wide(wide, days)).after(CHART_CUTOFF)
+    return _with_trends(counties.packed()).withColumn("week", week_start(F.col("date")))

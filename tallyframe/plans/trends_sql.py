@@ -9,13 +9,15 @@ if(level = 'county', state || '/', '') || {_NAME} || if(metric = 'cases', 'Confi
 
 TRENDS_OF_SUMS = smoothed(_CHARTED, "metric, level, state, county")
 
-DAILY_TREND_REPORT = f"WITH {JURISDICTION_SUMS} {TRENDS_OF_SUMS}"
+DAILY_TRENDS = f"WITH {JURISDICTION_SUMS} {TRENDS_OF_SUMS}"
+
+DAILY_TREND_REPORT = DAILY_TRENDS
 
 INCREMENT_TOTALS = f"""
 WITH {JURISDICTION_SUMS}
 SELECT metric, level, state, county, sum(daily_new)::BIGINT AS total FROM sums GROUP BY ALL"""
 
-JURISDICTION_SUMMARY = f"""
+DAILY_CHART_LABELS = f"""
 SELECT *,
        {_NAME} || if(metric = 'cases', ' - New Cases per Day', ' - Deaths per Day') AS title,
        'Cumulative:  ' || format('{{:,}}', total) || ' ' || metric || chr(10)
@@ -23,6 +25,8 @@ SELECT *,
        {_OUTPUT_NAME} AS output_name
 FROM ({INCREMENT_TOTALS})"""
 
+JURISDICTION_SUMMARY = DAILY_CHART_LABELS
+
 CUMULATIVE_TREND_REPORT = f"""
 WITH {JURISDICTION_SUMS}
 SELECT c.level, c.state, c.county, c.date,

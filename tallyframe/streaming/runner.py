@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyframe.operators.relational import join_null_safe
 from tallyframe.schemas import TABLES
@@ -17,17 +17,28 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats only one of them.
 _BYTES_PER_BATCH = 64 << 30
+_PATHS_PER_BATCH = 1000
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The files of an input table as a stream, under the table's declared schema."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-    # By default, a file that is a week older than the newest one would be ignored.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = _file_stream(spark).option("maxBytesPerTrigger", _BYTES_PER_BATCH).schema(TABLES[name])
     # Written as a pattern, the path may be a folder of files or a single file.
     return reader.parquet(f"{tables}/{{{name}}}.parquet")
 
 
+def stream_paths(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """The `path` of each matching file that arrives in a folder, as a stream. The files are not opened."""
+    reader = _file_stream(spark).options(maxFilesPerTrigger=_PATHS_PER_BATCH, pathGlobFilter=name_pattern)
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.format("binaryFile").schema(listing).load(folder).select("path")
+
+
+def _file_stream(spark: SparkSession) -> DataStreamReader:
+    # By default, a file that is a week older than the newest one would be ignored.
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def append_to_files(rows: DataFrame, target: str, *partition_by: str) -> DataFrame:
     """Append all available rows to Parquet files exactly once, and return everything in `target`."""
     spark = rows.sparkSession

@@ -14,7 +14,7 @@ def run_sql(tables: str, sql: str) -> pa.Table:
         for path in Path(tables).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
