@@ -36,6 +36,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def elements(values: Column, start: Column, stop: Column) -> Column:
+    """The elements from index `start` to just before the greater index `stop`; null where there is none.
+
+    Meant for lambdas, where `F.slice` walks the array from its beginning on every call.
+    """
+    return F.transform(F.sequence(start, stop - 1), lambda index: F.get(values, index))
+
+
 def array_sum(counts: Column) -> Column:
     """The sum of an array of whole numbers, with nulls as 0."""
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + F.zeroifnull(count))

@@ -2,10 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.arrays import differences, let, sorted_median
+from tallyframe.functions.arrays import differences, elements, sorted_median
 from tallyframe.operators.panel import Panel, unpack
 
 
@@ -56,21 +56,17 @@ def spikes(totals: Panel, at_least: int, factor: float, baseline_days: int) -> D
 
     The baseline is the median increment of the `baseline_days` before; at least half of them must have one.
     """
-
-    def median_if_enough(ordered: Column) -> Column:
-        return F.when(2 * F.size(ordered) >= baseline_days, sorted_median(ordered))
-
-    def baselines(series: Column) -> Column:
-        def baseline(increment: Column, index: Column) -> Column:
-            length = F.least(index, F.lit(baseline_days))
-            before = F.sort_array(F.array_compact(F.slice(series, index - length + 1, length)))
-            return F.when(increment >= at_least, let(before, median_if_enough))
-
-        return F.transform(series, baseline)
-
-    increments = totals.changes().on_calendar().packed().withColumn("baselines", let(F.col("series"), baselines))
-    days = unpack(increments, "daily_new").withColumn("baseline", F.get("baselines", "index"))
-    return days.where(F.col("daily_new") > factor * F.col("baseline"))
+    index, increment = F.col("index"), F.col("daily_new")
+    # Most days are ruled out without sorting: at least half of the baseline days must lie below the threshold.
+    margins = (increment - factor * F.get("series", index - back) for back in range(1, baseline_days + 1))
+    balance = sum(F.coalesce(F.signum(margin), F.lit(0.0)) for margin in margins)
+    candidates = totals.changes().on_calendar().rows("daily_new").where((increment >= at_least) & (balance >= 0))
+
+    before = F.sort_array(F.array_compact(elements(F.col("series"), index - baseline_days, index)))
+    # As the output of a generator, the sorted days cannot be pulled into the filter above and computed for every day.
+    measured = candidates.withColumn("before", F.explode_outer(F.array(before)))
+    with_baseline = measured.withColumn("baseline", sorted_median(F.col("before")))
+    return with_baseline.where((2 * F.size("before") >= baseline_days) & (increment > factor * F.col("baseline")))
 
 
 def monotone_fit(totals: Panel) -> DataFrame:

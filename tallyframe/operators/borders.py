@@ -62,7 +62,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep only every node's link to its least partner, and link its other partners to that one."""
     member = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest_link(links), "node").select(member.alias("node"), F.col("lowest").alias("root")).distinct()
+    with_lowest = links.join(_lowest_link(links), "node")
+    return with_lowest.select(member.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -8,8 +8,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.parallel import side_by_side, spread
 from tallyframe.workspace import materialize
 
+# Shapes are shares that add up to 1. Centres that move less than this have settled.
+_SETTLED = 0.003
+
 
 def cluster_shapes(rows: DataFrame, keys: Sequence[str], clusters: int, restarts: int = 5) -> DataFrame:
     """Add each row's `cluster` by its `shape` array, and the Euclidean `distance` to that cluster's mean shape.
@@ -20,14 +24,11 @@ def cluster_shapes(rows: DataFrame, keys: Sequence[str], clusters: int, restarts
     if shapes.isEmpty():
         return shapes.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     # A seed fixes the starting centres only for a given layout of the rows, so the layout is fixed too.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     features = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    training = features.repartition(partitions, *keys).sortWithinPartitions(*keys).select("features").persist()
+    training = spread(features, *keys).sortWithinPartitions(*keys).select("features").persist()
+    attempts = [KMeans(k=clusters, seed=seed, tol=_SETTLED, predictionCol="cluster") for seed in range(restarts)]
     try:
-        runs = [
-            KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(training)
-            for seed in range(restarts)
-        ]
+        runs = side_by_side(rows.sparkSession, lambda attempt: attempt.fit(training), attempts)
     finally:
         training.unpersist()
     assigned = min(runs, key=lambda run: run.summary.trainingCost).transform(features)

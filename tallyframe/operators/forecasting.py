@@ -19,9 +19,7 @@ LEARNING_DAYS = 56
 # A county's growth is no better known beyond about this many cases a fortnight, as daily counts scatter in bursts.
 _SATURATION_CASES = 200
 # How many cases of its own a place needs before they count as much as what the level above it suggests.
-_NATION_PRIOR_CASES = 100
-_STATE_PRIOR_CASES = 300
-_COUNTY_PRIOR_CASES = 500
+_GROWTH_PRIOR_CASES = {"in_nation": 100, "in_state": 300, "in_county": 500}
 _WEEKDAY_PRIOR_CASES = 50
 _FATALITY_PRIOR_CASES = 500
 
@@ -41,14 +39,20 @@ def forecast_increments(counties: Panel, last_day: date, horizon: int) -> DataFr
     weekday pattern. Only the `LEARNING_DAYS` up to `last_day` are looked at.
     """
     evidence = materialize(_recent_evidence(counties, last_day))
-    weekly = [_pooled(F.col("last_week")).alias("last_week"), _pooled(F.col("week_before")).alias("week_before")]
-    weekdays = F.array(*(_pooled(F.col("weekdays")[day]) for day in range(7))).alias("weekdays")
-    states = evidence.groupBy("state").agg(F.struct(*weekly).alias("in_state"))
-    pooled = evidence.join(states, "state").withColumn("in_nation", overall(evidence, F.struct(*weekly, weekdays)))
+    weeks = ("last_week", "week_before")
+    pooled_weeks = [_pooled(F.col(week)).alias(week) for week in weeks]
+    pooled_weekdays = F.array(*(_pooled(F.col("weekdays")[day]) for day in range(7))).alias("weekdays")
+    states = evidence.groupBy("state").agg(F.struct(*pooled_weeks).alias("in_state"))
+    pooled = evidence.join(states, "state").withColumns(
+        {
+            "in_nation": overall(evidence, F.struct(*pooled_weeks, pooled_weekdays)),
+            "in_county": F.struct(*(_saturated(F.col(week)).alias(week) for week in weeks)),
+        }
+    )
 
     growth = F.lit(1.0)
-    for scope, prior in [("in_nation.", _NATION_PRIOR_CASES), ("in_state.", _STATE_PRIOR_CASES), ("", _COUNTY_PRIOR_CASES)]:
-        growth = _shrunk_ratio(F.col(f"{scope}last_week"), F.col(f"{scope}week_before"), growth, prior)
+    for scope, prior_cases in _GROWTH_PRIOR_CASES.items():
+        growth = _shrunk_ratio(*(F.col(scope)[week] for week in weeks), growth, prior_cases)
     bounded = F.greatest(F.least(growth, F.lit(_GREATEST_WEEKLY_GROWTH)), F.lit(1 / _GREATEST_WEEKLY_GROWTH))
     days = pooled.withColumn("growth", bounded).withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
 
@@ -86,10 +90,14 @@ def _recent_evidence(counties: Panel, last_day: date) -> DataFrame:
     return cleaned.frame.withColumns(sums).drop("series")
 
 
+def _saturated(count: Column) -> Column:
+    """A county's count, scaled down to what it is worth as evidence, so that no large county drowns out the rest."""
+    return count / (1 + (F.col("last_week") + F.col("week_before")) / _SATURATION_CASES)
+
+
 def _pooled(count: Column) -> Column:
-    """A sum over counties in which no large county drowns out the rest. Decimals make it independent of order."""
-    weight = 1 / (1 + (F.col("last_week") + F.col("week_before")) / _SATURATION_CASES)
-    return F.sum((count * weight).cast("decimal(28,6)")).cast("double")
+    """The sum of that evidence over counties. Adding decimals makes it independent of the order of the rows."""
+    return F.sum(_saturated(count).cast("decimal(28,6)")).cast("double")
 
 
 def _shrunk_ratio(numerator: Column, denominator: Column, prior: Column, prior_weight: float) -> Column:
@@ -102,8 +110,7 @@ def predict_weekly_deaths(cases: Panel, deaths: Panel, first_week: date) -> Data
     Deaths are a weighted mean of the previous weeks' cases times the state's fatality ratio. The weights are fitted
     over all states together. Only weeks before `first_week` are learned from.
     """
-    earlier_cases = cases.on(deaths.days).frame.withColumnRenamed("series", "cases")
-    weeks = deaths.transform(lambda frame: materialize(frame.join(earlier_cases, "state"))).rows("actual")
+    weeks = deaths.join(cases.on(deaths.days).as_column("cases"), ["state"]).transform(materialize).rows("actual")
     lagged = [F.greatest(F.get("cases", F.col("index") - lag), F.lit(0)).cast("double") for lag in _DEATH_LAG_WEEKS]
     weeks = weeks.select("state", F.col("date").alias("week_start"), "actual", F.array(*lagged).alias("lags"))
     is_learned = F.col("week_start") < F.lit(first_week)
@@ -113,7 +120,8 @@ def predict_weekly_deaths(cases: Panel, deaths: Panel, first_week: date) -> Data
         exposed = weeks.withColumn("exposure", exposure.cast("decimal(28,6)"))
         seen_deaths, seen_cases = (F.sum(F.when(is_learned, F.col(name))) for name in ("actual", "exposure"))
         pooled = F.zeroifnull(overall(exposed, F.try_divide(seen_deaths, seen_cases.cast("double"))))
-        own = [F.zeroifnull(seen.over(Window.partitionBy("state"))).cast("double") for seen in (seen_deaths, seen_cases)]
+        state = Window.partitionBy("state")
+        own = [F.zeroifnull(seen.over(state)).cast("double") for seen in (seen_deaths, seen_cases)]
         return exposed.withColumn("ratio", F.greatest(_shrunk_ratio(*own, pooled, _FATALITY_PRIOR_CASES), F.lit(0.0)))
 
     even = np.full(len(_DEATH_LAG_WEEKS), 1 / len(_DEATH_LAG_WEEKS))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.days import column_day, day_range
-from tallyframe.functions.arrays import array_sum, date_array, differences, int_array, let
+from tallyframe.functions.arrays import array_sum, date_array, differences, elements, int_array, let
+from tallyframe.parallel import spread
 from tallyframe.schemas import WIDE_PLACE
 
 PLACE_NAMES = {"province_state": "state", "admin2": "county"}
@@ -43,6 +44,17 @@ def day_columns(columns: Sequence[str]) -> dict[date, str]:
     return dict(sorted(found.items()))
 
 
+def place_columns(wide: DataFrame) -> list[Column]:
+    """The descriptive columns of a wide table, with its names called `state` and `county`."""
+    described = [name.lower() for name in wide.columns if name.lower() in WIDE_PLACE.names]
+    return [F.expr(f"{name} AS {PLACE_NAMES.get(name, name)}") for name in described]
+
+
+def _never_broadcast(packed: DataFrame) -> DataFrame:
+    """Ask for a shuffled join. Spark sizes an array as one element, and would take a huge panel for a small one."""
+    return packed.hint("merge")
+
+
 def unpack(packed: DataFrame, value: str) -> DataFrame:
     """One row per element of the parallel arrays `dates` and `series`, as `index`, `date` and `value`.
 
@@ -66,9 +78,8 @@ class Panel:
         columns = day_columns(wide.columns)
         chosen = tuple(columns if days is None else days)
         cells = ", ".join(f"`{columns[day]}`" for day in chosen)
-        described = [name.lower() for name in wide.columns if name.lower() in WIDE_PLACE.names]
-        place = [f"{name} AS {PLACE_NAMES.get(name, name)}" for name in described]
-        return cls(wide.selectExpr(*place, f"CAST(array({cells}) AS array<bigint>) AS series"), chosen)
+        series = F.expr(f"CAST(array({cells}) AS array<bigint>)").alias("series")
+        return cls(wide.select(*place_columns(wide), series), chosen)
 
     @classmethod
     def from_long(cls, rows: DataFrame, keys: Sequence[str], value: str, days: Sequence[date]) -> Panel:
@@ -93,6 +104,14 @@ class Panel:
         """The series whose row meets `condition`."""
         return Panel(self.frame.where(condition), self.days)
 
+    def join(self, other: DataFrame, keys: Sequence[str]) -> Panel:
+        """The series that have a row in `other`, with that row's columns."""
+        return Panel(_never_broadcast(self.frame).join(other, list(keys)), self.days)
+
+    def as_column(self, name: str) -> DataFrame:
+        """The rows with their series under another name, ready to be joined to a second panel."""
+        return _never_broadcast(self.frame.withColumnRenamed("series", name))
+
     def with_series(self, series: Column, days: Sequence[date] | None = None) -> Panel:
         """Replace every series, and the days if the new series has others."""
         return Panel(self.frame.withColumn("series", series), self.days if days is None else tuple(days))
@@ -163,7 +182,7 @@ class Panel:
         summed = group(blocks, sums.alias("counts"))
         if length > width:
             in_order = F.sort_array(F.collect_list(F.struct("block", "counts")))
-            summed = summed.groupBy(*keys).agg(F.flatten(in_order["counts"]).alias("counts"))
+            summed = spread(summed, *keys).groupBy(*keys).agg(F.flatten(in_order["counts"]).alias("counts"))
         return Panel(summed.select(*keys, F.slice("counts", 1, length).alias("series")), self.days)
 
     def packed(self) -> DataFrame:
@@ -180,7 +199,7 @@ def _range_sums(starts: Sequence[int], stops: Sequence[int]) -> Column:
         return F.zip_with(
             int_array(starts),
             int_array(stops),
-            lambda start, stop: array_sum(F.slice(series, start + 1, stop - start)),
+            lambda start, stop: array_sum(elements(series, start, stop)),
         )
 
     return let(F.col("series"), sums)

@@ -26,7 +26,7 @@ def ring_edges(vertices: DataFrame, block_size: int = BLOCK_VERTICES) -> DataFra
 
     Vertices are linked within blocks first. Each block's last vertex is then linked to the next block's first.
     """
-    points = vertices.select(*RING, "vertex_order", vertex_block(block_size).alias("block"), F.struct("x", "y").alias("point"))
+    points = vertices.withColumns({"block": vertex_block(block_size), "point": F.struct("x", "y")})
     along_block = Window.partitionBy(*RING, "block").orderBy("vertex_order")
     inner = points.select(*RING, "point", F.lead("point").over(along_block).alias("next")).dropna(subset="next")
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyframe.functions.smoothing import TREND_DEGREE, TREND_WINDOW, trend_at
+from tallyframe.operators.smoothing import TREND_DEGREE, TREND_WINDOW, smooth
 
 
 def by_date(keys: Sequence[str]) -> WindowSpec:
@@ -38,8 +38,7 @@ def with_trend(
     points = packed.withColumn("series", F.col("points")[value]).select(
         *keys, "series", F.posexplode_outer("points").alias("index", "point")
     )
-    trend = trend_at(F.col("series"), F.col("index"), window, degree)
-    return points.select(*keys, "point.*", trend.alias("trend"))
+    return smooth(points, window, degree).select(*keys, "point.*", "trend")
 
 
 def carry_forward(rows: DataFrame, keys: Sequence[str], last_day: Column) -> DataFrame:

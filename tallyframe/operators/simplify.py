@@ -34,7 +34,7 @@ def mark_kept(vertices: DataFrame, tolerance: float, piece_size: int = BLOCK_VER
 def _in_pieces(vertices: DataFrame, tolerance: float, piece_size: int) -> DataFrame:
     """Add the ring's distance `limit`, and cut long rings into numbered pieces of under twice `piece_size`."""
     blocked = vertices.withColumn("block", vertex_block(piece_size))
-    extremes = [bound(axis).alias(f"{name}_{axis}") for axis in _POINT for name, bound in (("min", F.min), ("max", F.max))]
+    extremes = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in _POINT for bound in ("min", "max")]
     blocks = blocked.groupBy(*RING, "block").agg(F.count("*").alias("size"), *extremes)
     ring = Window.partitionBy(*RING)
     width, height = (F.max(f"max_{axis}").over(ring) - F.min(f"min_{axis}").over(ring) for axis in _POINT)

@@ -5,7 +5,7 @@ from fractions import Fraction
 from functools import cache, reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import double_array
@@ -15,16 +15,21 @@ TREND_WINDOW = 21
 TREND_DEGREE = 2
 
 
-def trend_at(series: Column, index: Column, window: int = TREND_WINDOW, degree: int = TREND_DEGREE) -> Column:
-    """The value at `index` of the least-squares polynomial through the `window` elements centred there.
+def smooth(rows: DataFrame, window: int = TREND_WINDOW, degree: int = TREND_DEGREE) -> DataFrame:
+    """Add `trend` to unpacked rows: the value at `index` of the polynomial fitted to `series` around it.
 
-    Near either end, the first or last `window` elements are fitted. A shorter series has no trend.
+    The fit is by least squares over the `window` elements centred there, or the first or last `window` near either
+    end. A shorter series has no trend.
     """
     weights, divisor = fit_weights(window, degree)
-    start = F.least(F.greatest(index - window // 2, F.lit(0)), F.size(series) - window)
-    place = index - start
-    terms = [double_array(row)[place] * series[start + offset] for offset, row in enumerate(weights)]
-    return F.when(F.size(series) >= window, reduce(add, terms) / float(divisor))
+    index, start = F.col("index"), F.col("window_start")
+    centred = F.greatest(index - window // 2, F.lit(0))
+    placed = rows.withColumn("window_start", F.least(centred, F.size("series") - window))
+    weighted = placed.withColumn("weights", F.get(F.array(*map(double_array, weights)), index - start))
+    # Plain lookups without a branch keep the generated method small enough for the JVM to compile. In a short series
+    # the window starts before the first element, where the lookup gives null.
+    terms = (F.get("weights", offset) * F.get("series", start + offset) for offset in range(window))
+    return weighted.withColumn("trend", reduce(add, terms) / float(divisor)).drop("window_start", "weights")
 
 
 @cache

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyframe.days import monday_of
 from tallyframe.operators.batches import as_struct_lists, fit_series
 from tallyframe.operators.panel import Panel
+from tallyframe.parallel import spread
 from tallyframe.schemas import REAL, schema
 
 _WAVE = schema(height=REAL, centre=REAL, spread=REAL, explained=REAL)
@@ -53,9 +54,7 @@ def gaussian_waves(increments: Panel) -> DataFrame:
         counts = used.sum(axis=1)
         return as_struct_lists(counts, height=height, centre=centre, spread=spread, explained=explained.repeat(counts))
 
-    # The rows are small but costly, so they are spread by number before Spark can merge them by size.
-    partitions = int(increments.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weekly = increments.per_period(monday_of).transform(lambda frame: frame.repartition(partitions))
+    weekly = increments.per_period(monday_of).transform(spread)
     return fit_series(weekly, fit_batch, _WAVE, "wave").select(
         *weekly.keys,
         "wave",

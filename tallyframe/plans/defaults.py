@@ -1,4 +1,4 @@
-"""The dates that jobs use unless they are given others. No job reads the clock, so every run can be repeated."""
+"""The dates that jobs use unless they are given others. No result depends on the clock, so runs repeat."""
 
 from datetime import date, datetime
 

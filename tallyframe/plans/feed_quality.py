@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import parse_time, week_start
-from tallyframe.operators.feeds import FEED_NAMES, FEEDS, STATE, WORLD, WORLD_PLACE, WORLD_PLACE_NAMES, Feed, dated, world_places
+from tallyframe.operators.feeds import (
+    FEED_NAMES,
+    FEEDS,
+    STATE,
+    WORLD,
+    WORLD_PLACE,
+    WORLD_PLACE_NAMES,
+    Feed,
+    dated,
+    world_places,
+)
 from tallyframe.operators.relational import join_null_safe, overall, stack
 from tallyframe.operators.series import gaps
 from tallyframe.sources.data_sets import publish
@@ -34,10 +44,10 @@ def validate_world_reports(spark: SparkSession, tables: str, output: str | None
     broken = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
     checked = join_null_safe(reports, repeated, place_in_file, "left").withColumn("broken_rules", broken).drop("copies")
     verdict = F.when(F.size("broken_rules") == 0, "passed").otherwise("quarantine")
-    written = publish(checked.withColumn("verdict", verdict), output or new_folder(spark, "checked"), "world_rows", "verdict")
-    scores = written.groupBy("file_name").agg(
-        F.count("*").alias("n_rows"), *(F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in rules)
-    )
+    output = output or new_folder(spark, "checked")
+    written = publish(checked.withColumn("verdict", verdict), output, "world_rows", "verdict")
+    failures = [F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in rules]
+    scores = written.groupBy("file_name").agg(F.count("*").alias("n_rows"), *failures)
     per_rule = scores.unpivot(["file_name", "n_rows"], list(rules), "rule", "n_failed")
     return per_rule.select("file_name", "rule", "n_rows", "n_failed")
 

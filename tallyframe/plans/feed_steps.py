@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import day_file_name, parse_time, report_date, update_time
-from tallyframe.operators.feeds import FEEDS, STATE_RENAMES, WORLD_PLACE, country_totals, dated, domestic, not_yet_loaded, state_snapshots, world_places
+from tallyframe.operators.feeds import (
+    FEEDS,
+    STATE_RENAMES,
+    WORLD_PLACE,
+    country_totals,
+    dated,
+    domestic,
+    not_yet_loaded,
+    state_snapshots,
+    world_places,
+)
 from tallyframe.operators.relational import conform, fill_zero, profile_columns, stack
 from tallyframe.schemas import STATE_HISTORY
 from tallyframe.sources.tables import read_table

@@ -22,14 +22,12 @@ from tallyframe.operators.relational import join_null_safe, stack, sum_or_zero
 from tallyframe.operators.waves import peaks
 from tallyframe.plans.defaults import CHART_CUTOFF
 from tallyframe.plans.trends import daily_series
-from tallyframe.sources.tables import METRICS, read_panel, read_panels, read_wide
+from tallyframe.sources.tables import METRICS, read_panel, read_panels, read_places, read_wide
 
 # Incidence is given per this many people, and mortality per this many cases.
 INCIDENCE_BASE = 100_000
 MORTALITY_BASE = 100
 
-_QUANTILE_ACCURACY = 2000
-
 
 def rate(count: str, base: int, divisor: str) -> Column:
     """`count` per `base` of `divisor`; null unless the divisor is above 0."""
@@ -97,7 +95,7 @@ def weekday_reporting_pattern(spark: SparkSession, tables: str) -> DataFrame:
 def days_since_hundredth_case(spark: SparkSession, tables: str, threshold: int = 100) -> DataFrame:
     """Every jurisdiction's cumulative cases from the day that they reached `threshold`, so that curves line up."""
     first_reached = F.array_position(F.transform("series", lambda total: total >= threshold), True)
-    start = (F.nullif(first_reached, F.lit(0)) - 1).cast("int")
+    start = F.coalesce(F.nullif(first_reached, F.lit(0)) - 1, F.size("series")).cast("int")
     sums = roll_up_series(read_panel(spark, tables, "cases")).transform(lambda frame: frame.withColumn("start", start))
     return (
         sums.rows("cumulative")
@@ -133,7 +131,7 @@ def top_counties_by_incidence(spark: SparkSession, tables: str, top: int = 10, n
     recent = Panel.from_wide(cases, list(day_columns(cases.columns))[-n_days - 1 :]).where(has_county())
     places = place_increments(recent).frame.withColumn("new_cases", array_sum(F.col("series")))
     new_cases = places.groupBy("state", "county").agg(sum_or_zero("new_cases"))
-    people = read_panel(spark, tables, "deaths").frame.groupBy("state", "county").agg(sum_or_zero("population"))
+    people = read_places(spark, tables, "deaths").groupBy("state", "county").agg(sum_or_zero("population"))
     rated = new_cases.join(people.where(F.col("population") > 0), ["state", "county"]).withColumn(
         "rate", rate("new_cases", INCIDENCE_BASE, "population")
     )
@@ -148,12 +146,12 @@ def case_death_lag(spark: SparkSession, tables: str, longest_lag: int = 28, cuto
     panels = read_panels(spark, tables)
     cases = state_increments(panels["cases"]).after(cutoff).on_calendar()
     reach = day_range(cases.days[0], cases.days[-1] + timedelta(days=longest_lag)) if cases.days else []
-    deaths = state_increments(panels["deaths"]).on(reach).frame.withColumnRenamed("series", "deaths")
+    deaths = state_increments(panels["deaths"]).on(reach).as_column("deaths")
     lags = F.explode(F.sequence(F.lit(0), F.lit(longest_lag)))
-    days = cases.transform(lambda frame: frame.join(deaths, "state").withColumn("lag_days", lags)).rows("cases")
+    days = cases.join(deaths, ["state"]).transform(lambda frame: frame.withColumn("lag_days", lags)).rows("cases")
     later = F.get("deaths", F.col("index") + F.col("lag_days"))
     paired = F.col("cases").isNotNull() & later.isNotNull()
-    pairs = days.select("state", "lag_days", F.when(paired, F.col("cases")).alias("x"), F.when(paired, later).alias("y"))
+    pairs = days.withColumns({"x": F.when(paired, F.col("cases")), "y": F.when(paired, later)})
     return pairs.groupBy("state", "lag_days").agg(
         F.count("x").cast("int").alias("n_pairs"),
         F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("correlation"),
@@ -161,15 +159,22 @@ def case_death_lag(spark: SparkSession, tables: str, longest_lag: int = 28, cuto
 
 
 def approx_increment_quantiles(spark: SparkSession, tables: str, cutoff: date = CHART_CUTOFF) -> DataFrame:
-    """Each day's median, 90th and 99th percentile of the places' increments, from mergeable sketches."""
-    columns = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    increments = {
-        metric: panel.changes().after(cutoff).rows("increment").select("date", "increment").dropna()
+    """Each day's median, 90th and 99th percentile of the places' increments, by nearest rank.
+
+    A histogram serves as the sketch. Increments are whole numbers, so a day has at most about twice the square root
+    of their absolute sum as distinct values, however many places report.
+    """
+    percentiles = {"p50": 50, "p90": 90, "p99": 99}
+    histograms = {
+        metric: panel.changes().after(cutoff).rows("increment").dropna(subset="increment").groupBy("date", "increment")
         for metric, panel in read_panels(spark, tables).items()
     }
-    quantiles = F.percentile_approx("increment", list(columns.values()), _QUANTILE_ACCURACY)
-    return (
-        stack("metric", increments)
-        .groupBy("metric", "date")
-        .agg(F.count("*").alias("n_places"), *(quantiles[number].alias(name) for number, name in enumerate(columns)))
+    day = Window.partitionBy("metric", "date")
+    ranked = stack("metric", {metric: bars.count() for metric, bars in histograms.items()}).withColumns(
+        {"rank": F.sum("count").over(day.orderBy("increment")), "n_places": F.sum("count").over(day)}
     )
+    reached = [
+        F.min(F.when(100 * F.col("rank") >= percent * F.col("n_places"), F.col("increment"))).alias(name)
+        for name, percent in percentiles.items()
+    ]
+    return ranked.groupBy("metric", "date", "n_places").agg(*reached)

@@ -76,7 +76,8 @@ QUALIFY day_number >= 0"""
 JURISDICTION_RATES = f"""
 WITH {JURISDICTION_SUMS},
 closing AS (
-    FROM sums WHERE date = (SELECT max(date) FROM (SELECT date FROM cells GROUP BY date HAVING count(DISTINCT metric) = 2))
+    FROM sums
+    WHERE date = (SELECT max(date) FROM (SELECT date FROM cells GROUP BY date HAVING count(DISTINCT metric) = 2))
 ),
 people AS (
     SELECT ['county', 'state', NULL, 'nation'][grouping(province_state, admin2) + 1] AS level,

@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import day_file_name, days_after
-from tallyframe.operators.feeds import FEEDS, STATE, WORLD, Feed, between_days, country_totals, domestic, of_days, report_days
+from tallyframe.operators.feeds import (
+    FEEDS,
+    STATE,
+    WORLD,
+    Feed,
+    between_days,
+    country_totals,
+    domestic,
+    of_days,
+    report_days,
+)
 from tallyframe.operators.relational import stack, sum_or_zero
 from tallyframe.plans.defaults import FIRST_REPORT_DAY, LOAD_AS_OF, RUN_TIME
 from tallyframe.schemas import TABLES

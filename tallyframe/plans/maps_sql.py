@@ -26,7 +26,8 @@ daily AS (
     GROUP BY ALL
 )
 SELECT metric, date, region, rate, {SCALE_POSITION} AS scale_position
-FROM (FROM slots LEFT JOIN daily USING (region, date)) UNPIVOT INCLUDE NULLS (rate FOR metric IN (incidence, mortality))"""
+FROM (FROM slots LEFT JOIN daily USING (region, date))
+UNPIVOT INCLUDE NULLS (rate FOR metric IN (incidence, mortality))"""
 
 LAST_KNOWN_STATE_RATES = """
 SELECT fips, name, add_date AS rate_date, incident_rate, mortality_rate,

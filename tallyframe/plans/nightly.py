@@ -12,9 +12,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.feeds import FEEDS, STATE
+from tallyframe.operators.feeds import FEEDS, STATE, Feed
 from tallyframe.operators.rates import RATE_COLUMNS
 from tallyframe.operators.relational import stack
+from tallyframe.parallel import side_by_side
 from tallyframe.plans.defaults import LOAD_AS_OF
 from tallyframe.plans.loads import history_in, working_copy
 from tallyframe.plans.maps import publish_maps
@@ -51,13 +52,15 @@ def run_nightly(spark: SparkSession, config: NightlyConfig) -> DataFrame:
     For a history, `n_rows` counts the rows added; for a map, the vertices that have a rate. Every step can be
     repeated, so a run that was stopped is finished by starting it again.
     """
-    products = {}
-    for feed in FEEDS:
+
+    def load(feed: Feed) -> tuple[str, DataFrame]:
         history = working_copy(spark, config.tables, config.output, feed)
         first = history.catch_up(read_table(spark, config.tables, feed.reports_table), feed.to_history, config.as_of)
         logger.info("Loaded %s from %s to %s", feed.history_table, first or "the beginning", config.as_of)
         added = history.read_days(first, config.as_of).withColumn("rate", F.lit(None).cast("double"))
-        products[feed.history_table] = _log_row(added, history.last_day())
+        return feed.history_table, _log_row(added, history.last_day())
+
+    products = dict(side_by_side(spark, load, FEEDS))
 
     state_history = history_in(spark, config.output, STATE)
     mapped_day = state_history.last_day()

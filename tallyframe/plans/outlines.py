@@ -9,7 +9,7 @@ from tallyframe.operators.ordering import exact_median
 from tallyframe.operators.rates import outlined_rates, project
 from tallyframe.operators.rings import containing_rings, region_shapes
 from tallyframe.operators.simplify import mark_kept
-from tallyframe.sources.tables import read_panel, read_table
+from tallyframe.sources.tables import read_places, read_table
 from tallyframe.workspace import materialize
 
 
@@ -25,7 +25,7 @@ def locate_places_in_outlines(spark: SparkSession, tables: str) -> DataFrame:
 
     Missing coordinates, which the publisher also writes as (0, 0), give `no_coordinates`.
     """
-    places = read_panel(spark, tables, "cases").frame.select("uid", "state", F.col("long_").alias("lon"), "lat")
+    places = read_places(spark, tables, "cases").select("uid", "state", F.col("long_").alias("lon"), "lat")
     lon, lat = F.col("lon"), F.col("lat")
     is_placed = lon.isNotNull() & lat.isNotNull() & ((lon != 0) | (lat != 0))
     placed = places.where(is_placed)
@@ -50,7 +50,11 @@ def neighbour_rates(spark: SparkSession, tables: str) -> DataFrame:
         neighbours(vertices)
         .join(rates.withColumnRenamed("region", "neighbour"), "neighbour")
         .groupBy("region")
-        .agg(F.count("*").alias("n_neighbours"), F.count("rate").alias("n_rated"), F.avg("rate").alias("neighbour_mean"))
+        .agg(
+            F.count("*").alias("n_neighbours"),
+            F.count("rate").alias("n_rated"),
+            F.avg("rate").alias("neighbour_mean"),
+        )
     )
     return rates.join(around, "region", "left").fillna(0, ["n_neighbours", "n_rated"])
 

@@ -16,7 +16,8 @@ borders AS (
 def _edges(source: str) -> str:
     return f"""
 edges AS (
-    SELECT *, coalesce(lead(x) OVER ring, first(x) OVER ring) AS x2, coalesce(lead(y) OVER ring, first(y) OVER ring) AS y2
+    SELECT *, coalesce(lead(x) OVER ring, first(x) OVER ring) AS x2,
+           coalesce(lead(y) OVER ring, first(y) OVER ring) AS y2
     FROM {source}
     WINDOW ring AS (PARTITION BY region, polygon_id ORDER BY vertex_order)
 )"""

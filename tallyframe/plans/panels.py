@@ -9,9 +9,10 @@ from tallyframe.operators.hierarchy import long_panel, roll_up
 from tallyframe.operators.ordering import with_rows_before
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.relational import join_null_safe, profile_columns, stack
+from tallyframe.parallel import spread
 from tallyframe.plans.defaults import CHART_CUTOFF
 from tallyframe.sources.data_sets import publish
-from tallyframe.sources.tables import read_panel, read_panels
+from tallyframe.sources.tables import METRICS, read_panel, read_panels, read_places
 from tallyframe.workspace import new_folder
 
 
@@ -51,7 +52,7 @@ def sorted_panel(spark: SparkSession, tables: str) -> DataFrame:
     groups = ranked.groupBy(*names).agg(F.min("rows_before").alias("group_start"), F.count("*").alias("namesakes"))
     first_position = F.col("group_start") * (len(panel.days) - 1) + F.col("rows_before") + 1
     starts = join_null_safe(ranked, groups, names, "inner").select("uid", first_position.alias("start"), "namesakes")
-    rows = panel.transform(lambda places: places.join(starts, "uid")).rows("cumulative")
+    rows = panel.transform(lambda places: spread(places, "uid")).join(starts, ["uid"]).rows("cumulative")
     position = (F.col("start") + F.col("index") * F.col("namesakes")).alias("position")
     return rows.select(position, *names, "date", "uid", "cumulative").orderBy("position")
 
@@ -82,9 +83,9 @@ def profile_panel_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 def jurisdiction_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Every state and county of either wide table, with its row counts and the reports that it gets."""
-    places = stack("metric", {m: panel.frame.select("state", "county") for m, panel in read_panels(spark, tables).items()})
+    names = {metric: read_places(spark, tables, metric).select("state", "county") for metric in METRICS}
     counted = roll_up(
-        places,
+        stack("metric", names),
         F.count_if(F.col("metric") == "cases").alias("case_rows"),
         F.count_if(F.col("metric") == "deaths").alias("death_rows"),
     )

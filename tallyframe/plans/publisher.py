@@ -42,7 +42,9 @@ def read_day_files(spark: SparkSession, folder: str, feed: Feed, first: date, la
     return parse_day_files(RawCsv.from_paths(spark, paths, feed.name), feed, output)
 
 
-def read_published(spark: SparkSession, url_pattern: str, feed: Feed, first: date, last: date, output: str) -> DataFrame:
+def read_published(
+    spark: SparkSession, url_pattern: str, feed: Feed, first: date, last: date, output: str
+) -> DataFrame:
     """Fetch a feed's day files into `landing` in `output`, and return their typed rows."""
     fetch_reports(spark, url_pattern, f"{output}/landing", first, last, [feed])
     return read_day_files(spark, f"{output}/landing/{feed.name}", feed, first, last, output)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.csv_text import without_byte_order_mark
 from tallyframe.operators.feeds import FEED_NAMES, STATE, WORLD, Feed, dated
-from tallyframe.operators.relational import stack, union_all
+from tallyframe.operators.relational import stack
+from tallyframe.parallel import side_by_side
 from tallyframe.plans.loads import history_in
 from tallyframe.schemas import TEXT, WHOLE, schema
 from tallyframe.sources.csv_lines import RawCsv
@@ -43,16 +44,18 @@ def load_world_from_csv(spark: SparkSession, tables: str, output: str | None = N
 
 
 def scan_wide_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The raw wide files as a typed long panel. Rejected lines are written to `quarantine/wide` in `output`."""
-    place = schema(uid=WHOLE, fips=WHOLE, province_state=TEXT, admin2=TEXT)
-    cells, rejected = {}, {}
-    for metric in METRICS:
+    """The raw wide files as a typed long panel. Rejected lines are written to `quarantine/<metric>` in `output`."""
+    output = output or new_folder(spark, "scan")
+
+    def scan(metric: str) -> DataFrame:
         raw = RawCsv.from_tables(spark, tables).of_feed(metric)
-        panel, rejected[metric] = raw.parse_wide(place)
-        own_days = panel.rows("cumulative").drop("series", "dates").join(raw.day_columns(), ["file_id", "date"], "semi")
-        cells[metric] = own_days.select("line_id", "uid", "fips", "state", "county", "date", "cumulative")
-    write_data_set(union_all(rejected.values()), output or new_folder(spark, "scan"), "quarantine/wide")
-    return stack("metric", cells)
+        panel, rejected = raw.parse_wide(schema(uid=WHOLE, fips=WHOLE, province_state=TEXT, admin2=TEXT))
+        write_data_set(rejected, output, f"quarantine/{metric}")
+        # The panel spans the days of all the feed's files, and a line keeps only those of its own.
+        cells = panel.rows("cumulative").join(raw.day_columns(), ["file_id", "date"], "left_semi")
+        return cells.select("line_id", "uid", "fips", "state", "county", "date", "cumulative")
+
+    return stack("metric", dict(zip(METRICS, side_by_side(spark, scan, METRICS))))
 
 
 def quarantine_bad_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

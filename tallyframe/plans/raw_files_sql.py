@@ -56,8 +56,10 @@ WITH files AS (
     WHERE feed IN ('state', 'world') AND header_line IS NOT NULL AND {REPORT_DATE} IS NOT NULL
 )
 SELECT feed, file_name,
-       coalesce(array_to_string(list_filter(baseline, lambda name: NOT list_contains(names, name)), ','), '') AS missing,
-       coalesce(array_to_string(list_filter(names, lambda name: NOT list_contains(baseline, name)), ','), '') AS extra,
+       coalesce(array_to_string(list_filter(baseline, lambda name: NOT list_contains(names, name)), ','), '')
+           AS missing,
+       coalesce(array_to_string(list_filter(names, lambda name: NOT list_contains(baseline, name)), ','), '')
+           AS extra,
        list_filter(names, lambda name, i: list_contains(baseline, name) AND list_position(names, name) = i)
            <> list_filter(baseline, lambda name, i: list_contains(names, name) AND list_position(baseline, name) = i)
            AS reordered,

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallyframe.functions.arrays import array_sum
 from tallyframe.functions.dates import week_start
 from tallyframe.functions.labels import CUMULATIVE_LABELS, DAILY_LABELS, chart_labels
-from tallyframe.functions.smoothing import TREND_WINDOW, trend_at
 from tallyframe.operators.hierarchy import (
     JURISDICTION,
     county_increments,
@@ -24,13 +23,16 @@ from tallyframe.operators.hierarchy import (
     roll_up_series,
 )
 from tallyframe.operators.panel import Panel, day_columns, unpack
-from tallyframe.operators.relational import join_null_safe, stack, union_all
+from tallyframe.operators.relational import join_null_safe, stack
+from tallyframe.operators.smoothing import TREND_WINDOW, smooth
 from tallyframe.operators.splines import spline_trend
+from tallyframe.parallel import side_by_side, spread_small_scan
 from tallyframe.plans.defaults import CHART_CUTOFF, RUN_TIME
-from tallyframe.schemas import DATE, REAL, TEXT, WHOLE, schema
+from tallyframe.schemas import DATE, REAL, TEXT, WHOLE, WIDE_NAMES, schema
 from tallyframe.sources.csv_lines import RawCsv
-from tallyframe.sources.partitioned_table import PartitionedTable
 from tallyframe.sources.data_sets import by_folder, publish, publish_tree, write_data_set
+from tallyframe.sources.partitioned_table import PartitionedTable
+from tallyframe.sources.remote import readable_path
 from tallyframe.sources.tables import METRICS, read_panels, read_wide
 from tallyframe.workspace import materialize, new_folder
 
@@ -55,17 +57,19 @@ def run_trend_job(
     run_time: datetime = RUN_TIME,
     cutoff: date = CHART_CUTOFF,
 ) -> DataFrame:
-    """The whole daily report from the publisher's two wide CSV files; returns the written series.
+    """The whole daily report from the two wide CSV files, given as paths or URLs; returns the written series.
 
-    `output` receives the tree `daily_trends`, its `index` of chart labels, and the unreadable lines as `quarantine`.
+    `output` receives the tree `daily_trends`, its `index` of chart labels, and unreadable lines in `quarantine`.
     """
-    names = schema(province_state=TEXT, admin2=TEXT)
-    parsed = {
-        metric: RawCsv.from_paths(spark, [path], metric).parse_wide(names)
-        for metric, path in zip(METRICS, (cases_csv, deaths_csv))
-    }
-    write_data_set(union_all(rejected for _, rejected in parsed.values()), output, "quarantine")
-    totals = {metric: panel for metric, (panel, _) in parsed.items()}
+    sources = {"cases": cases_csv, "deaths": deaths_csv}
+
+    def parse(metric: str) -> Panel:
+        path = readable_path(spark, sources[metric], f"{output}/landing", metric)
+        panel, rejected = RawCsv.from_paths(spark, [path], metric).parse_wide(WIDE_NAMES)
+        write_data_set(rejected, output, f"quarantine/{metric}")
+        return panel.transform(spread_small_scan)
+
+    totals = dict(zip(METRICS, side_by_side(spark, parse, METRICS)))
     write_data_set(_daily_chart_index(totals, run_time), output, "index")
     return _publish_daily_trends(totals, output, cutoff)
 
@@ -85,8 +89,8 @@ def _charted_series(totals: Mapping[str, Panel], cutoff: date) -> DataFrame:
 
 
 def _with_trends(packed: DataFrame) -> DataFrame:
-    trend = trend_at(F.col("series"), F.col("index")).alias("trend")
-    return unpack(packed, "daily_new").select(*packed.drop("dates", "series").columns, "date", "daily_new", trend)
+    keys = packed.drop("dates", "series").columns
+    return smooth(unpack(packed, "daily_new")).select(*keys, "date", "daily_new", "trend")
 
 
 def _publish_daily_trends(totals: Mapping[str, Panel], output: str, cutoff: date) -> DataFrame:
@@ -150,7 +154,7 @@ def cumulative_series(cases: Panel, deaths: Panel) -> Panel:
 
     That array is null for a jurisdiction that the death table lacks, and holds null for a day that it lacks.
     """
-    death_sums = roll_up_series(deaths).on(cases.days).frame.withColumnRenamed("series", "deaths")
+    death_sums = roll_up_series(deaths).on(cases.days).as_column("deaths")
     return roll_up_series(cases).transform(lambda sums: join_null_safe(sums, death_sums, JURISDICTION, "left"))
 
 
@@ -166,7 +170,8 @@ def last_cumulative(spark: SparkSession, tables: str) -> DataFrame:
     in_deaths = [day for day in last_day if day in day_columns(deaths.columns)]
     sums = cumulative_series(Panel.from_wide(cases, last_day), Panel.from_wide(deaths, in_deaths)).frame
     closing = sums.select(*JURISDICTION, F.get("series", 0).alias("cases"), F.get("deaths", 0).alias("deaths"))
-    return closing.unpivot(list(JURISDICTION), list(METRICS), "metric", "total").select("metric", *JURISDICTION, "total")
+    per_metric = closing.unpivot(list(JURISDICTION), list(METRICS), "metric", "total")
+    return per_metric.select("metric", *JURISDICTION, "total")
 
 
 def spline_trend_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -208,8 +213,9 @@ def incremental_trend_refresh(
     unsettled = (F.col("date") > F.lit(settled_until)) & (F.col("week") >= week_start(F.lit(settled_until)))
     fresh = _county_trends(wide, days[max(len(old_days) - TREND_WINDOW - 1, 0) :]).where(unsettled)
     key = ["state", "county", "date"]
-    stored = table.read().where(unsettled).select(*key, F.col("trend").alias("old_trend"), F.lit("update").alias("action"))
-    changes = materialize(fresh.join(stored, key, "left").fillna({"action": "insert"}))
+    stored = table.read().where(unsettled).select(*key, F.col("trend").alias("old_trend"))
+    matched = fresh.join(stored.withColumn("action", F.lit("update")), key, "left")
+    changes = materialize(matched.fillna({"action": "insert"}))
     table.merge(changes, key)
     return changes.select(*key, "action", "daily_new", "trend", "old_trend")
 

@@ -9,7 +9,7 @@ from tallyframe.operators.feeds import domestic, of_days, report_days
 from tallyframe.operators.hierarchy import JURISDICTION, has_county, place_increments, roll_up_series
 from tallyframe.operators.panel import Panel, day_columns
 from tallyframe.operators.relational import stack
-from tallyframe.schemas import TEXT, schema
+from tallyframe.schemas import WIDE_NAMES
 from tallyframe.sources.csv_lines import RawCsv
 from tallyframe.sources.tables import read_panel, read_panels, read_table, read_wide
 
@@ -18,7 +18,8 @@ _PLACE = ("uid", "state", "county")
 
 def validate_wide_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Every place and `rule` that it breaks: missing, repeated or unmatched names, and missing or falling totals."""
-    places = stack("metric", {m: panel.frame.select(*_PLACE, "series") for m, panel in read_panels(spark, tables).items()})
+    panels = read_panels(spark, tables)
+    places = stack("metric", {metric: panel.frame.select(*_PLACE, "series") for metric, panel in panels.items()})
     is_case = F.col("metric") == "cases"
     namesakes = (
         places.where(has_county())
@@ -117,15 +118,14 @@ def reconcile_counties_with_states(spark: SparkSession, tables: str) -> DataFram
 
 def wide_edition_revisions(spark: SparkSession, tables: str) -> DataFrame:
     """The county case totals that differ between the earlier edition in the raw lines and the current table."""
-    old, _ = RawCsv.from_tables(spark, tables).of_feed("cases").parse_wide(schema(province_state=TEXT, admin2=TEXT))
+    old, _ = RawCsv.from_tables(spark, tables).of_feed("cases").parse_wide(WIDE_NAMES)
     wide = read_wide(spark, tables, "cases")
     days = sorted(day_columns(wide.columns).keys() & old.days)
     before, now = (
         edition.where(has_county()).sum_by("state", "county", keep_nulls=True)
         for edition in (old.on(days), Panel.from_wide(wide, days))
     )
-    current = now.frame.withColumnRenamed("series", "current")
-    cells = before.transform(lambda frame: frame.join(current, ["state", "county"])).rows("old_value")
+    cells = before.join(now.as_column("current"), ["state", "county"]).rows("old_value")
     compared = cells.select("state", "county", "date", "old_value", F.get("current", "index").alias("new_value"))
     revised = compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     return revised.withColumn("revision", F.col("new_value") - F.col("old_value"))

@@ -79,9 +79,11 @@ FROM counties FULL JOIN reports USING (state, date)
 WHERE state IS NOT NULL AND date IN (FROM days)"""
 
 WIDE_EDITION_REVISIONS = f"""
-WITH {CELLS}, {FIELDS}, {raw_cells("old_cells")}
+WITH {CELLS}, {FIELDS}, {raw_cells("old_cells")},
+earlier AS (
+    SELECT state, county, date, sum(cell)::BIGINT AS old_value FROM old_cells WHERE metric = 'cases' GROUP BY ALL
+),
+later AS (SELECT state, county, date, sum(cell)::BIGINT AS new_value FROM cells WHERE metric = 'cases' GROUP BY ALL)
 SELECT state, county, date, old_value, new_value, new_value - old_value AS revision
-FROM (SELECT state, county, date, sum(cell)::BIGINT AS old_value FROM old_cells WHERE metric = 'cases' GROUP BY ALL)
-JOIN (SELECT state, county, date, sum(cell)::BIGINT AS new_value FROM cells WHERE metric = 'cases' GROUP BY ALL)
-    USING (state, county, date)
-WHERE old_value IS DISTINCT FROM new_value"""
+FROM (FROM later SEMI JOIN earlier USING (state, county)) LEFT JOIN earlier USING (state, county, date)
+WHERE date IN (SELECT date FROM earlier) AND old_value IS DISTINCT FROM new_value"""

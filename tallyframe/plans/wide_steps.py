@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.labels import format_total
-from tallyframe.operators.hierarchy import JURISDICTION, has_county, place_increments, restrict_to, roll_up, roll_up_metrics
+from tallyframe.operators.hierarchy import (
+    JURISDICTION,
+    has_county,
+    place_increments,
+    restrict_to,
+    roll_up,
+    roll_up_metrics,
+)
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.relational import stack
 from tallyframe.plans.defaults import CHART_CUTOFF
@@ -14,7 +21,7 @@ from tallyframe.plans.trends import cumulative_series, daily_series, increment_t
 from tallyframe.schemas import WIDE_PLACE
 from tallyframe.sources.csv_lines import RawCsv
 from tallyframe.sources.data_sets import publish_tree
-from tallyframe.sources.tables import read_panel, read_panels, read_wide
+from tallyframe.sources.tables import METRICS, read_panel, read_panels, read_places, read_wide
 from tallyframe.workspace import new_folder
 
 _PLACE = ("uid", "state", "county")
@@ -39,8 +46,8 @@ def place_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def named_places(spark: SparkSession, tables: str) -> DataFrame:
     """The places that have both a state and a county name, and so count in the daily report."""
-    panels = read_panels(spark, tables)
-    return stack("metric", {metric: panel.frame.where(has_county()).select(*_PLACE) for metric, panel in panels.items()})
+    places = {metric: read_places(spark, tables, metric).select(*_PLACE) for metric in METRICS}
+    return stack("metric", places).where(has_county())
 
 
 def case_increments(spark: SparkSession, tables: str, count_unnamed: bool = False) -> DataFrame:
@@ -57,17 +64,18 @@ def charted_death_increments(spark: SparkSession, tables: str, cutoff: date = CH
 
 def national_totals(spark: SparkSession, tables: str) -> DataFrame:
     """The sum of all places' running totals per metric and day."""
-    return _by_metric({metric: panel.sum_by() for metric, panel in read_panels(spark, tables).items()}, (), "cumulative")
+    sums = {metric: panel.sum_by() for metric, panel in read_panels(spark, tables).items()}
+    return _by_metric(sums, (), "cumulative")
 
 
 def case_jurisdictions(spark: SparkSession, tables: str) -> DataFrame:
     """The nation and the distinct states and counties of the case table: everything that gets a chart."""
-    return roll_up(read_panel(spark, tables, "cases").frame)
+    return roll_up(read_places(spark, tables, "cases"))
 
 
 def death_jurisdictions(spark: SparkSession, tables: str) -> DataFrame:
     """The jurisdictions of the death table that get a chart, with the number of places that count towards each."""
-    cases, deaths = (panel.frame for panel in read_panels(spark, tables).values())
+    cases, deaths = (read_places(spark, tables, metric) for metric in METRICS)
     return restrict_to(roll_up(deaths, F.count("*").alias("n_places")), cases)
 
 

@@ -39,6 +39,9 @@ WIDE_PLACE = schema(
     population=WHOLE,
 )
 
+# The only descriptive columns that the trend reports need.
+WIDE_NAMES = schema(province_state=TEXT, admin2=TEXT)
+
 # The columns of one day file of the state feed.
 STATE_FILE = schema(
     province_state=TEXT,

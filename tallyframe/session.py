@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and settings that single steps prefer in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("tallyframe").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those `settings` for which the session has no value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

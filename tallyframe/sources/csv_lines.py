@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyframe.functions.arrays import date_array, let
 from tallyframe.functions.csv_text import csv_fields, real_number, whole_number, without_byte_order_mark
 from tallyframe.functions.dates import header_date, report_date
 from tallyframe.operators.panel import PLACE_NAMES, Panel
+from tallyframe.parallel import spread_small_scan
 from tallyframe.schemas import REAL, TEXT, WHOLE
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import materialize
 
 _VERDICT = ("reason", "bad_column", "line_text")
-_READERS = {TEXT: lambda field: F.nullif(field, F.lit("")), WHOLE: whole_number, REAL: real_number}
+
+# For each declared type, the array in which a checked line holds its fields of that type.
+_VALUES = {TEXT: "fields", WHOLE: "wholes", REAL: "reals"}
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,8 @@ class RawCsv:
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: str) -> RawCsv:
         """The files held in the tables `report_files` and `report_lines`."""
-        return cls(read_table(spark, tables, "report_files"), read_table(spark, tables, "report_lines"))
+        lines = spread_small_scan(read_table(spark, tables, "report_lines"))
+        return cls(read_table(spark, tables, "report_files"), lines)
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Sequence[str], feed: str) -> RawCsv:
@@ -91,7 +95,7 @@ class RawCsv:
         """Like `parse` for files with an open-ended set of day columns, which become each row's series."""
         days = sorted(row.date for row in self.day_columns().select("date").distinct().collect())
         day_fields = _positions(date_array(days), F.transform("columns", header_date))
-        series = F.transform("day_fields", lambda position: whole_number(F.get("fields", position)))
+        series = let(F.col("wholes"), lambda wholes: F.transform("day_fields", lambda field: F.get(wholes, field)))
         accepted, rejected = self._parse(self._layouts().withColumn("day_fields", day_fields), schema, series)
         return Panel(accepted.withColumnsRenamed(PLACE_NAMES), tuple(days)), rejected
 
@@ -105,10 +109,13 @@ class RawCsv:
             whole, real = (F.lower(name).isin([f.name for f in schema if f.dataType == kind]) for kind in (WHOLE, REAL))
             return F.when(whole | (header_date(name).isNotNull() & day_cells), "whole").when(real, "real")
 
-        def is_bad(field: Column, kind: Column) -> Column:
-            bad_whole = (kind == "whole") & whole_number(field).isNull()
-            return (field != "") & (bad_whole | ((kind == "real") & real_number(field).isNull()))
+        def numbers(wanted: str, read: Callable[[Column], Column]) -> Column:
+            return F.zip_with("fields", "kinds", lambda field, kind: F.when(kind == wanted, read(field)))
+
+        def is_bad(cell: Column) -> Column:
+            return cell["wholes"].isNull() & cell["reals"].isNull() & cell["kinds"].isNotNull() & (cell["fields"] != "")
 
+        bad_fields = F.transform(F.arrays_zip("fields", "kinds", "wholes", "reals"), is_bad)
         text = F.col("line_text")
         reason = (
             F.when(F.trim(text) == "", "blank")
@@ -119,7 +126,8 @@ class RawCsv:
         return (
             self.lines.join(layouts.withColumn("kinds", F.transform("columns", number_kind)), "file_id")
             .withColumn("fields", csv_fields(text))
-            .withColumn("first_bad", (F.array_position(F.zip_with("fields", "kinds", is_bad), True) - 1).cast("int"))
+            .withColumns({"wholes": numbers("whole", whole_number), "reals": numbers("real", real_number)})
+            .withColumn("first_bad", (F.array_position(bad_fields, True) - 1).cast("int"))
             .withColumn("reason", reason)
             .withColumn("bad_column", F.when(F.col("reason") == "bad_count", F.get("columns", "first_bad")))
         )
@@ -129,10 +137,7 @@ class RawCsv:
     ) -> tuple[DataFrame, DataFrame]:
         positions = _positions(F.lit(schema.names), F.transform("columns", lambda name: F.lower(name)))
         checked = self._checked(layouts.withColumn("positions", positions), schema, series is not None)
-        typed = [
-            _READERS[field.dataType](F.get("fields", F.col("positions")[number])).alias(field.name)
-            for number, field in enumerate(schema)
-        ]
+        typed = [_value(column, F.get("positions", number)) for number, column in enumerate(schema)]
         if series is not None:
             typed.append(series.alias("series"))
         is_rejected = F.col("reason").isNotNull()
@@ -145,6 +150,11 @@ class RawCsv:
         return parsed.where(~is_rejected).drop(*_VERDICT), rejected
 
 
+def _value(column: StructField, position: Column) -> Column:
+    value = F.get(_VALUES[column.dataType], position)
+    return (F.nullif(value, F.lit("")) if column.dataType == TEXT else value).alias(column.name)
+
+
 def _positions(wanted: Column, available: Column) -> Column:
     """The index in `available` of each element of `wanted`; -1 where it is absent."""
     return let(available, lambda found: F.transform(wanted, lambda x: (F.array_position(found, x) - 1).cast("int")))

@@ -7,26 +7,45 @@ A tree looks like this; `state` and `county` remain columns of the files, exactl
     level=county/folder=<state>/
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.labels import NATION, folder_name
+from tallyframe.session import preferring
 from tallyframe.sources import filesystem
 
 _TREE_PATH = ("level", "folder")
 
+# A folder costs the same however few bytes it gets, so a small write into many folders should still use every core.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def write_data_set(rows: DataFrame, output: str, name: str, *partition_by: str) -> None:
     """Write `rows` as the Parquet data set `name` in the folder `output`, in place of its earlier edition."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(f"{output}/{name}")
+    _overwrite(rows, f"{output}/{name}", "static", partition_by)
+
+
+def write_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace those partitions of a Parquet data set that occur in `rows`, and leave the others."""
+    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    _overwrite(rows.hint("rebalance", partition), path, "dynamic", [partition])
+
+
+def _overwrite(rows: DataFrame, path: str, scope: str, partition_by: Sequence[str]) -> None:
+    with preferring(rows.sparkSession, _MANY_FOLDERS if partition_by else {}):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(path)
 
 
 def read_data_set(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a Parquet data set, with its columns in the order of `schema`; none if it does not exist yet."""
     paths = [path] if filesystem.exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    # By default Spark starts one task for every folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with preferring(spark, listing):
+        return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
 def publish(rows: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyframe.operators.relational import join_null_safe
 from tallyframe.sources import filesystem
-from tallyframe.sources.data_sets import read_data_set
+from tallyframe.sources.data_sets import read_data_set, write_partitions
 
 
 @dataclass(frozen=True)
@@ -59,10 +59,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that occurs in `rows`, and leave the others. Repeating this changes nothing."""
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
+        write_partitions(rows.select(*self.schema.names), self.path, self.partition)
 
     def seed(self, rows: DataFrame) -> None:
         """Fill a new table with `rows`. A table that was filled before is left as it is."""

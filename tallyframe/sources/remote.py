@@ -3,19 +3,22 @@
 from collections.abc import Iterator
 from http import HTTPStatus
 from http.client import HTTPResponse
-from posixpath import dirname
+from posixpath import basename, dirname
 from urllib.error import HTTPError, URLError
+from urllib.parse import urlsplit
 from urllib.request import urlopen
 from uuid import uuid4
 
 import pandas as pd
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.sources.filesystem import full_uri
 from tallyframe.workspace import materialize
 
+DOWNLOADED_SCHEMES = ("http", "https")
+
 _CHUNK_BYTES = 1 << 20
 _TIMEOUT_SECONDS = 60
 
@@ -33,7 +36,7 @@ def fetch_files(requests: DataFrame, url_pattern: str, landing: str) -> DataFram
         system, root = FileSystem.from_uri(landing_uri)
         for batch in batches:
             sizes = [
-                _download(url_pattern.format(feed=feed, file_name=name), system, f"{root}/{feed}/{name}")
+                download(url_pattern.format(feed=feed, file_name=name), system, f"{root}/{feed}/{name}")
                 for feed, name in zip(batch["feed"], batch["file_name"])
             ]
             yield batch.join(pd.DataFrame(sizes, batch.index, ["n_lines", "n_bytes"], dtype="Int64"))
@@ -44,7 +47,19 @@ def fetch_files(requests: DataFrame, url_pattern: str, landing: str) -> DataFram
     return fetched.select("feed", "file_name", F.col("n_bytes").isNotNull().alias("found"), "n_lines", "n_bytes")
 
 
-def _download(url: str, system: FileSystem, target: str) -> tuple[int | None, int | None]:
+def readable_path(spark: SparkSession, source: str, landing: str, feed: str) -> str:
+    """A path at which Spark can read `source`. An http(s) URL is first downloaded into `<landing>/<feed>`."""
+    url = urlsplit(source)
+    if url.scheme not in DOWNLOADED_SCHEMES:
+        return source
+    name = basename(url.path) or f"{feed}.csv"
+    request = spark.createDataFrame([(feed, name)], "feed string, file_name string")
+    if not fetch_files(request, source, landing).first().found:
+        raise FileNotFoundError(source)
+    return f"{landing}/{feed}/{name}"
+
+
+def download(url: str, system: FileSystem, target: str) -> tuple[int | None, int | None]:
     """Copy `url` to `target` and return its numbers of lines and bytes; both are None if there is no such file."""
     response = _open(url)
     if response is None:

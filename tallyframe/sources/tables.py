@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators.panel import Panel
+from tallyframe.operators.panel import Panel, place_columns
+from tallyframe.parallel import spread_small_scan
 from tallyframe.schemas import TABLES
 
 METRICS = ("cases", "deaths")
@@ -23,9 +24,15 @@ def read_wide(spark: SparkSession, tables: str, metric: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, f"{metric}_wide"))
 
 
+def read_places(spark: SparkSession, tables: str, metric: str) -> DataFrame:
+    """Read only the descriptive columns of a wide table."""
+    wide = read_wide(spark, tables, metric)
+    return wide.select(place_columns(wide))
+
+
 def read_panel(spark: SparkSession, tables: str, metric: str) -> Panel:
     """Read a wide table as one series of running totals per place."""
-    return Panel.from_wide(read_wide(spark, tables, metric))
+    return Panel.from_wide(read_wide(spark, tables, metric)).transform(spread_small_scan)
 
 
 def read_panels(spark: SparkSession, tables: str) -> dict[str, Panel]:

@@ -15,7 +15,7 @@ _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 
 def write_wide_csv(panel: Panel, path: str) -> None:
     """Write a panel as a folder of CSV files that each have the header, in place of its earlier edition."""
-    cells = [f"series[{index}] AS `{day_header(day)}`" for index, day in enumerate(panel.days)]
+    cells = [f"get(series, {index}) AS `{day_header(day)}`" for index, day in enumerate(panel.days)]
     panel.frame.selectExpr(*panel.keys, *cells).write.mode("overwrite").csv(path, **_FORMAT)
 
 

@@ -9,11 +9,16 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyframe.operators.relational import join_null_safe
 from tallyframe.schemas import TABLES
-from tallyframe.sources.partitioned_table import PartitionedTable
+from tallyframe.session import preferring
 from tallyframe.sources.data_sets import read_data_set
+from tallyframe.sources.partitioned_table import PartitionedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires would outgrow the executors' heap, so it is kept in RocksDB.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats only one of them.
 _BYTES_PER_BATCH = 64 << 30
@@ -48,17 +53,19 @@ def append_to_files(rows: DataFrame, target: str, *partition_by: str) -> DataFra
 
 def for_each_batch(rows: DataFrame, mode: str, target: str, write: Callable[[DataFrame], None]) -> None:
     """Pass all available micro-batches to `write`, which after a failure may get the same batch again."""
-
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        with persisted(batch):
-            write(batch)
-
-    _run(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write_batch), target)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: write(batch))
+    _run(rows.sparkSession, writer, target)
 
 
 def upsert_into(aggregates: DataFrame, table: PartitionedTable, keys: Sequence[str]) -> None:
     """Keep `table` equal to a streaming aggregation, rewriting only the partitions in which a result changed."""
-    for_each_batch(aggregates, "update", table.path, lambda changed: table.merge(changed, keys))
+    for_each_batch(aggregates, "update", table.path, lambda changed: merge_batch(table, changed, keys))
+
+
+def merge_batch(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Upsert rows that are made from a micro-batch, computing them only once."""
+    with persisted(rows):
+        table.merge(rows, keys)
 
 
 def revise_series(
@@ -75,8 +82,8 @@ def revise_series(
     stored = join_null_safe(table.read(), counts.select(*keys).distinct(), keys, "left_semi")
     known = stored.select(*row_key, "confirmed", figures.alias("stored")).unionByName(counts, allowMissingColumns=True)
     series = known.groupBy(*row_key).agg(F.max("confirmed").alias("confirmed"), F.max("stored").alias("stored"))
-    with persisted(derive(series).where(~figures.eqNullSafe(F.col("stored"))).drop("stored")) as changed:
-        table.merge(changed, row_key)
+    with persisted(counts), persisted(derive(series)) as revised:
+        table.merge(revised.where(~figures.eqNullSafe(F.col("stored"))), row_key)
 
 
 @contextmanager
@@ -89,22 +96,9 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
-    with _state_on_disk(spark):
+    with preferring(spark, _STATE_ON_DISK):
         query = writer.option("checkpointLocation", f"{target}_checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless the session names a state store: state that never expires outgrows the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.dates import report_date
 from tallyframe.operators.feeds import WORLD_PLACE, country_totals, place_counts
 from tallyframe.operators.relational import sum_or_zero
 from tallyframe.operators.series import with_increments
 from tallyframe.schemas import COUNTRY_HISTORY, DATE, TEXT, WHOLE, schema
 from tallyframe.sources.partitioned_table import PartitionedTable
-from tallyframe.streaming.runner import append_to_files, for_each_batch, revise_series, stream_table, upsert_into
+from tallyframe.streaming.runner import for_each_batch, merge_batch, revise_series, stream_table, upsert_into
 from tallyframe.workspace import new_folder
 
 PLACE_INCREMENTS = schema(country=TEXT, province=TEXT, district=TEXT, date=DATE, confirmed=WHOLE, daily_new=WHOLE)
@@ -24,11 +25,20 @@ def stream_country_totals(spark: SparkSession, tables: str, output: str | None =
 def stream_distinct_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Pass each distinct world report row once to `distinct_reports` in `output`; returns its totals per file.
 
-    A repeat may come at any time, so no watermark lets the stream forget a row.
+    A repeat may come at any time, but it has the file name of its original. Each batch is therefore merged into only
+    the stored days that it names, and the stream needs no state that would grow with every row ever seen.
     """
+    reports = stream_table(spark, tables, "world_reports")
+    day = F.coalesce(F.date_format(report_date(F.col("file_name")), "yyyy-MM-dd"), F.lit("undated"))
     target = f"{output or new_folder(spark, 'stream')}/distinct_reports"
-    rows = append_to_files(stream_table(spark, tables, "world_reports").dropDuplicates(), target)
-    return rows.groupBy("file_name").agg(F.count("*").alias("n_rows"), sum_or_zero("confirmed"), sum_or_zero("deaths"))
+    table = PartitionedTable(spark, target, reports.withColumn("day", day).schema, "day")
+
+    def add_new_rows(batch: DataFrame) -> None:
+        merge_batch(table, batch.distinct().withColumn("day", day), reports.columns)
+
+    for_each_batch(reports, "append", target, add_new_rows)
+    files = table.read().groupBy("file_name")
+    return files.agg(F.count("*").alias("n_rows"), sum_or_zero("confirmed"), sum_or_zero("deaths"))
 
 
 def stream_place_increments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

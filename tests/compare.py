@@ -1,5 +1,7 @@
 """Comparing a Spark result with SQL that DuckDB runs over the same tables."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -7,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyframe.session import preferring
+
 
 def run_sql(tables: str, sql: str) -> pa.Table:
     """The result of `sql`, with every table in the folder `tables` as a view."""
@@ -33,3 +37,11 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
         elif not found.equals(wanted):
             row = next(number for number, pair in enumerate(zip(found, wanted)) if not pair[0].equals(pair[1]))
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} should be {expected.slice(row, 1).to_pylist()}")
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark would run, with nothing abbreviated."""
+    unabbreviated = {"spark.sql.maxMetadataStringLength": "100000", "spark.sql.debug.maxToStringFields": "1000"}
+    with preferring(result.sparkSession, unabbreviated), redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
