@@ -1,5 +1,6 @@
 """Grouping curves by shape with Spark's k-means."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -31,7 +32,9 @@ def cluster_shapes(rows: DataFrame, keys: Sequence[str], clusters: int, restarts
         runs = side_by_side(rows.sparkSession, lambda attempt: attempt.fit(training), attempts)
     finally:
         training.unpersist()
-    assigned = min(runs, key=lambda run: run.summary.trainingCost).transform(features)
+    # Runs that found the same groups under other numbers differ only by rounding; the first of them is taken.
+    least_cost = min(run.summary.trainingCost for run in runs)
+    assigned = next(run for run in runs if math.isclose(run.summary.trainingCost, least_cost)).transform(features)
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("shape", "mean", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

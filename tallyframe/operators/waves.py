@@ -34,7 +34,7 @@ def peaks(smoothed: Panel, value: str, at_least: int, reach_days: int) -> DataFr
 
 
 def gaussian_waves(increments: Panel) -> DataFrame:
-    """Fit every series of daily increments as a sum of Gaussian waves. A series without clear waves gives no rows.
+    """Fit every series of daily increments as a sum of Gaussian waves. A series without any cases gives no rows.
 
     Adds `wave` (from 1, by date), `peak_date`, `peak_height` (per day), `width_days` (at half that height), `size`
     (the area under the wave) and `explained`, the share of the weekly variance that all the series' waves explain.
@@ -69,8 +69,8 @@ def gaussian_waves(increments: Panel) -> DataFrame:
 def fit_waves(times: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Height, centre and spread of each row's waves in order of time, and the share of variance they explain.
 
-    A wave is added where most is left unexplained, and all are refitted, for as long as that improves the
-    Bayesian information criterion. Unused waves have height 0.
+    After the first, a wave is added where most is left unexplained, and all are refitted, for as long as that
+    improves the Bayesian information criterion. Unused waves have height 0.
     """
     n_series, n_times = rates.shape
     waves = np.tile([0.0, np.inf, 1.0], (n_series, max(1, n_times // _LEAST_WEEKS_PER_WAVE), 1))
@@ -88,7 +88,7 @@ def fit_waves(times: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, np.ndar
         guess = [left_over.max(axis=1), times[left_over.argmax(axis=1)], np.full(len(active), _FIRST_SPREAD_DAYS)]
         start = np.concatenate([waves[active, : count - 1], np.stack(guess, axis=1)[:, None]], axis=1)
         trial, trial_errors = _least_squares(times, rates[active], weights[active], start)
-        better = (trial_errors + negligible[active]) * n_times ** (3 / n_times) < errors[active]
+        better = (count == 1) | ((trial_errors + negligible[active]) * n_times ** (3 / n_times) < errors[active])
         active, trial = active[better], trial[better]
         waves[active, :count], errors[active], fitted[active] = trial, trial_errors[better], _curves(times, trial)
 

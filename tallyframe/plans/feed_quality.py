@@ -21,7 +21,7 @@ from tallyframe.sources.data_sets import publish
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import new_folder
 
-# A sketch of 2**14 registers takes at most 16 KB and has a standard error under 1%.
+# A sketch keeps the 2**14 least hashes: it is exact up to that many places, and beyond it errs by under 1% on average.
 _SKETCH_BITS = 14
 
 
@@ -86,19 +86,21 @@ def late_file_losses(spark: SparkSession, tables: str) -> DataFrame:
 def approx_reporting_places(spark: SparkSession, tables: str) -> DataFrame:
     """How many distinct places the world feed covers per `day`, per `week` and in `all`.
 
-    The rows are read once into a HyperLogLog sketch per day; longer periods merge those sketches.
+    The rows are read once into a theta sketch per day, and longer periods merge those sketches. The estimate depends
+    only on the set of places, not on the order, the repeats or the partitioning of the rows.
     """
     # The hash skips nulls, so it must be told which of the names are missing.
     place = F.xxhash64(*WORLD_PLACE, *(F.col(name).isNull() for name in WORLD_PLACE))
     days = (
         world_places(read_table(spark, tables, "world_reports"))
         .groupBy("date")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(place, _SKETCH_BITS).alias("places"))
+        .agg(F.count("*").alias("n_rows"), F.theta_sketch_agg(place, _SKETCH_BITS).alias("places"))
     )
     starts = {"day": F.col("date"), "week": week_start(F.col("date")), "all": F.lit(None).cast("date")}
     periods = [F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items()]
+    n_places = F.theta_sketch_estimate(F.theta_union_agg("places", _SKETCH_BITS))
     return (
         days.select(F.inline(F.array(*periods)), "n_rows", "places")
         .groupBy("period", "period_start")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("places")).alias("n_places"))
+        .agg(F.sum("n_rows").alias("n_rows"), n_places.alias("n_places"))
     )

@@ -74,8 +74,8 @@ def publish_country_wide_table(spark: SparkSession, tables: str, output: str | N
     reported = report_days(places)
     days = day_range(reported[0], reported[-1]) if reported else []
     totals = places.groupBy("country", "date").agg(F.sum("confirmed").alias("confirmed"))
-    path = f"{output or new_folder(spark, 'export')}/country_cases"
-    write_wide_csv(Panel.from_long(totals, ["country"], "confirmed", days), path)
+    countries = Panel.from_long(totals, ["country"], "confirmed", days)
+    path = write_wide_csv(countries, output or new_folder(spark, "export"), "country_cases")
     cells = F.array_join(F.col("series").cast("array<string>"), ",", null_replacement="")
     headers = F.lit(",".join(map(day_header, days)))
     written = read_wide_csv(spark, path, ["country"], days).frame

@@ -25,7 +25,19 @@ _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 def write_data_set(rows: DataFrame, output: str, name: str, *partition_by: str) -> None:
     """Write `rows` as the Parquet data set `name` in the folder `output`, in place of its earlier edition."""
-    _overwrite(rows, f"{output}/{name}", "static", partition_by)
+    _overwrite(rows, claim(rows.sparkSession, output, name), "static", partition_by)
+
+
+def claim(spark: SparkSession, output: str, name: str) -> str:
+    """The path of the data set `name` in `output`, marked as ours so that later runs may replace it.
+
+    Raises FileExistsError if something that this library did not write is already there.
+    """
+    path, marker = f"{output}/{name}", f"{output}/_data_sets/{name}"
+    if filesystem.exists(spark, path) and not filesystem.exists(spark, marker):
+        raise FileExistsError(f"{path} is not an earlier edition of this output and will not be replaced.")
+    filesystem.touch(spark, marker)
+    return path
 
 
 def write_partitions(rows: DataFrame, path: str, partition: str) -> None:

@@ -39,13 +39,13 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a new, uniquely named folder in `parent`, and remove it if the block succeeds.
+def own_folder(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
+    """Create a new, uniquely named folder in `parent`, yield its name, and remove it if the block succeeds.
 
-    After a failure it stays, so that the next run can finish the work from what was staged.
+    After a failure it stays, so that the next run can see what was under way.
     """
-    folder = f"{parent}/{uuid4().hex}"
-    system, location = _resolve(spark, folder)
+    name = f"{prefix}{uuid4().hex}"
+    system, location = _resolve(spark, f"{parent}/{name}")
     system.mkdirs(location)
-    yield folder
+    yield name
     system.delete(location, True)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +24,17 @@ class History(PartitionedTable):
 
     def read_days(self, first: date | None, last: date | None) -> DataFrame:
         """The rows from `first` to `last`, both included; None leaves that end open."""
-        return self.read().where(F.col(self.partition).between(first or date.min, last or date.max))
+        rows, day = self.read(), F.col(self.partition)
+        if first:
+            rows = rows.where(day >= F.lit(first))
+        return rows.where(day <= F.lit(last)) if last else rows
 
     def next_day(self) -> date | None:
         """Where the next load starts: after the last stored day, or where an interrupted load started.
 
         None means that nothing limits it.
         """
-        interrupted = [_load_range(entry)[0] for entry in self.journal("loads").unfinished()]
+        interrupted = [_load_range(note)[0] for note in self.journal("loads").interrupted().values()]
         if interrupted:
             return None if date.min in interrupted else min(interrupted)
         last = self.last_day()
@@ -46,12 +48,12 @@ class History(PartitionedTable):
         if earliest > last:
             return
         journal = self.journal("loads")
-        journal.start(f"{earliest}_{last}_{uuid4().hex}")
-        self.replace(to_rows(between_days(reports, first, last)))
-        for entry in journal.unfinished():
-            start, end = _load_range(entry)
+        with journal.recording(f"{earliest}_{last}"):
+            self.replace(to_rows(between_days(reports, first, last)))
+        for entry, note in journal.interrupted().items():
+            start, end = _load_range(note)
             if earliest <= start and end <= last:
-                journal.finish(entry)
+                journal.close(entry)
 
     def catch_up(
         self, reports: DataFrame, to_rows: Callable[[DataFrame], DataFrame], as_of: date, start: date | None = None
@@ -65,6 +67,6 @@ class History(PartitionedTable):
         return first
 
 
-def _load_range(entry: str) -> tuple[date, date]:
-    first, last, _ = entry.split("_")
+def _load_range(note: str) -> tuple[date, date]:
+    first, last = note.split("_")
     return date.fromisoformat(first), date.fromisoformat(last)

@@ -6,6 +6,7 @@ must have only one writer at a time.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +20,23 @@ from tallyframe.sources.data_sets import read_data_set, write_partitions
 
 @dataclass(frozen=True)
 class Journal:
-    """Empty marker files that record which writes of one kind were started and which were finished."""
+    """Markers for writes of one kind. A write that succeeds leaves none, so the journal does not grow."""
 
     spark: SparkSession
     folder: str
 
-    def start(self, entry: str) -> None:
-        """Record that a write is about to change the table."""
-        filesystem.touch(self.spark, f"{self.folder}/started/{entry}")
+    def recording(self, note: str) -> AbstractContextManager[str]:
+        """Mark a write as under way for the length of a block. `note` tells a later run how to repeat it."""
+        return filesystem.own_folder(self.spark, f"{self.folder}/started", f"{note}.")
 
-    def finish(self, entry: str) -> None:
-        """Record that a write needs no repeating."""
-        filesystem.touch(self.spark, f"{self.folder}/finished/{entry}")
+    def interrupted(self) -> dict[str, str]:
+        """The notes of the writes that failed and have not been repeated since, by journal entry."""
+        started, repeated = (filesystem.list_names(self.spark, f"{self.folder}/{s}") for s in ("started", "repeated"))
+        return {entry: entry.rpartition(".")[0] for entry in started if entry not in repeated}
 
-    def unfinished(self) -> list[str]:
-        """The entries of writes that were interrupted."""
-        finished = set(filesystem.list_names(self.spark, f"{self.folder}/finished"))
-        return [name for name in filesystem.list_names(self.spark, f"{self.folder}/started") if name not in finished]
+    def close(self, entry: str) -> None:
+        """Record that an interrupted write has been repeated."""
+        filesystem.touch(self.spark, f"{self.folder}/repeated/{entry}")
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,12 @@ class PartitionedTable:
     def seed(self, rows: DataFrame) -> None:
         """Fill a new table with `rows`. A table that was filled before is left as it is."""
         journal = self.journal("seeds")
-        if journal.unfinished() or not self.partitions():
-            journal.start("first-rows")
-            self.replace(rows)
-            journal.finish("first-rows")
+        interrupted = journal.interrupted()
+        if interrupted or not self.partitions():
+            with journal.recording("seed"):
+                self.replace(rows)
+        for entry in interrupted:
+            journal.close(entry)
 
     def merge(self, upserts: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None) -> None:
         """Put `upserts` in place of the stored rows with the same keys, and drop those that match `deletes`.
@@ -93,30 +96,30 @@ class PartitionedTable:
 
         The rows are staged first, because a crash in mid-swap could destroy what they were made from.
         """
-        with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as folder:
-            entry = folder.rpartition("/")[2]
-            rows.select(*self.schema.names).write.parquet(f"{folder}/rows")
-            self.journal("rewrites").start(entry)
-            self._apply_staged(entry)
+        with filesystem.own_folder(self.spark, f"{self.path}/_staged") as stage:
+            rows.select(*self.schema.names).write.parquet(self._staged_path(stage))
+            with self.journal("rewrites").recording(stage):
+                self.replace(self._staged(stage))
             if may_vanish:
-                for value in set(may_vanish) - self._partitions_in(self._staged(entry)):
+                for value in set(may_vanish) - self._partitions_in(self._staged(stage)):
                     self._empty(value)
 
     def recover(self) -> None:
         """Finish any rewrite that was interrupted. Call this before making new rows from the stored ones."""
-        for entry in self.journal("rewrites").unfinished():
-            self._apply_staged(entry)
+        journal = self.journal("rewrites")
+        for entry, stage in journal.interrupted().items():
+            self.replace(self._staged(stage))
+            journal.close(entry)
 
     def journal(self, kind: str) -> Journal:
         """The table's record of one kind of write."""
         return Journal(self.spark, f"{self.path}/_journal/{kind}")
 
-    def _staged(self, entry: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{entry}/rows")
+    def _staged_path(self, stage: str) -> str:
+        return f"{self.path}/_staged/{stage}/rows"
 
-    def _apply_staged(self, entry: str) -> None:
-        self.replace(self._staged(entry))
-        self.journal("rewrites").finish(entry)
+    def _staged(self, stage: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._staged_path(stage))
 
     def _empty(self, value: str) -> None:
         nothing = self.spark.createDataFrame([], self.schema).drop(self.partition)

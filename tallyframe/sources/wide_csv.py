@@ -8,15 +8,18 @@ from pyspark.sql import SparkSession
 from tallyframe.days import day_header
 from tallyframe.operators.panel import Panel
 from tallyframe.schemas import TEXT, WHOLE, schema
+from tallyframe.sources.data_sets import claim
 
 # Standard CSV: quotes are doubled, and spaces belong to their field.
 _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_wide_csv(panel: Panel, path: str) -> None:
-    """Write a panel as a folder of CSV files that each have the header, in place of its earlier edition."""
+def write_wide_csv(panel: Panel, output: str, name: str) -> str:
+    """Write a panel as the data set `name`, in CSV files that each have the header, and return its path."""
+    path = claim(panel.frame.sparkSession, output, name)
     cells = [f"get(series, {index}) AS `{day_header(day)}`" for index, day in enumerate(panel.days)]
     panel.frame.selectExpr(*panel.keys, *cells).write.mode("overwrite").csv(path, **_FORMAT)
+    return path
 
 
 def read_wide_csv(spark: SparkSession, path: str, keys: Sequence[str], days: Sequence[date]) -> Panel:

@@ -20,5 +20,5 @@ def stream_day_files(spark: SparkSession, folder: str, feed: Feed, output: str)
     def load(arrived: DataFrame) -> None:
         load_day_files(RawCsv.from_paths(spark, [row.path for row in arrived.collect()], feed.name), feed, output)
 
-    for_each_batch(stream_paths(spark, folder, "*.csv"), "append", history.path, load)
+    for_each_batch(stream_paths(spark, f"{folder}/*.csv"), "append", history.path, load)
     return history.read()

@@ -1,7 +1,8 @@
 """Starting file streams, and writing their micro-batches so that a replay changes nothing."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallyframe.schemas import TABLES
 from tallyframe.session import preferring
 from tallyframe.sources.data_sets import read_data_set
 from tallyframe.sources.partitioned_table import PartitionedTable
+from tallyframe.workspace import temporary_copy
 
 # State that never expires would outgrow the executors' heap, so it is kept in RocksDB.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -32,11 +34,11 @@ def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables}/{{{name}}}.parquet")
 
 
-def stream_paths(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """The `path` of each matching file that arrives in a folder, as a stream. The files are not opened."""
-    reader = _file_stream(spark).options(maxFilesPerTrigger=_PATHS_PER_BATCH, pathGlobFilter=name_pattern)
+def stream_paths(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `path` of each arriving file that matches `pattern`, as a stream. The files are not opened."""
+    reader = _file_stream(spark).option("maxFilesPerTrigger", _PATHS_PER_BATCH)
     listing = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.format("binaryFile").schema(listing).load(folder).select("path")
+    return reader.format("binaryFile").schema(listing).load(pattern).select("path")
 
 
 def _file_stream(spark: SparkSession) -> DataStreamReader:
@@ -63,9 +65,12 @@ def upsert_into(aggregates: DataFrame, table: PartitionedTable, keys: Sequence[s
 
 
 def merge_batch(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Upsert rows that are made from a micro-batch, computing them only once."""
-    with persisted(rows):
-        table.merge(rows, keys)
+    """Upsert rows that are made from a micro-batch.
+
+    Copying them computes them only once, and takes them out of the stream's session, which may not plan adaptively.
+    """
+    with temporary_copy(table.spark, rows) as copy:
+        table.merge(copy, keys)
 
 
 def revise_series(
@@ -78,21 +83,17 @@ def revise_series(
     """
     table.recover()
     row_key = [*keys, "date"]
-    figures = F.struct(*(name for name in table.schema.names if name not in row_key))
-    stored = join_null_safe(table.read(), counts.select(*keys).distinct(), keys, "left_semi")
-    known = stored.select(*row_key, "confirmed", figures.alias("stored")).unionByName(counts, allowMissingColumns=True)
-    series = known.groupBy(*row_key).agg(F.max("confirmed").alias("confirmed"), F.max("stored").alias("stored"))
-    with persisted(counts), persisted(derive(series)) as revised:
-        table.merge(revised.where(~figures.eqNullSafe(F.col("stored"))), row_key)
-
-
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    before = {name: f"stored_{name}" for name in table.schema.names if name not in row_key}
+    with temporary_copy(table.spark, counts) as arrived:
+        touched = join_null_safe(table.read(), arrived.select(*keys).distinct(), keys, "left_semi")
+        stored = touched.select(*row_key, "confirmed", *(F.col(name).alias(old) for name, old in before.items()))
+        # Each side has at most one row per key and date, so one shuffle by series serves every later step.
+        known = stored.unionByName(arrived, allowMissingColumns=True).repartition(*keys)
+        series = known.groupBy(*row_key).agg(*(F.max(name).alias(name) for name in ["confirmed", *before.values()]))
+        is_changed = reduce(or_, (~F.col(name).eqNullSafe(F.col(old)) for name, old in before.items()))
+        revised = derive(series).select(*table.schema.names, is_changed.alias("is_changed"))
+        with temporary_copy(table.spark, revised) as compared:
+            table.merge(compared.where("is_changed"), row_key)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:

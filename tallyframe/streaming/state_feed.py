@@ -12,7 +12,7 @@ from tallyframe.sources.data_sets import read_data_set, write_data_set
 from tallyframe.sources.partitioned_table import PartitionedTable
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming.runner import append_to_files, for_each_batch, revise_series, stream_table, upsert_into
-from tallyframe.workspace import new_folder
+from tallyframe.workspace import new_folder, temporary_copy
 
 STATE_TRENDS = schema(state=TEXT, date=DATE, confirmed=WHOLE, daily_new=WHOLE, trend=REAL)
 LATEST_RATES = schema(fips=WHOLE, name=TEXT, region=TEXT, add_date=DATE, incident_rate=REAL, mortality_rate=REAL)
@@ -63,9 +63,10 @@ def stream_latest_rates(spark: SparkSession, tables: str, output: str | None = N
     snapshots = state_snapshots(stream_table(spark, tables, "state_reports"))
     newest_per_state = snapshots.groupBy("fips").agg(F.max("add_date").alias("add_date"), *rates)
 
-    def write_latest(newest: DataFrame) -> None:
-        latest = with_state_names(latest_snapshot(newest), states)
-        write_data_set(latest.select(*LATEST_RATES.names), output, "latest_rates")
+    def write_latest(batch: DataFrame) -> None:
+        with temporary_copy(spark, batch) as newest:
+            latest = with_state_names(latest_snapshot(newest), states)
+            write_data_set(latest.select(*LATEST_RATES.names), output, "latest_rates")
 
     # A new day changes or removes every row, so each batch writes the whole table from the stream's state.
     for_each_batch(newest_per_state, "complete", f"{output}/latest_rates", write_latest)

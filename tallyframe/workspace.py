@@ -1,17 +1,21 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.sources.filesystem import own_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the session's shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/tallyframe/{purpose}-{uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,12 +23,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, stays the same however often it is read, and tells Spark its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    return _written(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block. The copy belongs to `spark`, whichever session made `rows`."""
+    parent = _scratch_folder(spark)
+    with own_folder(spark, parent, "copy-") as name:
+        yield _written(spark, rows, f"{parent}/{name}/rows")
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/tallyframe"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

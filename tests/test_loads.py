@@ -169,3 +169,15 @@ def test_a_stopped_nightly_run_is_finished_by_the_next(spark, state_tables, tmp_
     ]
     assert days_of(spark.read.parquet(f"{output}/state_history")) == [1, 2, 2, 4, 4]
     assert values(spark.read.parquet(f"{output}/run_log"), "as_of") == [january(5)] * 4
+
+
+def test_the_first_nightly_run_starts_from_empty_histories(spark, tmp_path):
+    for name in ("state_history", "country_history", "world_reports", "state_dim", "outline_vertices"):
+        add_file(tmp_path, name, [])
+    tables = add_file(tmp_path, "state_reports", [state_report(1), state_report(2)])
+    assert values(nightly_load_and_map(spark, tables), "product", "latest_date", "n_rows") == [
+        ("country_history", None, 0),
+        ("incidence_map", january(2), 0),
+        ("mortality_map", january(2), 0),
+        ("state_history", january(2), 2),
+    ]

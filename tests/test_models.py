@@ -22,7 +22,7 @@ from tallyframe.plans.shared_sql import CELLS, JURISDICTION_SUMS, STATE_FEED, ST
 from tallyframe.plans.trends import spline_trend_report
 from tallyframe.plans.trends_sql import CUMULATIVE_TREND_REPORT
 from tallyframe.plans.wide_quality import monotone_cumulative_fit
-from tests.builders import FIRST_DAY, add_file, panel_of, values
+from tests.builders import FIRST_DAY, add_file, panel_of, values, world_report
 from tests.compare import run_sql
 
 
@@ -254,3 +254,10 @@ def test_place_counts_are_close_to_the_exact_ones(spark, odd_tables):
     for estimated, counted in zip(values(approx_reporting_places(spark, odd_tables)), expected, strict=True):
         assert estimated[:3] == counted[:3]
         assert estimated[3] == pytest.approx(counted[3], rel=0.03)
+
+
+def test_the_estimate_of_many_places_ignores_repeats_and_order(spark, tmp_path):
+    reports = [world_report(4, "A", admin2=str(number)) for number in range(70_000)]
+    once = values(approx_reporting_places(spark, add_file(tmp_path, "world_reports", reports)), "n_places")
+    twice = values(approx_reporting_places(spark, add_file(tmp_path, "world_reports", reports[::-2])), "n_places")
+    assert once == twice == pytest.approx([70_000] * 3, rel=0.03)

@@ -19,7 +19,7 @@ from tests.builders import january, values
 
 FILES = {
     "world/01-01-2021.csv": "Country_Region,Confirmed,Deaths\nIsle d'Or,1,0\nIsle d'Or,2.0,1\n",
-    "world/01-03-2021.csv": '\ufeffDeaths,Remarks,COUNTRY_REGION,Confirmed\n2,"a, b",Évre,7\n\n3,,Évre,"1,204"\n4,,Évre',
+    "world/01-03-2021.csv": '\ufeffDeaths,Note,COUNTRY_REGION,Confirmed\n2,"a, b",Évre,7\n\n3,,Évre,"1,204"\n4,,Évre',
     "world/01-03-2021.csv.bak": "Country_Region,Confirmed\nStray,1\n",
     "world/notes.csv": "Country_Region,Confirmed\nStray,1\n",
     "state/01-02-2021.csv": "",

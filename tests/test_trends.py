@@ -96,6 +96,12 @@ def test_the_tree_files_counties_under_their_state_and_a_rerun_replaces_it(spark
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_that_no_report_wrote_is_not_replaced(spark, tables, tmp_path):
+    (tmp_path / "index").mkdir()
+    with pytest.raises(FileExistsError):
+        trends.jurisdiction_summary(spark, tables, str(tmp_path))
+
+
 def test_the_trend_job_reads_a_file_and_a_url_and_sets_bad_lines_aside(spark, tmp_path, monkeypatch):
     (tmp_path / "cases.csv").write_text(CASES_CSV, encoding="utf-8")
     (tmp_path / "deaths.csv").write_text(DEATHS_CSV, encoding="utf-8")
