@@ -17,6 +17,11 @@ def int_array(numbers: Iterable[int]) -> Column:
     return _constant_array([str(number) for number in numbers], "int")
 
 
+def long_array(numbers: Iterable[int]) -> Column:
+    """A constant array of 64-bit integers."""
+    return _constant_array([str(number) for number in numbers], "bigint")
+
+
 def double_array(numbers: Iterable[float]) -> Column:
     """A constant array of floating-point numbers."""
     return _constant_array([repr(float(number)) for number in numbers], "double")

@@ -1,4 +1,8 @@
-"""Which regions border each other, and which are connected through chains of borders."""
+"""Which regions border each other. Two regions do if their outlines share at least two distinct points."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,66 +12,75 @@ from tallyframe.workspace import materialize
 _POINT = ["lon", "lat"]
 
 
-def neighbours(vertices: DataFrame) -> DataFrame:
-    """Every `region` with each `neighbour` whose outline shares at least two distinct points with its own.
+@dataclass(frozen=True)
+class Borders:
+    """All borders, in a form that does not list the pairs among copies of an outline.
 
-    Two shared points include one that is not the region's busiest. Partners are therefore sought only at its other
-    points, and the busiest is merely looked up for them afterwards, so a corner at which very many regions meet
-    does not pair them all.
+    Regions with exactly the same shared points form a group: they border each other and the same other regions.
+    `members` gives each `region` that may have neighbours its `group`, named after the least region in it. `links`
+    pairs each `group` with every other group that is its `neighbour`.
     """
-    points = vertices.select("region", *_POINT).distinct()
-    crowds = points.groupBy(*_POINT).count().where(F.col("count") > 1)
-    shared = materialize(points.join(crowds, _POINT))
-    busiest = shared.groupBy("region").agg(F.max(F.struct("count", *_POINT)).alias("point"))
-    busiest = busiest.select("region", "point.lon", "point.lat")
-    partners = shared.select(F.col("region").alias("neighbour"), *_POINT)
 
+    members: DataFrame
+    links: DataFrame
+
+    @classmethod
+    def of(cls, vertices: DataFrame) -> Borders:
+        """The borders among the regions of `vertices`."""
+        points = vertices.select("region", *_POINT).distinct()
+        crowds = points.groupBy(*_POINT).agg(F.count("*").alias("n_regions")).where(F.col("n_regions") > 1)
+        shared = materialize(points.join(crowds, _POINT))
+        # A set of points is known by two sums of independent 64-bit hashes, which need neither order nor collecting.
+        digest = F.array(*(F.sum(F.xxhash64(F.lit(seed), *_POINT).cast("decimal(38,0)")) for seed in (1, 2)))
+        regions = shared.groupBy("region").agg(
+            F.count("*").alias("n_points"),
+            digest.alias("digest"),
+            F.max(F.struct("n_regions", *_POINT)).alias("busiest"),
+        )
+        groups = regions.where(F.col("n_points") > 1).groupBy("digest").agg(F.min("region").alias("group"))
+        members = materialize(regions.join(groups, "digest").select("region", "group", "busiest.lon", "busiest.lat"))
+        leaders = members.where(F.col("region") == F.col("group")).drop("region")
+        group_points = shared.select(F.col("region").alias("group"), *_POINT).join(leaders, "group", "left_semi")
+        return cls(members.drop(*_POINT), _links(group_points, busiest=leaders))
+
+    def spanning_edges(self) -> DataFrame:
+        """Enough pairs of bordering regions to connect all that a chain of borders connects."""
+        return self.members.union(self.links)
+
+    def with_neighbour_mean(self, regions: DataFrame, value: str) -> DataFrame:
+        """Add each region's `n_neighbours`, the number `n_rated` of them with a `value`, and their `neighbour_mean`."""
+        own = {"n": F.lit(1), "n_rated": F.col(value).isNotNull().cast("int"), "total": F.zeroifnull(value)}
+        grouped = regions.join(self.members, "region", "left").withColumn("group", F.coalesce("group", "region"))
+        within = grouped.groupBy("group").agg(*(F.sum(part).alias(name) for name, part in own.items()))
+        around = (
+            self.links.join(within.withColumnRenamed("group", "neighbour"), "neighbour")
+            .groupBy("group")
+            .agg(F.struct(*(F.sum(name).alias(name) for name in own)).alias("around"))
+        )
+        n, n_rated, total = (F.col(name) - part + F.zeroifnull(F.col("around")[name]) for name, part in own.items())
+        return grouped.join(within.join(around, "group", "left"), "group").select(
+            *regions.columns,
+            n.alias("n_neighbours"),
+            n_rated.alias("n_rated"),
+            F.try_divide(total, n_rated).alias("neighbour_mean"),
+        )
+
+
+def _links(points: DataFrame, busiest: DataFrame) -> DataFrame:
+    """The pairs of groups that share two of their `points`.
+
+    One of the two is not the group's busiest point. Partners are therefore sought only at its other points, and the
+    busiest is merely looked up for them afterwards, so a corner at which very many regions meet does not pair them all.
+    """
+    partners = points.withColumnRenamed("group", "neighbour")
     candidates = (
-        shared.join(busiest, ["region", *_POINT], "left_anti")
+        points.join(busiest, ["group", *_POINT], "left_anti")
         .join(partners, _POINT)
-        .where(F.col("region") != F.col("neighbour"))
-        .groupBy("region", "neighbour")
+        .where(F.col("group") != F.col("neighbour"))
+        .groupBy("group", "neighbour")
         .agg(F.count("*").alias("n_points"))
     )
-    confirmed = candidates.join(busiest, "region").join(
+    confirmed = candidates.join(busiest, "group").join(
         partners.withColumn("shares_busiest", F.lit(True)), ["neighbour", *_POINT], "left"
     )
-    return confirmed.where((F.col("n_points") > 1) | F.col("shares_busiest")).select("region", "neighbour")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For two-column `edges`, each `node` that is not the least of its component, with that least node as `root`.
-
-    Alternates the large-star and small-star steps of Kiveris et al., Connected Components in MapReduce and Beyond
-    (2014). The links never grow in number, and a chain takes a logarithmic number of passes.
-    """
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
-
-
-def _lowest_link(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link's lower end on to the least node that this end links to."""
-    onward = _lowest_link(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep only every node's link to its least partner, and link its other partners to that one."""
-    member = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    with_lowest = links.join(_lowest_link(links), "node")
-    return with_lowest.select(member.alias("node"), F.col("lowest").alias("root")).distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that links to a lower one takes part in no other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
-    uses = ends.groupBy("end").agg(F.count("*").alias("n_links"), F.max("is_upper").alias("is_upper"))
-    return uses.where((F.col("is_upper") == 1) & (F.col("n_links") > 1)).isEmpty()
+    return confirmed.where((F.col("n_points") > 1) | F.col("shares_busiest")).select("group", "neighbour")

@@ -9,24 +9,26 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.parallel import side_by_side, spread
+from tallyframe.parallel import side_by_side
 from tallyframe.workspace import materialize
 
 # Shapes are shares that add up to 1. Centres that move less than this have settled.
 _SETTLED = 0.003
+_SHAPES_PER_TASK = 50_000
 
 
-def cluster_shapes(rows: DataFrame, keys: Sequence[str], clusters: int, restarts: int = 5) -> DataFrame:
+def cluster_shapes(rows: DataFrame, keys: Sequence[str], clusters: int, restarts: int = 8) -> DataFrame:
     """Add each row's `cluster` by its `shape` array, and the Euclidean `distance` to that cluster's mean shape.
 
     `keys` identify a row. The best of `restarts` seeded runs is kept.
     """
     shapes = materialize(rows)
-    if shapes.isEmpty():
+    partitions = math.ceil(shapes.count() / _SHAPES_PER_TASK)
+    if not partitions:
         return shapes.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    # A seed fixes the starting centres only for a given layout of the rows, so the layout is fixed too.
     features = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    training = spread(features, *keys).sortWithinPartitions(*keys).select("features").persist()
+    # A seed fixes the starting centres only for a given layout of the rows, so the rows alone decide the layout.
+    training = features.repartition(partitions, *keys).sortWithinPartitions(*keys).select("features").persist()
     attempts = [KMeans(k=clusters, seed=seed, tol=_SETTLED, predictionCol="cluster") for seed in range(restarts)]
     try:
         runs = side_by_side(rows.sparkSession, lambda attempt: attempt.fit(training), attempts)

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.arrays import long_array
 from tallyframe.operators.relational import join_null_safe, overall
 from tallyframe.workspace import materialize
 
@@ -20,7 +21,7 @@ def with_rows_before(rows: DataFrame, order: Sequence[Column], weight: Column |
     ranged = materialize(weighted.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("range").sum("weight").collect())
     offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    range_start = F.lit(list(offsets)).cast("array<bigint>")[F.col("range")]
+    range_start = long_array(offsets)[F.col("range")]
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows_before = range_start + F.sum("weight").over(so_far) - F.col("weight")
     return ranged.withColumn("rows_before", rows_before).drop("range", "weight")

@@ -24,18 +24,18 @@ from tallyframe.operators.feeds import (
 from tallyframe.operators.relational import stack, sum_or_zero
 from tallyframe.plans.defaults import FIRST_REPORT_DAY, LOAD_AS_OF, RUN_TIME
 from tallyframe.schemas import TABLES
-from tallyframe.sources.history import History
+from tallyframe.sources.history import FileHistory
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import new_folder
 
 
-def history_in(spark: SparkSession, output: str | None, feed: Feed) -> History:
+def history_in(spark: SparkSession, output: str | None, feed: Feed) -> FileHistory:
     """A feed's history in the folder `output`, or in a new scratch folder. It need not exist yet."""
     folder = output or new_folder(spark, "histories")
-    return History(spark, f"{folder}/{feed.history_table}", TABLES[feed.history_table])
+    return FileHistory(spark, f"{folder}/{feed.history_table}", TABLES[feed.history_table])
 
 
-def working_copy(spark: SparkSession, tables: str, output: str | None, feed: Feed) -> History:
+def working_copy(spark: SparkSession, tables: str, output: str | None, feed: Feed) -> FileHistory:
     """A feed's history in `output`, copied from the input tables if it is not there yet."""
     history = history_in(spark, output, feed)
     history.recover()

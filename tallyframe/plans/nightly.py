@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
 from uuid import uuid4
@@ -16,9 +17,13 @@ from tallyframe.operators.feeds import FEEDS, STATE, Feed
 from tallyframe.operators.rates import RATE_COLUMNS
 from tallyframe.operators.relational import stack
 from tallyframe.parallel import side_by_side
-from tallyframe.plans.defaults import LOAD_AS_OF
-from tallyframe.plans.loads import history_in, working_copy
+from tallyframe.plans.database import history_table
+from tallyframe.plans.defaults import FIRST_REPORT_DAY, LOAD_AS_OF
+from tallyframe.plans.loads import working_copy
 from tallyframe.plans.maps import publish_maps
+from tallyframe.plans.publisher import read_published
+from tallyframe.sources.database import Database
+from tallyframe.sources.history import History
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import new_folder
 
@@ -27,22 +32,34 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class NightlyConfig:
-    """`tables` is the folder of the input tables, `output` that of the histories, the maps and the run log."""
+    """Where the scheduled run reads and writes.
+
+    Attributes:
+        tables: The folder of the input tables.
+        output: The folder of the histories, the maps and the run log.
+        as_of: The last day to load.
+        url_pattern: If set, day files are fetched from here and not taken from the input tables.
+        database_url: If set, the histories are tables of this JDBC database and not files in `output`.
+        database_options: Further JDBC options, such as `user` and `password`.
+    """
 
     tables: str
     output: str
     as_of: date
+    url_pattern: str | None = None
+    database_url: str | None = field(default=None, repr=False)
+    database_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_file(cls, path: str, today: date) -> NightlyConfig:
-        """Read a TOML file with these three keys. `as_of` may be left out and is then `today`."""
+        """Read a TOML file with these keys. `as_of` may be left out and is then `today`."""
         return cls(**{"as_of": today, **tomllib.loads(Path(path).read_text(encoding="utf-8"))})
 
 
 def nightly_load_and_map(
     spark: SparkSession, tables: str, output: str | None = None, as_of: date = LOAD_AS_OF
 ) -> DataFrame:
-    """Catch up both histories and rebuild both maps; see `run_nightly`."""
+    """Catch up both histories from the input tables and rebuild both maps; see `run_nightly`."""
     return run_nightly(spark, NightlyConfig(tables, output or new_folder(spark, "nightly"), as_of))
 
 
@@ -52,28 +69,40 @@ def run_nightly(spark: SparkSession, config: NightlyConfig) -> DataFrame:
     For a history, `n_rows` counts the rows added; for a map, the vertices that have a rate. Every step can be
     repeated, so a run that was stopped is finished by starting it again.
     """
+    loads = side_by_side(spark, lambda feed: _catch_up(spark, config, feed), FEEDS)
+    products = {feed.history_table: log_row for feed, log_row in zip(FEEDS, loads)}
+    log = stack("product", products | _rebuild_maps(spark, config))
+    entry = f"{config.output}/run_log/run={config.as_of}-{uuid4().hex}"
+    log.withColumns({"as_of": F.lit(config.as_of), "finished_at": F.current_timestamp()}).write.parquet(entry)
+    return spark.read.schema(log.schema).parquet(entry)
 
-    def load(feed: Feed) -> tuple[str, DataFrame]:
-        history = working_copy(spark, config.tables, config.output, feed)
-        first = history.catch_up(read_table(spark, config.tables, feed.reports_table), feed.to_history, config.as_of)
-        logger.info("Loaded %s from %s to %s", feed.history_table, first or "the beginning", config.as_of)
-        added = history.read_days(first, config.as_of).withColumn("rate", F.lit(None).cast("double"))
-        return feed.history_table, _log_row(added, history.last_day())
 
-    products = dict(side_by_side(spark, load, FEEDS))
+def _history(spark: SparkSession, config: NightlyConfig, feed: Feed) -> History:
+    if config.database_url:
+        return history_table(Database(spark, config.database_url, config.database_options), feed)
+    return working_copy(spark, config.tables, config.output, feed)
 
-    state_history = history_in(spark, config.output, STATE)
-    mapped_day = state_history.last_day()
-    states, vertices = (read_table(spark, config.tables, name) for name in ("state_dim", "outline_vertices"))
-    maps = publish_maps(state_history.read_days(mapped_day, mapped_day), states, vertices, config.output)
-    logger.info("Mapped the rates of %s", mapped_day)
-    for metric in RATE_COLUMNS:
-        products[f"{metric}_map"] = _log_row(maps.where(F.col("metric") == metric).dropna(subset="rate"), mapped_day)
 
-    log = stack("product", products)
-    entry = f"{config.output}/run_log/run={config.as_of}-{uuid4().hex}"
-    log.withColumns({"as_of": F.lit(config.as_of), "finished_at": F.current_timestamp()}).write.parquet(entry)
-    return spark.read.schema(log.schema).parquet(entry)
+def _catch_up(spark: SparkSession, config: NightlyConfig, feed: Feed) -> DataFrame:
+    history = _history(spark, config, feed)
+    first, last = history.next_day(), config.as_of
+    if config.url_pattern:
+        reports = read_published(spark, config.url_pattern, feed, first or FIRST_REPORT_DAY, last, config.output)
+    else:
+        reports = read_table(spark, config.tables, feed.reports_table)
+    history.load(reports, feed.to_history, first, last)
+    logger.info("Loaded %s from %s to %s", feed.history_table, first or "the beginning", last)
+    added = history.read_days(first, last).withColumn("rate", F.lit(None).cast("double"))
+    return _log_row(added, history.last_day())
+
+
+def _rebuild_maps(spark: SparkSession, config: NightlyConfig) -> dict[str, DataFrame]:
+    history = _history(spark, config, STATE)
+    day = history.last_day()
+    states, vertices = (read_table(spark, config.tables, name) for name in ("state_dim", "outline_vertices"))
+    painted = publish_maps(history.read_days(day, day), states, vertices, config.output).dropna(subset="rate")
+    logger.info("Mapped the rates of %s", day)
+    return {f"{metric}_map": _log_row(painted.where(F.col("metric") == metric), day) for metric in RATE_COLUMNS}
 
 
 def _log_row(rows: DataFrame, latest_date: date | None) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.geo import EARTH_RADIUS_KM, region_key
-from tallyframe.operators.borders import connected_components, neighbours
+from tallyframe.operators.borders import Borders
+from tallyframe.operators.components import connected_components
 from tallyframe.operators.ordering import exact_median
 from tallyframe.operators.rates import outlined_rates, project
 from tallyframe.operators.rings import containing_rings, region_shapes
@@ -28,10 +29,14 @@ def locate_places_in_outlines(spark: SparkSession, tables: str) -> DataFrame:
     places = read_places(spark, tables, "cases").select("uid", "state", F.col("long_").alias("lon"), "lat")
     lon, lat = F.col("lon"), F.col("lat")
     is_placed = lon.isNotNull() & lat.isNotNull() & ((lon != 0) | (lat != 0))
-    placed = places.where(is_placed)
-    hits = placed.join(containing_rings(placed, read_table(spark, tables, "outline_vertices")), ["lon", "lat"])
-    own_region = F.when(F.col("region") == region_key(F.col("state")), F.col("region"))
-    found = hits.groupBy("uid").agg(F.min(own_region).alias("own_region"), F.min("region").alias("first_region"))
+    point = ["lon", "lat"]
+    rings = containing_rings(places.where(is_placed), read_table(spark, tables, "outline_vertices"))
+    regions = materialize(rings.select(*point, "region").distinct())
+    found = (
+        places.withColumn("region", region_key(F.col("state")))
+        .join(regions.withColumn("own_region", F.col("region")), [*point, "region"], "left")
+        .join(regions.groupBy(*point).agg(F.min("region").alias("first_region")), point, "left")
+    )
     status = (
         F.when(~is_placed, "no_coordinates")
         .when(F.col("own_region").isNotNull(), "own_state")
@@ -39,24 +44,13 @@ def locate_places_in_outlines(spark: SparkSession, tables: str) -> DataFrame:
         .otherwise("outside")
     )
     region = F.coalesce("own_region", "first_region")
-    return places.join(found, "uid", "left").select("uid", "state", status.alias("status"), region.alias("region"))
+    return found.select("uid", "state", status.alias("status"), region.alias("region"))
 
 
 def neighbour_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Every outlined region's latest incidence next to the mean of the regions that border it."""
     vertices = read_table(spark, tables, "outline_vertices")
-    rates = _latest_incidence(spark, tables, vertices)
-    around = (
-        neighbours(vertices)
-        .join(rates.withColumnRenamed("region", "neighbour"), "neighbour")
-        .groupBy("region")
-        .agg(
-            F.count("*").alias("n_neighbours"),
-            F.count("rate").alias("n_rated"),
-            F.avg("rate").alias("neighbour_mean"),
-        )
-    )
-    return rates.join(around, "region", "left").fillna(0, ["n_neighbours", "n_rated"])
+    return Borders.of(vertices).with_neighbour_mean(_latest_incidence(spark, tables, vertices), "rate")
 
 
 def hotspot_clusters(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,7 +61,7 @@ def hotspot_clusters(spark: SparkSession, tables: str) -> DataFrame:
     vertices = read_table(spark, tables, "outline_vertices")
     rates = _latest_incidence(spark, tables, vertices)
     hot = materialize(rates.where(F.col("rate") >= exact_median(rates, "rate")))
-    roots = connected_components(neighbours(vertices.join(hot, "region", "left_semi")))
+    roots = connected_components(Borders.of(vertices.join(hot, "region", "left_semi")).spanning_edges())
     sizes = roots.groupBy(F.col("root").alias("cluster")).agg((F.count("*") + 1).alias("cluster_size"))
     members = hot.join(roots.withColumnRenamed("node", "region"), "region", "left")
     sized = members.withColumn("cluster", F.coalesce("root", "region")).join(sizes, "cluster", "left")

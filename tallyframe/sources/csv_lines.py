@@ -44,22 +44,22 @@ class RawCsv:
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Sequence[str], feed: str) -> RawCsv:
         """The files of one feed at `paths`, which may be files, folders or patterns. Each starts with a header."""
-        # Line ids follow from the file splits alone, so every pass over this one listing numbers them alike.
-        text = spark.read.text(list(paths)).select(
+        numbered = spark.read.text(list(paths)).select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line_text"),
         )
+        # Line ids depend on how the files are split, which can change between two scans, so they are written down.
+        text = materialize(numbered)
         files = materialize(
             text.where(F.col("split_start") == 0)
             .groupBy("file_id", "file_name")
-            .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header_line"))
-            .withColumn("feed", F.lit(feed))
+            .agg(F.min("line_id").alias("line_id"), F.min_by("line_text", "line_id").alias("header_line"))
         )
-        lines = text.join(files.select(F.col("header_id").alias("line_id")), "line_id", "left_anti")
-        return cls(files.drop("header_id"), lines.select("line_id", "file_id", "line_text"))
+        lines = spread_small_scan(text.select("line_id", "file_id", "line_text")).join(files, "line_id", "left_anti")
+        return cls(files.drop("line_id").withColumn("feed", F.lit(feed)), lines)
 
     def of_feed(self, feed: str) -> RawCsv:
         """Only the files of one feed."""

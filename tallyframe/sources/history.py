@@ -1,70 +1,104 @@
-"""A history of daily snapshots, stored by report date, that knows how far it has been loaded."""
+"""Histories of daily snapshots, in files or in a database, that know how far they have been loaded."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.days import ONE_DAY
 from tallyframe.operators.feeds import between_days
+from tallyframe.sources.database import Database
 from tallyframe.sources.partitioned_table import PartitionedTable
 
+ToRows = Callable[[DataFrame], DataFrame]
 
-class History(PartitionedTable):
-    """A table with one partition per `add_date`."""
+
+class History(ABC):
+    """Rows by `add_date`. In a range of days both ends are included, and None leaves that end open."""
+
+    @abstractmethod
+    def last_day(self) -> date | None:
+        """The latest stored report date; None if the history is empty."""
+
+    @abstractmethod
+    def read_days(self, first: date | None, last: date | None) -> DataFrame:
+        """The stored rows from `first` to `last`."""
+
+    @abstractmethod
+    def store_days(self, rows: DataFrame, first: date | None, last: date) -> None:
+        """Store all rows of the days from `first` to `last`, each day whole or not at all."""
+
+    def next_day(self) -> date | None:
+        """Where the next load starts: the day after the last stored one."""
+        last = self.last_day()
+        return last + ONE_DAY if last else None
+
+    def load(self, reports: DataFrame, to_rows: ToRows, first: date | None, last: date) -> None:
+        """Store `to_rows` of the day files from `first` to `last`, all in one job. Absent days are skipped."""
+        if first is None or first <= last:
+            self.store_days(to_rows(between_days(reports, first, last)), first, last)
+
+    def catch_up(self, reports: DataFrame, to_rows: ToRows, as_of: date, start: date | None = None) -> date | None:
+        """Load the days from `next_day`, or from `start` if the history is empty, to `as_of`; returns the first."""
+        first = self.next_day() or start
+        self.load(reports, to_rows, first, as_of)
+        return first
+
+
+class FileHistory(PartitionedTable, History):
+    """A history in Parquet files, with one partition per day."""
 
     def days(self) -> list[date]:
         """The stored report dates, in order."""
         return [date.fromisoformat(value) for value in self.partitions()]
 
     def last_day(self) -> date | None:
-        """The latest stored report date; None if the history is empty."""
         return max(self.days(), default=None)
 
+    def next_day(self) -> date | None:
+        """Where an interrupted load started, if there is one: it may have stored later days without earlier ones."""
+        starts = [_load_range(note)[0] for note in self.journal("loads").interrupted().values()]
+        if not starts:
+            return super().next_day()
+        return None if date.min in starts else min(starts)
+
     def read_days(self, first: date | None, last: date | None) -> DataFrame:
-        """The rows from `first` to `last`, both included; None leaves that end open."""
         rows, day = self.read(), F.col(self.partition)
         if first:
             rows = rows.where(day >= F.lit(first))
         return rows.where(day <= F.lit(last)) if last else rows
 
-    def next_day(self) -> date | None:
-        """Where the next load starts: after the last stored day, or where an interrupted load started.
-
-        None means that nothing limits it.
-        """
-        interrupted = [_load_range(note)[0] for note in self.journal("loads").interrupted().values()]
-        if interrupted:
-            return None if date.min in interrupted else min(interrupted)
-        last = self.last_day()
-        return last + ONE_DAY if last else None
-
-    def load(
-        self, reports: DataFrame, to_rows: Callable[[DataFrame], DataFrame], first: date | None, last: date
-    ) -> None:
-        """Store `to_rows` of the day files from `first` to `last`, all in one job, each day whole."""
+    def store_days(self, rows: DataFrame, first: date | None, last: date) -> None:
         earliest = first or date.min
-        if earliest > last:
-            return
         journal = self.journal("loads")
         with journal.recording(f"{earliest}_{last}"):
-            self.replace(to_rows(between_days(reports, first, last)))
+            self.replace(rows)
         for entry, note in journal.interrupted().items():
             start, end = _load_range(note)
             if earliest <= start and end <= last:
                 journal.close(entry)
 
-    def catch_up(
-        self, reports: DataFrame, to_rows: Callable[[DataFrame], DataFrame], as_of: date, start: date | None = None
-    ) -> date | None:
-        """Load the days from `next_day`, or from `start` if the history is empty, to `as_of`.
 
-        Returns the first day of that range. Absent days are skipped and earlier days are never read again.
-        """
-        first = self.next_day() or start
-        self.load(reports, to_rows, first, as_of)
-        return first
+@dataclass(frozen=True)
+class DatabaseHistory(History):
+    """A history in an existing table of a SQL database."""
+
+    database: Database
+    table: str
+    schema: StructType
+
+    def last_day(self) -> date | None:
+        return self.database.last_day(self.table)
+
+    def read_days(self, first: date | None, last: date | None) -> DataFrame:
+        return self.database.read(self.table, self.schema, "confirmed", first, last)
+
+    def store_days(self, rows: DataFrame, first: date | None, last: date) -> None:
+        self.database.append_days(self.table, rows)
 
 
 def _load_range(note: str) -> tuple[date, date]:

@@ -1,13 +1,14 @@
 """Outline operators against plain versions that look at one whole ring at a time."""
 
 import math
-from itertools import combinations, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators.borders import connected_components, neighbours
+from tallyframe.operators.borders import Borders
+from tallyframe.operators.components import connected_components
 from tallyframe.operators.rings import containing_rings, region_shapes, ring_edges
 from tallyframe.operators.simplify import mark_kept
 from tallyframe.plans.outlines import simplify_outlines
@@ -58,18 +59,28 @@ def test_containment_equals_casting_a_ray_at_every_ring(spark):
     assert values(found, "lon", "lat", "region") == sorted(expected)
 
 
-def test_neighbours_equal_comparing_all_pairs(spark):
-    random = np.random.default_rng(0)
-    rings = [(f"r{number}", [(0, 0)] * (number % 2) + random.integers(0, 7, (5, 2)).tolist()) for number in range(40)]
-    points = {region: set(map(tuple, ring)) for region, ring in rings}
-    pairs = [(a, b) for a, b in combinations(points, 2) if len(points[a] & points[b]) > 1]
-    assert values(neighbours(outlines(spark, rings))) == sorted(pairs + [(b, a) for a, b in pairs])
+def with_neighbours(vertices):
+    """The neighbour figures of regions that are named by numbers, with that number as their value."""
+    regions = vertices.select("region", F.col("region").cast("double").alias("value")).distinct()
+    return Borders.of(vertices).with_neighbour_mean(regions, "value")
 
 
-def test_a_corner_shared_by_every_region_does_not_pair_them_all(spark):
-    rim = F.explode(F.array(F.lit(-1), "id", F.col("id") + 1).cast("array<double>"))
-    fan = spark.range(100_000).select(F.col("id").cast("string").alias("region"), rim.alias("lon"))
-    assert neighbours(fan.withColumn("lat", F.lit(0.0))).count() == 2 * 99_999
+def test_neighbours_equal_comparing_all_pairs(spark):
+    random = np.random.default_rng(0)
+    shapes = [[(0, 0)] * (number % 2) + random.integers(0, 7, (5, 2)).tolist() for number in range(40)]
+    shapes += shapes[:3] * 2 + [[(0, 0), (90, 90)], [(0, 0), (91, 91)]]
+    points = [set(map(tuple, shape)) for shape in shapes]
+    numbers = range(len(shapes))
+    partners = [[b for b in numbers if a != b and len(points[a] & points[b]) > 1] for a in numbers]
+    found = with_neighbours(outlines(spark, [(str(number), shape) for number, shape in enumerate(shapes)]))
+    expected = [(number, len(others), np.mean(others) if others else None) for number, others in enumerate(partners)]
+    assert values(found, "value", "n_neighbours", "neighbour_mean") == expected
+
+
+@pytest.mark.parametrize(("points", "n_pairs"), [("-1, id, id + 1", 99_999), ("1, 2, 3", 50_000 * 99_999)])
+def test_neither_a_corner_nor_an_outline_shared_by_all_regions_lists_all_pairs(spark, points, n_pairs):
+    vertices = spark.range(100_000).selectExpr("string(id) AS region", f"explode(array({points})) AS lon", "0 AS lat")
+    assert values(with_neighbours(vertices).agg(F.sum("n_neighbours").alias("total"))) == [2 * n_pairs]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
