@@ -20,9 +20,11 @@ LEARNING_DAYS = 56
 _SATURATION_CASES = 200
 # How many cases of its own a place needs before they count as much as what the level above it suggests.
 _GROWTH_PRIOR_CASES = {"in_nation": 100, "in_state": 300, "in_county": 500}
-_WEEKDAY_PRIOR_CASES = 50
+_WEEKDAY_PRIOR_CASES = 20
 _FATALITY_PRIOR_CASES = 500
 
+# The squared distance from the nation's weekday shares at which a county's own are half trusted.
+_MARKED_RHYTHM = 0.01
 _GREATEST_WEEKLY_GROWTH = 1.5
 _GROWTH_DAMPING = 0.8
 _LAST_WEEK_WEIGHT = 0.6
@@ -50,19 +52,11 @@ def forecast_increments(counties: Panel, last_day: date, horizon: int) -> DataFr
         }
     )
 
-    growth = F.lit(1.0)
-    for scope, prior_cases in _GROWTH_PRIOR_CASES.items():
-        growth = _shrunk_ratio(*(F.col(scope)[week] for week in weeks), growth, prior_cases)
-    bounded = F.greatest(F.least(growth, F.lit(_GREATEST_WEEKLY_GROWTH)), F.lit(1 / _GREATEST_WEEKLY_GROWTH))
-    days = pooled.withColumn("growth", bounded).withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-
-    share = F.lit(1 / 7)
-    for counts in (F.col("in_nation.weekdays"), F.col("weekdays")):
-        week_total = reduce(add, (counts[day] for day in range(7)))
-        share = _shrunk_ratio(counts[(F.col("ahead") - 1) % 7], week_total, share, _WEEKDAY_PRIOR_CASES)
+    fitted = pooled.withColumns({"growth": _weekly_growth(), "shares": _weekday_shares()})
+    days = fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     level = _LAST_WEEK_WEIGHT * F.col("last_week") + (1 - _LAST_WEEK_WEIGHT) * F.col("week_before") * F.col("growth")
     weeks_from_level = (F.col("ahead") + 3) / 7
-    expected = level * F.pow("growth", _GROWTH_DAMPING * weeks_from_level) * share
+    expected = level * F.pow("growth", _GROWTH_DAMPING * weeks_from_level) * F.get("shares", (F.col("ahead") - 1) % 7)
     return days.select(
         *counties.keys,
         "ahead",
@@ -71,6 +65,30 @@ def forecast_increments(counties: Panel, last_day: date, horizon: int) -> DataFr
     )
 
 
+def _weekly_growth() -> Column:
+    """A county's growth, drawn towards its state's, which is drawn towards the nation's, and that towards none."""
+    growth = F.lit(1.0)
+    for scope, prior_cases in _GROWTH_PRIOR_CASES.items():
+        growth = _shrunk_ratio(F.col(scope)["last_week"], F.col(scope)["week_before"], growth, prior_cases)
+    return F.greatest(F.least(growth, F.lit(_GREATEST_WEEKLY_GROWTH)), F.lit(1 / _GREATEST_WEEKLY_GROWTH))
+
+
+def _weekday_shares() -> Column:
+    """Each weekday's share of a county's week: the nation's, unless the county has a marked rhythm of its own."""
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+    def shrunk(counts: Column, priors: Column) -> Column:
+        return F.zip_with(counts, priors, lambda n, prior: _shrunk_ratio(n, total(counts), prior, _WEEKDAY_PRIOR_CASES))
+
+    national = shrunk(F.col("in_nation.weekdays"), F.array_repeat(F.lit(1 / 7), 7))
+    local = shrunk(F.col("weekdays"), national)
+    distance = total(F.zip_with(local, national, lambda own, usual: (own - usual) ** 2))
+    trust = 1 - _MARKED_RHYTHM / (distance + _MARKED_RHYTHM)
+    return let(trust, lambda weight: F.zip_with(local, national, lambda own, usual: usual + weight * (own - usual)))
+
+
 def _recent_evidence(counties: Panel, last_day: date) -> DataFrame:
     """Each county's cases of the last two weeks and per weekday, without corrections and lone backlogs."""
 

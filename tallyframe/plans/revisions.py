@@ -17,22 +17,25 @@ CURRENT_ROW_ORDER = ("last_update", "confirmed", "deaths")
 def upsert_state_revisions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge the whole state feed into the history, leaving one current row per named state and day.
 
-    The feed's row wins over the stored one. Returns every key's figures and its `action`: `inserted`, `updated`,
-    `unchanged`, or `kept` if the feed does not have it.
+    The feed's row wins over the stored one, and only days that change are written. Returns every key's figures and
+    its `action`: `inserted`, `updated`, `unchanged`, or `kept` if the feed does not have it.
     """
     history = working_copy(spark, tables, output, STATE)
     key = ("province_state", "add_date")
     details = [name for name in STATE_HISTORY.names if name not in key + CURRENT_ROW_ORDER]
-    sides = {
-        "stored": history.read().fillna(0, ["confirmed", "deaths"]),
-        "fed": state_snapshots(read_table(spark, tables, "state_reports")),
-    }
-    version = F.struct(F.struct(*CURRENT_ROW_ORDER).alias("figures"), F.struct(*details).alias("details"))
+    sides = {"stored": history.read(), "fed": state_snapshots(read_table(spark, tables, "state_reports"))}
+    figures = F.struct("last_update", *(F.zeroifnull(name).alias(name) for name in ("confirmed", "deaths")))
+    version = F.struct(figures.alias("figures"), F.struct(*details).alias("details"))
+    is_stored, is_named = F.col("side") == "stored", F.col("province_state").isNotNull()
+    is_complete = is_named & F.col("confirmed").isNotNull() & F.col("deaths").isNotNull()
     current = (
         stack("side", sides)
-        .where(F.col("province_state").isNotNull())
+        .where(is_stored | is_named)
         .groupBy(*key)
-        .agg(*(F.max(F.when(F.col("side") == side, version)).alias(side) for side in sides))
+        .agg(
+            *(F.max(F.when(F.col("side") == side, version)).alias(side) for side in sides),
+            ((F.count_if(is_stored) == 1) & F.bool_and(is_complete)).alias("is_tidy"),
+        )
     )
     action = (
         F.when(F.col("stored").isNull(), "inserted")
@@ -40,10 +43,14 @@ def upsert_state_revisions(spark: SparkSession, tables: str, output: str | None
         .when(F.col("stored.figures") == F.col("fed.figures"), "unchanged")
         .otherwise("updated")
     )
-    winners = current.select(*key, F.coalesce("fed", "stored").alias("winner"), action.alias("action"))
-    merged = materialize(winners.select(*key, "winner.figures.*", "winner.details.*", "action"))
-    history.rewrite(merged, may_vanish=history.partitions())
-    return merged.select(*key, *CURRENT_ROW_ORDER, "action")
+    winner = F.coalesce("fed", "stored")
+    is_settled = F.col("is_tidy") & winner.eqNullSafe(F.col("stored"))
+    decided = current.withColumns({"winner": winner, "action": action, "is_settled": is_settled})
+    merged = materialize(decided.select(*key, "winner.figures.*", "winner.details.*", "action", "is_settled"))
+
+    days = [row.add_date for row in merged.where(~F.col("is_settled")).select("add_date").distinct().collect()]
+    history.rewrite(merged.where(is_named & F.col("add_date").isin(days)), may_vanish=[str(day) for day in days])
+    return merged.where(is_named).select(*key, *CURRENT_ROW_ORDER, "action")
 
 
 def restate_country_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

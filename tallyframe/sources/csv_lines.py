@@ -71,8 +71,9 @@ class RawCsv:
 
     def day_columns(self) -> DataFrame:
         """`file_id` and `date` of every day column that a header names."""
-        headers = self._layouts().select("file_id", F.explode("columns").alias("name"))
-        return headers.select("file_id", header_date(F.col("name")).alias("date")).dropna()
+        headers = self._layouts().select("layout", F.explode_outer("columns").alias("name"))
+        dates = headers.select("layout", header_date(F.col("name")).alias("date")).dropna()
+        return self._headed_files().join(dates, "layout").select("file_id", "date")
 
     def check(self, schema: StructType, day_cells: bool = False) -> DataFrame:
         """Every line under a header, with the `reason` why it cannot be loaded, or null if it can.
@@ -99,10 +100,14 @@ class RawCsv:
         accepted, rejected = self._parse(self._layouts().withColumn("day_fields", day_fields), schema, series)
         return Panel(accepted.withColumnsRenamed(PLACE_NAMES), tuple(days)), rejected
 
+    def _headed_files(self) -> DataFrame:
+        return self.files.dropna(subset="header_line").withColumn("layout", F.md5("header_line"))
+
     def _layouts(self) -> DataFrame:
-        headed = self.files.where(F.col("header_line").isNotNull())
+        """Each distinct header once, so that what is worked out from it is not repeated for every file."""
         header = without_byte_order_mark(F.col("header_line")).alias("header")
-        return headed.select("file_id", "feed", "file_name", header).withColumn("columns", csv_fields(F.col("header")))
+        headers = self._headed_files().select("layout", header).distinct()
+        return headers.withColumn("columns", csv_fields(F.col("header")))
 
     def _checked(self, layouts: DataFrame, schema: StructType, day_cells: bool) -> DataFrame:
         def number_kind(name: Column) -> Column:
@@ -124,7 +129,8 @@ class RawCsv:
             .when(F.col("first_bad") >= 0, "bad_count")
         )
         return (
-            self.lines.join(layouts.withColumn("kinds", F.transform("columns", number_kind)), "file_id")
+            self.lines.join(self._headed_files(), "file_id")
+            .join(layouts.withColumn("kinds", F.transform("columns", number_kind)), "layout")
             .withColumn("fields", csv_fields(text))
             .withColumns({"wholes": numbers("whole", whole_number), "reals": numbers("real", real_number)})
             .withColumn("first_bad", (F.array_position(bad_fields, True) - 1).cast("int"))

@@ -1,14 +1,10 @@
 """Starting file streams, and writing their micro-batches so that a replay changes nothing."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tallyframe.operators.relational import join_null_safe
 from tallyframe.schemas import TABLES
 from tallyframe.session import preferring
 from tallyframe.sources.data_sets import read_data_set
@@ -73,29 +69,6 @@ def merge_batch(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -
         table.merge(copy, keys)
 
 
-def revise_series(
-    table: PartitionedTable, counts: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Take new counts into a table of series, and repair the other rows that they affect.
-
-    `counts` has `keys`, `date` and `confirmed`; per key and date the greatest count wins, so a replay is harmless.
-    `derive` adds the table's other columns to whole series. Only the rows that come out different are written.
-    """
-    table.recover()
-    row_key = [*keys, "date"]
-    before = {name: f"stored_{name}" for name in table.schema.names if name not in row_key}
-    with temporary_copy(table.spark, counts) as arrived:
-        touched = join_null_safe(table.read(), arrived.select(*keys).distinct(), keys, "left_semi")
-        stored = touched.select(*row_key, "confirmed", *(F.col(name).alias(old) for name, old in before.items()))
-        # Each side has at most one row per key and date, so one shuffle by series serves every later step.
-        known = stored.unionByName(arrived, allowMissingColumns=True).repartition(*keys)
-        series = known.groupBy(*row_key).agg(*(F.max(name).alias(name) for name in ["confirmed", *before.values()]))
-        is_changed = reduce(or_, (~F.col(name).eqNullSafe(F.col(old)) for name, old in before.items()))
-        revised = derive(series).select(*table.schema.names, is_changed.alias("is_changed"))
-        with temporary_copy(table.spark, revised) as compared:
-            table.merge(compared.where("is_changed"), row_key)
-
-
 def _run(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
     with preferring(spark, _STATE_ON_DISK):
         query = writer.option("checkpointLocation", f"{target}_checkpoint").trigger(availableNow=True).start()

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tallyframe.operators.feeds import state_counts, state_snapshots
 from tallyframe.operators.rates import RATE_COLUMNS, latest_snapshot, state_names, with_state_names
 from tallyframe.operators.series import with_increments, with_trend
+from tallyframe.operators.smoothing import TREND_WINDOW
 from tallyframe.plans.revisions import CURRENT_ROW_ORDER
 from tallyframe.schemas import DATE, REAL, TEXT, WHOLE, schema
 from tallyframe.sources.data_sets import read_data_set, write_data_set
 from tallyframe.sources.partitioned_table import PartitionedTable
 from tallyframe.sources.tables import read_table
-from tallyframe.streaming.runner import append_to_files, for_each_batch, revise_series, stream_table, upsert_into
+from tallyframe.streaming.runner import append_to_files, for_each_batch, stream_table, upsert_into
+from tallyframe.streaming.series_table import SeriesTable
 from tallyframe.workspace import new_folder, temporary_copy
 
 STATE_TRENDS = schema(state=TEXT, date=DATE, confirmed=WHOLE, daily_new=WHOLE, trend=REAL)
@@ -48,10 +50,9 @@ def stream_state_trends(spark: SparkSession, tables: str, output: str | None = N
     def with_trends(counts: DataFrame) -> DataFrame:
         return with_trend(with_increments(counts, ["state"], {"confirmed": "daily_new"}), ["state"], "daily_new")
 
-    def revise(reports: DataFrame) -> None:
-        revise_series(table, state_counts(reports), ["state"], with_trends)
-
-    for_each_batch(stream_table(spark, tables, "state_reports"), "append", table.path, revise)
+    series = SeriesTable(table, ["state"], with_trends, reach=TREND_WINDOW // 2 + 1)
+    reports = stream_table(spark, tables, "state_reports")
+    for_each_batch(reports, "append", table.path, lambda batch: series.take_in(state_counts(batch)))
     return table.read().drop("confirmed")
 
 

@@ -9,7 +9,8 @@ from tallyframe.operators.relational import sum_or_zero
 from tallyframe.operators.series import with_increments
 from tallyframe.schemas import COUNTRY_HISTORY, DATE, TEXT, WHOLE, schema
 from tallyframe.sources.partitioned_table import PartitionedTable
-from tallyframe.streaming.runner import for_each_batch, merge_batch, revise_series, stream_table, upsert_into
+from tallyframe.streaming.runner import for_each_batch, merge_batch, stream_table, upsert_into
+from tallyframe.streaming.series_table import SeriesTable
 from tallyframe.workspace import new_folder
 
 PLACE_INCREMENTS = schema(country=TEXT, province=TEXT, district=TEXT, date=DATE, confirmed=WHOLE, daily_new=WHOLE)
@@ -52,8 +53,7 @@ def stream_place_increments(spark: SparkSession, tables: str, output: str | None
     def with_daily_new(counts: DataFrame) -> DataFrame:
         return with_increments(counts, WORLD_PLACE, {"confirmed": "daily_new"})
 
-    def revise(reports: DataFrame) -> None:
-        revise_series(table, place_counts(reports), WORLD_PLACE, with_daily_new)
-
-    for_each_batch(stream_table(spark, tables, "world_reports"), "append", target, revise)
+    series = SeriesTable(table, WORLD_PLACE, with_daily_new, reach=1)
+    reports = stream_table(spark, tables, "world_reports")
+    for_each_batch(reports, "append", target, lambda batch: series.take_in(place_counts(batch)))
     return table.read()

@@ -1,5 +1,6 @@
 """Streams end in the same table however their input is cut up, ordered, repeated or interrupted."""
 
+import re
 import shutil
 from datetime import datetime
 
@@ -37,6 +38,19 @@ def test_rows_arriving_in_random_order_over_restarts(spark, odd_tables, tmp_path
     assert_same_rows(result, run_sql(odd_tables, sql))
 
 
+@pytest.mark.parametrize(("job", "table", "sql"), [STREAMS[2], STREAMS[6]], ids=["trends", "increments"])
+def test_series_revised_from_their_recent_days_equal_whole_ones(spark, odd_tables, tmp_path, output, job, table, sql):
+    rows = pq.read_table(f"{odd_tables}/{table}.parquet")
+    days = np.array([int(name[3:5]) if re.match(r"01-\d\d-", name) else 0 for name in rows["file_name"].to_pylist()])
+    sparse = [state_report(day, "Sparse", confirmed=day * day) for day in (1, 30)]
+    add_file(tmp_path, table, [sparse[0] | {"file_name": "11-10-2020.csv"}])
+    job(spark, add_file(tmp_path, table, rows.filter((days < 25) & (days != 20))), output)
+    add_file(tmp_path, table, [sparse[1], state_report(30, "New", confirmed=5)])
+    job(spark, add_file(tmp_path, table, rows.filter(days >= 25)), output)
+    tables = add_file(tmp_path, table, rows.filter(days == 20))
+    assert_same_rows(job(spark, tables, output), run_sql(tables, sql))
+
+
 @pytest.mark.parametrize(("job", "table", "sql"), STREAMS[4:], ids=[job.__name__ for job, _, _ in STREAMS[4:]])
 def test_a_batch_that_crashed_in_mid_write_is_replayed(spark, tmp_path, output, job, table, sql):
     tables = add_file(tmp_path, table, [world_report(day, country, day) for day in (1, 3) for country in "AB"])
