@@ -80,13 +80,18 @@ def _weekday_shares() -> Column:
         return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
     def shrunk(counts: Column, priors: Column) -> Column:
-        return F.zip_with(counts, priors, lambda n, prior: _shrunk_ratio(n, total(counts), prior, _WEEKDAY_PRIOR_CASES))
+        def shares(cases: Column) -> Column:
+            return F.zip_with(counts, priors, lambda n, prior: _shrunk_ratio(n, cases, prior, _WEEKDAY_PRIOR_CASES))
 
-    national = shrunk(F.col("in_nation.weekdays"), F.array_repeat(F.lit(1 / 7), 7))
-    local = shrunk(F.col("weekdays"), national)
-    distance = total(F.zip_with(local, national, lambda own, usual: (own - usual) ** 2))
-    trust = 1 - _MARKED_RHYTHM / (distance + _MARKED_RHYTHM)
-    return let(trust, lambda weight: F.zip_with(local, national, lambda own, usual: usual + weight * (own - usual)))
+        return let(total(counts), shares)
+
+    def blended(national: Column) -> Column:
+        local = shrunk(F.col("weekdays"), national)
+        distance = total(F.zip_with(local, national, lambda own, usual: (own - usual) ** 2))
+        trust = 1 - _MARKED_RHYTHM / (distance + _MARKED_RHYTHM)
+        return let(trust, lambda weight: F.zip_with(local, national, lambda own, usual: usual + weight * (own - usual)))
+
+    return let(shrunk(F.col("in_nation.weekdays"), F.array_repeat(F.lit(1 / 7), 7)), blended)
 
 
 def _recent_evidence(counties: Panel, last_day: date) -> DataFrame:

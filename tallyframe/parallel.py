@@ -19,10 +19,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def spread_small_scan(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose splits would leave most cores idle. A large scan is left alone."""
+def spread_small_scan(rows: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """Give every core an equal share of a scan with fewer than `splits_per_core`. A large scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.select().rdd.getNumPartitions() < cores / 2 else rows
+    return rows.repartition(cores) if rows.select().rdd.getNumPartitions() < cores * splits_per_core else rows
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyframe.functions.arrays import date_array, let
 from tallyframe.functions.csv_text import csv_fields, real_number, whole_number, without_byte_order_mark
@@ -20,8 +20,15 @@ from tallyframe.workspace import materialize
 
 _VERDICT = ("reason", "bad_column", "line_text")
 
-# For each declared type, the array in which a checked line holds its fields of that type.
-_VALUES = {TEXT: "fields", WHOLE: "wholes", REAL: "reals"}
+# Parsing a line costs far more than moving it, so lines are evened out unless every core has several splits.
+_SPLITS_PER_CORE = 2
+
+# For each declared type, the array with the names of such columns and the array with a line's values for them.
+_HELD_IN = {
+    TEXT: ("names", "fields"),
+    WHOLE: ("whole_names", "wholes"),
+    REAL: ("real_names", "reals"),
+}
 
 
 @dataclass(frozen=True)
@@ -38,7 +45,7 @@ class RawCsv:
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: str) -> RawCsv:
         """The files held in the tables `report_files` and `report_lines`."""
-        lines = spread_small_scan(read_table(spark, tables, "report_lines"))
+        lines = spread_small_scan(read_table(spark, tables, "report_lines"), _SPLITS_PER_CORE)
         return cls(read_table(spark, tables, "report_files"), lines)
 
     @classmethod
@@ -58,8 +65,8 @@ class RawCsv:
             .groupBy("file_id", "file_name")
             .agg(F.min("line_id").alias("line_id"), F.min_by("line_text", "line_id").alias("header_line"))
         )
-        lines = spread_small_scan(text.select("line_id", "file_id", "line_text")).join(files, "line_id", "left_anti")
-        return cls(files.drop("line_id").withColumn("feed", F.lit(feed)), lines)
+        lines = spread_small_scan(text.select("line_id", "file_id", "line_text"), _SPLITS_PER_CORE)
+        return cls(files.drop("line_id").withColumn("feed", F.lit(feed)), lines.join(files, "line_id", "left_anti"))
 
     def of_feed(self, feed: str) -> RawCsv:
         """Only the files of one feed."""
@@ -71,9 +78,7 @@ class RawCsv:
 
     def day_columns(self) -> DataFrame:
         """`file_id` and `date` of every day column that a header names."""
-        headers = self._layouts().select("layout", F.explode_outer("columns").alias("name"))
-        dates = headers.select("layout", header_date(F.col("name")).alias("date")).dropna()
-        return self._headed_files().join(dates, "layout").select("file_id", "date")
+        return self._headed_files().join(self._layout_days(), "layout").select("file_id", "date")
 
     def check(self, schema: StructType, day_cells: bool = False) -> DataFrame:
         """Every line under a header, with the `reason` why it cannot be loaded, or null if it can.
@@ -82,7 +87,8 @@ class RawCsv:
         means that `bad_column` does not hold the kind of number that `schema` declares for it; with `day_cells`,
         every day column must hold a whole number too.
         """
-        return self._checked(self._layouts(), schema, day_cells).select("line_id", "feed", "file_name", *_VERDICT)
+        checked = self._checked(self._number_layouts(schema, day_cells))
+        return checked.select("line_id", "feed", "file_name", *_VERDICT)
 
     def parse(self, schema: StructType) -> tuple[DataFrame, DataFrame]:
         """The accepted lines as the typed columns of `schema`, and the rejected lines as `check` describes them.
@@ -90,14 +96,15 @@ class RawCsv:
         Fields are bound by name, whatever its case. Absent columns and empty fields are null. Accepted rows also
         have `line_id`, `file_id`, `feed` and `file_name`.
         """
-        return self._parse(self._layouts(), schema)
+        return self._parse(self._number_layouts(schema, day_cells=False), schema)
 
     def parse_wide(self, schema: StructType) -> tuple[Panel, DataFrame]:
         """Like `parse` for files with an open-ended set of day columns, which become each row's series."""
-        days = sorted(row.date for row in self.day_columns().select("date").distinct().collect())
-        day_fields = _positions(date_array(days), F.transform("columns", header_date))
-        series = let(F.col("wholes"), lambda wholes: F.transform("day_fields", lambda field: F.get(wholes, field)))
-        accepted, rejected = self._parse(self._layouts().withColumn("day_fields", day_fields), schema, series)
+        days = sorted(row.date for row in self._layout_days().select("date").distinct().collect())
+        day_slots = _indexes(date_array(days), F.transform("whole_names", header_date))
+        layouts = self._number_layouts(schema, day_cells=True).withColumn("day_slots", day_slots)
+        series = let(F.col("wholes"), lambda wholes: F.transform("day_slots", lambda slot: F.get(wholes, slot)))
+        accepted, rejected = self._parse(layouts, schema, series.alias("series"))
         return Panel(accepted.withColumnsRenamed(PLACE_NAMES), tuple(days)), rejected
 
     def _headed_files(self) -> DataFrame:
@@ -107,60 +114,87 @@ class RawCsv:
         """Each distinct header once, so that what is worked out from it is not repeated for every file."""
         header = without_byte_order_mark(F.col("header_line")).alias("header")
         headers = self._headed_files().select("layout", header).distinct()
-        return headers.withColumn("columns", csv_fields(F.col("header")))
+        return headers.withColumn("names", F.transform(csv_fields(F.col("header")), lambda name: F.lower(name)))
+
+    def _layout_days(self) -> DataFrame:
+        headers = self._layouts().select("layout", F.explode_outer("names").alias("name"))
+        return headers.select("layout", header_date(F.col("name")).alias("date")).dropna()
+
+    def _number_layouts(self, schema: StructType, day_cells: bool) -> DataFrame:
+        """The layouts with the names and the field indexes of their columns of whole and of real numbers."""
+
+        def declared_as(kind: DataType, column: Column) -> Column:
+            return column["name"].isin([field.name for field in schema if field.dataType == kind])
+
+        def is_whole(column: Column) -> Column:
+            return declared_as(WHOLE, column) | (header_date(column["name"]).isNotNull() & day_cells)
+
+        columns = F.transform("names", lambda name, index: F.struct(name.alias("name"), index.alias("index")))
+        real_columns = F.filter(columns, lambda column: declared_as(REAL, column))
+        whole_columns = F.filter(columns, is_whole)
+        return self._layouts().withColumns(
+            {
+                "n_fields": F.size("names"),
+                "whole_names": whole_columns["name"],
+                "whole_fields": whole_columns["index"],
+                "real_names": real_columns["name"],
+                "real_fields": real_columns["index"],
+            }
+        )
+
+    def _checked(self, layouts: DataFrame) -> DataFrame:
+        """The lines with their `fields`, the `wholes` and `reals` read from their number columns, and the verdict."""
 
-    def _checked(self, layouts: DataFrame, schema: StructType, day_cells: bool) -> DataFrame:
-        def number_kind(name: Column) -> Column:
-            whole, real = (F.lower(name).isin([f.name for f in schema if f.dataType == kind]) for kind in (WHOLE, REAL))
-            return F.when(whole | (header_date(name).isNotNull() & day_cells), "whole").when(real, "real")
+        def numbers(indexes: str, read: Callable[[Column], Column]) -> Column:
+            return F.transform(indexes, lambda index: read(F.get("fields", index)))
 
-        def numbers(wanted: str, read: Callable[[Column], Column]) -> Column:
-            return F.zip_with("fields", "kinds", lambda field, kind: F.when(kind == wanted, read(field)))
+        def first_unread(indexes: str, values: str) -> Column:
+            def if_unread(index: Column, value: Column) -> Column:
+                return F.when(value.isNull() & (F.get("fields", index) != ""), index)
 
-        def is_bad(cell: Column) -> Column:
-            return cell["wholes"].isNull() & cell["reals"].isNull() & cell["kinds"].isNotNull() & (cell["fields"] != "")
+            return F.array_min(F.zip_with(indexes, values, if_unread))
 
-        bad_fields = F.transform(F.arrays_zip("fields", "kinds", "wholes", "reals"), is_bad)
         text = F.col("line_text")
+        first_bad = F.least(first_unread("whole_fields", "wholes"), first_unread("real_fields", "reals"))
         reason = (
             F.when(F.trim(text) == "", "blank")
             .when(text == F.col("header"), "header")
-            .when(F.size("fields") != F.size("columns"), "field_count")
-            .when(F.col("first_bad") >= 0, "bad_count")
+            .when(F.size("fields") != F.col("n_fields"), "field_count")
+            .when(F.col("first_bad").isNotNull(), "bad_count")
         )
+        bad_column = F.when(F.col("reason") == "bad_count", F.get(csv_fields(F.col("header")), "first_bad"))
         return (
             self.lines.join(self._headed_files(), "file_id")
-            .join(layouts.withColumn("kinds", F.transform("columns", number_kind)), "layout")
+            .join(layouts, "layout")
             .withColumn("fields", csv_fields(text))
-            .withColumns({"wholes": numbers("whole", whole_number), "reals": numbers("real", real_number)})
-            .withColumn("first_bad", (F.array_position(bad_fields, True) - 1).cast("int"))
+            .withColumn("wholes", numbers("whole_fields", whole_number))
+            .withColumn("reals", numbers("real_fields", real_number))
+            .withColumn("first_bad", first_bad)
             .withColumn("reason", reason)
-            .withColumn("bad_column", F.when(F.col("reason") == "bad_count", F.get("columns", "first_bad")))
+            .withColumn("bad_column", bad_column)
         )
 
-    def _parse(
-        self, layouts: DataFrame, schema: StructType, series: Column | None = None
-    ) -> tuple[DataFrame, DataFrame]:
-        positions = _positions(F.lit(schema.names), F.transform("columns", lambda name: F.lower(name)))
-        checked = self._checked(layouts.withColumn("positions", positions), schema, series is not None)
-        typed = [_value(column, F.get("positions", number)) for number, column in enumerate(schema)]
-        if series is not None:
-            typed.append(series.alias("series"))
+    def _parse(self, layouts: DataFrame, schema: StructType, *extras: Column) -> tuple[DataFrame, DataFrame]:
+        slots = [_index(F.col(_HELD_IN[column.dataType][0]), F.lit(column.name)) for column in schema]
+        checked = self._checked(layouts.withColumn("slots", F.array(*slots)))
+        typed = [_value(column, F.get("slots", number)) for number, column in enumerate(schema)]
         is_rejected = F.col("reason").isNotNull()
-        rejected_text = F.when(is_rejected, F.col("line_text")).alias("line_text")
+        verdict = ["reason", "bad_column", F.when(is_rejected, F.col("line_text")).alias("line_text")]
         # Written down once, so that the two halves do not each parse all the text.
-        parsed = materialize(
-            checked.select("line_id", "file_id", "feed", "file_name", "reason", "bad_column", rejected_text, *typed)
-        )
+        parsed = materialize(checked.select("line_id", "file_id", "feed", "file_name", *verdict, *typed, *extras))
         rejected = parsed.where(is_rejected).select("line_id", "feed", "file_name", *_VERDICT)
         return parsed.where(~is_rejected).drop(*_VERDICT), rejected
 
 
-def _value(column: StructField, position: Column) -> Column:
-    value = F.get(_VALUES[column.dataType], position)
+def _value(column: StructField, slot: Column) -> Column:
+    value = F.get(_HELD_IN[column.dataType][1], slot)
     return (F.nullif(value, F.lit("")) if column.dataType == TEXT else value).alias(column.name)
 
 
-def _positions(wanted: Column, available: Column) -> Column:
-    """The index in `available` of each element of `wanted`; -1 where it is absent."""
-    return let(available, lambda found: F.transform(wanted, lambda x: (F.array_position(found, x) - 1).cast("int")))
+def _index(available: Column, wanted: Column) -> Column:
+    """The index of `wanted` in the array `available`; -1 if it is absent."""
+    return (F.array_position(available, wanted) - 1).cast("int")
+
+
+def _indexes(wanted: Column, available: Column) -> Column:
+    return let(available, lambda found: F.transform(wanted, lambda item: _index(found, item)))
