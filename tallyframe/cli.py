@@ -63,7 +63,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--output", required=True)
 
     nightly = _add_command(commands, "nightly", _nightly)
-    nightly.add_argument("--config", required=True, help="a TOML file with tables, output and optionally as_of")
+    nightly.add_argument("--config", required=True, help="a TOML file with the keys of NightlyConfig")
 
     jobs = commands.add_parser("run", help="Run any job on a folder of input tables.")
     named_jobs = jobs.add_subparsers(required=True, metavar="JOB")
@@ -116,7 +116,7 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Catch up both histories from the input tables and rebuild both maps."""
+    """Catch up both histories and rebuild both maps."""
     return run_nightly(spark, NightlyConfig.from_file(options.config, date.today()))
 
 

@@ -4,12 +4,12 @@ from datetime import date, timedelta
 from functools import reduce
 from operator import add
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.days import day_range
 from tallyframe.functions.arrays import array_sum, let
+from tallyframe.functions.ratios import shrunk_ratio
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.relational import overall
 from tallyframe.workspace import materialize
@@ -21,7 +21,6 @@ _SATURATION_CASES = 200
 # How many cases of its own a place needs before they count as much as what the level above it suggests.
 _GROWTH_PRIOR_CASES = {"in_nation": 100, "in_state": 300, "in_county": 500}
 _WEEKDAY_PRIOR_CASES = 20
-_FATALITY_PRIOR_CASES = 500
 
 # The squared distance from the nation's weekday shares at which a county's own are half trusted.
 _MARKED_RHYTHM = 0.01
@@ -31,8 +30,6 @@ _LAST_WEEK_WEIGHT = 0.6
 # The median of a count, which is what minimises absolute error, lies about this far below its mean.
 _MEDIAN_SHIFT = 0.3
 
-_DEATH_LAG_WEEKS = (1, 2, 3, 4)
-
 
 def forecast_increments(counties: Panel, last_day: date, horizon: int) -> DataFrame:
     """Each county's `forecast` for every `date` of the `horizon` days after `last_day`, also numbered as `ahead`.
@@ -55,6 +52,7 @@ def forecast_increments(counties: Panel, last_day: date, horizon: int) -> DataFr
     fitted = pooled.withColumns({"growth": _weekly_growth(), "shares": _weekday_shares()})
     days = fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     level = _LAST_WEEK_WEIGHT * F.col("last_week") + (1 - _LAST_WEEK_WEIGHT) * F.col("week_before") * F.col("growth")
+    # The level is that of the middle of the last week, three days before its end.
     weeks_from_level = (F.col("ahead") + 3) / 7
     expected = level * F.pow("growth", _GROWTH_DAMPING * weeks_from_level) * F.get("shares", (F.col("ahead") - 1) % 7)
     return days.select(
@@ -69,7 +67,7 @@ def _weekly_growth() -> Column:
     """A county's growth, drawn towards its state's, which is drawn towards the nation's, and that towards none."""
     growth = F.lit(1.0)
     for scope, prior_cases in _GROWTH_PRIOR_CASES.items():
-        growth = _shrunk_ratio(F.col(scope)["last_week"], F.col(scope)["week_before"], growth, prior_cases)
+        growth = shrunk_ratio(F.col(scope)["last_week"], F.col(scope)["week_before"], growth, prior_cases)
     return F.greatest(F.least(growth, F.lit(_GREATEST_WEEKLY_GROWTH)), F.lit(1 / _GREATEST_WEEKLY_GROWTH))
 
 
@@ -81,7 +79,7 @@ def _weekday_shares() -> Column:
 
     def shrunk(counts: Column, priors: Column) -> Column:
         def shares(cases: Column) -> Column:
-            return F.zip_with(counts, priors, lambda n, prior: _shrunk_ratio(n, cases, prior, _WEEKDAY_PRIOR_CASES))
+            return F.zip_with(counts, priors, lambda n, prior: shrunk_ratio(n, cases, prior, _WEEKDAY_PRIOR_CASES))
 
         return let(total(counts), shares)
 
@@ -98,6 +96,7 @@ def _recent_evidence(counties: Panel, last_day: date) -> DataFrame:
     """Each county's cases of the last two weeks and per weekday, without corrections and lone backlogs."""
 
     def without_backlog(fortnight: Column) -> Column:
+        # No day counts for much more than the second highest of its fortnight.
         ceiling = (1.2 * F.sort_array(fortnight, asc=False)[1] + 3).cast("bigint")
         return let(ceiling, lambda limit: F.transform(fortnight, lambda count: F.least(count, limit)))
 
@@ -121,42 +120,3 @@ def _saturated(count: Column) -> Column:
 def _pooled(count: Column) -> Column:
     """The sum of that evidence over counties. Adding decimals makes it independent of the order of the rows."""
     return F.sum(_saturated(count).cast("decimal(28,6)")).cast("double")
-
-
-def _shrunk_ratio(numerator: Column, denominator: Column, prior: Column, prior_weight: float) -> Column:
-    return (numerator + prior_weight * prior) / (denominator + prior_weight)
-
-
-def predict_weekly_deaths(cases: Panel, deaths: Panel, first_week: date) -> DataFrame:
-    """`actual` and `predicted` deaths per `state` and `week_start` from `first_week` on, given weekly series.
-
-    Deaths are a weighted mean of the previous weeks' cases times the state's fatality ratio. The weights are fitted
-    over all states together. Only weeks before `first_week` are learned from.
-    """
-    weeks = deaths.join(cases.on(deaths.days).as_column("cases"), ["state"]).transform(materialize).rows("actual")
-    lagged = [F.greatest(F.get("cases", F.col("index") - lag), F.lit(0)).cast("double") for lag in _DEATH_LAG_WEEKS]
-    weeks = weeks.select("state", F.col("date").alias("week_start"), "actual", F.array(*lagged).alias("lags"))
-    is_learned = F.col("week_start") < F.lit(first_week)
-
-    def with_ratio(weights: np.ndarray) -> DataFrame:
-        exposure = reduce(add, (F.col("lags")[lag] * float(weight) for lag, weight in enumerate(weights)))
-        exposed = weeks.withColumn("exposure", exposure.cast("decimal(28,6)"))
-        seen_deaths, seen_cases = (F.sum(F.when(is_learned, F.col(name))) for name in ("actual", "exposure"))
-        pooled = F.zeroifnull(overall(exposed, F.try_divide(seen_deaths, seen_cases.cast("double"))))
-        state = Window.partitionBy("state")
-        own = [F.zeroifnull(seen.over(state)).cast("double") for seen in (seen_deaths, seen_cases)]
-        return exposed.withColumn("ratio", F.greatest(_shrunk_ratio(*own, pooled, _FATALITY_PRIOR_CASES), F.lit(0.0)))
-
-    even = np.full(len(_DEATH_LAG_WEEKS), 1 / len(_DEATH_LAG_WEEKS))
-    fitted = _fit_lag_weights(with_ratio(even).where(is_learned))
-    predicted = with_ratio(fitted / fitted.sum() if fitted.any() else even).where(~is_learned)
-    return predicted.select("state", "week_start", "actual", (F.col("ratio") * F.col("exposure")).alias("predicted"))
-
-
-def _fit_lag_weights(weeks: DataFrame) -> np.ndarray:
-    """Weighted least squares: Spark sums the normal equations, which are then solved as one small system."""
-    features = [F.col("lags")[lag] * F.col("ratio") for lag in range(len(_DEATH_LAG_WEEKS))]
-    precision = 1 / (1 + F.col("ratio") * F.col("exposure"))
-    products = [F.sum(precision * row * column) for row in features for column in [*features, F.col("actual")]]
-    system = np.nan_to_num(np.array(weeks.agg(*products).first(), float)).reshape(len(features), -1)
-    return np.maximum(np.linalg.lstsq(system[:, :-1], system[:, -1])[0], 0).round(4)

@@ -30,15 +30,18 @@ def state_names(states: DataFrame) -> DataFrame:
     return states.where(F.col("fips").isNotNull()).groupBy("fips").agg(F.min("name").alias("name"))
 
 
+def greatest_rates(rows: DataFrame, *keys: str) -> DataFrame:
+    """The greatest rate of each kind per `keys`."""
+    return rows.groupBy(*keys).agg(*(F.max(column).alias(column) for column in RATE_COLUMNS.values()))
+
+
 def region_rates(snapshots: DataFrame, states: DataFrame, *by: str) -> DataFrame:
     """The greatest rate of each kind per outline `region` and `by`.
 
     Both sides are reduced before they are joined, so that repeated rows cannot multiply.
     """
-    greatest = [F.max(column).alias(column) for column in RATE_COLUMNS.values()]
-    per_code = snapshots.groupBy("fips", *by).agg(*greatest)
-    named = with_state_names(per_code, states.select("fips", "name").distinct())
-    return named.groupBy("region", *by).agg(*greatest)
+    named = with_state_names(greatest_rates(snapshots, "fips", *by), states.select("fips", "name").distinct())
+    return greatest_rates(named, "region", *by)
 
 
 def outlined_rates(history: DataFrame, states: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -46,9 +49,10 @@ def outlined_rates(history: DataFrame, states: DataFrame, vertices: DataFrame) -
     return vertices.select("region").distinct().join(region_rates(latest_snapshot(history), states), "region", "left")
 
 
-def project(vertices: DataFrame) -> DataFrame:
-    """Add the map coordinates `x` and `y`, centred midway between the least and the greatest longitude."""
-    centred = vertices.withColumn("central_lon", overall(vertices, (F.min("lon") + F.max("lon")) / 2))
+def project(vertices: DataFrame, central_lon: float | None = None) -> DataFrame:
+    """Add the map coordinates `x` and `y`. By default the map is centred midway between its outermost longitudes."""
+    centre = overall(vertices, (F.min("lon") + F.max("lon")) / 2) if central_lon is None else F.lit(central_lon)
+    centred = vertices.withColumn("central_lon", centre)
     return centred.withColumns(albers(F.col("lon"), F.col("lat"), F.col("central_lon"))).drop("central_lon")
 
 

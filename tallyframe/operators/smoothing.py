@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import double_array
+from tallyframe.operators.panel import unpack
 
 # The trend line of the daily charts is a quadratic fitted to 21 points.
 TREND_WINDOW = 21
@@ -32,6 +33,12 @@ def smooth(rows: DataFrame, window: int = TREND_WINDOW, degree: int = TREND_DEGR
     return weighted.withColumn("trend", reduce(add, terms) / float(divisor)).drop("window_start", "weights")
 
 
+def trend_rows(packed: DataFrame, value: str) -> DataFrame:
+    """Packed series as one row per day: their other columns, then `date`, `value` and its `trend`."""
+    keys = packed.drop("dates", "series").columns
+    return smooth(unpack(packed, value)).select(*keys, "date", value, "trend")
+
+
 @cache
 def fit_weights(window: int, degree: int) -> tuple[list[list[int]], int]:
     """The symmetric matrix that turns `window` equally spaced values into their fitted values.

@@ -83,6 +83,31 @@ def late_file_losses(spark: SparkSession, tables: str) -> DataFrame:
     return sized.select("feed", "date", "published_at", "overtaken_at", n_rows.alias("n_rows"))
 
 
+def country_renames(spark: SparkSession, tables: str) -> DataFrame:
+    """The countries that the world feed renamed, which splits their history into two series.
+
+    A rename shows as a location that was first reported under one name and last under another. Names are compared
+    and returned in lower case and trimmed, and the old one must have left the feed before the new one came.
+    """
+    reports = world_places(read_table(spark, tables, "world_reports")).withColumn("name", F.lower(F.trim("country")))
+    sighting = F.struct("date", "name")
+    candidates = (
+        reports.dropna(subset=["lat", "long_"])
+        .groupBy("lat", "long_", "province", "district")
+        .agg(F.min(sighting)["name"].alias("old_name"), F.max(sighting)["name"].alias("new_name"))
+        .where(F.col("old_name") != F.col("new_name"))
+        .groupBy("old_name", "new_name")
+        .agg(F.count("*").alias("n_places"))
+    )
+    names = reports.groupBy("name").agg(F.min("date").alias("new_from"), F.max("date").alias("old_until"))
+    return (
+        candidates.join(names.select(F.col("name").alias("old_name"), "old_until"), "old_name")
+        .join(names.select(F.col("name").alias("new_name"), "new_from"), "new_name")
+        .where(F.col("old_until") < F.col("new_from"))
+        .select("old_name", "new_name", "old_until", "new_from", "n_places")
+    )
+
+
 def approx_reporting_places(spark: SparkSession, tables: str) -> DataFrame:
     """How many distinct places the world feed covers per `day`, per `week` and in `all`.
 

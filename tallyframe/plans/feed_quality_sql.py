@@ -1,6 +1,6 @@
 """The results of the checks on the feeds, stated in SQL."""
 
-from tallyframe.plans.shared_sql import PARSED_TIME, REPORT_DATE
+from tallyframe.plans.shared_sql import PARSED_TIME, REPORT_DATE, WORLD_FEED
 
 VALIDATE_WORLD_REPORTS = f"""
 WITH checks AS (
@@ -55,3 +55,19 @@ SELECT feed, date, published_at, overtaken_at,
      + (SELECT count(*) FROM report_lines l WHERE l.file_id = t.file_id) AS n_rows
 FROM timed t
 WHERE overtaken_at < published_at"""
+
+COUNTRY_RENAMES = f"""
+WITH {WORLD_FEED},
+sightings AS (SELECT *, lower(trim(country_region, ' ')) AS name FROM world_feed WHERE country_region IS NOT NULL),
+locations AS (
+    SELECT first(name ORDER BY add_date, name) AS old_name, last(name ORDER BY add_date, name) AS new_name
+    FROM sightings
+    WHERE lat IS NOT NULL AND long_ IS NOT NULL
+    GROUP BY lat, long_, province_state, admin2
+)
+SELECT old_name, new_name, old_until, new_from, count(*) AS n_places
+FROM locations
+JOIN (SELECT name AS old_name, max(add_date) AS old_until FROM sightings GROUP BY name) USING (old_name)
+JOIN (SELECT name AS new_name, min(add_date) AS new_from FROM sightings GROUP BY name) USING (new_name)
+WHERE old_until < new_from
+GROUP BY ALL"""

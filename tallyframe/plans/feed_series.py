@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.days import day_header, day_range
 from tallyframe.functions.dates import week_start
+from tallyframe.functions.ratios import rate
 from tallyframe.operators.feeds import WORLD_PLACE, domestic, not_yet_loaded, place_counts, report_days, world_places
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.relational import overall
 from tallyframe.operators.series import by_date, carry_forward, with_increments, with_trend
-from tallyframe.plans.indicators import rate
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.wide_csv import read_wide_csv, write_wide_csv
 from tallyframe.workspace import new_folder

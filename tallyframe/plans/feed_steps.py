@@ -54,18 +54,18 @@ def domestic_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def zero_filled_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """Those rows with 0 for every missing number."""
+    """The domestic state reports with 0 for every missing number."""
     return fill_zero(domestic_reports(spark, tables))
 
 
 def timed_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """Those rows with their update time parsed, and the report date where they have none."""
+    """The domestic state reports with their update time parsed, and the report date where they have none."""
     reports = domestic_reports(spark, tables)
     return reports.withColumn("last_update", update_time(F.col("last_update"), F.col("add_date")))
 
 
 def conformed_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """The timed rows in the columns of the state history, with missing numbers still null."""
+    """The domestic state reports in the columns of the state history, with missing numbers still null."""
     return conform(timed_reports(spark, tables), STATE_HISTORY, STATE_RENAMES)
 
 

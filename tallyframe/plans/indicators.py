@@ -4,13 +4,15 @@ import math
 from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.days import day_range, monday_of
 from tallyframe.functions.arrays import array_sum, int_array
+from tallyframe.functions.ratios import rate
 from tallyframe.operators.hierarchy import (
     JURISDICTION,
+    daily_series,
     has_county,
     place_increments,
     roll_up,
@@ -19,9 +21,9 @@ from tallyframe.operators.hierarchy import (
 )
 from tallyframe.operators.panel import Panel, day_columns
 from tallyframe.operators.relational import join_null_safe, stack, sum_or_zero
+from tallyframe.operators.transmission import reproduction_numbers
 from tallyframe.operators.waves import peaks
 from tallyframe.plans.defaults import CHART_CUTOFF
-from tallyframe.plans.trends import daily_series
 from tallyframe.sources.tables import METRICS, read_panel, read_panels, read_places, read_wide
 
 # Incidence is given per this many people, and mortality per this many cases.
@@ -29,11 +31,6 @@ INCIDENCE_BASE = 100_000
 MORTALITY_BASE = 100
 
 
-def rate(count: str, base: int, divisor: str) -> Column:
-    """`count` per `base` of `divisor`; null unless the divisor is above 0."""
-    return F.when(F.col(divisor) > 0, float(base) * F.col(count) / F.col(divisor))
-
-
 def seven_day_average(spark: SparkSession, tables: str, cutoff: date = CHART_CUTOFF) -> DataFrame:
     """New cases and deaths of every jurisdiction, with their average over the seven days ending on each date."""
     week_total = sum(F.zeroifnull(F.get("series", F.col("index") - back)) for back in range(7))
@@ -70,6 +67,17 @@ def weekly_growth(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def reproduction_number(
+    spark: SparkSession, tables: str, interval_mean: float = 4.7, interval_sd: float = 2.9
+) -> DataFrame:
+    """Every jurisdiction's daily reproduction number with its uncertainty; above 1, its outbreak is growing.
+
+    The default serial interval, in days, is that of Nishiura et al. (2020).
+    """
+    increments = roll_up_series(place_increments(read_panel(spark, tables, "cases")))
+    return reproduction_numbers(increments, interval_mean, interval_sd)
+
+
 def wave_peaks(spark: SparkSession, tables: str, at_least: int = 20, reach_days: int = 42) -> DataFrame:
     """The peak of each wave in every jurisdiction: the centre of the worst week within `reach_days` either way."""
     week_sums = roll_up_series(place_increments(read_panel(spark, tables, "cases"))).moving_sum(3, 3)

@@ -28,6 +28,32 @@ LEFT JOIN weeks prior
     ON this.state IS NOT DISTINCT FROM prior.state AND this.county IS NOT DISTINCT FROM prior.county
    AND this.week_start = prior.week_start + 7"""
 
+REPRODUCTION_NUMBER = f"""
+WITH {JURISDICTION_SUMS},
+days AS (SELECT level, state, county, date, greatest(daily_new, 0) AS cases FROM sums WHERE metric = 'cases'),
+intervals AS (
+    SELECT delay, density / sum(density) OVER () AS share
+    FROM (
+        SELECT range AS delay, delay ^ ((4.7 / 2.9) ^ 2 - 1) * exp(-delay * 4.7 / 2.9 ^ 2) AS density FROM range(1, 15)
+    )
+),
+due AS (
+    SELECT state, county, date + delay::INT AS date, sum(cases * share) AS sources
+    FROM (SELECT *, unnest(range(1, 15)) AS delay FROM days) JOIN intervals USING (delay)
+    GROUP BY ALL
+),
+weeks AS (
+    SELECT level, d.state, d.county, d.date, sum(cases) OVER week::BIGINT AS week_cases,
+           0.2 + nullif(sum(sources) OVER week, 0) AS rate
+    FROM days d
+    LEFT JOIN due ON d.state IS NOT DISTINCT FROM due.state AND d.county IS NOT DISTINCT FROM due.county
+                 AND d.date = due.date
+    WINDOW week AS (PARTITION BY d.state, d.county ORDER BY d.date RANGE INTERVAL 6 DAYS PRECEDING)
+    QUALIFY d.date >= min(d.date) OVER () + 20
+)
+SELECT level, state, county, date, week_cases, (1 + week_cases) / rate AS r, sqrt(1 + week_cases) / rate AS r_sd
+FROM weeks"""
+
 WAVE_PEAKS = f"""
 WITH {JURISDICTION_SUMS},
 weeks AS (

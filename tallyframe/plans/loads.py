@@ -30,15 +30,16 @@ from tallyframe.workspace import new_folder
 
 
 def history_in(spark: SparkSession, output: str | None, feed: Feed) -> FileHistory:
-    """A feed's history in the folder `output`, or in a new scratch folder. It need not exist yet."""
+    """A feed's history in the folder `output`, or in a new scratch folder, ready to be changed."""
     folder = output or new_folder(spark, "histories")
-    return FileHistory(spark, f"{folder}/{feed.history_table}", TABLES[feed.history_table])
+    history = FileHistory(spark, f"{folder}/{feed.history_table}", TABLES[feed.history_table])
+    history.recover()
+    return history
 
 
 def working_copy(spark: SparkSession, tables: str, output: str | None, feed: Feed) -> FileHistory:
     """A feed's history in `output`, copied from the input tables if it is not there yet."""
     history = history_in(spark, output, feed)
-    history.recover()
     history.seed(read_table(spark, tables, feed.history_table))
     return history
 
@@ -58,11 +59,15 @@ def load_state_daily(
 
 
 def load_world_daily(
-    spark: SparkSession, tables: str, output: str | None = None, as_of: date = LOAD_AS_OF
+    spark: SparkSession, tables: str, output: str | None = None, as_of: date = LOAD_AS_OF, missing_as_zero: bool = False
 ) -> DataFrame:
-    """Add the country totals of every world day file after the last loaded day, and return the whole history."""
+    """Add the country totals of every world day file after the last loaded day, and return the whole history.
+
+    One missing figure makes its country's total unknown, unless `missing_as_zero`.
+    """
     history = working_copy(spark, tables, output, WORLD)
-    history.catch_up(read_table(spark, tables, "world_reports"), WORLD.to_history, as_of)
+    reports = read_table(spark, tables, "world_reports")
+    history.catch_up(reports, lambda pending: country_totals(pending, missing_as_zero), as_of)
     return history.read()
 
 

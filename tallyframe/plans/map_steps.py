@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.operators.rates import (
     RATE_COLUMNS,
     coloured,
+    greatest_rates,
     latest_snapshot,
     outlined_rates,
     project,
@@ -36,8 +37,9 @@ def latest_state_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def named_state_rates(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored rates of every day, joined to the state list. Rows with an unlisted code drop out."""
-    named = with_state_names(read_table(spark, tables, "state_history"), read_table(spark, tables, "state_dim"))
+    """The greatest stored rates per code and day, joined to the state list. Unlisted codes drop out."""
+    daily = greatest_rates(read_table(spark, tables, "state_history"), "fips", "add_date")
+    named = with_state_names(daily, read_table(spark, tables, "state_dim"))
     return named.select("abbr", "name", "fips", "add_date", *RATE_COLUMNS.values())
 
 

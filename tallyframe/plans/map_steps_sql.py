@@ -11,7 +11,9 @@ STATE_REGIONS = "SELECT abbr, name, fips, lower(name) AS region FROM state_dim"
 LATEST_STATE_ROWS = "SELECT * FROM state_history WHERE add_date = (SELECT max(add_date) FROM state_history)"
 
 NAMED_STATE_RATES = """
-SELECT abbr, name, fips, add_date, incident_rate, mortality_rate FROM state_history JOIN state_dim USING (fips)"""
+SELECT abbr, name, fips, add_date, incident_rate, mortality_rate
+FROM (SELECT fips, add_date, max(COLUMNS('^(incident|mortality)_rate$')) FROM state_history GROUP BY ALL)
+JOIN state_dim USING (fips)"""
 
 STATES_BY_RATE = f"WITH {LATEST_RATES} SELECT abbr, name, fips, incident_rate FROM latest"
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyframe.days import ONE_DAY, day_range, monday_of, month_of
 from tallyframe.functions.arrays import array_sum
 from tallyframe.operators.clustering import cluster_shapes
-from tallyframe.operators.forecasting import LEARNING_DAYS, forecast_increments, predict_weekly_deaths
+from tallyframe.operators.fatality import predict_weekly_deaths
+from tallyframe.operators.forecasting import LEARNING_DAYS, forecast_increments
 from tallyframe.operators.hierarchy import county_increments, has_county, place_increments, roll_up_series
 from tallyframe.operators.panel import Panel, day_columns
 from tallyframe.operators.waves import gaussian_waves

@@ -63,7 +63,7 @@ def panel_preview(spark: SparkSession, tables: str, size: int = 1000) -> DataFra
 
 
 def death_panel_preview(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
-    """The same look at the death panel."""
+    """The first `size` rows of the long death panel by date and uid."""
     return _first_rows(read_panel(spark, tables, "deaths"), "deaths", size)
 
 

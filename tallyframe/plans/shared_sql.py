@@ -59,6 +59,12 @@ sums AS (
 
 JURISDICTION_SUMS = f"{CELLS}, {STEPS}, {SUMS}"
 
+# The days of `sums` that a daily chart shows, and what a jurisdiction's chart and its file are called.
+CHARTED = "(SELECT metric, level, state, county, date, daily_new FROM sums WHERE date > DATE '2020-01-27')"
+CHART_NAME = "coalesce(county, state, 'US')"
+OUTPUT_NAME = f"""
+if(level = 'county', state || '/', '') || {CHART_NAME} || if(metric = 'cases', 'Confirmed.png', 'Deaths.png')"""
+
 REPORT_DATE = r"""
 CASE WHEN regexp_full_match(file_name, '\d\d-\d\d-\d{4}\.csv')
      THEN try_strptime(file_name, '%m-%d-%Y.csv')::DATE END"""

@@ -1,42 +1,27 @@
-"""The trend reports: the numbers and labels behind a case chart and a death chart for every jurisdiction.
+"""The daily report: the numbers and labels behind a case chart and a death chart for every jurisdiction.
 
-There are two methods. The daily report differences every place and then adds the places up. The cumulative report
-adds first and differences afterwards, so it also counts first-day totals and places without a county.
+Every place is differenced on its own before places are added up, so a place that skips a day or joins late causes no
+jump in its state's series.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyframe.functions.arrays import array_sum
-from tallyframe.functions.dates import week_start
-from tallyframe.functions.labels import CUMULATIVE_LABELS, DAILY_LABELS, chart_labels
-from tallyframe.operators.hierarchy import (
-    JURISDICTION,
-    county_increments,
-    place_increments,
-    restrict_to,
-    roll_up,
-    roll_up_metrics,
-    roll_up_series,
-)
-from tallyframe.operators.panel import Panel, day_columns, unpack
-from tallyframe.operators.relational import join_null_safe, stack
-from tallyframe.operators.smoothing import TREND_WINDOW, smooth
-from tallyframe.operators.splines import spline_trend
+
+from tallyframe.functions.labels import DAILY_LABELS, chart_labels
+from tallyframe.operators.hierarchy import daily_series, increment_totals
+from tallyframe.operators.panel import Panel
+from tallyframe.operators.relational import stack
+from tallyframe.operators.smoothing import trend_rows
 from tallyframe.parallel import side_by_side, spread_small_scan
 from tallyframe.plans.defaults import CHART_CUTOFF, RUN_TIME
-from tallyframe.schemas import DATE, REAL, TEXT, WHOLE, WIDE_NAMES, schema
+from tallyframe.schemas import WIDE_NAMES
 from tallyframe.sources.csv_lines import RawCsv
 from tallyframe.sources.data_sets import by_folder, publish, publish_tree, write_data_set
-from tallyframe.sources.partitioned_table import PartitionedTable
 from tallyframe.sources.remote import readable_path
-from tallyframe.sources.tables import METRICS, read_panels, read_wide
-from tallyframe.workspace import materialize, new_folder
-
-COUNTY_TRENDS = schema(state=TEXT, county=TEXT, date=DATE, daily_new=WHOLE, trend=REAL, week=DATE)
+from tallyframe.sources.tables import METRICS, read_panels
+from tallyframe.workspace import new_folder
 
 
 def daily_trend_report(
@@ -74,27 +59,9 @@ def run_trend_job(
     return _publish_daily_trends(totals, output, cutoff)
 
 
-def daily_series(totals: Mapping[str, Panel]) -> dict[str, Panel]:
-    """Every jurisdiction's summed increments, by metric, from the places' running totals."""
-    return roll_up_metrics(place_increments(totals["cases"]), place_increments(totals["deaths"]))
-
-
 def daily_trends(spark: SparkSession, tables: str, cutoff: date = CHART_CUTOFF) -> DataFrame:
     """The rows of the daily report, without writing them."""
-    return _with_trends(_charted_series(read_panels(spark, tables), cutoff))
-
-
-def _charted_series(totals: Mapping[str, Panel], cutoff: date) -> DataFrame:
-    return stack("metric", {metric: panel.after(cutoff).packed() for metric, panel in daily_series(totals).items()})
-
-
-def _with_trends(packed: DataFrame) -> DataFrame:
-    keys = packed.drop("dates", "series").columns
-    return smooth(unpack(packed, "daily_new")).select(*keys, "date", "daily_new", "trend")
-
-
-def _publish_daily_trends(totals: Mapping[str, Panel], output: str, cutoff: date) -> DataFrame:
-    return publish_tree(_with_trends(by_folder(_charted_series(totals, cutoff))), output, "daily_trends")
+    return trend_rows(_charted_series(read_panels(spark, tables), cutoff), "daily_new")
 
 
 def jurisdiction_summary(
@@ -108,118 +75,17 @@ def jurisdiction_summary(
 
 
 def daily_chart_labels(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The rows of that index, without writing them."""
+    """The totals and labels of the daily charts, without writing them."""
     return _daily_chart_index(read_panels(spark, tables), run_time)
 
 
-def increment_totals(totals: Mapping[str, Panel]) -> DataFrame:
-    """The `total` of all increments per metric and jurisdiction."""
-
-    def rolled_up(panel: Panel) -> DataFrame:
-        places = place_increments(panel).frame.select("state", "county", array_sum(F.col("series")).alias("total"))
-        return roll_up(places, F.sum("total").alias("total"))
-
-    cases, deaths = totals["cases"], totals["deaths"]
-    return stack("metric", {"cases": rolled_up(cases), "deaths": restrict_to(rolled_up(deaths), cases.frame)})
-
-
 def _daily_chart_index(totals: Mapping[str, Panel], run_time: datetime) -> DataFrame:
     return increment_totals(totals).withColumns(chart_labels(DAILY_LABELS, run_time))
 
 
-def cumulative_trend_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Cumulative and new cases and deaths side by side for every jurisdiction and every day of the case table.
-
-    The series are written as the folder tree `cumulative_trends` in `output`.
-    """
-    rows = cumulative_series(**read_panels(spark, tables)).transform(by_folder).rows("cum_confirmed")
-    index = F.col("index")
-    new_cases, new_deaths = (
-        F.get(sums, index) - F.when(index == 0, 0).otherwise(F.get(sums, index - 1)) for sums in ("series", "deaths")
-    )
-    report = rows.select(
-        *JURISDICTION,
-        "date",
-        "cum_confirmed",
-        new_cases.alias("new_cases"),
-        F.get("deaths", index).alias("cum_deaths"),
-        new_deaths.alias("new_deaths"),
-        "folder",
-    )
-    return publish_tree(report, output or new_folder(spark, "report"), "cumulative_trends")
-
-
-def cumulative_series(cases: Panel, deaths: Panel) -> Panel:
-    """Every jurisdiction's summed case totals, with its death totals on the same days as the array `deaths`.
-
-    That array is null for a jurisdiction that the death table lacks, and holds null for a day that it lacks.
-    """
-    death_sums = roll_up_series(deaths).on(cases.days).as_column("deaths")
-    return roll_up_series(cases).transform(lambda sums: join_null_safe(sums, death_sums, JURISDICTION, "left"))
-
-
-def cumulative_summary(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Closing total, title, caption and file name of every chart of the cumulative report."""
-    return last_cumulative(spark, tables).withColumns(chart_labels(CUMULATIVE_LABELS, run_time))
-
-
-def last_cumulative(spark: SparkSession, tables: str) -> DataFrame:
-    """Each jurisdiction's `total` of cases and of deaths on the case table's last day. No other day is read."""
-    cases, deaths = (read_wide(spark, tables, metric) for metric in METRICS)
-    last_day = list(day_columns(cases.columns))[-1:]
-    in_deaths = [day for day in last_day if day in day_columns(deaths.columns)]
-    sums = cumulative_series(Panel.from_wide(cases, last_day), Panel.from_wide(deaths, in_deaths)).frame
-    closing = sums.select(*JURISDICTION, F.get("series", 0).alias("cases"), F.get("deaths", 0).alias("deaths"))
-    per_metric = closing.unpivot(list(JURISDICTION), list(METRICS), "metric", "total")
-    return per_metric.select("metric", *JURISDICTION, "total")
-
-
-def spline_trend_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The curves of `spline_trends`, written as the folder tree `spline_trends` in `output`."""
-    return publish_tree(spline_trends(spark, tables), output or new_folder(spark, "report"), "spline_trends")
-
-
-def spline_trends(spark: SparkSession, tables: str) -> DataFrame:
-    """A penalised spline with a 95% band through the cumulative report's new cases and new deaths."""
-    sums = roll_up_metrics(**read_panels(spark, tables))
-    days = sums["cases"].days
-
-    def curves(panel: Panel) -> DataFrame:
-        known = set(panel.days)
-        with_change = [day for day, previous in zip(days, days[:1] + days) if {day, previous} <= known]
-        return spline_trend(panel.on(days).changes_from_zero().on(with_change))
-
-    return stack("metric", {metric: curves(panel) for metric, panel in sums.items()})
-
+def _charted_series(totals: Mapping[str, Panel], cutoff: date) -> DataFrame:
+    return stack("metric", {metric: panel.after(cutoff).packed() for metric, panel in daily_series(totals).items()})
 
-def incremental_trend_refresh(
-    spark: SparkSession, tables: str, output: str | None = None, stored_until: date = date(2021, 1, 24)
-) -> DataFrame:
-    """Bring stored county case trends up to date with the day columns after `stored_until`.
 
-    The table `county_trends` in `output` is first built as of that day, unless it exists. New days move only the
-    last half window of a trend, so only the last window of old columns is read and only the last weeks are
-    rewritten. Returns the merged rows with their `action` and the `old_trend` that they replaced.
-    """
-    wide = read_wide(spark, tables, "cases")
-    days = list(day_columns(wide.columns))
-    old_days = [day for day in days if day <= stored_until]
-    table = PartitionedTable(spark, f"{output or new_folder(spark, 'report')}/county_trends", COUNTY_TRENDS, "week")
-    table.seed(_county_trends(wide, old_days))
-    table.recover()
-
-    charted = [day for day in old_days if day > CHART_CUTOFF]
-    settled_until = charted[-1 - TREND_WINDOW // 2] if len(charted) >= TREND_WINDOW else CHART_CUTOFF
-    unsettled = (F.col("date") > F.lit(settled_until)) & (F.col("week") >= week_start(F.lit(settled_until)))
-    fresh = _county_trends(wide, days[max(len(old_days) - TREND_WINDOW - 1, 0) :]).where(unsettled)
-    key = ["state", "county", "date"]
-    stored = table.read().where(unsettled).select(*key, F.col("trend").alias("old_trend"))
-    matched = fresh.join(stored.withColumn("action", F.lit("update")), key, "left")
-    changes = materialize(matched.fillna({"action": "insert"}))
-    table.merge(changes, key)
-    return changes.select(*key, "action", "daily_new", "trend", "old_trend")
-
-
-def _county_trends(wide: DataFrame, days: Sequence[date]) -> DataFrame:
-    counties = county_increments(Panel.from_wide(wide, days)).after(CHART_CUTOFF)
-    return _with_trends(counties.packed()).withColumn("week", week_start(F.col("date")))
+def _publish_daily_trends(totals: Mapping[str, Panel], output: str, cutoff: date) -> DataFrame:
+    return publish_tree(trend_rows(by_folder(_charted_series(totals, cutoff)), "daily_new"), output, "daily_trends")

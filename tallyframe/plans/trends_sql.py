@@ -1,13 +1,8 @@
-"""The results of the trend reports, stated in SQL."""
+"""The results of the daily report, stated in SQL."""
 
-from tallyframe.plans.shared_sql import JURISDICTION_SUMS, smoothed
+from tallyframe.plans.shared_sql import CHART_NAME, CHARTED, JURISDICTION_SUMS, OUTPUT_NAME, smoothed
 
-_CHARTED = "(SELECT metric, level, state, county, date, daily_new FROM sums WHERE date > DATE '2020-01-27')"
-_NAME = "coalesce(county, state, 'US')"
-_OUTPUT_NAME = f"""
-if(level = 'county', state || '/', '') || {_NAME} || if(metric = 'cases', 'Confirmed.png', 'Deaths.png')"""
-
-TRENDS_OF_SUMS = smoothed(_CHARTED, "metric, level, state, county")
+TRENDS_OF_SUMS = smoothed(CHARTED, "metric, level, state, county")
 
 DAILY_TRENDS = f"WITH {JURISDICTION_SUMS} {TRENDS_OF_SUMS}"
 
@@ -19,42 +14,10 @@ SELECT metric, level, state, county, sum(daily_new)::BIGINT AS total FROM sums G
 
 DAILY_CHART_LABELS = f"""
 SELECT *,
-       {_NAME} || if(metric = 'cases', ' - New Cases per Day', ' - Deaths per Day') AS title,
+       {CHART_NAME} || if(metric = 'cases', ' - New Cases per Day', ' - Deaths per Day') AS title,
        'Cumulative:  ' || format('{{:,}}', total) || ' ' || metric || chr(10)
            || 'Updated:  February 10, 2021 06:30AM' AS caption,
-       {_OUTPUT_NAME} AS output_name
+       {OUTPUT_NAME} AS output_name
 FROM ({INCREMENT_TOTALS})"""
 
 JURISDICTION_SUMMARY = DAILY_CHART_LABELS
-
-CUMULATIVE_TREND_REPORT = f"""
-WITH {JURISDICTION_SUMS}
-SELECT c.level, c.state, c.county, c.date,
-       c.cumulative AS cum_confirmed, c.cumulative - lag(c.cumulative, 1, 0) OVER series AS new_cases,
-       d.cumulative AS cum_deaths, d.cumulative - lag(d.cumulative, 1, 0) OVER series AS new_deaths
-FROM (FROM sums WHERE metric = 'cases') c
-LEFT JOIN (FROM sums WHERE metric = 'deaths') d
-    ON c.state IS NOT DISTINCT FROM d.state AND c.county IS NOT DISTINCT FROM d.county AND c.date = d.date
-WINDOW series AS (PARTITION BY c.level, c.state, c.county ORDER BY c.date)"""
-
-LAST_CUMULATIVE = f"""
-SELECT unnest(['cases', 'deaths']) AS metric, level, state, county, unnest([cum_confirmed, cum_deaths]) AS total
-FROM (FROM ({CUMULATIVE_TREND_REPORT}) QUALIFY date = max(date) OVER ())"""
-
-CUMULATIVE_SUMMARY = f"""
-SELECT *,
-       {_NAME} || if(metric = 'cases', ' - New Cases Per Day', ' - Deaths per Day') AS title,
-       'Cumulative: ' || coalesce(format('{{:,}}', total), 'NA') || ' ' || metric || chr(10)
-           || 'Updated: Wed Feb 10 06:30:00 2021' AS caption,
-       {_OUTPUT_NAME} AS output_name
-FROM ({LAST_CUMULATIVE})"""
-
-INCREMENTAL_TREND_REFRESH = f"""
-WITH {JURISDICTION_SUMS},
-counties AS (SELECT state, county, date, daily_new FROM {_CHARTED} WHERE metric = 'cases' AND level = 'county'),
-rebuilt AS ({smoothed("counties", "state, county")}),
-stored AS ({smoothed("(FROM counties WHERE date <= DATE '2021-01-24')", "state, county")})
-SELECT state, county, date, if(date <= DATE '2021-01-24', 'update', 'insert') AS action,
-       rebuilt.daily_new, rebuilt.trend, stored.trend AS old_trend
-FROM rebuilt LEFT JOIN stored USING (state, county, date)
-WHERE date > DATE '2021-01-14'"""

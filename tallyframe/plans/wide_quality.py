@@ -66,6 +66,21 @@ def stalled_reporting_spells(spark: SparkSession, tables: str, min_days: int = 7
     return stalled.select(*_PLACE, "start_date", "end_date", "n_days", "cumulative", "jump_after")
 
 
+def spread_backlogs(spark: SparkSession, tables: str, min_days: int = 7, min_total: int = 100) -> DataFrame:
+    """Share the rise that ends a stalled spell evenly among its days, so that a chart shows no false spike.
+
+    `reported_new` is what the table says for a day and `spread_new` its share. Both add up to the same whole number.
+    """
+    spells = stalled_reporting_spells(spark, tables, min_days, min_total).where(F.col("jump_after") > 0)
+    days = spells.withColumn("step", F.explode(F.sequence(F.lit(1), "n_days")))
+    return days.select(
+        *_PLACE,
+        F.date_add("start_date", "step").alias("date"),
+        F.when(F.col("step") == F.col("n_days"), F.col("jump_after")).otherwise(0).alias("reported_new"),
+        F.expr("jump_after * step DIV n_days - jump_after * (step - 1) DIV n_days").alias("spread_new"),
+    )
+
+
 def backlog_spikes(
     spark: SparkSession, tables: str, at_least: int = 20, factor: float = 5.0, baseline_days: int = 14
 ) -> DataFrame:

@@ -46,6 +46,11 @@ WHERE cell >= 100
 GROUP BY uid, state, county, run, cell
 HAVING count(*) >= 7"""
 
+SPREAD_BACKLOGS = f"""
+SELECT uid, state, county, start_date + step::INT AS date, if(step = n_days, jump_after, 0) AS reported_new,
+       jump_after * step // n_days - jump_after * (step - 1) // n_days AS spread_new
+FROM (SELECT *, unnest(generate_series(1, n_days)) AS step FROM ({STALLED_REPORTING_SPELLS}) WHERE jump_after > 0)"""
+
 BACKLOG_SPIKES = f"""
 WITH {CELLS}, {STEPS}
 SELECT uid, state, county, date, change AS daily_new, median(change) OVER fortnight AS baseline

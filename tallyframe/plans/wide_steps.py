@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tallyframe.functions.labels import format_total
 from tallyframe.operators.hierarchy import (
     JURISDICTION,
+    cumulative_series,
+    daily_series,
     has_county,
+    increment_totals,
     place_increments,
     restrict_to,
     roll_up,
@@ -17,7 +20,6 @@ from tallyframe.operators.hierarchy import (
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.relational import stack
 from tallyframe.plans.defaults import CHART_CUTOFF
-from tallyframe.plans.trends import cumulative_series, daily_series, increment_totals
 from tallyframe.schemas import WIDE_PLACE
 from tallyframe.sources.csv_lines import RawCsv
 from tallyframe.sources.data_sets import publish_tree
@@ -90,12 +92,12 @@ def jurisdiction_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def formatted_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Those sums with their spelling in a caption."""
+    """Every jurisdiction's totals with their spelling in a caption."""
     return jurisdiction_totals(spark, tables).withColumn("total_text", format_total(F.col("total")))
 
 
 def totals_tree(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Those sums, written as the folder tree `totals` in `output`."""
+    """Every jurisdiction's totals, written as the folder tree `totals` in `output`."""
     return publish_tree(jurisdiction_totals(spark, tables), output or new_folder(spark, "report"), "totals")
 
 

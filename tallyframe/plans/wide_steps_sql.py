@@ -1,7 +1,8 @@
 """The steps of the trend reports, stated in SQL."""
 
+from tallyframe.plans.cumulative_sql import CUMULATIVE_TREND_REPORT
 from tallyframe.plans.shared_sql import CELLS, JURISDICTION_SUMS, PLACES, STEPS
-from tallyframe.plans.trends_sql import CUMULATIVE_TREND_REPORT, INCREMENT_TOTALS
+from tallyframe.plans.trends_sql import INCREMENT_TOTALS
 
 SLIM_WIDE_TABLE = "SELECT fips, admin2, province_state, COLUMNS('^d_') FROM deaths_wide"
 

@@ -77,6 +77,7 @@ def download(url: str, system: FileSystem, target: str) -> tuple[int | None, int
             open_line = not chunk.endswith(b"\n")
     announced = response.headers.get("Content-Length")
     if announced is not None and int(announced) != n_bytes:
+        system.delete_file(partial)
         raise OSError(f"{url} ended after {n_bytes} of {announced} bytes.")
     system.move(partial, target)
     return n_lines + open_line, n_bytes

@@ -15,12 +15,12 @@ from tallyframe.operators.clustering import cluster_shapes
 from tallyframe.operators.splines import SplineBasis, spline_trend
 from tallyframe.operators.waves import gaussian_waves
 from tallyframe.plans import models
+from tallyframe.plans.cumulative import spline_trend_report
+from tallyframe.plans.cumulative_sql import CUMULATIVE_TREND_REPORT
 from tallyframe.plans.feed_quality import approx_reporting_places
 from tallyframe.plans.indicators import approx_increment_quantiles
 from tallyframe.plans.maps import approx_rate_legend_breaks
 from tallyframe.plans.shared_sql import CELLS, JURISDICTION_SUMS, STATE_FEED, STEPS, WORLD_FEED
-from tallyframe.plans.trends import spline_trend_report
-from tallyframe.plans.trends_sql import CUMULATIVE_TREND_REPORT
 from tallyframe.plans.wide_quality import monotone_cumulative_fit
 from tests.builders import FIRST_DAY, add_file, panel_of, values, world_report
 from tests.compare import run_sql

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallyframe.operators.feeds import between_days, state_snapshots
-from tallyframe.plans import indicators, panels, trends, wide_quality, wide_steps
+from tallyframe.plans import cumulative, indicators, panels, trends, wide_quality, wide_steps
 from tallyframe.session import preferring
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import new_folder
@@ -60,7 +60,7 @@ def test_packed_series_are_not_broadcast(plan_of, job):
 
 @pytest.mark.parametrize(
     ("job", "n_days"),
-    [(panels.jurisdiction_catalog, 0), (trends.cumulative_summary, 1), (indicators.top_counties_by_incidence, 15)],
+    [(panels.jurisdiction_catalog, 0), (cumulative.cumulative_summary, 1), (indicators.top_counties_by_incidence, 15)],
 )
 def test_only_the_needed_day_columns_are_read(plan_of, job, n_days):
     assert len(set(re.findall(r"d_\d+_\d+_\d+:bigint", plan_of(job)))) == n_days

@@ -75,7 +75,7 @@ def test_a_download_that_ends_early_does_not_land(monkeypatch, tmp_path):
     monkeypatch.setattr(remote, "urlopen", lambda url, timeout: cut_short)
     with pytest.raises(OSError, match="4 of 9"):
         remote.download("https://example.org/file", LocalFileSystem(), str(tmp_path / "file"))
-    assert not (tmp_path / "file").exists()
+    assert not list(tmp_path.iterdir())
 
 
 def test_catching_up_reads_each_file_under_its_own_header(spark, site, tmp_path):

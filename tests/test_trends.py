@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tallyframe.plans import panels, trends, wide_steps
+from tallyframe.plans import cumulative, panels, trend_refresh, trends, wide_steps
 from tallyframe.session import preferring
 from tallyframe.sources import remote
 from tests.builders import add_wide, data_files, days_from, values
@@ -59,7 +59,7 @@ def test_the_daily_report_differences_places_and_then_sums(spark, tables):
 
 
 def test_the_cumulative_report_sums_and_then_differences(spark, tables):
-    nation = trends.cumulative_trend_report(spark, tables).where("level = 'nation'")
+    nation = cumulative.cumulative_trend_report(spark, tables).where("level = 'nation'")
     assert values(nation, "cum_confirmed", "new_cases", "cum_deaths", "new_deaths") == [
         (7, 7, 1, 1),
         (13, 6, 2, 1),
@@ -79,7 +79,7 @@ def test_chart_labels(spark, tables):
     daily = trends.daily_chart_labels(spark, tables, run_time).where("metric = 'deaths' AND county = 'Baker'")
     caption = "Cumulative:  1 deaths\nUpdated:  March 05, 2021 06:07PM"
     assert values(daily, *columns) == [(1, "Baker - Deaths per Day", caption, "Alpha/BakerDeaths.png")]
-    closing = trends.cumulative_summary(spark, tables, run_time).where("metric = 'cases' AND level = 'nation'")
+    closing = cumulative.cumulative_summary(spark, tables, run_time).where("metric = 'cases' AND level = 'nation'")
     caption = "Cumulative: 27 cases\nUpdated: Fri Mar  5 18:07:00 2021"
     assert values(closing, *columns) == [(27, "US - New Cases Per Day", caption, "USConfirmed.png")]
 
@@ -129,7 +129,7 @@ def test_a_refreshed_report_equals_a_rebuilt_one(spark, tmp_path, stored_days, r
     days = days_from(date(2020, 3, 2), stored_days + 8)
     tables = add_wide(tmp_path, "cases", days, [("Alpha", "Adams", [n**3 // 50 + n % 4 for n in range(len(days))])])
     add_wide(tmp_path, "deaths", days, [])
-    changes = trends.incremental_trend_refresh(spark, tables, tables, stored_until=days[stored_days - 1])
+    changes = trend_refresh.incremental_trend_refresh(spark, tables, tables, stored_until=days[stored_days - 1])
 
     assert values(changes, "action") == ["insert"] * 8 + ["update"] * revised_days
     rebuilt = trends.daily_trends(spark, tables).where("level = 'county'")
@@ -143,7 +143,7 @@ def test_refreshing_again_changes_nothing_and_leaves_settled_weeks_alone(spark,
     first_week = tmp_path / "county_trends" / "week=2020-03-02"
 
     def refresh():
-        trends.incremental_trend_refresh(spark, tables, tables, stored_until=days[44])
+        trend_refresh.incremental_trend_refresh(spark, tables, tables, stored_until=days[44])
         return values(spark.read.parquet(f"{tables}/county_trends")), data_files(first_week)
 
     assert refresh() == refresh()
