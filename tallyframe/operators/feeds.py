@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tallyframe.days import day_file, day_range
 from tallyframe.functions.dates import report_date, update_time
 from tallyframe.functions.labels import NATION
+from tallyframe.operators.rates import RATE_COLUMNS
 from tallyframe.operators.relational import conform, fill_zero, overall, sum_or_zero
 from tallyframe.schemas import COUNTRY_HISTORY, STATE_FILE, STATE_HISTORY, WORLD_FILE
 
@@ -65,6 +66,12 @@ def state_snapshots(state_reports: DataFrame) -> DataFrame:
     return fill_zero(conform(timed, STATE_HISTORY, STATE_RENAMES))
 
 
+def reported_rates(state_reports: DataFrame) -> DataFrame:
+    """`fips`, `add_date` and both map rates of the domestic reports, with 0 for a missing rate as in the history."""
+    rates = domestic(state_reports).withColumnsRenamed(STATE_RENAMES)
+    return rates.select("fips", "add_date", *(F.zeroifnull(name).alias(name) for name in RATE_COLUMNS.values()))
+
+
 def country_totals(world_reports: DataFrame, missing_as_zero: bool = False) -> DataFrame:
     """Country history rows: the world feed summed per country and report date.
 

@@ -9,7 +9,7 @@ from tallyframe.workspace import materialize
 RING = ("region", "polygon_id")
 
 # `vertex_order` is unique, so a block of this many consecutive values holds at most as many vertices.
-BLOCK_VERTICES = 1 << 16
+BLOCK_VERTICES = 1 << 14
 
 _MOST_BANDS_PER_RING = 1 << 16
 _FINEST_GRID_LEVEL = -20

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import date_array
-from tallyframe.operators.feeds import domestic, report_days, state_snapshots
+from tallyframe.operators.feeds import domestic, report_days, reported_rates
 from tallyframe.operators.ordering import with_ranks
 from tallyframe.operators.rates import (
     RATE_COLUMNS,
@@ -53,7 +53,7 @@ def rate_map_frames(spark: SparkSession, tables: str, output: str | None = None)
     """
     reports = read_table(spark, tables, "state_reports")
     regions = read_table(spark, tables, "outline_vertices").select("region").distinct()
-    daily = region_rates(state_snapshots(reports), read_table(spark, tables, "state_dim"), "add_date")
+    daily = region_rates(reported_rates(reports), read_table(spark, tables, "state_dim"), "add_date")
     rates = materialize(daily.withColumnRenamed("add_date", "date").join(regions, "region", "left_semi"))
     slots = regions.withColumn("date", F.explode(date_array(report_days(domestic(reports)))))
     frames = coloured(slots.join(rates, ["region", "date"], "left").hint("rebalance", "date"), shown=rates)
@@ -76,8 +76,8 @@ def last_known_state_rates(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_rate_legend_breaks(spark: SparkSession, tables: str) -> DataFrame:
     """The deciles of all positive state rates over all days, as the breaks of a legend with evenly filled classes."""
-    snapshots = state_snapshots(read_table(spark, tables, "state_reports"))
-    by_metric = snapshots.select(*(F.col(column).alias(metric) for metric, column in RATE_COLUMNS.items()))
+    reported = reported_rates(read_table(spark, tables, "state_reports"))
+    by_metric = reported.select(*(F.col(column).alias(metric) for metric, column in RATE_COLUMNS.items()))
     rates = by_metric.unpivot([], list(RATE_COLUMNS), "metric", "rate").where(F.col("rate") > 0)
     breaks = F.percentile_approx("rate", [decile / 10 for decile in range(1, 10)], _DECILE_ACCURACY)
     return (

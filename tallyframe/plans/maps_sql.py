@@ -1,6 +1,6 @@
 """The results of the map jobs, stated in SQL."""
 
-from tallyframe.plans.shared_sql import LATEST_RATES, PROJECTED, SCALE_POSITION, STATE_FEED, STATE_ROWS
+from tallyframe.plans.shared_sql import LATEST_RATES, PROJECTED, SCALE_POSITION, STATE_FEED
 
 LATEST_STATE_RATES = f"""
 WITH {LATEST_RATES}
@@ -15,14 +15,15 @@ FROM projected
 JOIN (FROM region_rates UNPIVOT INCLUDE NULLS (rate FOR metric IN (incidence, mortality))) USING (region)"""
 
 RATE_MAP_FRAMES = f"""
-WITH {STATE_FEED}, {STATE_ROWS},
+WITH {STATE_FEED},
 slots AS (
-    SELECT region, unnest((SELECT list(DISTINCT add_date) FROM state_rows)) AS date
+    SELECT region, unnest((SELECT list(DISTINCT add_date) FROM state_feed)) AS date
     FROM (SELECT DISTINCT region FROM outline_vertices)
 ),
 daily AS (
-    SELECT lower(name) AS region, add_date AS date, max(incident_rate) AS incidence, max(mortality_rate) AS mortality
-    FROM state_rows JOIN state_dim USING (fips)
+    SELECT lower(name) AS region, add_date AS date,
+           max(coalesce(incident_rate, 0)) AS incidence, max(coalesce(case_fatality_ratio, 0)) AS mortality
+    FROM state_feed JOIN state_dim USING (fips)
     GROUP BY ALL
 )
 SELECT metric, date, region, rate, {SCALE_POSITION} AS scale_position

@@ -64,6 +64,9 @@ STATE_FILE = schema(
     hospitalization_rate=REAL,
 )
 
+# A day file may also head a column with the name that the history stores it under.
+HEADER_ALIASES = {"mortality_rate": "case_fatality_ratio"}
+
 # The columns of one day file of the world feed that country totals are made from.
 WORLD_FILE = schema(country_region=TEXT, confirmed=WHOLE, deaths=WHOLE, recovered=WHOLE)
 

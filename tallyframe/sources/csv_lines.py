@@ -14,7 +14,7 @@ from tallyframe.functions.csv_text import csv_fields, real_number, whole_number,
 from tallyframe.functions.dates import header_date, report_date
 from tallyframe.operators.panel import PLACE_NAMES, Panel
 from tallyframe.parallel import spread_small_scan
-from tallyframe.schemas import REAL, TEXT, WHOLE
+from tallyframe.schemas import HEADER_ALIASES, REAL, TEXT, WHOLE
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import materialize
 
@@ -114,7 +114,7 @@ class RawCsv:
         """Each distinct header once, so that what is worked out from it is not repeated for every file."""
         header = without_byte_order_mark(F.col("header_line")).alias("header")
         headers = self._headed_files().select("layout", header).distinct()
-        return headers.withColumn("names", F.transform(csv_fields(F.col("header")), lambda name: F.lower(name)))
+        return headers.withColumn("names", F.transform(csv_fields(F.col("header")), _column_name))
 
     def _layout_days(self) -> DataFrame:
         headers = self._layouts().select("layout", F.explode_outer("names").alias("name"))
@@ -186,6 +186,13 @@ class RawCsv:
         return parsed.where(~is_rejected).drop(*_VERDICT), rejected
 
 
+def _column_name(header: Column) -> Column:
+    name = F.lower(header)
+    for alias, declared in HEADER_ALIASES.items():
+        name = F.when(name == alias, declared).otherwise(name)
+    return name
+
+
 def _value(column: StructField, slot: Column) -> Column:
     value = F.get(_HELD_IN[column.dataType][1], slot)
     return (F.nullif(value, F.lit("")) if column.dataType == TEXT else value).alias(column.name)

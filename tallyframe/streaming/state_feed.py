@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.feeds import state_counts, state_snapshots
+from tallyframe.operators.feeds import reported_rates, state_counts, state_snapshots
 from tallyframe.operators.rates import RATE_COLUMNS, latest_snapshot, state_names, with_state_names
 from tallyframe.operators.series import with_increments, with_trend
 from tallyframe.operators.smoothing import TREND_WINDOW
@@ -61,8 +61,8 @@ def stream_latest_rates(spark: SparkSession, tables: str, output: str | None = N
     output = output or new_folder(spark, "stream")
     states = state_names(read_table(spark, tables, "state_dim"))
     rates = [F.max(F.struct("add_date", name))[name].alias(name) for name in RATE_COLUMNS.values()]
-    snapshots = state_snapshots(stream_table(spark, tables, "state_reports"))
-    newest_per_state = snapshots.groupBy("fips").agg(F.max("add_date").alias("add_date"), *rates)
+    reported = reported_rates(stream_table(spark, tables, "state_reports"))
+    newest_per_state = reported.groupBy("fips").agg(F.max("add_date").alias("add_date"), *rates)
 
     def write_latest(batch: DataFrame) -> None:
         with temporary_copy(spark, batch) as newest:

@@ -26,9 +26,9 @@ increments AS (
 {smoothed("increments", "state")}"""
 
 STREAM_LATEST_RATES = f"""
-WITH {STATE_FEED}, {STATE_ROWS}
+WITH {STATE_FEED}
 SELECT fips, min(name) AS name, lower(min(name)) AS region, add_date,
-       max(incident_rate) AS incident_rate, max(mortality_rate) AS mortality_rate
-FROM state_rows JOIN state_dim USING (fips)
-WHERE add_date = (SELECT max(add_date) FROM state_rows)
+       max(coalesce(incident_rate, 0)) AS incident_rate, max(coalesce(case_fatality_ratio, 0)) AS mortality_rate
+FROM state_feed JOIN state_dim USING (fips)
+WHERE add_date = (SELECT max(add_date) FROM state_feed)
 GROUP BY fips, add_date"""

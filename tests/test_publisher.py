@@ -99,6 +99,13 @@ def test_a_file_that_is_read_in_many_splits_has_one_header(spark, tmp_path):
     assert values(rows, "confirmed") == list(range(500))
 
 
+def test_the_fatality_ratio_is_read_under_either_of_its_names(spark, tmp_path):
+    (tmp_path / "01-01-2021.csv").write_text("Mortality_Rate\n1.5\n")
+    (tmp_path / "01-02-2021.csv").write_text("Case_Fatality_Ratio\n2.5\n")
+    rows = read_day_files(spark, str(tmp_path), STATE, january(1), january(2), str(tmp_path / "output"))
+    assert values(rows, "case_fatality_ratio") == [1.5, 2.5]
+
+
 def test_the_file_stream_takes_late_files_and_loads_none_twice(spark, site, tmp_path):
     def stream():
         history = stream_day_files(spark, str(site / "world"), WORLD, str(tmp_path / "output"))
