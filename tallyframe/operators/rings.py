@@ -3,16 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.relational import overall
-from tallyframe.workspace import materialize
-
 RING = ("region", "polygon_id")
 
 # `vertex_order` is unique, so a block of this many consecutive values holds at most as many vertices.
 BLOCK_VERTICES = 1 << 14
 
-_MOST_BANDS_PER_RING = 1 << 16
-_FINEST_GRID_LEVEL = -20
+# An area this small next to the wedges that it is summed from is taken as none.
 _ROUNDING_ERROR = 1e-12
 
 
@@ -64,58 +60,3 @@ def region_shapes(vertices: DataFrame) -> DataFrame:
         F.try_divide(F.sum(direction * F.col("x_moment")), area).alias("x"),
         F.try_divide(F.sum(direction * F.col("y_moment")), area).alias("y"),
     )
-
-
-def containing_rings(points: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Every distinct (`lon`, `lat`) of `points` with each ring that contains it by the even-odd rule.
-
-    Two equi-joins narrow the work down: a point meets only the rings whose bounding box holds it, and of those only
-    the edges in its own band of latitude. It is inside if a ray going east crosses an odd number of them.
-    """
-    lon, lat, x, y, next_x, next_y = map(F.col, ("lon", "lat", "x", "y", "next_x", "next_y"))
-    edges = materialize(ring_edges(vertices.withColumnsRenamed({"lon": "x", "lat": "y"})))
-    # Bands as high as the ring's average edge put each edge into only a few of them.
-    band_height = F.greatest(F.avg(F.abs(next_y - y)), (F.max(y) - F.min(y)) / _MOST_BANDS_PER_RING)
-    boxes = edges.groupBy(*RING).agg(
-        F.min(x).alias("west"),
-        F.max(x).alias("east"),
-        F.min(y).alias("south"),
-        F.max(y).alias("north"),
-        band_height.alias("band_height"),
-    )
-    boxes = materialize(boxes.where(F.col("band_height") > 0))
-
-    def band(latitude: Column) -> Column:
-        return F.floor((latitude - F.col("south")) / F.col("band_height"))
-
-    candidates = _in_boxes(points.select(lon, lat).distinct(), boxes).select(lon, lat, *RING, band(lat).alias("band"))
-    sloping = edges.where(y != next_y).join(boxes.select(*RING, "south", "band_height"), list(RING))
-    banded = sloping.withColumn("band", F.explode(F.sequence(band(y), band(next_y))))
-    crosses = F.when((y > lat) != (next_y > lat), lon < x + (next_x - x) * (lat - y) / (next_y - y))
-    crossings = candidates.join(banded, [*RING, "band"]).where(crosses).groupBy(lon, lat, *RING)
-    return crossings.agg(F.bit_xor(F.lit(1)).alias("parity")).where(F.col("parity") == 1).drop("parity")
-
-
-def _in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Pair points with the boxes that hold them.
-
-    Each box is filed in the power-of-two grid whose cells are just larger than it, where it touches at most four
-    cells. A point looks up its one cell in each grid that is in use.
-    """
-    west, east, south, north = map(F.col, ("west", "east", "south", "north"))
-
-    def cell(coordinate: Column) -> Column:
-        return F.floor(coordinate / F.pow(F.lit(2.0), "grid"))
-
-    level = F.greatest(F.ceil(F.log2(F.greatest(east - west, north - south))), F.lit(_FINEST_GRID_LEVEL))
-    gridded = boxes.withColumn("grid", level)
-    box_cells = gridded.withColumn("cell_x", F.explode(F.sequence(cell(west), cell(east)))).withColumn(
-        "cell_y", F.explode(F.sequence(cell(south), cell(north)))
-    )
-    point_cells = (
-        points.withColumn("grids", overall(gridded, F.collect_set("grid")))
-        .select("lon", "lat", F.explode_outer("grids").alias("grid"))
-        .withColumns({"cell_x": cell(F.col("lon")), "cell_y": cell(F.col("lat"))})
-    )
-    nearby = point_cells.join(box_cells, ["grid", "cell_x", "cell_y"])
-    return nearby.where(F.col("lon").between(west, east) & F.col("lat").between(south, north))

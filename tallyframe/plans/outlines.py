@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyframe.functions.geo import EARTH_RADIUS_KM, region_key
 from tallyframe.operators.borders import Borders
 from tallyframe.operators.components import connected_components
+from tallyframe.operators.containment import containing_rings
 from tallyframe.operators.ordering import exact_median
 from tallyframe.operators.rates import outlined_rates, project
-from tallyframe.operators.rings import containing_rings, region_shapes
+from tallyframe.operators.rings import region_shapes
 from tallyframe.operators.simplify import mark_kept
 from tallyframe.sources.tables import read_places, read_table
 from tallyframe.workspace import materialize

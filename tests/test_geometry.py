@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.borders import Borders
 from tallyframe.operators.components import connected_components
-from tallyframe.operators.rings import containing_rings, region_shapes, ring_edges
+from tallyframe.operators.containment import containing_rings
+from tallyframe.operators.rings import region_shapes, ring_edges
 from tallyframe.operators.simplify import mark_kept
 from tallyframe.plans.outlines import simplify_outlines
 from tallyframe.schemas import OUTLINE_VERTICES
@@ -53,12 +54,23 @@ def test_containment_equals_casting_a_ray_at_every_ring(spark):
 
     rings = [(f"star {size}", star(seed, size)) for seed, size in enumerate([0.3, 1, 2, 9])]
     rings += [("bow tie", [(-2, -2), (2, 2), (2, -2), (-2, 2)]), ("diamond", [(0, -1), (1, 0), (0, 1), (-1, 0)])]
-    points = [(0.5, 0.0), (0.5, 0.0), *map(tuple, np.random.default_rng(0).uniform(-4, 4, (1500, 2)).tolist())]
+    # Every corner of these steps lies on a line of the ring's own grid, and so do the first points.
+    corners = [(5, 5), (6, 5), (7, 5), (7, 6), (6, 6), (6, 7), (5, 7), (5, 6), (5, 5)]
+    rings += [("steps", [point for a, b in pairwise(corners) for point in np.linspace(a, b, 4, False).tolist()])]
+    points = [(6.0, 5.5), (5.5, 6.0), (6.5, 6.5), (7.0, 6.5), (6.5, 7.0), (5.5, 6.5)]
+    points += [(0.5, 0.0), (0.5, 0.0), *map(tuple, np.random.default_rng(0).uniform(-4, 4, (1500, 2)).tolist())]
     found = containing_rings(spark.createDataFrame(points, "lon double, lat double"), outlines(spark, rings))
     expected = {(*point, region) for point in points for region, ring in rings if contains(ring, *point)}
     assert values(found, "lon", "lat", "region") == sorted(expected)
 
 
+def test_points_are_not_paired_with_every_tooth_of_a_long_saw(spark):
+    teeth = spark.range(200_001).selectExpr("id AS vertex_order", "double(id) AS lon", "double(id & 1) AS lat")
+    saw = teeth.withColumns({"region": F.lit("saw"), "polygon_id": F.lit(1)})
+    inside = containing_rings(teeth.selectExpr("lon + 0.25 AS lon", "0.5D AS lat"), saw)
+    assert values(inside.groupBy(F.expr("lon % 2").alias("place_in_tooth")).count()) == [(1.25, 100_000)]
+
+
 def with_neighbours(vertices):
     """The neighbour figures of regions that are named by numbers, with that number as their value."""
     regions = vertices.select("region", F.col("region").cast("double").alias("value")).distinct()
