@@ -11,12 +11,17 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session starts a shuffle with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows into the session's full number of partitions, by `keys` if there are any.
 
     Spark merges partitions by their bytes, which starves a stage whose small rows each cause a lot of work.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def spread_small_scan(rows: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
