@@ -31,7 +31,7 @@ def place_increments(places: Panel, count_unnamed: bool = False) -> Panel:
 
 def long_panel(places: Panel) -> DataFrame:
     """One row per place and day, with its running total as `cumulative` and its increment as `daily_new`."""
-    with_totals = places.transform(lambda frame: frame.withColumn("totals", F.col("series")))
+    with_totals = places.with_column("totals", F.col("series"))
     cumulative = F.col("totals")[F.col("index")].alias("cumulative")
     rows = place_increments(with_totals).rows("daily_new")
     return rows.select("uid", "fips", "state", "county", "date", cumulative, "daily_new")

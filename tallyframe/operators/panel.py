@@ -104,6 +104,10 @@ class Panel:
         """The series whose row meets `condition`."""
         return Panel(self.frame.where(condition), self.days)
 
+    def with_column(self, name: str, value: Column) -> Panel:
+        """Add a column beside each series."""
+        return Panel(self.frame.withColumn(name, value), self.days)
+
     def join(self, other: DataFrame, keys: Sequence[str]) -> Panel:
         """The series that have a row in `other`, with that row's columns."""
         return Panel(_never_broadcast(self.frame).join(other, list(keys)), self.days)

@@ -15,7 +15,7 @@ from tallyframe.operators.panel import Panel, day_columns
 from tallyframe.operators.relational import stack
 from tallyframe.operators.splines import spline_trend
 from tallyframe.plans.defaults import RUN_TIME
-from tallyframe.sources.data_sets import by_folder, publish_tree
+from tallyframe.sources.report_tree import by_folder, publish_tree
 from tallyframe.sources.tables import METRICS, read_panels, read_wide
 from tallyframe.workspace import new_folder
 

@@ -104,7 +104,7 @@ def days_since_hundredth_case(spark: SparkSession, tables: str, threshold: int =
     """Every jurisdiction's cumulative cases from the day that they reached `threshold`, so that curves line up."""
     first_reached = F.array_position(F.transform("series", lambda total: total >= threshold), True)
     start = F.coalesce(F.nullif(first_reached, F.lit(0)) - 1, F.size("series")).cast("int")
-    sums = roll_up_series(read_panel(spark, tables, "cases")).transform(lambda frame: frame.withColumn("start", start))
+    sums = roll_up_series(read_panel(spark, tables, "cases")).with_column("start", start)
     return (
         sums.rows("cumulative")
         .where(F.col("index") >= F.col("start"))
@@ -156,10 +156,11 @@ def case_death_lag(spark: SparkSession, tables: str, longest_lag: int = 28, cuto
     reach = day_range(cases.days[0], cases.days[-1] + timedelta(days=longest_lag)) if cases.days else []
     deaths = state_increments(panels["deaths"]).on(reach).as_column("deaths")
     lags = F.explode(F.sequence(F.lit(0), F.lit(longest_lag)))
-    days = cases.join(deaths, ["state"]).transform(lambda frame: frame.withColumn("lag_days", lags)).rows("cases")
+    days = cases.join(deaths, ["state"]).with_column("lag_days", lags).rows("cases")
     later = F.get("deaths", F.col("index") + F.col("lag_days"))
     paired = F.col("cases").isNotNull() & later.isNotNull()
     pairs = days.withColumns({"x": F.when(paired, F.col("cases")), "y": F.when(paired, later)})
+    # `F.corr` would raise an error on a constant series.
     return pairs.groupBy("state", "lag_days").agg(
         F.count("x").cast("int").alias("n_pairs"),
         F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("correlation"),

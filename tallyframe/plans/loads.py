@@ -95,6 +95,7 @@ def resume_interrupted_load(
     history = working_copy(spark, tables, output, STATE)
     stored = history.days()
     first = history.next_day()
+    # The last stored day is reloaded too, unless a load that this library was making started even earlier.
     if first and stored:
         first = min(first, stored[-1])
     reports = read_table(spark, tables, "state_reports")

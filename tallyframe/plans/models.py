@@ -27,7 +27,7 @@ def forecast_new_cases(
     ahead = day_range(learn_until + ONE_DAY, learn_until + timedelta(days=horizon))
     needed = [day for day in day_columns(wide.columns) if day <= ahead[-1]][-(1 + LEARNING_DAYS + horizon) :]
     counties = county_increments(Panel.from_wide(wide, needed))
-    with_actuals = counties.transform(lambda frame: frame.withColumn("actuals", counties.series_on(ahead)))
+    with_actuals = counties.with_column("actuals", counties.series_on(ahead))
     actual = F.get("actuals", F.col("ahead") - 1).alias("actual")
     return forecast_increments(with_actuals, learn_until, horizon).select("state", "county", "date", actual, "forecast")
 

@@ -27,7 +27,7 @@ def state_increments_with_territories(spark: SparkSession, tables: str, cutoff:
     `without_county` is the part of `daily_new` that comes from places without a county name.
     """
     places = read_panel(spark, tables, "cases").where(F.col("state").isNotNull())
-    flagged = places.transform(lambda frame: frame.withColumn("no_county", F.col("county").isNull()))
+    flagged = places.with_column("no_county", F.col("county").isNull())
     parts = flagged.changes().after(cutoff).sum_by("state", "no_county").rows("part")
     return parts.groupBy("state", "date").agg(
         F.sum("part").alias("daily_new"),

@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.feeds import STATE, WORLD, country_totals, of_days, report_days, state_snapshots
+from tallyframe.operators.feeds import (
+    CURRENT_ROW_ORDER,
+    STATE,
+    WORLD,
+    country_totals,
+    of_days,
+    report_days,
+    state_snapshots,
+)
 from tallyframe.operators.relational import stack
 from tallyframe.plans.loads import working_copy
 from tallyframe.schemas import STATE_HISTORY
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import materialize
 
-# Among several rows for one state and day, the greatest by these columns is the current one.
-CURRENT_ROW_ORDER = ("last_update", "confirmed", "deaths")
+_STATE_DAY = ("province_state", "add_date")
 
 
 def upsert_state_revisions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -21,19 +28,26 @@ def upsert_state_revisions(spark: SparkSession, tables: str, output: str | None
     its `action`: `inserted`, `updated`, `unchanged`, or `kept` if the feed does not have it.
     """
     history = working_copy(spark, tables, output, STATE)
-    key = ("province_state", "add_date")
-    details = [name for name in STATE_HISTORY.names if name not in key + CURRENT_ROW_ORDER]
-    sides = {"stored": history.read(), "fed": state_snapshots(read_table(spark, tables, "state_reports"))}
+    merged = materialize(_current_rows(history.read(), state_snapshots(read_table(spark, tables, "state_reports"))))
+    days = [row.add_date for row in merged.where(~F.col("is_settled")).select("add_date").distinct().collect()]
+    named = merged.where(F.col("province_state").isNotNull())
+    history.rewrite(named.where(F.col("add_date").isin(days)), may_vanish=[str(day) for day in days])
+    return named.select(*_STATE_DAY, *CURRENT_ROW_ORDER, "action")
+
+
+def _current_rows(stored: DataFrame, fed: DataFrame) -> DataFrame:
+    """The winning row and `action` of every state and day, and whether the history holds just that: `is_settled`."""
+    details = [name for name in STATE_HISTORY.names if name not in _STATE_DAY + CURRENT_ROW_ORDER]
     figures = F.struct("last_update", *(F.zeroifnull(name).alias(name) for name in ("confirmed", "deaths")))
     version = F.struct(figures.alias("figures"), F.struct(*details).alias("details"))
     is_stored, is_named = F.col("side") == "stored", F.col("province_state").isNotNull()
     is_complete = is_named & F.col("confirmed").isNotNull() & F.col("deaths").isNotNull()
-    current = (
-        stack("side", sides)
-        .where(is_stored | is_named)
-        .groupBy(*key)
+    sides = (
+        stack("side", {"stored": stored, "fed": fed.where(is_named)})
+        .groupBy(*_STATE_DAY)
         .agg(
-            *(F.max(F.when(F.col("side") == side, version)).alias(side) for side in sides),
+            F.max(F.when(is_stored, version)).alias("stored"),
+            F.max(F.when(~is_stored, version)).alias("fed"),
             ((F.count_if(is_stored) == 1) & F.bool_and(is_complete)).alias("is_tidy"),
         )
     )
@@ -45,12 +59,8 @@ def upsert_state_revisions(spark: SparkSession, tables: str, output: str | None
     )
     winner = F.coalesce("fed", "stored")
     is_settled = F.col("is_tidy") & winner.eqNullSafe(F.col("stored"))
-    decided = current.withColumns({"winner": winner, "action": action, "is_settled": is_settled})
-    merged = materialize(decided.select(*key, "winner.figures.*", "winner.details.*", "action", "is_settled"))
-
-    days = [row.add_date for row in merged.where(~F.col("is_settled")).select("add_date").distinct().collect()]
-    history.rewrite(merged.where(is_named & F.col("add_date").isin(days)), may_vanish=[str(day) for day in days])
-    return merged.where(is_named).select(*key, *CURRENT_ROW_ORDER, "action")
+    decided = sides.withColumns({"winner": winner, "action": action, "is_settled": is_settled})
+    return decided.select(*_STATE_DAY, "winner.figures.*", "winner.details.*", "action", "is_settled")
 
 
 def restate_country_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

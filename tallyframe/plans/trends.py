@@ -18,8 +18,9 @@ from tallyframe.parallel import side_by_side, spread_small_scan
 from tallyframe.plans.defaults import CHART_CUTOFF, RUN_TIME
 from tallyframe.schemas import WIDE_NAMES
 from tallyframe.sources.csv_lines import RawCsv
-from tallyframe.sources.data_sets import by_folder, publish, publish_tree, write_data_set
+from tallyframe.sources.data_sets import publish, write_data_set
 from tallyframe.sources.remote import readable_path
+from tallyframe.sources.report_tree import by_folder, publish_tree
 from tallyframe.sources.tables import METRICS, read_panels
 from tallyframe.workspace import new_folder
 

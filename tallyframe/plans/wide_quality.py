@@ -94,11 +94,11 @@ def increment_method_gap(spark: SparkSession, tables: str) -> DataFrame:
     totals = read_panel(spark, tables, "cases")
     days, length = totals.days, len(totals.days)
     # Increments and totals go through a single rollup, laid end to end in one series.
-    increments = place_increments(totals.transform(lambda places: places.withColumn("totals", F.col("series"))))
+    increments = place_increments(totals.with_column("totals", F.col("series")))
     both = roll_up_series(increments.with_series(F.concat("series", "totals"), days + days))
     by_total = differences(F.slice("series", length + 1, length), before_first=F.lit(0))
     rows = (
-        both.transform(lambda sums: sums.withColumn("by_total", by_total))
+        both.with_column("by_total", by_total)
         .with_series(F.slice("series", 1, length), days)
         .rows("by_place")
         .select(*JURISDICTION, "date", "by_place", F.get("by_total", "index").alias("by_total"))

@@ -22,7 +22,7 @@ from tallyframe.operators.relational import stack
 from tallyframe.plans.defaults import CHART_CUTOFF
 from tallyframe.schemas import WIDE_PLACE
 from tallyframe.sources.csv_lines import RawCsv
-from tallyframe.sources.data_sets import publish_tree
+from tallyframe.sources.report_tree import publish_tree
 from tallyframe.sources.tables import METRICS, read_panel, read_panels, read_places, read_wide
 from tallyframe.workspace import new_folder
 

@@ -1,34 +1,16 @@
-"""Report output: plain data sets, and folder trees that file each county under its state.
-
-A tree looks like this; `state` and `county` remain columns of the files, exactly as spelled:
-
-    level=nation/folder=US/
-    level=state/folder=US/
-    level=county/folder=<state>/
-"""
+"""Writing results as Parquet data sets, and reading them back."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyframe.functions.labels import NATION, folder_name
-from tallyframe.parallel import shuffle_partitions
 from tallyframe.session import preferring
 from tallyframe.sources import filesystem
 
-_TREE_PATH = ("level", "folder")
-
 # A folder costs the same however few bytes it gets, so a small write into many folders should still use every core.
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
-# Packed series grow many times over on their way into files, so a large folder is split at a smaller size than usual.
-_PACKED_ROWS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
-
-# A partition that is split writes each of its folders several times, so few folders should share one.
-_LEAST_TREE_PARTITIONS = 200
-
 
 def write_data_set(rows: DataFrame, output: str, name: str, *partition_by: str) -> None:
     """Write `rows` as the Parquet data set `name` in the folder `output`, in place of its earlier edition."""
@@ -71,20 +53,3 @@ def publish(rows: DataFrame, output: str, name: str, *partition_by: str) -> Data
     """Write a data set and return its rows as read back."""
     write_data_set(rows, output, name, *partition_by)
     return read_data_set(rows.sparkSession, f"{output}/{name}", rows.schema)
-
-
-def by_folder(jurisdictions: DataFrame) -> DataFrame:
-    """Add each row's `folder` and bring the rows of a folder together, spreading a large one over many tasks.
-
-    Apply this while series are still packed, and unpack them afterwards: far fewer bytes are shuffled.
-    """
-    parent = F.when(F.col("level") == "county", folder_name(F.col("state"))).otherwise(NATION)
-    partitions = max(shuffle_partitions(jurisdictions.sparkSession), _LEAST_TREE_PARTITIONS)
-    return jurisdictions.withColumn("folder", parent).hint("rebalance", partitions, *_TREE_PATH)
-
-
-def publish_tree(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Write rows that have `level` and `state` as a folder tree, and return them as read back."""
-    is_filed = "folder" in rows.columns
-    with preferring(rows.sparkSession, _PACKED_ROWS if is_filed else {}):
-        return publish(rows if is_filed else by_folder(rows), output, name, *_TREE_PATH).drop("folder")

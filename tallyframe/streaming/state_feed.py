@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.feeds import reported_rates, state_counts, state_snapshots
+from tallyframe.operators.feeds import CURRENT_ROW_ORDER, reported_rates, state_counts, state_snapshots
 from tallyframe.operators.rates import RATE_COLUMNS, latest_snapshot, state_names, with_state_names
 from tallyframe.operators.series import with_increments, with_trend
 from tallyframe.operators.smoothing import TREND_WINDOW
-from tallyframe.plans.revisions import CURRENT_ROW_ORDER
 from tallyframe.schemas import DATE, REAL, TEXT, WHOLE, schema
 from tallyframe.sources.data_sets import read_data_set, write_data_set
 from tallyframe.sources.partitioned_table import PartitionedTable

@@ -64,7 +64,7 @@ def test_real_numbers(spark):
     assert_maps(spark, real_number, {"-1.5": -1.5, "2e-3": 0.002, ".5": 0.5, "NaN": None, "1d": None, "1,2": None})
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5)
 @given(st.lists(st.lists(st.text(' ,"\\aé', max_size=6), min_size=2, max_size=5), min_size=40, max_size=40))
 def test_fields_written_by_a_csv_writer_are_split_back_exactly(spark, records):
     text = io.StringIO()

@@ -48,7 +48,7 @@ def test_a_panel_without_days_has_no_rows(spark):
 @pytest.mark.parametrize("length", [1, 32, 33, 100])
 def test_sums_are_exact_for_any_number_of_days(spark, length):
     counts = np.random.default_rng(length).integers(-(2**55), 2**55, (9, length))
-    grouped = panel_of(spark, *counts.tolist()).transform(lambda frame: frame.withColumn("uid", F.col("uid") > 2))
+    grouped = panel_of(spark, *counts.tolist()).with_column("uid", F.col("uid") > 2)
     assert series_of(grouped.sum_by("uid")) == [counts[:3].sum(axis=0).tolist(), counts[3:].sum(axis=0).tolist()]
 
 
