@@ -43,8 +43,12 @@ def format_total(total: Column) -> Column:
     return F.coalesce(F.format_number(total, 0), F.lit("NA"))
 
 
-def chart_labels(style: LabelStyle, run_time: datetime) -> dict[str, Column]:
-    """`title`, `caption` and `output_name` for rows with `metric`, `level`, `state`, `county` and `total`."""
+def chart_labels(style: LabelStyle, run_time: datetime, source: str | None = None) -> dict[str, Column]:
+    """`title`, `caption` and `output_name` for rows with `metric`, `level`, `state`, `county` and `total`.
+
+    With a `source`, the caption ends in a line that credits it.
+    """
+    closing = style.spell_time(run_time) + (f"\nSource: {source}" if source else "")
     name = F.coalesce("county", "state", F.lit(NATION))
     folder = F.when(F.col("level") == "county", F.concat("state", F.lit("/"))).otherwise("")
 
@@ -53,9 +57,7 @@ def chart_labels(style: LabelStyle, run_time: datetime) -> dict[str, Column]:
 
     return {
         "title": F.concat(name, by_metric(style.cases_title, style.deaths_title)),
-        "caption": F.format_string(
-            style.caption, format_total(F.col("total")), "metric", F.lit(style.spell_time(run_time))
-        ),
+        "caption": F.format_string(style.caption, format_total(F.col("total")), "metric", F.lit(closing)),
         "output_name": F.concat(folder, name, by_metric("Confirmed.png", "Deaths.png")),
     }
 

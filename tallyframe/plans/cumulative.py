@@ -20,10 +20,12 @@ from tallyframe.sources.tables import METRICS, read_panels, read_wide
 from tallyframe.workspace import new_folder
 
 
-def cumulative_trend_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def cumulative_trend_report(
+    spark: SparkSession, tables: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Cumulative and new cases and deaths side by side for every jurisdiction and every day of the case table.
 
-    The series are written as the folder tree `cumulative_trends` in `output`.
+    The series are written as the folder tree `cumulative_trends` in `output`, in `parquet` or `csv` files.
     """
     rows = cumulative_series(**read_panels(spark, tables)).transform(by_folder).rows("cum_confirmed")
     index = F.col("index")
@@ -39,12 +41,14 @@ def cumulative_trend_report(spark: SparkSession, tables: str, output: str | None
         new_deaths.alias("new_deaths"),
         "folder",
     )
-    return publish_tree(report, output or new_folder(spark, "report"), "cumulative_trends")
+    return publish_tree(report, output or new_folder(spark, "report"), "cumulative_trends", file_format)
 
 
-def cumulative_summary(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def cumulative_summary(
+    spark: SparkSession, tables: str, run_time: datetime = RUN_TIME, source: str | None = None
+) -> DataFrame:
     """Closing total, title, caption and file name of every chart of the cumulative report."""
-    return last_cumulative(spark, tables).withColumns(chart_labels(CUMULATIVE_LABELS, run_time))
+    return last_cumulative(spark, tables).withColumns(chart_labels(CUMULATIVE_LABELS, run_time, source))
 
 
 def last_cumulative(spark: SparkSession, tables: str) -> DataFrame:

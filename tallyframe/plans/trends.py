@@ -26,13 +26,18 @@ from tallyframe.workspace import new_folder
 
 
 def daily_trend_report(
-    spark: SparkSession, tables: str, output: str | None = None, cutoff: date = CHART_CUTOFF
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    cutoff: date = CHART_CUTOFF,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Daily new cases and deaths with a smoothed trend for the nation, every state and every county.
 
-    The series are written as the folder tree `daily_trends` in `output`.
+    The series are written as the folder tree `daily_trends` in `output`, in `parquet` or `csv` files.
     """
-    return _publish_daily_trends(read_panels(spark, tables), output or new_folder(spark, "report"), cutoff)
+    rows = _filed_trends(read_panels(spark, tables), cutoff)
+    return publish_tree(rows, output or new_folder(spark, "report"), "daily_trends", file_format)
 
 
 def run_trend_job(
@@ -57,7 +62,7 @@ def run_trend_job(
 
     totals = dict(zip(METRICS, side_by_side(spark, parse, METRICS)))
     write_data_set(_daily_chart_index(totals, run_time), output, "index")
-    return _publish_daily_trends(totals, output, cutoff)
+    return publish_tree(_filed_trends(totals, cutoff), output, "daily_trends")
 
 
 def daily_trends(spark: SparkSession, tables: str, cutoff: date = CHART_CUTOFF) -> DataFrame:
@@ -66,27 +71,34 @@ def daily_trends(spark: SparkSession, tables: str, cutoff: date = CHART_CUTOFF)
 
 
 def jurisdiction_summary(
-    spark: SparkSession, tables: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    source: str | None = None,
 ) -> DataFrame:
     """Total, title, caption and file name of every chart of the daily report, written as `index` in `output`.
 
-    The total adds up the increments of all days, also those before the chart's cutoff.
+    The total adds up the increments of all days, also those before the chart's cutoff. Captions credit `source`.
     """
-    return publish(daily_chart_labels(spark, tables, run_time), output or new_folder(spark, "report"), "index")
+    index = daily_chart_labels(spark, tables, run_time, source)
+    return publish(index, output or new_folder(spark, "report"), "index")
 
 
-def daily_chart_labels(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def daily_chart_labels(
+    spark: SparkSession, tables: str, run_time: datetime = RUN_TIME, source: str | None = None
+) -> DataFrame:
     """The totals and labels of the daily charts, without writing them."""
-    return _daily_chart_index(read_panels(spark, tables), run_time)
+    return _daily_chart_index(read_panels(spark, tables), run_time, source)
 
 
-def _daily_chart_index(totals: Mapping[str, Panel], run_time: datetime) -> DataFrame:
-    return increment_totals(totals).withColumns(chart_labels(DAILY_LABELS, run_time))
+def _daily_chart_index(totals: Mapping[str, Panel], run_time: datetime, source: str | None = None) -> DataFrame:
+    return increment_totals(totals).withColumns(chart_labels(DAILY_LABELS, run_time, source))
 
 
 def _charted_series(totals: Mapping[str, Panel], cutoff: date) -> DataFrame:
     return stack("metric", {metric: panel.after(cutoff).packed() for metric, panel in daily_series(totals).items()})
 
 
-def _publish_daily_trends(totals: Mapping[str, Panel], output: str, cutoff: date) -> DataFrame:
-    return publish_tree(trend_rows(by_folder(_charted_series(totals, cutoff)), "daily_new"), output, "daily_trends")
+def _filed_trends(totals: Mapping[str, Panel], cutoff: date) -> DataFrame:
+    return trend_rows(by_folder(_charted_series(totals, cutoff)), "daily_new")

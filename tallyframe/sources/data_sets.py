@@ -1,4 +1,4 @@
-"""Writing results as Parquet data sets, and reading them back."""
+"""Writing results as Parquet or CSV data sets, and reading them back."""
 
 from collections.abc import Sequence
 
@@ -8,13 +8,27 @@ from pyspark.sql.types import StructType
 from tallyframe.session import preferring
 from tallyframe.sources import filesystem
 
+# Standard CSV: quotes are doubled, and spaces and line breaks belong to their field.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# In a CSV data set a missing value is written as \N, which tells it from empty text.
+_FORMAT_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "nullValue": r"\N"}}
+
 # A folder costs the same however few bytes it gets, so a small write into many folders should still use every core.
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
-def write_data_set(rows: DataFrame, output: str, name: str, *partition_by: str) -> None:
-    """Write `rows` as the Parquet data set `name` in the folder `output`, in place of its earlier edition."""
-    _overwrite(rows, claim(rows.sparkSession, output, name), "static", partition_by)
+def write_data_set(rows: DataFrame, output: str, name: str, *partition_by: str, file_format: str = "parquet") -> None:
+    """Write `rows` as the `parquet` or `csv` data set `name` in `output`, in place of its earlier edition."""
+    if file_format not in _FORMAT_OPTIONS:
+        raise ValueError(f"The file format must be one of {list(_FORMAT_OPTIONS)}, not {file_format!r}.")
+    _overwrite(rows, claim(rows.sparkSession, output, name), "static", partition_by, file_format)
 
 
 def claim(spark: SparkSession, output: str, name: str) -> str:
@@ -32,24 +46,27 @@ def claim(spark: SparkSession, output: str, name: str) -> str:
 def write_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace those partitions of a Parquet data set that occur in `rows`, and leave the others."""
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    _overwrite(rows.hint("rebalance", partition), path, "dynamic", [partition])
+    _overwrite(rows.hint("rebalance", partition), path, "dynamic", [partition], "parquet")
 
 
-def _overwrite(rows: DataFrame, path: str, scope: str, partition_by: Sequence[str]) -> None:
+def _overwrite(rows: DataFrame, path: str, scope: str, partition_by: Sequence[str], file_format: str) -> None:
+    writer = rows.write.format(file_format).options(partitionOverwriteMode=scope, **_FORMAT_OPTIONS[file_format])
     with preferring(rows.sparkSession, _MANY_FOLDERS if partition_by else {}):
-        rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(path)
+        writer.mode("overwrite").partitionBy(*partition_by).save(path)
 
 
-def read_data_set(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of a Parquet data set, with its columns in the order of `schema`; none if it does not exist yet."""
-    paths = [path] if filesystem.exists(spark, path) else []
+def read_data_set(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """The rows of a data set, with its columns in the order of `schema`; none if it does not exist yet."""
+    if not filesystem.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format]).schema(schema)
     # By default Spark starts one task for every folder that it lists.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with preferring(spark, listing):
-        return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return reader.load(path).select(*schema.names)
 
 
-def publish(rows: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:
+def publish(rows: DataFrame, output: str, name: str, *partition_by: str, file_format: str = "parquet") -> DataFrame:
     """Write a data set and return its rows as read back."""
-    write_data_set(rows, output, name, *partition_by)
-    return read_data_set(rows.sparkSession, f"{output}/{name}", rows.schema)
+    write_data_set(rows, output, name, *partition_by, file_format=file_format)
+    return read_data_set(rows.sparkSession, f"{output}/{name}", rows.schema, file_format)

@@ -34,8 +34,9 @@ def by_folder(jurisdictions: DataFrame) -> DataFrame:
     return jurisdictions.withColumn("folder", parent).hint("rebalance", partitions, *_TREE_PATH)
 
 
-def publish_tree(rows: DataFrame, output: str, name: str) -> DataFrame:
+def publish_tree(rows: DataFrame, output: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Write rows that have `level` and `state` as a folder tree, and return them as read back."""
     is_filed = "folder" in rows.columns
+    filed = rows if is_filed else by_folder(rows)
     with preferring(rows.sparkSession, _PACKED_ROWS if is_filed else {}):
-        return publish(rows if is_filed else by_folder(rows), output, name, *_TREE_PATH).drop("folder")
+        return publish(filed, output, name, *_TREE_PATH, file_format=file_format).drop("folder")

@@ -8,17 +8,14 @@ from pyspark.sql import SparkSession
 from tallyframe.days import day_header
 from tallyframe.operators.panel import Panel
 from tallyframe.schemas import TEXT, WHOLE, schema
-from tallyframe.sources.data_sets import claim
-
-# Standard CSV: quotes are doubled, and spaces belong to their field.
-_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+from tallyframe.sources.data_sets import CSV_OPTIONS, claim
 
 
 def write_wide_csv(panel: Panel, output: str, name: str) -> str:
     """Write a panel as the data set `name`, in CSV files that each have the header, and return its path."""
     path = claim(panel.frame.sparkSession, output, name)
     cells = [f"get(series, {index}) AS `{day_header(day)}`" for index, day in enumerate(panel.days)]
-    panel.frame.selectExpr(*panel.keys, *cells).write.mode("overwrite").csv(path, **_FORMAT)
+    panel.frame.selectExpr(*panel.keys, *cells).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -26,7 +23,7 @@ def read_wide_csv(spark: SparkSession, path: str, keys: Sequence[str], days: Seq
     """Read back what `write_wide_csv` wrote. A file with other headers or a malformed line is an error."""
     headers = [day_header(day) for day in days]
     columns = schema(**dict.fromkeys(keys, TEXT), **dict.fromkeys(headers, WHOLE))
-    table = spark.read.csv(path, columns, multiLine=True, enforceSchema=False, mode="FAILFAST", **_FORMAT)
+    table = spark.read.csv(path, columns, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS)
     cells = ", ".join(f"`{header}`" for header in headers)
     # The reader takes empty text for a missing value.
     named = table.fillna("", list(keys))

@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyframe.plans import cumulative, panels, trend_refresh, trends, wide_steps
+from tallyframe.plans.trends_sql import DAILY_TREND_REPORT
 from tallyframe.session import preferring
 from tallyframe.sources import remote
 from tests.builders import add_wide, data_files, days_from, values
+from tests.compare import assert_same_rows, run_sql
 
 DAYS = days_from(date(2020, 1, 26), 4)
 
@@ -84,6 +86,18 @@ def test_chart_labels(spark, tables):
     assert values(closing, *columns) == [(27, "US - New Cases Per Day", caption, "USConfirmed.png")]
 
 
+def test_a_caption_can_credit_the_source(spark, tables):
+    captions = values(trends.jurisdiction_summary(spark, tables, source="100% Health"), "caption")
+    assert {caption.splitlines()[2] for caption in captions} == {"Source: 100% Health"}
+
+
+def test_a_csv_tree_holds_the_same_rows_as_a_parquet_tree(spark, odd_tables, tmp_path):
+    report = trends.daily_trend_report(spark, odd_tables, str(tmp_path), file_format="csv")
+    assert_same_rows(report, run_sql(odd_tables, DAILY_TREND_REPORT))
+    (nation,) = tmp_path.glob("daily_trends/level=nation/*/*.csv")
+    assert nation.read_text().startswith("metric,state,county,date,daily_new,trend\n")
+
+
 def test_the_tree_files_counties_under_their_state_and_a_rerun_replaces_it(spark, tables, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     trends.daily_trend_report(spark, tables, str(tmp_path))
