@@ -30,7 +30,18 @@ LEFT JOIN weeks prior
 
 REPRODUCTION_NUMBER = f"""
 WITH {JURISDICTION_SUMS},
-days AS (SELECT level, state, county, date, greatest(daily_new, 0) AS cases FROM sums WHERE metric = 'cases'),
+reported AS (SELECT level, state, county, date, daily_new FROM sums WHERE metric = 'cases'),
+days AS (
+    SELECT level, state, county, date, max(daily_new) AS cases
+    FROM (
+        FROM reported
+        UNION ALL
+        SELECT level, state, county, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE, 0
+        FROM reported
+        GROUP BY level, state, county
+    )
+    GROUP BY ALL
+),
 intervals AS (
     SELECT delay, density / sum(density) OVER () AS share
     FROM (

@@ -4,9 +4,13 @@ import re
 from importlib import import_module
 from importlib.util import find_spec
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallyframe.catalog import table_jobs
+from tallyframe.operators.panel import day_columns
+from tests.builders import add_file
 from tests.compare import assert_same_rows, physical_plan, run_sql
 
 
@@ -22,6 +26,36 @@ def test_job_matches_its_sql(spark, odd_tables, job):
     assert_same_rows(result, run_sql(odd_tables, _statement(job)))
 
 
+@pytest.fixture(scope="module")
+def gappy_tables(sample_tables, tmp_path_factory):
+    """Wide tables that lack all of August and some other days, with their columns in random order."""
+    folder, random = tmp_path_factory.mktemp("gappy"), np.random.default_rng(0)
+    for name in ("cases_wide", "deaths_wide"):
+        table = pq.read_table(f"{sample_tables}/{name}.parquet")
+        days = day_columns(table.column_names)
+        kept = table.drop_columns([column for day, column in days.items() if day.month == 8 or random.random() < 0.1])
+        add_file(folder, name, kept.select(random.permutation(kept.num_columns).tolist()))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backlog_spikes",
+        "case_death_lag",
+        "cumulative_trend_report",
+        "days_since_hundredth_case",
+        "reproduction_number",
+        "seven_day_average",
+        "wave_peaks",
+        "weekly_growth",
+    ],
+)
+def test_jobs_that_count_calendar_days_allow_for_missing_columns(spark, gappy_tables, name):
+    job = table_jobs()[name]
+    assert_same_rows(job(spark, gappy_tables), run_sql(gappy_tables, _statement(job)))
+
+
 def test_only_fitted_and_approximate_jobs_lack_sql():
     assert {name for name, job in table_jobs().items() if not _statement(job)} == {
         "approx_increment_quantiles",
