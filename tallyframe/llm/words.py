@@ -54,6 +54,8 @@ def split_for_tokenizer(texts: pa.StringArray, special_tokens: Sequence[str]) ->
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] <= ord(" "))
     is_cut[spaces] = _among(data[spaces], _ASCII_SPACE) & ~_among(data[1:][spaces], not_a_word)
+    # What follows a text's last byte is another text, not a word.
+    is_cut[text_bounds[1:] - 1] = False
     for mark in set(",.").difference(*special_tokens):
         before = np.flatnonzero(data[1:] == ord(mark))
         is_cut[before + 1] = _among(data[before], _ASCII_LETTERS)
