@@ -1,6 +1,7 @@
 """Joins that keep long texts out of shuffles and large groups out of single tasks."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ _MAX_HOT_GROUPS = 1_000
 _MIN_HOT_ROWS = 100
 
 
+def unused_name(purpose: str) -> str:
+    """A name for a helper column that no table has."""
+    return f"{purpose}_{uuid4().hex}"
+
+
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """`rows` without those that lack an id. Of rows that share an id, the one whose JSON sorts last stays."""
     named = rows.where(F.col(key).isNotNull())
@@ -37,9 +43,10 @@ def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in the stored table `unwanted`. Most of them are never shuffled."""
     suspects, cleared = split_by_filter(rows, unwanted, key)
+    listed = unused_name("listed")
     # Spark would move an anti join below the filter, and shuffle every row after all.
-    checked = suspects.join(unwanted, suspects[key] == unwanted[key], "left")
-    return cleared.union(checked.where(unwanted[key].isNull()).select(suspects["*"]))
+    checked = suspects.join(unwanted.select(F.col(key).alias(listed)), F.col(key) == F.col(listed), "left")
+    return cleared.union(checked.where(F.col(listed).isNull()).drop(listed))
 
 
 def split_by_filter(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -48,17 +55,14 @@ def split_by_filter(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataF
     The listed keys are hashed into a bitmap of bounded size. With very many of them it merely clears fewer rows.
     """
     n_bitmaps = min(_MAX_BITMAPS, 1 + listed.count() * _BITS_PER_KEY // _BITMAP_BITS)
-
-    def place(value: Column) -> tuple[Column, Column]:
-        return F.pmod(F.shiftright(F.xxhash64(value), 32), n_bitmaps), F.pmod(F.xxhash64(value), _BITMAP_BITS)
-
-    number, bit = place(F.col(key))
-    bitmaps = listed.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
-    number, bit = place(rows[key])
-    probed = rows.join(F.broadcast(bitmaps), number == bitmaps["number"], "left")
-    byte = F.conv(F.hex(F.substring(bitmaps["bitmap"], (F.shiftright(bit, 3) + 1).cast("int"), 1)), 16, 10)
-    is_set = F.getbit(byte.cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
-    return probed.where(is_set).select(rows["*"]), probed.where(~is_set).select(rows["*"])
+    number = F.pmod(F.shiftright(F.xxhash64(key), 32), n_bitmaps)
+    bit = F.pmod(F.xxhash64(key), _BITMAP_BITS).cast("int")
+    numbered, bitmap = unused_name("number"), unused_name("bitmap")
+    bitmaps = listed.groupBy(number.alias(numbered)).agg(F.bitmap_construct_agg(bit).alias(bitmap))
+    probed = rows.join(F.broadcast(bitmaps), number == F.col(numbered), "left")
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_set = F.getbit(byte, bit % 8).eqNullSafe(1)
+    return probed.where(is_set).drop(numbered, bitmap), probed.where(~is_set).drop(numbered, bitmap)
 
 
 def look_up(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

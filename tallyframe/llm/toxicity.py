@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.joins import fetch
+from tallyframe.llm.joins import fetch, unused_name
 from tallyframe.llm.tasks import computed, limit_batches, per_worker
 from tallyframe.llm.toxicity_features import FEATURES, FeatureExtractor, lexicon_terms, plain_forms
 from tallyframe.llm.words import split_words
@@ -45,7 +44,7 @@ class ToxicityModel:
         if self.trees is None:
             return docs.withColumn(score, F.lit(0.0))
         # Spark's models refuse to overwrite columns, so theirs get names that no input has.
-        features, chances, calibrated = (f"{name}_{uuid4().hex}" for name in ("features", "chances", "calibrated"))
+        features, chances, calibrated = map(unused_name, ("features", "chances", "calibrated"))
         trees = self.trees.copy().setFeaturesCol(features).setProbabilityCol(chances)
         calibration = self.calibration.copy().setFeaturesCol(chances).setPredictionCol(calibrated)
         described = docs.withColumn(features, _features(docs.sparkSession, self.lexicon, text))
@@ -54,7 +53,7 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
         """The rows whose score is below `threshold`, unchanged."""
-        score = f"score_{uuid4().hex}"
+        score = unused_name("score")
         return self.score(docs, text, score).where(F.col(score) < threshold).drop(score)
 
 
