@@ -90,9 +90,13 @@ def _sequence_query(nodes: Iterable[tuple]) -> Query | None:
         own = _spellings(node)
         if longer := _joined(run, own):
             run = longer
+        elif own:
+            terms.append(_spelling_query(run))
+            run = own
         else:
-            terms += [_spelling_query(run), None if own else _inner_query(node)]
-            run = own or {""}
+            ends = _repeated_spellings(node) or {""}
+            terms += [_spelling_query(_joined(run, ends) or run), _inner_query(node)]
+            run = ends
     return _all_of([*terms, _spelling_query(run)])
 
 
@@ -112,6 +116,14 @@ def _inner_query(node: tuple) -> Query | None:
     return None
 
 
+def _repeated_spellings(node: tuple) -> set[str] | None:
+    """What a part that is repeated at least once must begin and end with."""
+    match node:
+        case syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT, (least, _, inner) if least:
+            return _sequence_spellings(inner)
+    return None
+
+
 def _spellings(node: tuple) -> set[str] | None:
     """All that a part of a pattern can match, in lower case; None if that is too much or not ASCII."""
     match node:
