@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.workspace import materialize
+from tallyframe.workspace import materialize, stored
 
 
+@stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two-column `edges`, each `node` that is not the least of its component, with that least node as `root`.
 

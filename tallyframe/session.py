@@ -1,7 +1,9 @@
 """The Spark session that the command line uses, and settings that single steps prefer in any session."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many running blocks rely on each preferred setting of each session.
+_reliance: Counter[tuple[SparkSession, str]] = Counter()
+_reliance_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
@@ -28,12 +34,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those `settings` for which the session has no value of its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply, for the length of a block, those `settings` for which the session has no value of its own.
+
+    Where blocks overlap, as in threads, the first one's value holds until the last of them ends.
+    """
+    with _reliance_lock:
+        preferred = [name for name in settings if _reliance[spark, name] or spark.conf.get(name, None) is None]
+        for name in preferred:
+            if not _reliance[spark, name]:
+                spark.conf.set(name, settings[name])
+            _reliance[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _reliance_lock:
+            for name in preferred:
+                _reliance[spark, name] -= 1
+                if not _reliance[spark, name]:
+                    del _reliance[spark, name]
+                    spark.conf.unset(name)

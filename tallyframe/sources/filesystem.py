@@ -32,20 +32,41 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def folders_with_data(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """The sorted names in `parent` that start with `prefix` and hold something that Spark would read."""
+    system, location = _resolve(spark, parent)
+    names = (name for name in list_names(spark, parent) if name.startswith(prefix))
+    return [name for name in names if system.globStatus(location.suffix(f"/{name}/[^_.]*"))]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and its parent folders, unless it is there already."""
     system, location = _resolve(spark, path)
     system.createNewFile(location)
 
 
+class NewFolder:
+    """A folder under a name that nothing else has. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._spark = spark
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put in it."""
+        system, location = _resolve(self._spark, self.path)
+        system.delete(location, True)
+
+
 @contextmanager
 def own_folder(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
     """Create a new, uniquely named folder in `parent`, yield its name, and remove it if the block succeeds.
 
     After a failure it stays, so that the next run can see what was under way.
     """
-    name = f"{prefix}{uuid4().hex}"
-    system, location = _resolve(spark, f"{parent}/{name}")
+    folder = NewFolder(spark, parent, prefix)
+    system, location = _resolve(spark, folder.path)
     system.mkdirs(location)
-    yield name
-    system.delete(location, True)
+    yield folder.name
+    folder.remove()

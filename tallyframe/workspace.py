@@ -1,17 +1,24 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.sources.filesystem import own_folder
+from tallyframe.sources.filesystem import NewFolder, own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Parameters = ParamSpec("Parameters")
+
+# What has been materialized so far within the innermost `stored` function.
+_steps: ContextVar[list[tuple[DataFrame, NewFolder]]] = ContextVar("steps")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the session's shared folder that nothing has used yet."""
@@ -23,7 +30,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, stays the same however often it is read, and tells Spark its true size.
     """
-    return _written(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
+    folder = NewFolder(rows.sparkSession, _scratch_folder(rows.sparkSession), "step-")
+    copy = _written(rows.sparkSession, rows, folder.path)
+    _steps.get([]).append((copy, folder))
+    return copy
+
+
+def stored(function: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFrame]:
+    """Make a function materialize its result, and then remove all other steps that it materialized on the way."""
+
+    @wraps(function)
+    def run(*arguments: Parameters.args, **options: Parameters.kwargs) -> DataFrame:
+        own_steps = []
+        token = _steps.set(own_steps)
+        try:
+            result = function(*arguments, **options)
+            if not any(copy is result for copy, _ in own_steps):
+                result = materialize(result)
+        finally:
+            _steps.reset(token)
+        for copy, folder in own_steps:
+            if copy is result:
+                _steps.get([]).append((copy, folder))
+            else:
+                folder.remove()
+        return result
+
+    return run
 
 
 @contextmanager
