@@ -12,7 +12,7 @@ from tallyframe.llm.jobs import SEPARATOR_ID, WORD_TOKENIZER, read_corpus_table,
 from tallyframe.llm.near_dedup import drop_near_duplicates
 from tallyframe.llm.packing import pack
 from tallyframe.llm.secret_scan import mask_secrets
-from tallyframe.workspace import materialize
+from tallyframe.workspace import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +49,13 @@ STAGES = [
 ]
 
 
+@stored
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written to the shared folder and read back."""
+    """Apply all stages to the table `documents`. Each result is written as Parquet and read back.
+
+    That happens in the shared folder, where only the last result stays.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored(stage)(spark, docs, sf_dir)
     return docs

@@ -19,7 +19,7 @@ from pyspark.sql.types import FloatType
 from tallyframe.llm.joins import look_up, one_row_per_id
 from tallyframe.llm.tasks import as_matrix, computed, map_groups
 from tallyframe.operators.components import connected_components
-from tallyframe.workspace import materialize
+from tallyframe.workspace import materialize, stored
 
 # Rotated coordinates are stored as bytes, in which this many steps make one standard deviation.
 _STEPS_PER_DEVIATION = 36
@@ -27,6 +27,7 @@ _MAX_CUT_AXES = 8
 _STRIPE_ROWS = 64
 
 
+@stored
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = 0.95,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.joins import fetch, look_up, one_row_per_id, without
-from tallyframe.workspace import materialize
+from tallyframe.workspace import materialize, stored
 
 PREFIX_CHARS = 256
 
@@ -44,6 +44,7 @@ def drop_exact_duplicates(
     return without(docs, _copies(docs, key, text, prefix_chars).where(F.col(key) != F.col("keep_id")).select(key), key)
 
 
+@stored
 def _copies(docs: DataFrame, key: str, text: str, prefix_chars: int) -> DataFrame:
     """`keep_id` and `group_size` of the documents that have a copy."""
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -55,7 +56,7 @@ def _copies(docs: DataFrame, key: str, text: str, prefix_chars: int) -> DataFram
     survivors = fetch(texts, materialize(same_prefix), "id")
     digests = survivors.select("id", F.unhex(F.sha2(normalised("text"), 256)).alias("digest"))
     copies = _not_alone(materialize(digests), ["digest"])
-    return materialize(copies.select(F.col("id").alias(key), "keep_id", "group_size"))
+    return copies.select(F.col("id").alias(key), "keep_id", "group_size")
 
 
 def _not_alone(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

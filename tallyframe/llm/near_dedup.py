@@ -24,7 +24,7 @@ from tallyframe.llm.linking import Comparison, spanning_links
 from tallyframe.llm.tasks import as_matrix, computed
 from tallyframe.llm.words import split_words
 from tallyframe.operators.components import connected_components
-from tallyframe.workspace import materialize
+from tallyframe.workspace import materialize, stored
 
 _WORD_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 _SHINGLES_AT_ONCE = 1 << 18
@@ -73,7 +73,7 @@ def drop_near_duplicates(
     """Of each component of `near_duplicates`, the row with the smallest id, once and unchanged."""
     docs = one_row_per_id(docs, key)
     components = _components(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), similarity)
-    return without(docs, materialize(components.where(~F.col("kept")).select(F.col("id").alias(key))), key)
+    return without(docs, components.where(~F.col("kept")).select(F.col("id").alias(key)), key)
 
 
 def shingle_sets(texts: pa.StringArray, shingle_words: int) -> list[np.ndarray]:
@@ -90,6 +90,7 @@ def shingle_sets(texts: pa.StringArray, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
+@stored
 def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(_sketches(texts, similarity))
     first = F.min(F.struct("id", "n_shingles", "registers")).alias("first")
