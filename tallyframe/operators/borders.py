@@ -11,28 +11,33 @@ from tallyframe.workspace import materialize
 
 _POINT = ["lon", "lat"]
 
+# A point on more outlines than this is busy, and the regions that meet there are never listed in pairs.
+BUSY_POINT_REGIONS = 32
+
 
 @dataclass(frozen=True)
 class Borders:
-    """All borders, in a form that does not list the pairs among copies of an outline.
+    """All borders, in a form that does not list the pairs among the many regions that share the same points.
 
-    Regions with exactly the same shared points form a group: they border each other and the same other regions.
-    `members` gives each `region` that may have neighbours its `group`, named after the least region in it. `links`
-    pairs each `group` with every other group that is its `neighbour`.
+    Regions with exactly the same two or more busy points form a group: through those they border each other and the
+    same other groups. `members` gives each such `region` its `group`, named after the least region in it, and `links`
+    pairs each `group` with every `neighbour` group. `pairs` lists every other `region` and `neighbour`, both ways.
     """
 
     members: DataFrame
     links: DataFrame
+    pairs: DataFrame
 
     @classmethod
-    def of(cls, vertices: DataFrame) -> Borders:
-        """The borders among the regions of `vertices`."""
+    def of(cls, vertices: DataFrame, busy_above: int = BUSY_POINT_REGIONS) -> Borders:
+        """The borders among the regions of `vertices`. They do not depend on which points count as busy."""
         points = vertices.select("region", *_POINT).distinct()
         crowds = points.groupBy(*_POINT).agg(F.count("*").alias("n_regions")).where(F.col("n_regions") > 1)
         shared = materialize(points.join(crowds, _POINT))
+        busy, quiet = shared.where(F.col("n_regions") > busy_above), shared.where(F.col("n_regions") <= busy_above)
         # A set of points is known by two sums of independent 64-bit hashes, which need neither order nor collecting.
         digest = F.array(*(F.sum(F.xxhash64(F.lit(seed), *_POINT).cast("decimal(38,0)")) for seed in (1, 2)))
-        regions = shared.groupBy("region").agg(
+        regions = busy.groupBy("region").agg(
             F.count("*").alias("n_points"),
             digest.alias("digest"),
             F.max(F.struct("n_regions", *_POINT)).alias("busiest"),
@@ -40,30 +45,44 @@ class Borders:
         groups = regions.where(F.col("n_points") > 1).groupBy("digest").agg(F.min("region").alias("group"))
         members = materialize(regions.join(groups, "digest").select("region", "group", "busiest.lon", "busiest.lat"))
         leaders = members.where(F.col("region") == F.col("group")).drop("region")
-        group_points = shared.select(F.col("region").alias("group"), *_POINT).join(leaders, "group", "left_semi")
-        return cls(members.drop(*_POINT), _links(group_points, busiest=leaders))
+        group_points = busy.select(F.col("region").alias("group"), *_POINT).join(leaders, "group", "left_semi")
+        return cls(members.drop(*_POINT), _links(group_points, busiest=leaders), _pairs(quiet, busy))
 
     def spanning_edges(self) -> DataFrame:
         """Enough pairs of bordering regions to connect all that a chain of borders connects."""
-        return self.members.union(self.links)
+        return self.members.union(self.links).union(self.pairs)
 
     def with_neighbour_mean(self, regions: DataFrame, value: str) -> DataFrame:
         """Add each region's `n_neighbours`, the number `n_rated` of them with a `value`, and their `neighbour_mean`."""
         own = {"n": F.lit(1), "n_rated": F.col(value).isNotNull().cast("int"), "total": F.zeroifnull(value)}
+
+        def summed_over(neighbours: DataFrame, figures: DataFrame, key: str, name: str) -> DataFrame:
+            sums = F.struct(*(F.sum(figure).alias(figure) for figure in own)).alias(name)
+            return neighbours.join(figures.withColumnRenamed(key, "neighbour"), "neighbour").groupBy(key).agg(sums)
+
         grouped = regions.join(self.members, "region", "left").withColumn("group", F.coalesce("group", "region"))
         within = grouped.groupBy("group").agg(*(F.sum(part).alias(name) for name, part in own.items()))
-        around = (
-            self.links.join(within.withColumnRenamed("group", "neighbour"), "neighbour")
-            .groupBy("group")
-            .agg(F.struct(*(F.sum(name).alias(name) for name in own)).alias("around"))
-        )
-        n, n_rated, total = (F.col(name) - part + F.zeroifnull(F.col("around")[name]) for name, part in own.items())
-        return grouped.join(within.join(around, "group", "left"), "group").select(
-            *regions.columns,
-            n.alias("n_neighbours"),
-            n_rated.alias("n_rated"),
-            F.try_divide(total, n_rated).alias("neighbour_mean"),
+        groups = within.join(summed_over(self.links, within, "group", "linked"), "group", "left")
+        paired = summed_over(self.pairs, regions.withColumns(own), "region", "paired")
+        n, n_rated, total = (
+            F.col(name) - part + F.zeroifnull(F.col("linked")[name]) + F.zeroifnull(F.col("paired")[name])
+            for name, part in own.items()
         )
+        figures = n.alias("n_neighbours"), n_rated.alias("n_rated"), F.try_divide(total, n_rated).alias("neighbour_mean")
+        return grouped.join(paired, "region", "left").join(groups, "group").select(*regions.columns, *figures)
+
+
+def _pairs(quiet: DataFrame, busy: DataFrame) -> DataFrame:
+    """The bordering regions that need a quiet point to make up their two."""
+
+    def common(own: DataFrame, points: DataFrame, on: list[str], name: str) -> DataFrame:
+        met = own.join(points.select(F.col("region").alias("neighbour"), *_POINT), on)
+        return met.groupBy("region", "neighbour").agg(F.count("*").alias(name))
+
+    touching = common(quiet, quiet, _POINT, "n_quiet").where(F.col("region") != F.col("neighbour"))
+    at_busy = common(touching.join(busy, "region"), busy, ["neighbour", *_POINT], "n_busy")
+    counted = touching.join(at_busy, ["region", "neighbour"], "left").fillna({"n_busy": 0})
+    return counted.where("n_busy < 2 AND n_quiet + n_busy >= 2").select("region", "neighbour")
 
 
 def _links(points: DataFrame, busiest: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ A point is inside a ring if a path from it to the outside crosses the ring an od
 grid with cells a few of its edges long. The path runs east to the side of the point's cell and then north along
 that grid line. A point is therefore tested only against the edges in its own cell, and the crossings further north
 are counted once per cell, however long and winding the ring is.
+
+A point is tried only against rings that cross or cover its surroundings, so overlapping bounding boxes cost nothing.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,22 +13,32 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.relational import overall
 from tallyframe.operators.rings import RING, ring_edges
-from tallyframe.workspace import materialize
+from tallyframe.parallel import spread
+from tallyframe.workspace import materialize, stored
 
 _CELL = [*RING, "column", "row"]
+_TILE = ["grid", "column", "row"]
 _EDGES_PER_CELL = 4
 _MOST_CELLS_ACROSS = 1 << 16
 _FINEST_BOX_GRID = -20
 
 
+@stored
 def containing_rings(points: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Every distinct (`lon`, `lat`) of `points` with each ring that contains it by the even-odd rule."""
+    """Every distinct (`lon`, `lat`) of `points` with each ring that contains it by the even-odd rule.
+
+    If the points have a `region`, only the rings of that region are tried.
+    """
     edges = materialize(ring_edges(vertices.withColumnsRenamed({"lon": "x", "lat": "y"})))
     boxes = materialize(_ring_boxes(edges))
-    in_boxes = _in_boxes(points.select("lon", "lat").distinct(), boxes)
+    if "region" in points.columns:
+        tried = points.select("lon", "lat", "region").distinct().join(boxes, "region")
+    else:
+        tried = _near_rings(materialize(points.select("lon", "lat").distinct()), edges, boxes).join(boxes, list(RING))
+    in_boxes = tried.where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
     located = in_boxes.withColumns({"column": _column(F.col("lon")), "row": _row(F.col("lat"))})
     candidates = materialize(located.select("lon", "lat", *_CELL))
-    segments = materialize(_cut_into_cells(edges.join(boxes, list(RING))))
+    segments = materialize(_cut_into_cells(edges.join(boxes.join(candidates, list(RING), "left_semi"), list(RING))))
 
     crossings = _crossings_in_cell(candidates, segments).unionByName(_crossings_further_north(candidates, segments))
     paths = crossings.groupBy("lon", "lat", *RING).agg(F.sum("crossings").alias("crossings"))
@@ -56,27 +68,41 @@ def _row(y: Column) -> Column:
     return F.floor((y - F.col("south")) / F.col("cell_size"))
 
 
-def _in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Pair points with the boxes that hold them.
+def _near_rings(points: DataFrame, edges: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Pair points with the rings that cross or cover their tile.
 
-    Each box is filed in the power-of-two grid whose tiles are just larger than it, where it touches at most four
-    tiles. A point looks up its one tile in each grid that is in use.
+    Each ring is traced on a power-of-two grid with a few tiles for every point around it. That balances the work of
+    tracing against that of testing points which turn out to lie outside.
     """
-    lon, lat, west, east, south, north = map(F.col, ("lon", "lat", "west", "east", "south", "north"))
-
-    def tile(coordinate: Column) -> Column:
-        return F.floor(coordinate / F.pow(F.lit(2.0), "grid"))
-
-    gridded = boxes.withColumn("grid", F.greatest(F.ceil(F.log2("extent")), F.lit(_FINEST_BOX_GRID)))
-    box_columns = gridded.withColumn("tile_x", F.explode(F.sequence(tile(west), tile(east))))
-    box_tiles = box_columns.withColumn("tile_y", F.explode(F.sequence(tile(south), tile(north))))
-    point_tiles = (
-        points.withColumn("grids", overall(gridded, F.collect_set("grid")))
-        .select(lon, lat, F.explode_outer("grids").alias("grid"))
-        .withColumns({"tile_x": tile(lon), "tile_y": tile(lat)})
-    )
-    nearby = point_tiles.join(box_tiles, ["grid", "tile_x", "tile_y"])
-    return nearby.where(lon.between(west, east) & lat.between(south, north))
+    grids = materialize(_tracing_grids(points, boxes))
+    origin = {"west": F.lit(0.0), "south": F.lit(0.0), "cell_size": F.pow(F.lit(2.0), "grid")}
+    traced = _cut_into_cells(spread(edges.join(grids, list(RING)), *RING).withColumns(origin))
+    crossed = traced.groupBy(*_CELL).agg(F.count_if("exits").alias("exits"))
+    southwards = Window.partitionBy(*RING, "column").orderBy(F.desc("row"))
+    is_inside_below = F.sum("exits").over(southwards) % 2 == 1
+    last_row = F.coalesce(F.when(is_inside_below, F.lead("row").over(southwards) + 1), "row")
+    tiles = crossed.withColumn("last_row", last_row).withColumn("row", F.explode(F.sequence("row", "last_row")))
+    return _tiled(points, grids).join(tiles.join(grids, list(RING)), _TILE).select("lon", "lat", *RING)
+
+
+def _tracing_grids(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The `grid` of each ring that has points around it, which are counted in the four tiles that cover its box."""
+    coarse = boxes.withColumn("grid", F.greatest(F.ceil(F.log2("extent")), F.lit(_FINEST_BOX_GRID)))
+    columns = coarse.withColumn("column", F.explode(F.sequence(_tile("west"), _tile("east"))))
+    tiles = columns.withColumn("row", F.explode(F.sequence(_tile("south"), _tile("north"))))
+    around = tiles.join(_tiled(points, coarse).groupBy(*_TILE).count(), _TILE)
+    return around.groupBy(*RING).agg((F.max("grid") - F.ceil(F.log2(F.sum("count")) / 2)).alias("grid"))
+
+
+def _tiled(points: DataFrame, rings: DataFrame) -> DataFrame:
+    """Each point with its tile in every `grid` that one of the rings uses."""
+    gridded = points.withColumn("grids", overall(rings, F.collect_set("grid")))
+    tiles = {"column": _tile("lon"), "row": _tile("lat")}
+    return gridded.select("lon", "lat", F.explode_outer("grids").alias("grid")).withColumns(tiles)
+
+
+def _tile(coordinate: str) -> Column:
+    return F.floor(F.col(coordinate) / F.pow(F.lit(2.0), "grid"))
 
 
 def _cut_into_cells(edges: DataFrame) -> DataFrame:

@@ -7,34 +7,36 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.batches import as_struct_lists
 from tallyframe.operators.rings import BLOCK_VERTICES, RING, vertex_block
-from tallyframe.workspace import materialize
+from tallyframe.workspace import materialize, stored
 
 _POINT = ["lon", "lat"]
 
 
+@stored
 def mark_kept(vertices: DataFrame, tolerance: float, piece_size: int = BLOCK_VERTICES) -> DataFrame:
     """Add `kept` to every vertex. No dropped one strays further than `tolerance` times its ring's diagonal.
 
+    A task sees only a piece of a long ring. It settles the spans between kept vertices that lie within its piece. For
+    a span that reaches beyond, it proposes its farthest vertex, and the farthest of all proposals is kept. So a
+    ring on its own keeps the same vertices however it is cut.
+
     A point that one ring keeps is kept by every ring through it, so no gaps open. That can shift a neighbour's line
     beyond its own limit, so the rings are checked again until none needs another point; each pass adds far fewer.
     """
-    pieces = _in_pieces(vertices, tolerance, piece_size).withColumn("kept", F.lit(False))
-    needed_points = F.arrow_udf(_needed_points, "array<struct<lon: double, lat: double>>")
-    line = F.sort_array(F.collect_list(F.struct("vertex_order", *_POINT, "limit", "kept")))
-    while True:
-        pieces = materialize(pieces)
-        lines = pieces.groupBy(*RING, "piece").agg(line.alias("line"))
-        added = materialize(lines.select(F.inline_outer(needed_points("line"))).dropna().distinct())
-        if added.isEmpty():
-            return pieces.select(*vertices.columns, "kept")
+    pieces = materialize(_in_pieces(vertices, tolerance, piece_size))
+    added = pieces.where("kept").select(*_POINT).distinct()
+    while not added.isEmpty():
         marked = pieces.join(added.withColumn("added", F.lit(True)), _POINT, "left")
-        pieces = marked.withColumn("kept", F.coalesce("added", "kept")).drop("added")
+        pieces = materialize(marked.withColumn("kept", F.coalesce("added", "kept")).drop("added"))
+        added = materialize(_further_points(pieces))
+    return pieces.select(*vertices.columns, "kept")
 
 
 def _in_pieces(vertices: DataFrame, tolerance: float, piece_size: int) -> DataFrame:
-    """Add the ring's distance `limit`, and cut long rings into numbered pieces of under twice `piece_size`."""
+    """Add the ring's distance `limit`, keep its ends, and cut it into numbered pieces of under twice `piece_size`."""
     blocked = vertices.withColumn("block", vertex_block(piece_size))
-    extremes = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in _POINT for bound in ("min", "max")]
+    axes = (*_POINT, "vertex_order")
+    extremes = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in axes for bound in ("min", "max")]
     blocks = blocked.groupBy(*RING, "block").agg(F.count("*").alias("size"), *extremes)
     ring = Window.partitionBy(*RING)
     width, height = (F.max(f"max_{axis}").over(ring) - F.min(f"min_{axis}").over(ring) for axis in _POINT)
@@ -44,34 +46,56 @@ def _in_pieces(vertices: DataFrame, tolerance: float, piece_size: int) -> DataFr
         "block",
         F.floor(vertices_before / piece_size).alias("piece"),
         (tolerance * F.hypot(width, height)).alias("limit"),
+        F.array(F.min("min_vertex_order").over(ring), F.max("max_vertex_order").over(ring)).alias("ends"),
     )
-    return blocked.join(pieces, [*RING, "block"]).drop("block")
+    placed = blocked.join(pieces, [*RING, "block"])
+    return placed.withColumn("kept", F.array_contains("ends", F.col("vertex_order"))).drop("block", "ends")
+
+
+def _further_points(pieces: DataFrame) -> DataFrame:
+    """The points that the rings need next, besides those already kept."""
+    fields = ["vertex_order", *_POINT, "limit", "kept"]
+    anchor = F.when(F.col("kept"), F.struct(*fields))
+    ends = pieces.groupBy(*RING, "piece").agg(F.min(anchor).alias("first"), F.max(anchor).alias("last"))
+    others = Window.partitionBy(*RING).rowsBetween(Window.unboundedPreceding, -1)
+    around = F.array(F.max("last").over(others.orderBy("piece")), F.min("first").over(others.orderBy(F.desc("piece"))))
+    # Each piece borrows the nearest kept vertex of its ring on either side.
+    borrowed = ends.withColumn("around", around).select(*RING, "piece", F.inline(F.array_compact("around")))
+    vertices = pieces.withColumn("borrowed", F.lit(False)).unionByName(borrowed.withColumn("borrowed", F.lit(True)))
+    line = F.sort_array(F.collect_list(F.struct(*fields, "borrowed"))).alias("line")
+    propose = F.arrow_udf(_proposals, "array<struct<contest: bigint, rank: double, lon: double, lat: double>>")
+    proposals = vertices.groupBy(*RING, "piece").agg(line).select(*RING, "piece", F.inline_outer(propose("line")))
+    winner = F.min_by(F.struct(*_POINT), F.struct("rank", "piece")).alias("point")
+    return proposals.dropna().groupBy(*RING, "contest").agg(winner).select("point.*").distinct()
 
 
-def _needed_points(lines: pa.Array) -> pa.Array:
-    """For each line, the points that it needs besides those marked as kept. All lines are split in step."""
+def _proposals(lines: pa.Array) -> pa.Array:
+    """For each line, the points that it would keep next. All lines are split in step.
+
+    Proposals for a span with a borrowed end compete in one `contest`, by their negated distance as `rank`.
+    """
     flat = lines.flatten()
-    lon, lat, limit, already = (flat.field(name).to_numpy(zero_copy_only=False) for name in (*_POINT, "limit", "kept"))
-    lengths = lines.value_lengths().to_numpy()
-    stops = lengths.cumsum()
-    kept = already.copy()
-    kept[stops - lengths] = kept[stops - 1] = True
+    order, lon, lat, limit, already, borrowed = (field.to_numpy(zero_copy_only=False) for field in flat.flatten())
+    kept, contest, rank = already.copy(), order.copy(), np.zeros(len(flat))
 
     points = lon + 1j * lat
     unsettled = np.flatnonzero(~kept)
     while len(unsettled):
         anchors = np.flatnonzero(kept)
         span = np.searchsorted(anchors, unsettled)
-        distance = _segment_distance(points[unsettled], points[anchors[span - 1]], points[anchors[span]])
+        start, end = anchors[span - 1], anchors[span]
+        distance = _segment_distance(points[unsettled], points[start], points[end])
         worst = np.zeros(len(anchors))
         np.maximum.at(worst, span, distance)
-        too_far = worst[span] > limit[unsettled]
+        too_far, reaches_beyond = worst[span] > limit[unsettled], borrowed[start] | borrowed[end]
+        contest[unsettled[reaches_beyond]], rank[unsettled] = order[start[reaches_beyond]], -distance
         farthest = too_far & (distance == worst[span])
         kept[unsettled[farthest][np.unique(span[farthest], return_index=True)[1]]] = True
-        unsettled = unsettled[too_far & ~kept[unsettled]]
+        unsettled = unsettled[too_far & ~reaches_beyond & ~kept[unsettled]]
 
     added = np.flatnonzero(kept & ~already)
-    return as_struct_lists(np.diff(np.searchsorted(added, stops), prepend=0), lon=lon[added], lat=lat[added])
+    counts = np.diff(np.searchsorted(added, lines.value_lengths().to_numpy().cumsum()), prepend=0)
+    return as_struct_lists(counts, contest=contest[added], rank=rank[added], lon=lon[added], lat=lat[added])
 
 
 def _segment_distance(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

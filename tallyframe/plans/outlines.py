@@ -12,7 +12,7 @@ from tallyframe.operators.rates import outlined_rates, project
 from tallyframe.operators.rings import region_shapes
 from tallyframe.operators.simplify import mark_kept
 from tallyframe.sources.tables import read_places, read_table
-from tallyframe.workspace import materialize
+from tallyframe.workspace import materialize, stored
 
 
 def outline_areas_and_centres(spark: SparkSession, tables: str) -> DataFrame:
@@ -22,6 +22,7 @@ def outline_areas_and_centres(spark: SparkSession, tables: str) -> DataFrame:
     return shapes.select("region", "n_polygons", "n_vertices", area, "x", "y")
 
 
+@stored
 def locate_places_in_outlines(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each place's coordinates lie in its `own_state`, in an `other_state` or `outside` all outlines.
 
@@ -30,14 +31,14 @@ def locate_places_in_outlines(spark: SparkSession, tables: str) -> DataFrame:
     places = read_places(spark, tables, "cases").select("uid", "state", F.col("long_").alias("lon"), "lat")
     lon, lat = F.col("lon"), F.col("lat")
     is_placed = lon.isNotNull() & lat.isNotNull() & ((lon != 0) | (lat != 0))
-    point = ["lon", "lat"]
-    rings = containing_rings(places.where(is_placed), read_table(spark, tables, "outline_vertices"))
-    regions = materialize(rings.select(*point, "region").distinct())
-    found = (
-        places.withColumn("region", region_key(F.col("state")))
-        .join(regions.withColumn("own_region", F.col("region")), [*point, "region"], "left")
-        .join(regions.groupBy(*point).agg(F.min("region").alias("first_region")), point, "left")
-    )
+    point, vertices = ["lon", "lat"], read_table(spark, tables, "outline_vertices")
+    claims = places.withColumn("region", region_key(F.col("state")))
+    # Most places lie where they claim to. Only the others are sought among all outlines.
+    confirmed = containing_rings(claims.where(is_placed), vertices).select(*point, "region").distinct()
+    strays = claims.where(is_placed).join(confirmed, [*point, "region"], "left_anti").select(*point)
+    elsewhere = containing_rings(strays, vertices).groupBy(*point).agg(F.min("region").alias("first_region"))
+    at_home = confirmed.withColumn("own_region", F.col("region"))
+    found = claims.join(at_home, [*point, "region"], "left").join(elsewhere, point, "left")
     status = (
         F.when(~is_placed, "no_coordinates")
         .when(F.col("own_region").isNotNull(), "own_state")
@@ -48,12 +49,14 @@ def locate_places_in_outlines(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("uid", "state", status.alias("status"), region.alias("region"))
 
 
+@stored
 def neighbour_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Every outlined region's latest incidence next to the mean of the regions that border it."""
     vertices = read_table(spark, tables, "outline_vertices")
     return Borders.of(vertices).with_neighbour_mean(_latest_incidence(spark, tables, vertices), "rate")
 
 
+@stored
 def hotspot_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """The regions at or above the median of the latest incidence, grouped into clusters of bordering ones.
 

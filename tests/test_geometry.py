@@ -7,13 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators.borders import Borders
+from tallyframe.operators import containment
+from tallyframe.operators.borders import BUSY_POINT_REGIONS, Borders
 from tallyframe.operators.components import connected_components
 from tallyframe.operators.containment import containing_rings
 from tallyframe.operators.rings import region_shapes, ring_edges
 from tallyframe.operators.simplify import mark_kept
 from tallyframe.plans.outlines import simplify_outlines
 from tallyframe.schemas import OUTLINE_VERTICES
+from tallyframe.workspace import materialize
 from tests.builders import ring_rows, square, values
 
 
@@ -47,11 +49,12 @@ def test_area_and_centre_ignore_direction_and_a_repeated_closing_point(spark):
     assert line == ("line", 1, 4, 0, None, None)
 
 
-def test_containment_equals_casting_a_ray_at_every_ring(spark):
-    def contains(ring, lon, lat):
-        edges = [(a, b) for a, b in pairwise([*ring, ring[0]]) if (a[1] > lat) != (b[1] > lat)]
-        return sum(lon < a[0] + (b[0] - a[0]) * (lat - a[1]) / (b[1] - a[1]) for a, b in edges) % 2
+def contains(ring, lon, lat):
+    edges = [(a, b) for a, b in pairwise([*ring, ring[0]]) if (a[1] > lat) != (b[1] > lat)]
+    return sum(lon < a[0] + (b[0] - a[0]) * (lat - a[1]) / (b[1] - a[1]) for a, b in edges) % 2
+
 
+def test_containment_equals_casting_a_ray_at_every_ring(spark):
     rings = [(f"star {size}", star(seed, size)) for seed, size in enumerate([0.3, 1, 2, 9])]
     rings += [("bow tie", [(-2, -2), (2, 2), (2, -2), (-2, 2)]), ("diamond", [(0, -1), (1, 0), (0, 1), (-1, 0)])]
     # Every corner of these steps lies on a line of the ring's own grid, and so do the first points.
@@ -71,26 +74,48 @@ def test_points_are_not_paired_with_every_tooth_of_a_long_saw(spark):
     assert values(inside.groupBy(F.expr("lon % 2").alias("place_in_tooth")).count()) == [(1.25, 100_000)]
 
 
-def with_neighbours(vertices):
+def test_rings_that_all_reach_one_point_are_not_paired_with_all_points_in_their_boxes(spark, monkeypatch):
+    corners = [(x, y) for x in range(24) for y in range(24)]
+    rings = [(f"{x} {y}", [*square(x, y), (x, y + 0.01), (-9.3, -7.1)]) for x, y in corners]
+    points = list(map(tuple, np.random.default_rng(0).uniform(0, 24, (2_000, 2)).tolist()))
+    candidates = []
+
+    def counting(rows):
+        if {"lon", "polygon_id"} <= set(rows.columns):
+            candidates.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(containment, "materialize", counting)
+    found = containing_rings(spark.createDataFrame(points, "lon double, lat double"), outlines(spark, rings))
+    expected = [(*point, region) for point in points for region, ring in rings if contains(ring, *point)]
+    assert values(found, "lon", "lat", "region") == sorted(expected)
+    assert 0 < 5 * sum(candidates) < sum(lon < x + 1 and lat < y + 1 for lon, lat in points for x, y in corners)
+
+
+def with_neighbours(vertices, busy_above=BUSY_POINT_REGIONS):
     """The neighbour figures of regions that are named by numbers, with that number as their value."""
     regions = vertices.select("region", F.col("region").cast("double").alias("value")).distinct()
-    return Borders.of(vertices).with_neighbour_mean(regions, "value")
+    return Borders.of(vertices, busy_above).with_neighbour_mean(regions, "value")
 
 
-def test_neighbours_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("busy_above", [1, 4, BUSY_POINT_REGIONS])
+def test_neighbours_equal_comparing_all_pairs(spark, busy_above):
     random = np.random.default_rng(0)
     shapes = [[(0, 0)] * (number % 2) + random.integers(0, 7, (5, 2)).tolist() for number in range(40)]
     shapes += shapes[:3] * 2 + [[(0, 0), (90, 90)], [(0, 0), (91, 91)]]
     points = [set(map(tuple, shape)) for shape in shapes]
     numbers = range(len(shapes))
     partners = [[b for b in numbers if a != b and len(points[a] & points[b]) > 1] for a in numbers]
-    found = with_neighbours(outlines(spark, [(str(number), shape) for number, shape in enumerate(shapes)]))
+    found = with_neighbours(outlines(spark, [(str(number), shape) for number, shape in enumerate(shapes)]), busy_above)
     expected = [(number, len(others), np.mean(others) if others else None) for number, others in enumerate(partners)]
     assert values(found, "value", "n_neighbours", "neighbour_mean") == expected
 
 
-@pytest.mark.parametrize(("points", "n_pairs"), [("-1, id, id + 1", 99_999), ("1, 2, 3", 50_000 * 99_999)])
-def test_neither_a_corner_nor_an_outline_shared_by_all_regions_lists_all_pairs(spark, points, n_pairs):
+@pytest.mark.parametrize(
+    ("points", "n_pairs"),
+    [("-1, id, id + 1", 99_999), ("1, 2, 3", 50_000 * 99_999), ("-2, -1, id, id + 1", 50_000 * 99_999)],
+)
+def test_no_corner_edge_or_outline_shared_by_all_regions_lists_all_pairs(spark, points, n_pairs):
     vertices = spark.range(100_000).selectExpr("string(id) AS region", f"explode(array({points})) AS lon", "0 AS lat")
     assert values(with_neighbours(vertices).agg(F.sum("n_neighbours").alias("total"))) == [2 * n_pairs]
 
@@ -138,5 +163,19 @@ def test_a_long_border_between_a_small_and_a_large_ring_is_thinned_in_pieces(spa
     border = [(math.sin(step / 9) / 20, step / 300) for step in range(301)]
     rings = [("small", [*border, (-0.3, 0.5)]), ("large", [(9, -9), (9, 9), *border[::-1], (9, -9)])]
     marked = mark_kept(outlines(spark, rings), 0.01, piece_size=100)
-    check_thinning(marked, 0.01)
+    # Cut or not, the large ring has to keep every point of the border that the small one needs.
+    assert check_thinning(marked, 0.01) <= 1.1 * check_thinning(mark_kept(outlines(spark, rings), 0.01), 0.01)
     assert (marked.count(), marked.where("kept").count() < 150) == (606, True)
+
+
+def test_a_ring_that_is_cut_into_many_pieces_keeps_as_few_vertices_as_a_whole_one(spark):
+    ring = [(math.cos(step / 50) * (2 + math.sin(step / 17)), math.sin(step / 50)) for step in range(315)]
+    assert check_thinning(mark_kept(outlines(spark, [("cut", ring)]), 0.03, piece_size=16), 0.03) == 1
+
+
+def test_a_very_long_ring_keeps_no_more_than_douglas_peucker_does(spark):
+    angle = F.col("id") * math.tau / 400_000
+    vertex = F.col("id"), F.lit("circle"), F.lit(1), F.cos(angle), F.sin(angle)
+    circle = spark.range(400_000).select(*vertex).toDF(*OUTLINE_VERTICES.names)
+    # An eighth of the circle is 0.076 from its chord and a sixteenth 0.019, against a limit of 0.028.
+    assert values(mark_kept(circle, 0.01).groupBy("kept").count()) == [(False, 399_983), (True, 17)]
