@@ -9,6 +9,6 @@ def rate(count: str, base: int, divisor: str) -> Column:
     return F.when(F.col(divisor) > 0, float(base) * F.col(count) / F.col(divisor))
 
 
-def shrunk_ratio(count: Column, divisor: Column, prior: Column, prior_weight: float) -> Column:
+def shrunk_ratio(count: Column, divisor: Column, prior: Column, prior_weight: Column | float) -> Column:
     """`count` over `divisor`, as if `prior_weight` more of the divisor had been seen at the ratio `prior`."""
     return (count + prior_weight * prior) / (divisor + prior_weight)

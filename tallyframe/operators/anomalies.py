@@ -81,22 +81,32 @@ def monotone_fit(totals: Panel) -> DataFrame:
 
 
 def _repair_batch(batch: pa.Array) -> pa.Array:
-    repaired = [pool_adjacent_violators(row.values.to_numpy().tolist()) if row.is_valid else None for row in batch]
-    return pa.array(repaired, pa.list_(pa.float64()))
-
-
-def pool_adjacent_violators(totals: list[int]) -> np.ndarray:
-    """The least-squares non-decreasing fit. Pools are compared in whole numbers, so only their means are rounded."""
-    sums: list[int] = []
-    sizes: list[int] = []
-    for total in totals:
-        pooled, size = total, 1
-        while sums and sums[-1] * size > pooled * sizes[-1]:
-            pooled += sums.pop()
-            size += sizes.pop()
-        sums.append(pooled)
-        sizes.append(size)
-    return np.repeat(np.array(sums, float) / sizes, sizes)
+    bounds = np.cumulative_sum(batch.value_lengths().fill_null(0).to_numpy(), include_initial=True, dtype=np.int32)
+    fitted = pool_adjacent_violators(batch.flatten().to_numpy(), bounds)
+    return pa.ListArray.from_arrays(bounds, fitted, mask=batch.is_null())
+
+
+def pool_adjacent_violators(totals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The least-squares non-decreasing fit of the series that lie between each two `bounds` of `totals`.
+
+    All series advance in step. Each either merges its last two pools, if they fall, or opens one for its next total.
+    """
+    sums, sizes = np.zeros(len(totals)), np.zeros(len(totals), int)
+    first, stop = bounds[:-1], bounds[1:]
+    top, unread = first - 1, first.copy()
+    while True:
+        stacked = np.flatnonzero(top > first)
+        last = top[stacked]
+        merges = np.zeros(len(top), bool)
+        merges[stacked] = sums[last - 1] / sizes[last - 1] > sums[last] / sizes[last]
+        opens = ~merges & (unread < stop)
+        if not (merges | opens).any():
+            return np.repeat(sums / np.maximum(sizes, 1), sizes)
+        merged, opened = top[merges], top[opens] + 1
+        sums[merged - 1] += sums[merged]
+        sizes[merged - 1] += sizes[merged]
+        sizes[merged], sums[opened], sizes[opened] = 0, totals[unread[opens]], 1
+        top, unread = top + opens - merges, unread + opens
 
 
 def _reported(totals: Panel) -> DataFrame:

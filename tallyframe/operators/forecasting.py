@@ -1,122 +1,182 @@
-"""Short-range forecasts in which every place borrows strength from the places around it."""
+"""Short-range forecasts in which every place borrows strength from the places around it.
 
+The model's constants are not fixed. They are chosen by replaying it from the end of every earlier fortnight.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.days import day_range
 from tallyframe.functions.arrays import array_sum, let
 from tallyframe.functions.ratios import shrunk_ratio
 from tallyframe.operators.panel import Panel
-from tallyframe.operators.relational import overall
-from tallyframe.workspace import materialize
-
-LEARNING_DAYS = 56
-
-# A county's growth is no better known beyond about this many cases a fortnight, as daily counts scatter in bursts.
-_SATURATION_CASES = 200
-# How many cases of its own a place needs before they count as much as what the level above it suggests.
-_GROWTH_PRIOR_CASES = {"in_nation": 100, "in_state": 300, "in_county": 500}
-_WEEKDAY_PRIOR_CASES = 20
-
-# The squared distance from the nation's weekday shares at which a county's own are half trusted.
-_MARKED_RHYTHM = 0.01
-_GREATEST_WEEKLY_GROWTH = 1.5
-_GROWTH_DAMPING = 0.8
-_LAST_WEEK_WEIGHT = 0.6
-# The median of a count, which is what minimises absolute error, lies about this far below its mean.
-_MEDIAN_SHIFT = 0.3
-
-
+from tallyframe.parallel import spread
+from tallyframe.workspace import materialize, stored
+
+logger = logging.getLogger(__name__)
+
+Constants = Mapping[str, float]
+
+# The values that each constant may take. The search starts from the middle ones.
+_CHOICES = {
+    # How much of the recent weekly growth carries on, and how steep it may be.
+    "damping": (0, 0.25, 0.5, 0.75, 1),
+    "greatest_growth": (1.25, 2, 4),
+    # The weight of the last week against the one before in a county's level.
+    "last_week_weight": (0.5, 0.75, 1),
+    # The cases in a fortnight beyond which a county's growth is no better known, as daily counts scatter in bursts.
+    "saturation": (100, 1_000, 10_000),
+    # How many cases of its own a place needs before they count as much as what the level above it suggests.
+    "growth_prior": (10, 100, 1_000),
+    "weekday_prior": (10, 100, 1_000),
+    # The squared distance from the nation's weekday shares at which a county's own are half trusted.
+    "marked_rhythm": (0.001, 0.01, 0.1),
+    # How far the median of a count, which is what minimises absolute error, lies below its mean.
+    "median_shift": (0, 0.25, 0.5),
+}
+_FORTNIGHT = 14
+_WEEKS = ("last_week", "week_before")
+_WEEKDAYS = tuple(f"weekday_{number}" for number in range(7))
+
+
+@stored
 def forecast_increments(counties: Panel, last_day: date, horizon: int) -> DataFrame:
-    """Each county's `forecast` for every `date` of the `horizon` days after `last_day`, also numbered as `ahead`.
+    """The `forecast` of each `state` and `county` for every `date` of the `horizon` days after `last_day`.
 
     A forecast is the county's recent level, carried on at a damped weekly growth and spread over the week by its
-    weekday pattern. Only the `LEARNING_DAYS` up to `last_day` are looked at.
+    weekday pattern. All days up to `last_day` are learned from, and no later one.
     """
-    evidence = materialize(_recent_evidence(counties, last_day))
-    weeks = ("last_week", "week_before")
-    pooled_weeks = [_pooled(F.col(week)).alias(week) for week in weeks]
-    pooled_weekdays = F.array(*(_pooled(F.col("weekdays")[day]) for day in range(7))).alias("weekdays")
-    states = evidence.groupBy("state").agg(F.struct(*pooled_weeks).alias("in_state"))
-    pooled = evidence.join(states, "state").withColumns(
-        {
-            "in_nation": overall(evidence, F.struct(*pooled_weeks, pooled_weekdays)),
-            "in_county": F.struct(*(_saturated(F.col(week)).alias(week) for week in weeks)),
-        }
-    )
+    evidence = materialize(_evidence(counties, last_day, horizon))
+    constants = _best_constants(evidence.where(F.size("outcome") == horizon), horizon)
+    logger.info("Forecasting with %s", constants)
+    days = _forecasts(evidence.where(F.size("outcome") == 0), [constants], horizon)
+    return days.select("state", "county", F.date_add(F.lit(last_day), "ahead").alias("date"), "forecast")
 
-    fitted = pooled.withColumns({"growth": _weekly_growth(), "shares": _weekday_shares()})
-    days = fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    level = _LAST_WEEK_WEIGHT * F.col("last_week") + (1 - _LAST_WEEK_WEIGHT) * F.col("week_before") * F.col("growth")
-    # The level is that of the middle of the last week, three days before its end.
-    weeks_from_level = (F.col("ahead") + 3) / 7
-    expected = level * F.pow("growth", _GROWTH_DAMPING * weeks_from_level) * F.get("shares", (F.col("ahead") - 1) % 7)
-    return days.select(
-        *counties.keys,
-        "ahead",
-        F.date_add(F.lit(last_day), "ahead").alias("date"),
-        F.greatest(expected - _MEDIAN_SHIFT, F.lit(0.0)).alias("forecast"),
-    )
 
+def _best_constants(past: DataFrame, horizon: int) -> Constants:
+    """Descend to the constants whose past forecasts have the least absolute error.
 
-def _weekly_growth() -> Column:
-    """A county's growth, drawn towards its state's, which is drawn towards the nation's, and that towards none."""
-    growth = F.lit(1.0)
-    for scope, prior_cases in _GROWTH_PRIOR_CASES.items():
-        growth = shrunk_ratio(F.col(scope)["last_week"], F.col(scope)["week_before"], growth, prior_cases)
-    return F.greatest(F.least(growth, F.lit(_GREATEST_WEEKLY_GROWTH)), F.lit(1 / _GREATEST_WEEKLY_GROWTH))
-
+    Each pass tries every single change of a base. The next base combines all changes that helped, until a pass finds
+    nothing better.
+    """
+    errors: dict[tuple[float, ...], int] = {}
+
+    def error(constants: Constants) -> int:
+        return errors[tuple(constants.values())]
+
+    base = {name: choices[len(choices) // 2] for name, choices in _CHOICES.items()}
+    while True:
+        variants = {name: [base | {name: value} for value in choices] for name, choices in _CHOICES.items()}
+        wanted = dict.fromkeys(tuple(variant.values()) for own in variants.values() for variant in own)
+        untried = [values for values in wanted if values not in errors]
+        if not untried:
+            return min([base, *(dict(zip(_CHOICES, values)) for values in errors)], key=error)
+        earlier_best = min(errors.values(), default=None)
+        errors |= zip(untried, _past_errors(past, [dict(zip(_CHOICES, values)) for values in untried], horizon))
+        if earlier_best is None or min(errors.values()) < earlier_best:
+            base = {name: min([base, *own], key=error)[name] for name, own in variants.items()}
+
+
+def _past_errors(past: DataFrame, trials: Sequence[Constants], horizon: int) -> list[int]:
+    # Whole thousandths add up to the same in any order of the rows.
+    miss = (1000 * F.abs(F.col("forecast") - F.get("outcome", F.col("ahead") - 1))).cast("bigint")
+    errors = dict(_forecasts(past, trials, horizon).groupBy("trial").agg(F.sum(miss)).collect())
+    return [errors.get(trial, 0) for trial in range(len(trials))]
+
+
+def _forecasts(evidence: DataFrame, trials: Sequence[Constants], horizon: int) -> DataFrame:
+    """The `forecast` for each row of evidence, each numbered `trial` and each day `ahead`."""
+    fields = (", ".join(f"'{name}', {float(value)}D" for name, value in trial.items()) for trial in trials)
+    table = F.expr(f"array({', '.join(f'named_struct({own})' for own in fields)})")
+    pooled = _with_surroundings(evidence, sorted({float(trial["saturation"]) for trial in trials}))
+    tried = spread(pooled).select("*", F.posexplode(table).alias("trial", "constants"))
+    tried = tried.where(F.col("saturation") == F.col("constants.saturation")).drop("saturation")
+    fitted = _with_weekday_shares(tried.select("*", "constants.*")).withColumn("growth", _weekly_growth())
+    days = fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    weight, growth, ahead = map(F.col, ("last_week_weight", "growth", "ahead"))
+    level = weight * F.col("last_week") + (1 - weight) * F.col("week_before") * growth
+    # The level is that of the middle of the last week, three days before its end.
+    expected = level * F.pow(growth, F.col("damping") * (ahead + 3) / 7) * F.get("shares", (ahead - 1) % 7)
+    return days.withColumn("forecast", F.greatest(expected - F.col("median_shift"), F.lit(0.0)))
 
-def _weekday_shares() -> Column:
-    """Each weekday's share of a county's week: the nation's, unless the county has a marked rhythm of its own."""
 
-    def total(numbers: Column) -> Column:
-        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+def _with_surroundings(evidence: DataFrame, saturations: Sequence[float]) -> DataFrame:
+    """For each `saturation`, what the counts are worth `in_county`, and their sums `in_state` and `in_nation`."""
 
-    def shrunk(counts: Column, priors: Column) -> Column:
-        def shares(cases: Column) -> Column:
-            return F.zip_with(counts, priors, lambda n, prior: shrunk_ratio(n, cases, prior, _WEEKDAY_PRIOR_CASES))
+    def worth(name: str) -> Column:
+        # Large counts are scaled down, so that no large county drowns out the rest.
+        cases = sum(map(F.col, _WEEKS if name in _WEEKS else _WEEKDAYS))
+        return (F.col(name) / (1 + cases / F.col("saturation"))).alias(name)
 
-        return let(total(counts), shares)
+    def sums(names: Sequence[str]) -> Column:
+        thousandths = {name: (1000 * F.col("in_county")[name]).cast("bigint") for name in names}
+        return F.struct(*((F.sum(count) / 1000).alias(name) for name, count in thousandths.items()))
 
-    def blended(national: Column) -> Column:
-        local = shrunk(F.col("weekdays"), national)
-        distance = total(F.zip_with(local, national, lambda own, usual: (own - usual) ** 2))
-        trust = 1 - _MARKED_RHYTHM / (distance + _MARKED_RHYTHM)
-        return let(trust, lambda weight: F.zip_with(local, national, lambda own, usual: usual + weight * (own - usual)))
+    repeated = evidence.withColumn("saturation", F.explode(F.lit(list(saturations))))
+    counties = repeated.withColumn("in_county", F.struct(*map(worth, _WEEKS + _WEEKDAYS)))
+    moment = ["fortnight", "saturation"]
+    states = counties.groupBy(*moment, "state").agg(sums(_WEEKS).alias("in_state"))
+    nation = counties.groupBy(*moment).agg(sums(_WEEKS + _WEEKDAYS).alias("in_nation"))
+    # The nation has a few rows per fortnight, however many counties there are.
+    return counties.join(states, [*moment, "state"]).join(F.broadcast(nation), moment)
 
-    return let(shrunk(F.col("in_nation.weekdays"), F.array_repeat(F.lit(1 / 7), 7)), blended)
 
+def _weekly_growth() -> Column:
+    """A county's growth, drawn towards its state's, which is drawn towards the nation's, and that towards none."""
+    growth = F.lit(1.0)
+    for scope in map(F.col, ("in_nation", "in_state", "in_county")):
+        growth = shrunk_ratio(scope["last_week"], scope["week_before"], growth, F.col("growth_prior"))
+    return F.greatest(F.least(growth, "greatest_growth"), 1 / F.col("greatest_growth"))
 
-def _recent_evidence(counties: Panel, last_day: date) -> DataFrame:
-    """Each county's cases of the last two weeks and per weekday, without corrections and lone backlogs."""
 
-    def without_backlog(fortnight: Column) -> Column:
-        # No day counts for much more than the second highest of its fortnight.
-        ceiling = (1.2 * F.sort_array(fortnight, asc=False)[1] + 3).cast("bigint")
-        return let(ceiling, lambda limit: F.transform(fortnight, lambda count: F.least(count, limit)))
+def _with_weekday_shares(rows: DataFrame) -> DataFrame:
+    """Add each weekday's share of a county's week: the nation's, unless the county has a marked rhythm of its own."""
 
-    recent = counties.on(day_range(last_day - timedelta(days=LEARNING_DAYS - 1), last_day))
-    fortnights = [without_backlog(F.slice("series", start + 1, 14)) for start in range(0, LEARNING_DAYS, 14)]
-    cleaned = recent.map(lambda count: F.greatest(count, F.lit(0))).with_series(F.concat(*fortnights))
-    weekdays = [reduce(add, (F.col("series")[day] for day in range(first, LEARNING_DAYS, 7))) for first in range(7)]
-    sums = {
-        "last_week": array_sum(F.slice("series", -7, 7)),
-        "week_before": array_sum(F.slice("series", -14, 7)),
-        "weekdays": F.array(*weekdays),
-    }
-    return cleaned.frame.withColumns(sums).drop("series")
+    def shrunk(counts: Sequence[Column], priors: Column) -> Column:
+        weight = F.col("weekday_prior")
+        return F.array(*(shrunk_ratio(count, sum(counts), priors[day], weight) for day, count in enumerate(counts)))
 
+    national = shrunk([F.col("in_nation")[name] for name in _WEEKDAYS], F.array_repeat(F.lit(1 / 7), 7))
+    usual, own = F.col("usual_shares"), F.col("own_shares")
+    rows = rows.withColumn("usual_shares", national).withColumn("own_shares", shrunk([*map(F.col, _WEEKDAYS)], usual))
+    gaps = [own[day] - usual[day] for day in range(7)]
+    distance = sum(gap * gap for gap in gaps)
+    trusted = rows.withColumn("trust", distance / (distance + F.col("marked_rhythm")))
+    return trusted.withColumn("shares", F.array(*(usual[day] + F.col("trust") * gap for day, gap in enumerate(gaps))))
 
-def _saturated(count: Column) -> Column:
-    """A county's count, scaled down to what it is worth as evidence, so that no large county drowns out the rest."""
-    return count / (1 + (F.col("last_week") + F.col("week_before")) / _SATURATION_CASES)
 
+def _evidence(counties: Panel, last_day: date, horizon: int) -> DataFrame:
+    """What was known of each county at the end of each `fortnight`, and the `outcome` as far as `last_day`.
 
-def _pooled(count: Column) -> Column:
-    """The sum of that evidence over counties. Adding decimals makes it independent of the order of the rows."""
-    return F.sum(_saturated(count).cast("decimal(28,6)")).cast("double")
+    That is its cases of both weeks, and of all time per weekday, without corrections and lone backlogs.
+    """
+    n_fortnights = (last_day - min([last_day, *counties.days])).days // _FORTNIGHT + 1
+    known = counties.on(day_range(last_day - timedelta(days=n_fortnights * _FORTNIGHT - 1), last_day)).frame
+    fortnights = known.withColumn("fortnight", F.explode(F.sequence(F.lit(1), F.lit(n_fortnights))))
+    end = F.col("fortnight") * _FORTNIGHT
+
+    def without_backlog(days: Column) -> Column:
+        # No day counts for more than three Poisson deviations above the second highest of its fortnight.
+        ceiling = let(F.sort_array(days, asc=False)[1], lambda second: second + (3 * F.sqrt(second + 1)).cast("bigint"))
+        return let(ceiling, lambda limit: F.transform(days, lambda count: F.least(count, limit)))
+
+    reported = F.transform(F.slice("series", end - _FORTNIGHT + 1, _FORTNIGHT), lambda n: F.greatest(n, F.lit(0)))
+    cleaned = fortnights.withColumns(
+        {"days": let(reported, without_backlog), "outcome": F.slice("series", end + 1, horizon)}
+    )
+    days, so_far = F.col("days"), Window.partitionBy("state", "county").orderBy("fortnight")
+    # Each weekday is weighted towards the middle of its fortnight, so that growth is not taken for a weekly rhythm.
+    centred = [((2 * day + 1) * days[day] + (13 - 2 * day) * days[day + 7]) / 7 for day in range(7)]
+    return cleaned.select(
+        "state",
+        "county",
+        "fortnight",
+        "outcome",
+        array_sum(F.slice(days, 8, 7)).alias("last_week"),
+        array_sum(F.slice(days, 1, 7)).alias("week_before"),
+        *(F.sum(cases).over(so_far).alias(name) for cases, name in zip(centred, _WEEKDAYS)),
+    )

@@ -6,43 +6,62 @@ Epidemics (2013), over windows of one week.
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.panel import Panel
 
 _WINDOW_DAYS = 7
-_LONGEST_INTERVAL_DAYS = 14
 
 # The method's usual weak gamma prior, with a mean and a standard deviation of 5.
 _PRIOR_SHAPE = 1.0
 _PRIOR_RATE = 0.2
 
 
-def reproduction_numbers(increments: Panel, interval_mean: float, interval_sd: float) -> DataFrame:
+def serial_interval(mean: float, sd: float, coverage: float) -> dict[int, float]:
+    """The chance of each number of days from one case to the next, for as many days as hold `coverage` of all cases."""
+    shape, scale = (mean / sd) ** 2, sd**2 / mean
+    # Further out, a gamma distribution has less mass than floating-point numbers can tell.
+    lags = np.arange(1, math.ceil(mean + 40 * max(sd, scale)) + 1)
+    log_density = (shape - 1) * np.log(lags) - lags / scale
+    density = np.exp(log_density - log_density.max())
+    covered = density[: np.searchsorted(density.cumsum(), coverage * density.sum()) + 1]
+    return dict(enumerate((covered / covered.sum()).tolist(), 1))
+
+
+def reproduction_numbers(
+    increments: Panel, interval_mean: float, interval_sd: float, coverage: float = 0.9999
+) -> DataFrame:
     """For every `date` with enough days before it: `week_cases`, and the estimate `r` with its deviation `r_sd`.
 
-    The days from one case to the next follow a gamma distribution with the given mean and standard deviation.
+    The days from one case to the next follow a gamma distribution with the given mean and standard deviation, and an
+    estimate looks back as far as `coverage` of that distribution reaches.
     Corrections and days without a column count as no cases. Without earlier cases, both estimates are null.
     """
-    shape, scale = (interval_mean / interval_sd) ** 2, interval_sd**2 / interval_mean
-    density = {lag: lag ** (shape - 1) * math.exp(-lag / scale) for lag in range(1, _LONGEST_INTERVAL_DAYS + 1)}
-    lookback = range(1, _WINDOW_DAYS + _LONGEST_INTERVAL_DAYS)
+    chances = serial_interval(interval_mean, interval_sd, coverage)
+    lookback = range(1, _WINDOW_DAYS + len(chances))
 
     def cases(days_ago: int) -> Column:
         return F.get("series", F.col("index") - days_ago)
 
     def share_due(days_ago: int) -> float:
         """The share of a day's onward cases that is expected within the window."""
-        return sum(density.get(days_ago - day, 0) for day in range(_WINDOW_DAYS)) / sum(density.values())
+        return sum(chances.get(days_ago - day, 0) for day in range(_WINDOW_DAYS))
 
     days = increments.on_calendar().map(lambda count: F.greatest(count, F.lit(0))).rows("daily_new")
     weeks = days.where(F.col("index") >= lookback[-1]).select(
         *increments.keys,
         "date",
         sum(map(cases, range(_WINDOW_DAYS))).alias("week_cases"),
-        sum(share_due(days_ago) * cases(days_ago) for days_ago in lookback).alias("sources"),
+        _pairwise_sum([share_due(days_ago) * cases(days_ago) for days_ago in lookback]).alias("sources"),
     )
     posterior_shape, posterior_rate = _PRIOR_SHAPE + F.col("week_cases"), _PRIOR_RATE + F.nullif("sources", F.lit(0.0))
     estimates = {"r": posterior_shape / posterior_rate, "r_sd": F.sqrt(posterior_shape) / posterior_rate}
     return weeks.withColumns(estimates).drop("sources")
+
+
+def _pairwise_sum(terms: list[Column]) -> Column:
+    """A sum whose expression stays shallow however many terms it has."""
+    half = len(terms) // 2
+    return _pairwise_sum(terms[:half]) + _pairwise_sum(terms[half:]) if half else terms[0]

@@ -19,8 +19,13 @@ _WAVE = schema(height=REAL, centre=REAL, spread=REAL, explained=REAL)
 # A bump with a standard deviation under a week is a reporting backlog, not a wave.
 _LEAST_SPREAD_DAYS = 7.0
 _FIRST_SPREAD_DAYS = 21.0
-_LEAST_WEEKS_PER_WAVE = 8
-_FIT_STEPS = 15
+_WAVE_PARAMETERS = 3
+# Waves that overlap have no peak of their own. The search for them ends once this many more have not helped.
+_FRUITLESS_WAVES = 2
+
+# A fit has converged when a step removes less than this share of its error, or when even a tiny step adds to it.
+_TOLERANCE = 1e-7
+_HOPELESS_DAMPING = 1e8
 
 
 def peaks(smoothed: Panel, value: str, at_least: int, reach_days: int) -> DataFrame:
@@ -69,61 +74,105 @@ def gaussian_waves(increments: Panel) -> DataFrame:
 def fit_waves(times: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Height, centre and spread of each row's waves in order of time, and the share of variance they explain.
 
-    After the first, a wave is added where most is left unexplained, and all are refitted, for as long as that
-    improves the Bayesian information criterion. Unused waves have height 0.
+    Every number of waves is tried up to that of the curve's peaks, and beyond it for as long as more waves help. Each
+    is fitted from the highest peaks, and from the fit before it plus a wave where most is left unexplained. The
+    Bayesian information criterion chooses among them. Unused waves have height 0.
     """
     n_series, n_times = rates.shape
-    waves = np.tile([0.0, np.inf, 1.0], (n_series, max(1, n_times // _LEAST_WEEKS_PER_WAVE), 1))
-    blur = np.exp(-0.5 * ((times[:, None] - times) / (2 * _LEAST_SPREAD_DAYS)) ** 2)
-    blur /= blur.sum(axis=0)
+    # More waves than this would have as many parameters as there are points.
+    most_waves = max(1, (n_times - 1) // _WAVE_PARAMETERS)
+    waves = np.tile([0.0, np.inf, 1.0], (n_series, most_waves, 1))
+    blur = _blur(times, 2 * _LEAST_SPREAD_DAYS)
     # Counts scatter more where they are high, so errors there weigh less.
     weights = 1 / np.sqrt(rates @ blur + 0.1 * rates.mean(axis=1, keepdims=True) + 1e-9)
-    fitted = np.zeros_like(rates)
-    errors = ((weights * rates) ** 2).sum(axis=1)
-    active = np.flatnonzero(errors > 0)
-    negligible = 1e-3 * errors
+    negligible = 1e-3 * ((weights * rates) ** 2).sum(axis=1)
+    at_peaks, n_peaks = _waves_at_peaks(times, rates)
+    best_score, best_count = np.full(n_series, np.inf), np.zeros(n_series, int)
+    active = np.flatnonzero(negligible > 0)
+    trial = waves[active, :0]
 
-    for count in range(1, waves.shape[1] + 1):
-        left_over = (rates[active] - fitted[active]) @ blur
-        guess = [left_over.max(axis=1), times[left_over.argmax(axis=1)], np.full(len(active), _FIRST_SPREAD_DAYS)]
-        start = np.concatenate([waves[active, : count - 1], np.stack(guess, axis=1)[:, None]], axis=1)
-        trial, trial_errors = _least_squares(times, rates[active], weights[active], start)
-        better = (count == 1) | ((trial_errors + negligible[active]) * n_times ** (3 / n_times) < errors[active])
-        active, trial = active[better], trial[better]
-        waves[active, :count], errors[active], fitted[active] = trial, trial_errors[better], _curves(times, trial)
+    def fit(rows: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _least_squares(times, rates[rows], weights[rows], start, negligible[rows])
 
+    for count in range(1, most_waves + 1):
+        left_over = (rates[active] - _curves(times, trial)) @ blur
+        guess = [left_over.max(axis=1), times[left_over.argmax(axis=1)], np.full(len(active), _FIRST_SPREAD_DAYS)]
+        trial, errors = fit(active, np.concatenate([trial, np.stack(guess, axis=1)[:, None]], axis=1))
+        peaked = np.flatnonzero(n_peaks[active] >= count)
+        rival, rival_errors = fit(active[peaked], at_peaks[active[peaked], :count])
+        wins = rival_errors < errors[peaked]
+        trial[peaked[wins]], errors[peaked[wins]] = rival[wins], rival_errors[wins]
+
+        score = errors * n_times ** (_WAVE_PARAMETERS * count / n_times)
+        better = score < best_score[active]
+        improved = active[better]
+        waves[improved, :count], best_score[improved], best_count[improved] = trial[better], score[better], count
+        goes_on = count < np.maximum(n_peaks[active], best_count[active] + _FRUITLESS_WAVES)
+        active, trial = active[goes_on], trial[goes_on]
+
+    fitted = _curves(times, waves)
     variance = ((rates - rates.mean(axis=1, keepdims=True)) ** 2).sum(axis=1)
     explained = np.maximum(1 - ((rates - fitted) ** 2).sum(axis=1) / np.maximum(variance, 1e-12), 0)
     return np.take_along_axis(waves, waves[:, :, 1:2].argsort(axis=1), axis=1), explained
 
 
+def _blur(times: np.ndarray, spread_days: float) -> np.ndarray:
+    kernel = np.exp(-0.5 * ((times[:, None] - times) / spread_days) ** 2)
+    return kernel / kernel.sum(axis=0)
+
+
+def _waves_at_peaks(times: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A narrow wave at each peak of every row's smoothed curve, the highest first, and the number of peaks."""
+    smoothed = rates @ _blur(times, _LEAST_SPREAD_DAYS)
+    rises = np.diff(smoothed, prepend=0, append=0) > 0
+    is_peak = rises[:, :-1] & ~rises[:, 1:]
+    places = np.argsort(-smoothed * is_peak, axis=1, kind="stable")
+    shapes = np.take_along_axis(smoothed, places, axis=1), times[places], np.full(rates.shape, _LEAST_SPREAD_DAYS)
+    return np.stack(shapes, axis=2), is_peak.sum(axis=1)
+
+
 def _curves(times: np.ndarray, waves: np.ndarray) -> np.ndarray:
     height, centre, spread = np.split(waves, 3, axis=2)
-    return (height * np.exp(-0.5 * ((times - centre) / spread) ** 2)).sum(axis=1)
+    return (height * _bell((times - centre) / spread)).sum(axis=1)
+
+
+def _bell(offset: np.ndarray) -> np.ndarray:
+    # Far tails are kept above the subnormal numbers, on which processors are very slow.
+    return np.exp(-0.5 * np.minimum(offset**2, 200))
 
 
 def _least_squares(
-    times: np.ndarray, rates: np.ndarray, weights: np.ndarray, start: np.ndarray
+    times: np.ndarray, rates: np.ndarray, weights: np.ndarray, start: np.ndarray, negligible: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt steps for all rows at once. Returns the waves and their weighted squared errors."""
+    """Levenberg-Marquardt steps for all rows at once, each until it has converged.
+
+    Returns the waves and their weighted squared errors, which include the `negligible` error that is not worth fitting.
+    """
     n_series, n_waves, _ = start.shape
     lowest = [1e-9, times[0], _LEAST_SPREAD_DAYS]
     highest = [np.inf, times[-1] + _FIRST_SPREAD_DAYS, times[-1] + _FIRST_SPREAD_DAYS]
     waves = np.clip(start, lowest, highest)
     residuals = weights * (rates - _curves(times, waves))
-    damping = np.full(n_series, 0.1)
-    for _ in range(_FIT_STEPS):
-        height, centre, spread = np.split(waves, 3, axis=2)
+    errors = (residuals**2).sum(axis=1) + negligible
+    rows, damping = np.arange(n_series), np.full(n_series, 0.1)
+    while len(rows):
+        height, centre, spread = np.split(current := waves[rows], 3, axis=2)
         offset = (times - centre) / spread
-        by_height = weights[:, None] * np.exp(-0.5 * offset**2)
+        by_height = weights[rows, None] * _bell(offset)
         by_centre = by_height * height * offset / spread
-        slopes = np.stack([by_height, by_centre, by_centre * offset], axis=2).reshape(n_series, 3 * n_waves, len(times))
+        slopes = np.stack([by_height, by_centre, by_centre * offset], axis=2).reshape(len(rows), -1, len(times))
+        pull = (slopes @ residuals[rows, :, None]).reshape(current.shape)
+        # A parameter that presses against its bound is held there, so that the others can take a full step.
+        slopes *= np.where(pull < 0, current > lowest, current < highest).reshape(len(rows), -1, 1)
         normal = slopes @ slopes.transpose(0, 2, 1)
-        normal += np.eye(3 * n_waves) * (damping[:, None, None] * normal + 1e-12)
-        step = np.linalg.solve(normal, slopes @ residuals[:, :, None]).reshape(waves.shape)
-        moved = np.clip(waves + step, lowest, highest)
-        moved_residuals = weights * (rates - _curves(times, moved))
-        better = (moved_residuals**2).sum(axis=1) < (residuals**2).sum(axis=1)
-        waves[better], residuals[better] = moved[better], moved_residuals[better]
-        damping *= np.where(better, 0.3, 5.0)
-    return waves, (residuals**2).sum(axis=1)
+        normal += np.eye(_WAVE_PARAMETERS * n_waves) * (damping[:, None, None] * normal + 1e-12)
+        step = np.linalg.solve(normal, slopes @ residuals[rows, :, None]).reshape(current.shape)
+        moved = np.clip(current + step, lowest, highest)
+        moved_residuals = weights[rows] * (rates[rows] - _curves(times, moved))
+        gain = errors[rows] - (moved_residuals**2).sum(axis=1) - negligible[rows]
+        better = gain > 0
+        waves[rows[better]], residuals[rows[better]] = moved[better], moved_residuals[better]
+        errors[rows[better]] -= gain[better]
+        goes_on = np.where(better, gain > _TOLERANCE * errors[rows], damping < _HOPELESS_DAMPING)
+        rows, damping = rows[goes_on], np.maximum(damping * np.where(better, 0.3, 5.0), _TOLERANCE)[goes_on]
+    return waves, errors

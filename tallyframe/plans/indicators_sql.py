@@ -45,12 +45,14 @@ days AS (
 intervals AS (
     SELECT delay, density / sum(density) OVER () AS share
     FROM (
-        SELECT range AS delay, delay ^ ((4.7 / 2.9) ^ 2 - 1) * exp(-delay * 4.7 / 2.9 ^ 2) AS density FROM range(1, 15)
+        SELECT range AS delay, delay ^ ((4.7 / 2.9) ^ 2 - 1) * exp(-delay * 4.7 / 2.9 ^ 2) AS density
+        FROM range(1, 200)
+        QUALIFY sum(density) OVER (ORDER BY delay) - density < 0.9999 * sum(density) OVER ()
     )
 ),
 due AS (
     SELECT state, county, date + delay::INT AS date, sum(cases * share) AS sources
-    FROM (SELECT *, unnest(range(1, 15)) AS delay FROM days) JOIN intervals USING (delay)
+    FROM days, intervals
     GROUP BY ALL
 ),
 weeks AS (
@@ -60,7 +62,7 @@ weeks AS (
     LEFT JOIN due ON d.state IS NOT DISTINCT FROM due.state AND d.county IS NOT DISTINCT FROM due.county
                  AND d.date = due.date
     WINDOW week AS (PARTITION BY d.state, d.county ORDER BY d.date RANGE INTERVAL 6 DAYS PRECEDING)
-    QUALIFY d.date >= min(d.date) OVER () + 20
+    QUALIFY d.date >= min(d.date) OVER () + 6 + (SELECT max(delay) FROM intervals)::INT
 )
 SELECT level, state, county, date, week_cases, (1 + week_cases) / rate AS r, sqrt(1 + week_cases) / rate AS r_sd
 FROM weeks"""

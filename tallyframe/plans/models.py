@@ -9,11 +9,10 @@ from tallyframe.days import ONE_DAY, day_range, monday_of, month_of
 from tallyframe.functions.arrays import array_sum
 from tallyframe.operators.clustering import cluster_shapes
 from tallyframe.operators.fatality import predict_weekly_deaths
-from tallyframe.operators.forecasting import LEARNING_DAYS, forecast_increments
+from tallyframe.operators.forecasting import forecast_increments
 from tallyframe.operators.hierarchy import county_increments, has_county, place_increments, roll_up_series
-from tallyframe.operators.panel import Panel, day_columns
 from tallyframe.operators.waves import gaussian_waves
-from tallyframe.sources.tables import read_panel, read_panels, read_wide
+from tallyframe.sources.tables import read_panel, read_panels
 
 
 def forecast_new_cases(
@@ -23,13 +22,10 @@ def forecast_new_cases(
 
     `actual` is what was reported for the day, to judge the forecast by; it is null beyond the end of the table.
     """
-    wide = read_wide(spark, tables, "cases")
-    ahead = day_range(learn_until + ONE_DAY, learn_until + timedelta(days=horizon))
-    needed = [day for day in day_columns(wide.columns) if day <= ahead[-1]][-(1 + LEARNING_DAYS + horizon) :]
-    counties = county_increments(Panel.from_wide(wide, needed))
-    with_actuals = counties.with_column("actuals", counties.series_on(ahead))
-    actual = F.get("actuals", F.col("ahead") - 1).alias("actual")
-    return forecast_increments(with_actuals, learn_until, horizon).select("state", "county", "date", actual, "forecast")
+    counties = county_increments(read_panel(spark, tables, "cases"))
+    ahead = counties.on(day_range(learn_until + ONE_DAY, learn_until + timedelta(days=horizon)))
+    actuals = ahead.rows("actual").select("state", "county", "date", "actual")
+    return actuals.join(forecast_increments(counties, learn_until, horizon).hint("merge"), ["state", "county", "date"])
 
 
 def predict_deaths_from_cases(spark: SparkSession, tables: str, first_week: date = date(2020, 11, 30)) -> DataFrame:

@@ -1,9 +1,11 @@
 """Indicators and anomaly finders, on series whose answer is known."""
 
+import math
+
 import pytest
 
 from tallyframe.operators.anomalies import falls, spikes
-from tallyframe.operators.transmission import reproduction_numbers
+from tallyframe.operators.transmission import reproduction_numbers, serial_interval
 from tallyframe.operators.waves import peaks
 from tallyframe.plans.feed_quality import country_renames
 from tallyframe.plans.wide_quality import spread_backlogs
@@ -13,11 +15,23 @@ from tests.builders import add_file, add_wide, days_from, january, panel_of, val
 def test_the_reproduction_number_is_one_for_a_level_series_and_follows_growth(spark):
     series = [[round(10**6 * growth**day) for day in range(21)] for growth in (0.9, 1, 1.1)]
     estimates = reproduction_numbers(panel_of(spark, *series, [0] * 20 + [5]), interval_mean=5, interval_sd=0.6)
-    *grown, without_sources = [r for _, r in values(estimates, "uid", "r")]
+    *grown, without_sources = [r for _, r in values(estimates.where("date = '2021-01-24'"), "uid", "r")]
     assert grown == pytest.approx([0.9**5, 1, 1.1**5], rel=0.01)
     assert without_sources is None
 
 
+@pytest.mark.parametrize(("mean", "sd"), [(4.7, 2.9), (12, 5), (40, 1)])
+def test_the_serial_interval_keeps_its_mean_however_long_that_is(mean, sd):
+    chances = serial_interval(mean, sd, coverage=0.9999)
+    assert sum(lag * chance for lag, chance in chances.items()) == pytest.approx(mean, rel=0.01)
+
+
+def test_a_long_serial_interval_gives_the_known_number_for_steady_growth(spark):
+    series = [round(10**6 * math.exp(0.03 * day)) for day in range(60)]
+    estimates = values(reproduction_numbers(panel_of(spark, series), interval_mean=12, interval_sd=5), "r")
+    assert estimates[0] == pytest.approx((1 + 0.03 * 5**2 / 12) ** (12 / 5) ** 2, rel=0.001)
+
+
 def test_a_fall_is_measured_across_nulls_and_may_never_recover(spark):
     found = falls(panel_of(spark, [9, None, 7, 8, None, 9, 2], days=days_from(january(1), 7)))
     assert values(found, "date", "fall", "recovered_on") == [(january(3), 2, january(6)), (january(7), 7, None)]

@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyframe.days import column_day
 from tallyframe.operators.anomalies import monotone_fit, pool_adjacent_violators
 from tallyframe.operators.clustering import cluster_shapes
+from tallyframe.operators.forecasting import forecast_increments
 from tallyframe.operators.splines import SplineBasis, spline_trend
 from tallyframe.operators.waves import gaussian_waves
 from tallyframe.plans import models
@@ -104,11 +106,14 @@ def test_the_spline_report_is_nearly_as_close_as_unpenalised_splines(spark, samp
     assert all(ours <= 1.1 * unpenalised for ours, unpenalised in errors.values())
 
 
-@given(st.lists(st.integers(-1000, 1000), min_size=1, max_size=12))
-def test_pooling_equals_the_min_max_formula(totals):
-    ends = range(len(totals))
-    expected = [max(min(np.mean(totals[a : b + 1]) for b in ends[i:]) for a in ends[: i + 1]) for i in ends]
-    assert pool_adjacent_violators(totals) == pytest.approx(expected)
+@given(st.lists(st.lists(st.integers(-1000, 1000), max_size=12), max_size=4))
+def test_pooling_equals_the_min_max_formula(batch):
+    def fitted(totals):
+        ends = range(len(totals))
+        return [max(min(np.mean(totals[a : b + 1]) for b in ends[i:]) for a in ends[: i + 1]) for i in ends]
+
+    pooled = pool_adjacent_violators(np.array(sum(batch, []), int), np.cumsum([0, *map(len, batch)]))
+    assert pooled == pytest.approx([value for totals in batch for value in fitted(totals)])
 
 
 def test_the_monotone_fit_skips_nulls_and_keeps_rising_series(spark):
@@ -135,10 +140,20 @@ def test_planted_waves_are_recovered_and_empty_series_have_none(spark):
     assert sum(wave.size for wave in waves) == pytest.approx(sum(counts), rel=0.02)
 
 
+def test_six_to_eight_equal_waves_are_all_found(spark):
+    planted = [(np.arange(count) + 0.5) * 364 / count for count in (6, 7, 8)]
+    curves = [200 * np.exp(-0.5 * ((np.arange(364) - days[:, None]) / 9) ** 2).sum(axis=0) for days in planted]
+    waves = values(gaussian_waves(panel_of(spark, *np.random.default_rng(0).poisson(curves).tolist())))
+    assert [(peak - FIRST_DAY).days for _, _, peak, *_ in waves] == pytest.approx(np.concatenate(planted), abs=2)
+    assert min(wave[-1] for wave in waves) > 0.98
+
+
 def test_waves_explain_most_of_every_large_curve(spark, sample_tables):
     waves = models.decompose_waves(spark, sample_tables).toPandas()
     assert np.isfinite(waves[["peak_height", "width_days", "size", "explained"]]).all(axis=None)
     assert waves.groupby("level").explained.median().min() > 0.8
+    curves = waves.fillna("").groupby(["state", "county"]).agg({"size": "sum", "explained": "min"})
+    assert curves[curves["size"] > 1000].explained.min() > 0.5
 
 
 @pytest.mark.parametrize("learn_until", [date(2020, 9, 16), date(2021, 1, 17)])
@@ -160,6 +175,18 @@ def test_forecasts_beat_the_recent_mean_without_seeing_later_days(spark, sample_
     assert values(again.drop("actual")) == values(forecasts.drop("actual"))
 
 
+def test_forecasts_learn_from_the_past_whether_growth_lasts_and_which_days_are_reported(spark):
+    def forecasts(increments):
+        county = panel_of(spark, increments).with_column("state", F.lit("A")).with_column("county", F.lit("B"))
+        return [value for _, value in values(forecast_increments(county, county.days[-1], 7), "date", "forecast")]
+
+    growing = [round(1000 * 1.03**day) for day in range(147)]
+    assert forecasts(growing[:140]) == pytest.approx(growing[140:], rel=0.02)
+    mondays_only, silence = [700, 0, 0, 0, 0, 0, 0], [0] * 70
+    monday, *other_days = forecasts(mondays_only * 10 + silence + [3] * 14)
+    assert monday > 15 > 1 > max(other_days)
+
+
 def test_predicted_deaths_beat_the_past_mean_without_seeing_later_deaths(spark, sample_tables, tmp_path):
     past_mean = f"""
         WITH {JURISDICTION_SUMS},
