@@ -45,7 +45,9 @@ def _file_stream(spark: SparkSession) -> DataStreamReader:
 def append_to_files(rows: DataFrame, target: str, *partition_by: str) -> DataFrame:
     """Append all available rows to Parquet files exactly once, and return everything in `target`."""
     spark = rows.sparkSession
-    _run(spark, rows.writeStream.format("parquet").option("path", target).partitionBy(*partition_by), target)
+    # A small partition gets one file per batch, however the input is split, and a large one is spread over many tasks.
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    _run(spark, gathered.writeStream.format("parquet").option("path", target).partitionBy(*partition_by), target)
     return read_data_set(spark, target, rows.schema)
 
 

@@ -61,6 +61,25 @@ def test_a_batch_that_crashed_in_mid_write_is_replayed(spark, tmp_path, output,
     assert_same_rows(job(spark, tables, output), run_sql(tables, sql))
 
 
+@pytest.mark.parametrize(("job", "table", "sql"), STREAMS[:4], ids=[job.__name__ for job, _, _ in STREAMS[:4]])
+def test_a_state_batch_that_was_written_but_not_committed_is_replayed(spark, tmp_path, output, job, table, sql):
+    add_file(tmp_path, "state_dim", [{"name": "Alpha", "fips": 1}])
+    for days in ((1, 3), (2, 3, 4)):
+        tables = add_file(tmp_path, table, [state_report(day, fips=1, confirmed=day * len(days)) for day in days])
+        job(spark, tables, output)
+    # Without its commit record, the last batch looks as it would after a crash just before the commit.
+    for record in tmp_path.glob("output/*_checkpoint/commits/*1*"):
+        record.unlink()
+    assert_same_rows(job(spark, tables, output), run_sql(tables, sql))
+
+
+def test_the_files_of_a_day_do_not_grow_with_the_splits_of_the_input(spark, tmp_path, output):
+    for split in range(16):
+        tables = add_file(tmp_path, "state_reports", [state_report(day, f"State {split}") for day in (1, 2, 3)])
+    assert state_feed.stream_state_reports(spark, tables, output).count() == 48
+    assert len(data_files(tmp_path / "output")) == 3
+
+
 def test_a_late_null_blanks_a_total_for_good(spark, tmp_path, output):
     for confirmed in (5, None, 7):
         tables = add_file(tmp_path, "world_reports", [world_report(1, "A", confirmed, deaths=1)])
