@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.catalog import table_jobs
 from tallyframe.operators.feeds import FEEDS
+from tallyframe.operators.panel import WideLayout
 from tallyframe.operators.relational import stack
+from tallyframe.plans.cumulative import run_cumulative_job
 from tallyframe.plans.defaults import FIRST_REPORT_DAY
 from tallyframe.plans.nightly import NightlyConfig, run_nightly
 from tallyframe.plans.publisher import catch_up_from_publisher
@@ -47,13 +49,18 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    trends = _add_command(commands, "trends", _trends)
-    trends.add_argument("--cases", required=True, help="the wide CSV file of cases: a path or an http(s) URL")
-    trends.add_argument("--deaths", required=True, help="the wide CSV file of deaths: a path or an http(s) URL")
-    trends.add_argument("--output", required=True)
+    for name, command in {"trends": _trends, "cumulative": _cumulative}.items():
+        report = _add_command(commands, name, command)
+        report.add_argument("--cases", required=True, help="the wide CSV file of cases: a path or a URL")
+        report.add_argument("--deaths", required=True, help="the wide CSV file of deaths: a path or a URL")
+        report.add_argument("--output", required=True)
+        report.add_argument("--descriptive", nargs="*", default=WideLayout.descriptive, help="columns that are no days")
+        report.add_argument("--levels", nargs="+", default=WideLayout.levels, help="the state and the county column")
 
     catch_up = _add_command(commands, "catch-up", _catch_up)
-    catch_up.add_argument("--url-pattern", required=True, help="a day file's URL, with {feed} and {file_name}")
+    catch_up.add_argument("--url-pattern", help="a day file's URL, with {feed} and {file_name}")
+    for feed in FEEDS:
+        catch_up.add_argument(f"--{feed.name}-url", help=f"a pattern of its own for the {feed.name} feed")
     catch_up.add_argument("--output", required=True)
     catch_up.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     catch_up.add_argument("--start", type=date.fromisoformat, default=FIRST_REPORT_DAY, help="for an empty history")
@@ -95,16 +102,24 @@ def _add_job(commands: _SubParsersAction, name: str, job: Callable[..., DataFram
 
 def _trends(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build the daily trend report from the two wide CSV files."""
-    return run_trend_job(spark, options.cases, options.deaths, options.output, datetime.now())
+    layout = WideLayout(options.descriptive, options.levels)
+    return run_trend_job(spark, options.cases, options.deaths, options.output, datetime.now(), layout=layout)
+
+
+def _cumulative(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the cumulative report with its spline trends from the two wide CSV files."""
+    layout = WideLayout(options.descriptive, options.levels)
+    return run_cumulative_job(spark, options.cases, options.deaths, options.output, datetime.now(), layout)
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fetch and load the day files that both histories still lack."""
+    patterns = [getattr(options, f"{feed.name}_url") or options.url_pattern for feed in FEEDS]
+    if not all(patterns):
+        raise SystemExit("Give --url-pattern, or a URL pattern for each feed.")
     added = {
-        feed.name: catch_up_from_publisher(
-            spark, options.url_pattern, feed, options.output, options.as_of, options.start
-        )
-        for feed in FEEDS
+        feed.name: catch_up_from_publisher(spark, pattern, feed, options.output, options.as_of, options.start)
+        for feed, pattern in zip(FEEDS, patterns)
     }
     return _rows_per_day(added)
 

@@ -36,6 +36,13 @@ CUMULATIVE_LABELS = LabelStyle(
     caption="Cumulative: %s %s\nUpdated: %s",
     spell_time=datetime.ctime,
 )
+CUMULATIVE_SUBTITLE = "with smoothed trend line"
+
+# The wording of the two maps: the name of the rate, its unit, and the title of the legend.
+_MAP_WORDING = {
+    "incidence": ("Incidence Rate", "cases per 100k population", "Case Rate"),
+    "mortality": ("Mortality Rate", "deaths per 100 cases", "Mortality Rate"),
+}
 
 
 def format_total(total: Column) -> Column:
@@ -62,6 +69,13 @@ def chart_labels(style: LabelStyle, run_time: datetime, source: str | None = Non
     }
 
 
+def map_labels(metric: str, disease: str) -> dict[str, str]:
+    """`title`, `subtitle`, `legend_title` and `output_name` of the `incidence` or the `mortality` map."""
+    rate, unit, legend = _MAP_WORDING[metric]
+    file_name = f"{NATION}{rate.replace(' ', '')}.png"
+    return {"title": f"{NATION} {disease} {rate}", "subtitle": unit, "legend_title": legend, "output_name": file_name}
+
+
 def folder_name(name: Column) -> Column:
     """A folder name that any file system accepts, for a place name of any length and spelling.
 

@@ -68,7 +68,8 @@ class Borders:
             F.col(name) - part + F.zeroifnull(F.col("linked")[name]) + F.zeroifnull(F.col("paired")[name])
             for name, part in own.items()
         )
-        figures = n.alias("n_neighbours"), n_rated.alias("n_rated"), F.try_divide(total, n_rated).alias("neighbour_mean")
+        mean = F.try_divide(total, n_rated)
+        figures = n.alias("n_neighbours"), n_rated.alias("n_rated"), mean.alias("neighbour_mean")
         return grouped.join(paired, "region", "left").join(groups, "group").select(*regions.columns, *figures)
 
 

@@ -1,15 +1,23 @@
 """From places to jurisdictions: the nation, its states and their counties."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.arrays import array_sum
-from tallyframe.operators.panel import Panel
+from tallyframe.functions.arrays import array_sum, date_array
+from tallyframe.operators.panel import DayBlocks, Panel
 from tallyframe.operators.relational import join_null_safe, stack
+from tallyframe.parallel import spread
 
-JURISDICTION = ("level", "state", "county")
+LEVELS = ("state", "county")
+JURISDICTION = ("level", *LEVELS)
+
+# Shuffles the rows of each jurisdiction into one partition, and may add columns that depend on the jurisdiction alone.
+Gather = Callable[[DataFrame], DataFrame]
 
 
 def has_county() -> Column:
@@ -37,22 +45,47 @@ def long_panel(places: Panel) -> DataFrame:
     return rows.select("uid", "fips", "state", "county", "date", cumulative, "daily_new")
 
 
-def roll_up(places: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Evaluate `aggregates` for the nation, every named state and every named county in one aggregation.
+def roll_up(
+    places: DataFrame, *aggregates: Column, by: Sequence[str] = (), levels: Sequence[str] = LEVELS
+) -> DataFrame:
+    """Evaluate `aggregates` for the nation and every named unit of each of `levels`, in one aggregation.
 
     A place that lacks a name has no row of its own, but still counts towards the levels above it.
     """
-    sets = [[*by], [*by, "state"], [*by, "state", "county"]]
-    level = F.when(F.grouping("state") == 1, "nation").when(F.grouping("county") == 1, "state").otherwise("county")
-    rolled = places.groupingSets(sets, *by, "state", "county").agg(level.alias("level"), *aggregates)
-    is_named_state = (F.col("level") == "state") & F.col("state").isNotNull()
-    named = rolled.where((F.col("level") == "nation") | is_named_state | has_county())
-    return named.select(*JURISDICTION, *(name for name in named.columns if name not in JURISDICTION))
+    sets = [[*by, *levels[:depth]] for depth in range(len(levels) + 1)]
+    level = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in reversed(levels)), F.lit("nation"))
+    is_named = reduce(and_, ((F.grouping(name) == 1) | F.col(name).isNotNull() for name in levels))
+    rolled = places.groupingSets(sets, *by, *levels).agg(level.alias("level"), is_named.alias("is_named"), *aggregates)
+    others = rolled.drop("level", "is_named", *levels).columns
+    return rolled.where("is_named").select("level", *levels, *others)
+
+
+def roll_up_series(places: Panel, levels: Sequence[str] = LEVELS) -> Panel:
+    """The day-by-day sum of the places' series for the nation and every unit of `levels`, with nulls as 0."""
+    return places.sum_groups(("level", *levels), lambda rows, sums: roll_up(rows, sums, by=["block"], levels=levels))
+
+
+def roll_up_together(panels: Mapping[str, Panel], gather: Gather | None = None) -> DataFrame:
+    """One row per reported jurisdiction, with each metric's summed series under its name; null if it has no place.
+
+    All metrics pass through the same two shuffles and need no join. The second shuffle is `gather`, so a caller that
+    wants the result partitioned in some way pays for no third.
+    """
+    places = stack("metric", {metric: panel.frame.select(*LEVELS, "series") for metric, panel in panels.items()})
+    blocks = DayBlocks(max(len(panel.days) for panel in panels.values()))
+    summed = roll_up(blocks.cut(places), blocks.sums(), by=["metric", "block"])
+    gathered = gather(summed) if gather else spread(summed, *JURISDICTION)
+    series = [blocks.joined(len(panel.days), F.col("metric") == name).alias(name) for name, panel in panels.items()]
+    return _reported(gathered.groupBy(gathered.drop("metric", "block", "counts").columns).agg(_has_cases(), *series))
 
 
-def roll_up_series(places: Panel) -> Panel:
-    """The day-by-day sum of the places' series for every jurisdiction, with nulls as 0."""
-    return places.sum_groups(JURISDICTION, lambda blocks, sums: roll_up(blocks, sums, by=["block"]))
+def _has_cases() -> Column:
+    return F.bool_or(F.col("metric") == "cases").alias("has_cases")
+
+
+def _reported(jurisdictions: DataFrame) -> DataFrame:
+    """The case table decides which states and counties are reported."""
+    return jurisdictions.where(F.col("has_cases") | (F.col("level") == "nation")).drop("has_cases")
 
 
 def restrict_to(jurisdictions: DataFrame, places: DataFrame) -> DataFrame:
@@ -85,21 +118,34 @@ def daily_series(totals: Mapping[str, Panel]) -> dict[str, Panel]:
     return roll_up_metrics(place_increments(totals["cases"]), place_increments(totals["deaths"]))
 
 
-def increment_totals(totals: Mapping[str, Panel]) -> DataFrame:
-    """The `total` of all increments per metric and jurisdiction."""
+def charted_series(totals: Mapping[str, Panel], cutoff: date, gather: Gather | None = None) -> DataFrame:
+    """Every jurisdiction's summed increments after `cutoff`, packed in one row per `metric`."""
+    increments = {metric: place_increments(panel).after(cutoff) for metric, panel in totals.items()}
+    charts = [
+        F.struct(F.lit(metric).alias("metric"), F.col(metric).alias("series"), date_array(panel.days).alias("dates"))
+        for metric, panel in increments.items()
+    ]
+    summed = roll_up_together(increments, gather)
+    keys = summed.drop(*totals).columns
+    return summed.select(*keys, F.inline(F.array(*charts))).select("metric", *keys, "series", "dates")
 
-    def rolled_up(panel: Panel) -> DataFrame:
-        places = place_increments(panel).frame.select("state", "county", array_sum(F.col("series")).alias("total"))
-        return roll_up(places, F.sum("total").alias("total"))
 
-    cases, deaths = totals["cases"], totals["deaths"]
-    return stack("metric", {"cases": rolled_up(cases), "deaths": restrict_to(rolled_up(deaths), cases.frame)})
+def increment_totals(totals: Mapping[str, Panel]) -> DataFrame:
+    """The `total` of all increments per metric and jurisdiction."""
+    total = array_sum(F.col("series")).alias("total")
+    places = {metric: place_increments(panel).frame.select(*LEVELS, total) for metric, panel in totals.items()}
+    sums = [F.sum(F.when(F.col("metric") == metric, F.col("total"))).alias(metric) for metric in totals]
+    rolled = _reported(roll_up(stack("metric", places), _has_cases(), *sums))
+    by_metric = F.explode(F.create_map(*(part for metric in totals for part in (F.lit(metric), metric))))
+    rows = rolled.select(*JURISDICTION, by_metric.alias("metric", "total")).dropna(subset="total")
+    return rows.select("metric", *JURISDICTION, "total")
 
 
-def cumulative_series(cases: Panel, deaths: Panel) -> Panel:
+def cumulative_series(cases: Panel, deaths: Panel, gather: Gather | None = None) -> Panel:
     """Every jurisdiction's summed case totals, with its death totals on the same days as the array `deaths`.
 
-    That array is null for a jurisdiction that the death table lacks, and holds null for a day that it lacks.
+    That array holds null for a jurisdiction or a day that the death table lacks.
     """
-    death_sums = roll_up_series(deaths).on(cases.days).as_column("deaths")
-    return roll_up_series(cases).transform(lambda sums: join_null_safe(sums, death_sums, JURISDICTION, "left"))
+    sums = roll_up_together({"cases": cases, "deaths": deaths}, gather).withColumnRenamed("deaths", "series")
+    aligned = Panel(sums, deaths.days).on(cases.days).frame.withColumnRenamed("series", "deaths")
+    return Panel(aligned.withColumnRenamed("cases", "series"), cases.days)

@@ -26,14 +26,69 @@ PLACE_NAMES = {"province_state": "state", "admin2": "county"}
 _BLOCK_DAYS = 32
 
 
-def day_columns(columns: Sequence[str]) -> dict[date, str]:
+@dataclass(frozen=True)
+class WideLayout:
+    """Which columns of a wide table describe the place, in any case. Every other column must be a day.
+
+    `levels` are those that name the place's state and, if there is a second, its county.
+    """
+
+    descriptive: Sequence[str] = tuple(WIDE_PLACE.names)
+    levels: Sequence[str] = tuple(PLACE_NAMES)
+
+    def __post_init__(self) -> None:
+        if not 1 <= len(self.levels) <= len(PLACE_NAMES):
+            raise ValueError(f"Name a state column and at most one county column, not {list(self.levels)}.")
+
+    @property
+    def names(self) -> dict[str, str]:
+        """What results call each level's column."""
+        return dict(zip(map(str.lower, self.levels), PLACE_NAMES.values()))
+
+    def describes(self, column: str) -> bool:
+        """Whether `column` is descriptive."""
+        return column.lower() in map(str.lower, [*self.descriptive, *self.levels])
+
+
+@dataclass(frozen=True)
+class DayBlocks:
+    """Adding up series of at most `length` days in blocks, as rows with a `block` number and its `counts`."""
+
+    length: int
+
+    @property
+    def width(self) -> int:
+        """The days in a block."""
+        return max(1, min(self.length, _BLOCK_DAYS))
+
+    def cut(self, packed: DataFrame) -> DataFrame:
+        """One row for each block of every `series`."""
+        starts = range(0, max(self.length, 1), self.width)
+        slices = ", ".join(f"slice(series, {start + 1}, {self.width})" for start in starts)
+        return packed.selectExpr("*", f"posexplode_outer(array({slices})) AS (block, counts)")
+
+    def sums(self, keep_nulls: bool = False) -> Column:
+        """The aggregate that adds up blocks day by day. A sum of only nulls is 0 unless `keep_nulls`."""
+        total = "sum(get(counts, {}))" if keep_nulls else "coalesce(sum(get(counts, {})), 0L)"
+        return F.expr(f"array({', '.join(total.format(offset) for offset in range(self.width))})").alias("counts")
+
+    @staticmethod
+    def joined(length: int, chosen: Column | None = None) -> Column:
+        """The aggregate that makes one series of `length` days from the `chosen` blocks; null if there are none."""
+        block = F.struct("block", "counts")
+        blocks = F.collect_list(block if chosen is None else F.when(chosen, block))
+        series = F.slice(F.flatten(F.sort_array(blocks)["counts"]), 1, length)
+        return series if chosen is None else F.when(F.size(blocks) > 0, series)
+
+
+def day_columns(columns: Sequence[str], layout: WideLayout = WideLayout()) -> dict[date, str]:
     """The day columns of a wide table by date, in calendar order.
 
     Raises ValueError for a column that is neither descriptive nor a date, and for a date that occurs twice.
     """
     found: dict[date, str] = {}
     for name in columns:
-        if name.lower() in WIDE_PLACE.names:
+        if layout.describes(name):
             continue
         day = column_day(name)
         if day is None:
@@ -44,10 +99,13 @@ def day_columns(columns: Sequence[str]) -> dict[date, str]:
     return dict(sorted(found.items()))
 
 
-def place_columns(wide: DataFrame) -> list[Column]:
-    """The descriptive columns of a wide table, with its names called `state` and `county`."""
-    described = [name.lower() for name in wide.columns if name.lower() in WIDE_PLACE.names]
-    return [F.expr(f"{name} AS {PLACE_NAMES.get(name, name)}") for name in described]
+def place_columns(wide: DataFrame, layout: WideLayout = WideLayout()) -> list[Column]:
+    """The descriptive columns of a wide table, with its levels called `state` and `county`."""
+    described = [name.lower() for name in wide.columns if layout.describes(name)]
+    sources = {name: f"`{name}`" for name in described if name not in layout.names}
+    sources |= dict.fromkeys(PLACE_NAMES.values(), "string(NULL)")
+    sources |= {level: f"`{name}`" for name, level in layout.names.items()}
+    return [F.expr(f"{source} AS `{name}`") for name, source in sources.items()]
 
 
 def _never_broadcast(packed: DataFrame) -> DataFrame:
@@ -73,13 +131,13 @@ class Panel:
     days: tuple[date, ...]
 
     @classmethod
-    def from_wide(cls, wide: DataFrame, days: Sequence[date] | None = None) -> Panel:
+    def from_wide(cls, wide: DataFrame, days: Sequence[date] | None = None, layout: WideLayout = WideLayout()) -> Panel:
         """Pack a table with one column per day. With `days`, only those columns are read."""
-        columns = day_columns(wide.columns)
+        columns = day_columns(wide.columns, layout)
         chosen = tuple(columns if days is None else days)
         cells = ", ".join(f"`{columns[day]}`" for day in chosen)
         series = F.expr(f"CAST(array({cells}) AS array<bigint>)").alias("series")
-        return cls(wide.select(*place_columns(wide), series), chosen)
+        return cls(wide.select(*place_columns(wide, layout), series), chosen)
 
     @classmethod
     def from_long(cls, rows: DataFrame, keys: Sequence[str], value: str, days: Sequence[date]) -> Panel:
@@ -177,17 +235,11 @@ class Panel:
         `group(blocks, sums)` must evaluate the aggregate `sums` per `block` and `keys`. Partial sums are taken
         before the shuffle, so a group of any size sends one row per task and block of days.
         """
-        length = len(self.days)
-        width = max(1, min(length, _BLOCK_DAYS))
-        slices = ", ".join(f"slice(series, {start + 1}, {width})" for start in range(0, max(length, 1), width))
-        blocks = self.frame.selectExpr("*", f"posexplode_outer(array({slices})) AS (block, counts)")
-        total = "sum(get(counts, {}))" if keep_nulls else "coalesce(sum(get(counts, {})), 0L)"
-        sums = F.expr(f"array({', '.join(total.format(offset) for offset in range(width))})")
-        summed = group(blocks, sums.alias("counts"))
-        if length > width:
-            in_order = F.sort_array(F.collect_list(F.struct("block", "counts")))
-            summed = spread(summed, *keys).groupBy(*keys).agg(F.flatten(in_order["counts"]).alias("counts"))
-        return Panel(summed.select(*keys, F.slice("counts", 1, length).alias("series")), self.days)
+        blocks = DayBlocks(len(self.days))
+        summed = group(blocks.cut(self.frame), blocks.sums(keep_nulls))
+        if blocks.length <= blocks.width:
+            return Panel(summed.select(*keys, F.slice("counts", 1, blocks.length).alias("series")), self.days)
+        return Panel(spread(summed, *keys).groupBy(*keys).agg(blocks.joined(blocks.length).alias("series")), self.days)
 
     def packed(self) -> DataFrame:
         """The rows with their days as a `dates` array, so that panels with different days can be united."""

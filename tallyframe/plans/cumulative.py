@@ -4,18 +4,21 @@ Unlike the daily report, it adds places up first and differences afterwards. It
 and places without a county, and its new cases always add up to the latest total.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.labels import CUMULATIVE_LABELS, chart_labels
+from tallyframe.functions.labels import CUMULATIVE_LABELS, CUMULATIVE_SUBTITLE, chart_labels
 from tallyframe.operators.hierarchy import JURISDICTION, cumulative_series, roll_up_metrics
-from tallyframe.operators.panel import Panel, day_columns
+from tallyframe.operators.panel import Panel, WideLayout, day_columns
 from tallyframe.operators.relational import stack
 from tallyframe.operators.splines import spline_trend
 from tallyframe.plans.defaults import RUN_TIME
-from tallyframe.sources.report_tree import by_folder, publish_tree
+from tallyframe.plans.raw_files import read_wide_files
+from tallyframe.sources.data_sets import write_data_set
+from tallyframe.sources.report_tree import by_folder, publish_tree, tree_location
 from tallyframe.sources.tables import METRICS, read_panels, read_wide
 from tallyframe.workspace import new_folder
 
@@ -27,23 +30,33 @@ def cumulative_trend_report(
 
     The series are written as the folder tree `cumulative_trends` in `output`, in `parquet` or `csv` files.
     """
-    rows = cumulative_series(**read_panels(spark, tables)).transform(by_folder).rows("cum_confirmed")
-    index = F.col("index")
-    new_cases, new_deaths = (
-        F.get(sums, index) - F.when(index == 0, 0).otherwise(F.get(sums, index - 1)) for sums in ("series", "deaths")
-    )
-    report = rows.select(
-        *JURISDICTION,
-        "date",
-        "cum_confirmed",
-        new_cases.alias("new_cases"),
-        F.get("deaths", index).alias("cum_deaths"),
-        new_deaths.alias("new_deaths"),
-        "folder",
-    )
+    report = _filed_series(read_panels(spark, tables))
     return publish_tree(report, output or new_folder(spark, "report"), "cumulative_trends", file_format)
 
 
+def run_cumulative_job(
+    spark: SparkSession,
+    cases_csv: str,
+    deaths_csv: str,
+    output: str,
+    run_time: datetime = RUN_TIME,
+    layout: WideLayout = WideLayout(),
+) -> DataFrame:
+    """The whole cumulative report from the two wide CSV files, given as paths or URLs; returns the written series.
+
+    `output` receives the trees `cumulative_trends` and `spline_trends`, every chart's labels and its location in both
+    as `cumulative_index`, and unreadable lines in `quarantine`. A rerun replaces all of them.
+    """
+    totals = read_wide_files(spark, {"cases": cases_csv, "deaths": deaths_csv}, layout, output)
+    last_day = totals["cases"].days[-1:]
+    closing = {metric: panel.on([day for day in last_day if day in panel.days]) for metric, panel in totals.items()}
+    labels = chart_labels(CUMULATIVE_LABELS, run_time) | {"subtitle": F.lit(CUMULATIVE_SUBTITLE)}
+    index = _closing_totals(**closing).withColumns(labels).withColumn("location", tree_location())
+    write_data_set(index, output, "cumulative_index")
+    publish_tree(_splines(totals), output, "spline_trends")
+    return publish_tree(_filed_series(totals), output, "cumulative_trends")
+
+
 def cumulative_summary(
     spark: SparkSession, tables: str, run_time: datetime = RUN_TIME, source: str | None = None
 ) -> DataFrame:
@@ -56,10 +69,7 @@ def last_cumulative(spark: SparkSession, tables: str) -> DataFrame:
     cases, deaths = (read_wide(spark, tables, metric) for metric in METRICS)
     last_day = list(day_columns(cases.columns))[-1:]
     in_deaths = [day for day in last_day if day in day_columns(deaths.columns)]
-    sums = cumulative_series(Panel.from_wide(cases, last_day), Panel.from_wide(deaths, in_deaths)).frame
-    closing = sums.select(*JURISDICTION, F.get("series", 0).alias("cases"), F.get("deaths", 0).alias("deaths"))
-    per_metric = closing.unpivot(list(JURISDICTION), list(METRICS), "metric", "total")
-    return per_metric.select("metric", *JURISDICTION, "total")
+    return _closing_totals(Panel.from_wide(cases, last_day), Panel.from_wide(deaths, in_deaths))
 
 
 def spline_trend_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -69,7 +79,36 @@ def spline_trend_report(spark: SparkSession, tables: str, output: str | None = N
 
 def spline_trends(spark: SparkSession, tables: str) -> DataFrame:
     """A penalised spline with a 95% band through the cumulative report's new cases and new deaths."""
-    sums = roll_up_metrics(**read_panels(spark, tables))
+    return _splines(read_panels(spark, tables))
+
+
+def _filed_series(totals: Mapping[str, Panel]) -> DataFrame:
+    rows = cumulative_series(**totals, gather=by_folder(totals["cases"].frame)).rows("cum_confirmed")
+    index = F.col("index")
+    new_cases, new_deaths = (
+        F.get(sums, index) - F.when(index == 0, 0).otherwise(F.get(sums, index - 1)) for sums in ("series", "deaths")
+    )
+    return rows.select(
+        *JURISDICTION,
+        "date",
+        "cum_confirmed",
+        new_cases.alias("new_cases"),
+        F.get("deaths", index).alias("cum_deaths"),
+        new_deaths.alias("new_deaths"),
+        "folder",
+    )
+
+
+def _closing_totals(cases: Panel, deaths: Panel) -> DataFrame:
+    """Each jurisdiction's `total` per metric, from panels that hold the closing day alone."""
+    sums = cumulative_series(cases, deaths).frame.where(F.col("series").isNotNull())
+    closing = sums.select(*JURISDICTION, F.get("series", 0).alias("cases"), F.get("deaths", 0).alias("deaths"))
+    per_metric = closing.unpivot(list(JURISDICTION), list(METRICS), "metric", "total")
+    return per_metric.select("metric", *JURISDICTION, "total")
+
+
+def _splines(totals: Mapping[str, Panel]) -> DataFrame:
+    sums = roll_up_metrics(**totals)
     days = sums["cases"].days
 
     def curves(panel: Panel) -> DataFrame:

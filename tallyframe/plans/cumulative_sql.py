@@ -2,8 +2,7 @@
 
 from tallyframe.plans.shared_sql import CHART_NAME, JURISDICTION_SUMS, OUTPUT_NAME
 
-CUMULATIVE_TREND_REPORT = f"""
-WITH {JURISDICTION_SUMS}
+TOTALS_AND_CHANGES_OF_SUMS = """
 SELECT c.level, c.state, c.county, c.date,
        c.cumulative AS cum_confirmed, c.cumulative - lag(c.cumulative, 1, 0) OVER series AS new_cases,
        d.cumulative AS cum_deaths, d.cumulative - lag(d.cumulative, 1, 0) OVER series AS new_deaths
@@ -12,6 +11,8 @@ LEFT JOIN (FROM sums WHERE metric = 'deaths') d
     ON c.state IS NOT DISTINCT FROM d.state AND c.county IS NOT DISTINCT FROM d.county AND c.date = d.date
 WINDOW series AS (PARTITION BY c.level, c.state, c.county ORDER BY c.date)"""
 
+CUMULATIVE_TREND_REPORT = f"WITH {JURISDICTION_SUMS} {TOTALS_AND_CHANGES_OF_SUMS}"
+
 LAST_CUMULATIVE = f"""
 SELECT unnest(['cases', 'deaths']) AS metric, level, state, county, unnest([cum_confirmed, cum_deaths]) AS total
 FROM (FROM ({CUMULATIVE_TREND_REPORT}) QUALIFY date = max(date) OVER ())"""

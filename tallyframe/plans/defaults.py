@@ -1,4 +1,4 @@
-"""The dates that jobs use unless they are given others. No result depends on the clock, so runs repeat."""
+"""The dates and names that jobs use unless they are given others. No result depends on the clock, so runs repeat."""
 
 from datetime import date, datetime
 
@@ -13,3 +13,6 @@ LOAD_AS_OF = date(2021, 1, 28)
 
 # The moment that chart captions give as their update time, and whose date ends a backfill.
 RUN_TIME = datetime(2021, 2, 10, 6, 30)
+
+# What map titles call the disease.
+DISEASE = "Outbreak"

@@ -29,18 +29,20 @@ from tallyframe.sources.tables import read_table
 from tallyframe.workspace import new_folder
 
 
-def history_in(spark: SparkSession, output: str | None, feed: Feed) -> FileHistory:
-    """A feed's history in the folder `output`, or in a new scratch folder, ready to be changed."""
+def history_in(spark: SparkSession, output: str | None, feed: Feed, name: str | None = None) -> FileHistory:
+    """A feed's history in `output` or a new scratch folder, ready to be changed. `name` replaces its usual one."""
     folder = output or new_folder(spark, "histories")
-    history = FileHistory(spark, f"{folder}/{feed.history_table}", TABLES[feed.history_table])
+    history = FileHistory(spark, f"{folder}/{name or feed.history_table}", TABLES[feed.history_table])
     history.recover()
     return history
 
 
-def working_copy(spark: SparkSession, tables: str, output: str | None, feed: Feed) -> FileHistory:
+def working_copy(
+    spark: SparkSession, tables: str, output: str | None, feed: Feed, name: str | None = None
+) -> FileHistory:
     """A feed's history in `output`, copied from the input tables if it is not there yet."""
-    history = history_in(spark, output, feed)
-    history.seed(read_table(spark, tables, feed.history_table))
+    history = history_in(spark, output, feed, name)
+    history.seed(lambda: read_table(spark, tables, feed.history_table))
     return history
 
 

@@ -1,9 +1,14 @@
 """The incidence map and the mortality map: each state's rates, joined to its outline and placed on a colour scale."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.arrays import date_array
+from tallyframe.days import monday_of
+from tallyframe.functions.arrays import date_array, int_array
+from tallyframe.functions.labels import map_labels
+from tallyframe.functions.ratios import rate
 from tallyframe.operators.feeds import domestic, report_days, reported_rates
 from tallyframe.operators.ordering import with_ranks
 from tallyframe.operators.rates import (
@@ -16,12 +21,22 @@ from tallyframe.operators.rates import (
     state_names,
     with_state_names,
 )
-from tallyframe.operators.relational import overall
+from tallyframe.operators.relational import overall, sum_or_zero
+from tallyframe.parallel import side_by_side
+from tallyframe.plans.defaults import DISEASE
 from tallyframe.sources.data_sets import publish
-from tallyframe.sources.tables import read_table
-from tallyframe.workspace import materialize, new_folder
+from tallyframe.sources.tables import read_panel, read_places, read_table
+from tallyframe.workspace import materialize, new_folder, temporary_copy
 
 _DECILE_ACCURACY = 2000
+_MAP_TABLES = ("state_history", "state_dim", "outline_vertices")
+
+
+class Maps(NamedTuple):
+    """Both maps as they were written: their coloured `vertices`, and one row of `labels` for each."""
+
+    vertices: DataFrame
+    labels: DataFrame
 
 
 def latest_state_rates(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,18 +47,70 @@ def latest_state_rates(spark: SparkSession, tables: str) -> DataFrame:
     return with_ranks(rates, {"incident_rate": "incident_rank", "mortality_rate": "mortality_rank"})
 
 
-def rate_map_data(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def rate_map_data(spark: SparkSession, tables: str, output: str | None = None, disease: str = DISEASE) -> DataFrame:
     """The projected outline vertices with their state's latest rate and colour, written as `maps` in `output`."""
-    inputs = (read_table(spark, tables, name) for name in ("state_history", "state_dim", "outline_vertices"))
-    return publish_maps(*inputs, output or new_folder(spark, "maps"))
+    inputs = (read_table(spark, tables, name) for name in _MAP_TABLES)
+    return publish_maps(*inputs, output or new_folder(spark, "maps"), disease).vertices
 
 
-def publish_maps(history: DataFrame, states: DataFrame, vertices: DataFrame, output: str) -> DataFrame:
-    """Write one map data set per metric to `maps/metric=<metric>` in `output`, and return their rows."""
-    rates = materialize(outlined_rates(history, states, vertices))
-    painted = coloured(project(vertices).join(rates, "region", "left"), shown=rates)
-    columns = ["metric", "region", "polygon_id", "vertex_order", "x", "y", "rate", "scale_position"]
-    return publish(painted.select(columns), output, "maps", "metric")
+def rate_map_labels(spark: SparkSession, tables: str, output: str | None = None, disease: str = DISEASE) -> DataFrame:
+    """Each map's titles, file name, date and legend range, written as `map_labels` beside `maps` in `output`.
+
+    The legend runs from the least to the greatest rate of the `n_rated` outlined regions that have one.
+    """
+    inputs = (read_table(spark, tables, name) for name in _MAP_TABLES)
+    return publish_maps(*inputs, output or new_folder(spark, "maps"), disease).labels
+
+
+def publish_maps(
+    history: DataFrame, states: DataFrame, vertices: DataFrame, output: str, disease: str = DISEASE
+) -> Maps:
+    """Write each metric's map to `maps/metric=<metric>` in `output`, and its labels to `map_labels` likewise."""
+    spark = history.sparkSession
+    with temporary_copy(spark, outlined_rates(history, states, vertices)) as rates:
+        painted = coloured(project(vertices).join(rates, "region", "left"), shown=rates)
+        parts = {
+            "maps": painted["metric", "region", "polygon_id", "vertex_order", "x", "y", "rate", "scale_position"],
+            "map_labels": _labels(rates, history, disease),
+        }
+        return Maps(*side_by_side(spark, lambda name: publish(parts[name], output, name, "metric"), list(parts)))
+
+
+def _labels(rates: DataFrame, history: DataFrame, disease: str) -> DataFrame:
+    per_map = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.struct(*(F.lit(text).alias(name) for name, text in map_labels(metric, disease).items())).alias("texts"),
+            F.count("*").alias("n_regions"),
+            F.count(column).alias("n_rated"),
+            F.min(column).alias("legend_low"),
+            F.max(column).alias("legend_high"),
+        )
+        for metric, column in RATE_COLUMNS.items()
+    ]
+    maps = rates.agg(F.array(*per_map).alias("maps")).select(F.inline("maps"))
+    map_date = overall(history, F.max("add_date")).alias("map_date")
+    return maps.select("metric", "texts.*", map_date, "n_regions", "n_rated", "legend_low", "legend_high")
+
+
+def incidence_map_tiles(spark: SparkSession, tables: str, output: str | None = None, finest_zoom: int = 6) -> DataFrame:
+    """Weekly new cases per 100,000 people on square tiles, for maps of areas that have no outlines.
+
+    At each even zoom up to `finest_zoom`, a degree is 2 to that power tiles wide. Every place with valid coordinates
+    counts, whatever its names; (0, 0) stands for none. The tiles are written by zoom as `map_tiles` in `output`.
+    """
+    lon, lat = F.col("long_"), F.col("lat")
+    is_placed = lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
+    weekly = read_panel(spark, tables, "cases").where(is_placed).changes().per_period(monday_of)
+    populations = read_places(spark, tables, "deaths").select("uid", "population")
+    places = weekly.transform(lambda rows: rows.select("uid", lon, lat, "series").join(populations, "uid", "left"))
+    zoomed = places.with_column("zoom", F.explode(int_array(range(0, finest_zoom + 1, 2))))
+    tile_x, tile_y = (F.floor(degrees * F.pow(F.lit(2), "zoom")).cast("int") for degrees in (lon, lat))
+    key = ["zoom", tile_x.alias("tile_x"), tile_y.alias("tile_y"), F.col("date").alias("week_start")]
+    sums = F.count("*").alias("n_places"), sum_or_zero("population"), sum_or_zero("new_cases")
+    tiles = zoomed.rows("new_cases").groupBy(*key).agg(*sums)
+    rated = tiles.withColumn("rate", rate("new_cases", 100_000, "population"))
+    return publish(rated, output or new_folder(spark, "maps"), "map_tiles", "zoom")
 
 
 def rate_map_frames(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

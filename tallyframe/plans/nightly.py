@@ -8,27 +8,57 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.feeds import FEEDS, STATE, Feed
+from tallyframe.operators.feeds import FEED_NAMES, FEEDS, STATE, Feed
 from tallyframe.operators.rates import RATE_COLUMNS
-from tallyframe.operators.relational import stack
+from tallyframe.operators.relational import stack, sum_or_zero
 from tallyframe.parallel import side_by_side
 from tallyframe.plans.database import history_table
-from tallyframe.plans.defaults import FIRST_REPORT_DAY, LOAD_AS_OF
+from tallyframe.plans.defaults import DISEASE, FIRST_REPORT_DAY, LOAD_AS_OF
 from tallyframe.plans.loads import working_copy
 from tallyframe.plans.maps import publish_maps
 from tallyframe.plans.publisher import read_published
+from tallyframe.schemas import REAL, TABLES, TEXT, schema
+from tallyframe.sources.data_sets import read_data_set
 from tallyframe.sources.database import Database
+from tallyframe.sources.filesystem import list_names
 from tallyframe.sources.history import History
-from tallyframe.sources.tables import read_table
-from tallyframe.workspace import new_folder
+from tallyframe.sources.tables import read_table, table_path
+from tallyframe.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
+_RUN_PREFIX = "run_number="
+_STEP_COLUMNS = pa.schema(
+    {
+        "step": pa.string(),
+        "status": pa.string(),
+        "rows_added": pa.int64(),
+        "mark_before": pa.date32(),
+        "mark_after": pa.date32(),
+        "error": pa.string(),
+    }
+)
+
+
+@dataclass(frozen=True)
+class FeedConfig:
+    """Where one feed comes from and goes to, if not the usual places.
+
+    Attributes:
+        url_pattern: The URL of its day files, with the placeholder `{file_name}`.
+        reports: The Parquet table with the rows of its day files, used if there is no URL.
+        history: The name of its history: a table of the database, or else a folder in the output.
+    """
+
+    url_pattern: str | None = None
+    reports: str | None = None
+    history: str | None = None
+
 
 @dataclass(frozen=True)
 class NightlyConfig:
@@ -41,6 +71,8 @@ class NightlyConfig:
         url_pattern: If set, day files are fetched from here and not taken from the input tables.
         database_url: If set, the histories are tables of this JDBC database and not files in `output`.
         database_options: Further JDBC options, such as `user` and `password`.
+        feeds: What is special about the `state` or the `world` feed.
+        disease: What the maps' titles call the disease.
     """
 
     tables: str
@@ -49,11 +81,46 @@ class NightlyConfig:
     url_pattern: str | None = None
     database_url: str | None = field(default=None, repr=False)
     database_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    feeds: Mapping[str, FeedConfig] = field(default_factory=dict)
+    disease: str = DISEASE
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.feeds).difference(FEED_NAMES):
+            raise ValueError(f"The feeds are {FEED_NAMES}, not {sorted(unknown)}.")
 
     @classmethod
     def from_file(cls, path: str, today: date) -> NightlyConfig:
         """Read a TOML file with these keys. `as_of` may be left out and is then `today`."""
-        return cls(**{"as_of": today, **tomllib.loads(Path(path).read_text(encoding="utf-8"))})
+        settings = {"as_of": today, **tomllib.loads(Path(path).read_text(encoding="utf-8"))}
+        feeds = {name: FeedConfig(**own) for name, own in settings.pop("feeds", {}).items()}
+        return cls(**settings, feeds=feeds)
+
+    def of(self, feed: Feed) -> FeedConfig:
+        """One feed's own settings."""
+        return self.feeds.get(feed.name, FeedConfig())
+
+
+@dataclass
+class _Step:
+    """One row of the run log. As a context, it notes how its block ended and holds back a failure."""
+
+    step: str
+    status: str = "skipped"
+    rows_added: int | None = None
+    mark_before: date | None = None
+    mark_after: date | None = None
+    error: str | None = None
+    failure: Exception | None = None
+
+    def __enter__(self) -> _Step:
+        return self
+
+    def __exit__(self, kind: type | None, failure: BaseException | None, traceback: object) -> bool:
+        self.status = "failed" if kind else "ok"
+        logger.log(logging.ERROR if kind else logging.INFO, "%s: %s", self.step, self.status)
+        if isinstance(failure, Exception):
+            self.failure, self.error = failure, f"{kind.__name__}: {failure}"
+        return self.failure is not None
 
 
 def nightly_load_and_map(
@@ -64,50 +131,102 @@ def nightly_load_and_map(
 
 
 def run_nightly(spark: SparkSession, config: NightlyConfig) -> DataFrame:
-    """Run the loads and the maps, add the run to `run_log`, and return its log rows, one per `product`.
+    """Run both loads and then the maps, and return one row per `product`.
 
-    For a history, `n_rows` counts the rows added; for a map, the vertices that have a rate. Every step can be
-    repeated, so a run that was stopped is finished by starting it again.
+    For a history, `n_rows` counts the rows added; for a map, the vertices that have a rate. A load that fails does not
+    stop the other, but the maps are skipped. Every run is added to the log that `read_run_log` reads, and only then is
+    a failure raised. Every step can be repeated, so a run that failed or was stopped is finished by starting it again.
     """
     loads = side_by_side(spark, lambda feed: _catch_up(spark, config, feed), FEEDS)
-    products = {feed.history_table: log_row for feed, log_row in zip(FEEDS, loads)}
-    log = stack("product", products | _rebuild_maps(spark, config))
-    entry = f"{config.output}/run_log/run={config.as_of}-{uuid4().hex}"
-    log.withColumns({"as_of": F.lit(config.as_of), "finished_at": F.current_timestamp()}).write.parquet(entry)
-    return spark.read.schema(log.schema).parquet(entry)
+    steps, products = [*loads, maps := _Step("maps")], {}
+    if not any(load.failure for load in loads):
+        with maps:
+            products = _rebuild_maps(spark, config)
+    _log_run(spark, config, steps)
+    for step in steps:
+        if step.failure:
+            raise step.failure
+    histories = {feed.history_table: _load_summary(spark, load) for feed, load in zip(FEEDS, loads)}
+    return materialize(stack("product", histories | products))
+
+
+def read_run_log(spark: SparkSession, output: str) -> DataFrame:
+    """Every `step` of every run in `output`, by `run_number` from 1, with its `status`: `ok`, `failed` or `skipped`.
+
+    A load also has its `rows_added` and its history's last day before and after. A failed step has its `error`.
+    """
+    log = spark.read.parquet(f"{output}/run_log")
+    return log.select(F.col("run_number").cast("int"), *_STEP_COLUMNS.names, "as_of", "finished_at")
+
+
+def control_totals(spark: SparkSession, config: NightlyConfig) -> DataFrame:
+    """What the runs have written, by `product`, to hold against the publisher's figures.
+
+    A history has its `n_rows` and summed `confirmed` for every `add_date`, and a map its `rate` for every `region`.
+    """
+    histories = {feed.history_table: _history(spark, config, feed) for feed in FEEDS}
+    sums = F.count("*").alias("n_rows"), sum_or_zero("confirmed")
+    days = {name: history.read_days(None, None).groupBy("add_date").agg(*sums) for name, history in histories.items()}
+    painted = read_data_set(spark, f"{config.output}/maps", schema(metric=TEXT, region=TEXT, rate=REAL))
+    rates = painted.groupBy(F.col("metric").alias("product"), "region").agg(F.max("rate").alias("rate"))
+    dated = rates.withColumn("add_date", F.lit(histories[STATE.history_table].last_day()).cast("date"))
+    united = stack("product", days).unionByName(dated, allowMissingColumns=True)
+    return united.select("product", "add_date", "region", "n_rows", "confirmed", "rate")
+
+
+def _log_run(spark: SparkSession, config: NightlyConfig, steps: list[_Step]) -> None:
+    folder = f"{config.output}/run_log"
+    earlier = [int(name[len(_RUN_PREFIX) :]) for name in list_names(spark, folder) if name.startswith(_RUN_PREFIX)]
+    rows = spark.createDataFrame(pa.Table.from_pylist([vars(step) for step in steps], _STEP_COLUMNS))
+    stamped = rows.withColumns({"as_of": F.lit(config.as_of), "finished_at": F.current_timestamp()})
+    stamped.coalesce(1).write.parquet(f"{folder}/{_RUN_PREFIX}{max(earlier, default=0) + 1}")
 
 
 def _history(spark: SparkSession, config: NightlyConfig, feed: Feed) -> History:
+    name = config.of(feed).history
     if config.database_url:
-        return history_table(Database(spark, config.database_url, config.database_options), feed)
-    return working_copy(spark, config.tables, config.output, feed)
+        return history_table(Database(spark, config.database_url, config.database_options), feed, name)
+    return working_copy(spark, config.tables, config.output, feed, name)
+
+
+def _reports(spark: SparkSession, config: NightlyConfig, feed: Feed, first: date | None) -> DataFrame:
+    if url_pattern := config.of(feed).url_pattern or config.url_pattern:
+        return read_published(spark, url_pattern, feed, first or FIRST_REPORT_DAY, config.as_of, config.output)
+    path = config.of(feed).reports or table_path(config.tables, feed.reports_table)
+    return spark.read.schema(TABLES[feed.reports_table]).parquet(path)
+
+
+def _catch_up(spark: SparkSession, config: NightlyConfig, feed: Feed) -> _Step:
+    with _Step(f"{feed.name}_load", rows_added=0) as step:
+        history = _history(spark, config, feed)
+        step.mark_before = step.mark_after = history.last_day()
+        first = history.next_day()
+        try:
+            history.load(_reports(spark, config, feed, first), feed.to_history, first, config.as_of)
+        finally:
+            # A load that broke off may have stored some of its days.
+            step.mark_after, step.rows_added = history.last_day(), history.read_days(first, config.as_of).count()
+    return step
 
 
-def _catch_up(spark: SparkSession, config: NightlyConfig, feed: Feed) -> DataFrame:
-    history = _history(spark, config, feed)
-    first, last = history.next_day(), config.as_of
-    if config.url_pattern:
-        reports = read_published(spark, config.url_pattern, feed, first or FIRST_REPORT_DAY, last, config.output)
-    else:
-        reports = read_table(spark, config.tables, feed.reports_table)
-    history.load(reports, feed.to_history, first, last)
-    logger.info("Loaded %s from %s to %s", feed.history_table, first or "the beginning", last)
-    added = history.read_days(first, last).withColumn("rate", F.lit(None).cast("double"))
-    return _log_row(added, history.last_day())
+def _load_summary(spark: SparkSession, load: _Step) -> DataFrame:
+    return _summary(spark.range(0), load.mark_after, F.lit(load.rows_added), F.lit(None))
 
 
 def _rebuild_maps(spark: SparkSession, config: NightlyConfig) -> dict[str, DataFrame]:
     history = _history(spark, config, STATE)
     day = history.last_day()
     states, vertices = (read_table(spark, config.tables, name) for name in ("state_dim", "outline_vertices"))
-    painted = publish_maps(history.read_days(day, day), states, vertices, config.output).dropna(subset="rate")
-    logger.info("Mapped the rates of %s", day)
-    return {f"{metric}_map": _log_row(painted.where(F.col("metric") == metric), day) for metric in RATE_COLUMNS}
+    painted = publish_maps(history.read_days(day, day), states, vertices, config.output, config.disease).vertices
+    return {
+        f"{metric}_map": _summary(painted.where(F.col("metric") == metric), day, F.count("rate"), F.max("rate"))
+        for metric in RATE_COLUMNS
+    }
 
 
-def _log_row(rows: DataFrame, latest_date: date | None) -> DataFrame:
+def _summary(rows: DataFrame, latest_date: date | None, n_rows: Column, top_rate: Column) -> DataFrame:
     return rows.agg(
         F.lit(latest_date).cast("date").alias("latest_date"),
-        F.count("*").alias("n_rows"),
-        F.max("rate").alias("top_rate"),
+        n_rows.cast("bigint").alias("n_rows"),
+        top_rate.cast("double").alias("top_rate"),
     )

@@ -1,17 +1,21 @@
 """Jobs on the publisher's files as raw text: checking their lines and headers, and loading them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.csv_text import without_byte_order_mark
-from tallyframe.operators.feeds import FEED_NAMES, STATE, WORLD, Feed, dated
+from tallyframe.operators.feeds import FEED_NAMES, STATE, WORLD, Feed, dated, report_days
+from tallyframe.operators.panel import Panel, WideLayout
 from tallyframe.operators.relational import stack
-from tallyframe.parallel import side_by_side
+from tallyframe.parallel import side_by_side, spread_small_scan
 from tallyframe.plans.loads import history_in
 from tallyframe.schemas import TEXT, WHOLE, schema
 from tallyframe.sources.csv_lines import RawCsv
 from tallyframe.sources.data_sets import publish, write_data_set
 from tallyframe.sources.partitioned_table import PartitionedTable
+from tallyframe.sources.remote import readable_path
 from tallyframe.sources.tables import METRICS
 from tallyframe.workspace import new_folder
 
@@ -20,19 +24,27 @@ def parse_day_files(raw: RawCsv, feed: Feed, output: str) -> DataFrame:
     """The typed rows of a feed's raw day files. Rejected lines are stored by day in `quarantine/<feed>`."""
     accepted, rejected = raw.of_feed(feed.name).day_files().parse(feed.file_columns)
     set_aside = dated(rejected)
-    PartitionedTable(rejected.sparkSession, f"{output}/quarantine/{feed.name}", set_aside.schema).replace(set_aside)
+    quarantine = PartitionedTable(rejected.sparkSession, f"{output}/quarantine/{feed.name}", set_aside.schema)
+    quarantine.replace_exactly(set_aside, _file_days(raw, feed))
     return accepted.select("file_name", *feed.file_columns.names)
 
 
 def load_day_files(raw: RawCsv, feed: Feed, output: str | None = None) -> DataFrame:
-    """Load a feed's raw day files into its history in `output`, each replacing its day, and return that history."""
+    """Load a feed's raw day files into its history in `output`, each replacing its day, and return that history.
+
+    A day whose file no longer has an acceptable line is left without rows.
+    """
     spark = raw.lines.sparkSession
     output = output or new_folder(spark, "histories")
     history = history_in(spark, output, feed)
-    history.replace(feed.to_history(parse_day_files(raw, feed, output)))
+    history.replace_exactly(feed.to_history(parse_day_files(raw, feed, output)), _file_days(raw, feed))
     return history.read()
 
 
+def _file_days(raw: RawCsv, feed: Feed) -> list[str]:
+    return [str(day) for day in report_days(raw.of_feed(feed.name).files.dropna(subset="header_line"))]
+
+
 def load_state_from_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the raw state day files, whose headers change from day to day, into a state history."""
     return load_day_files(RawCsv.from_tables(spark, tables), STATE, output)
@@ -43,6 +55,20 @@ def load_world_from_csv(spark: SparkSession, tables: str, output: str | None = N
     return load_day_files(RawCsv.from_tables(spark, tables), WORLD, output)
 
 
+def read_wide_files(
+    spark: SparkSession, sources: Mapping[str, str], layout: WideLayout, output: str
+) -> dict[str, Panel]:
+    """Each metric's places from the path or URL of its wide CSV file. Rejected lines go to `quarantine` in `output`."""
+
+    def parse(metric: str) -> Panel:
+        path = readable_path(spark, sources[metric], f"{output}/landing", metric)
+        panel, rejected = RawCsv.from_paths(spark, [path], metric).parse_places(layout)
+        write_data_set(rejected, output, f"quarantine/{metric}")
+        return panel.transform(spread_small_scan)
+
+    return dict(zip(sources, side_by_side(spark, parse, list(sources))))
+
+
 def scan_wide_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The raw wide files as a typed long panel. Rejected lines are written to `quarantine/<metric>` in `output`."""
     output = output or new_folder(spark, "scan")

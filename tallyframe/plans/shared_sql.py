@@ -164,7 +164,7 @@ lines AS (
 fields AS (
     SELECT line_id, feed, file_name, place, name,
            nullif(CASE WHEN raw LIKE '"%"' THEN replace(raw[2:-2], '""', '"') ELSE raw END, '') AS field,
-           CASE WHEN regexp_full_match(field, '-?\d+(\.0)?') THEN split_part(field, '.', 1)::BIGINT END AS whole,
+           CASE WHEN regexp_full_match(field, '-?\d+(\.0)?') THEN try(split_part(field, '.', 1)::BIGINT) END AS whole,
            field IS NOT NULL AND whole IS NULL AS not_whole,
            try_strptime(name, '%m/%d/%y')::DATE AS date
     FROM (

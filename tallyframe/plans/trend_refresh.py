@@ -32,7 +32,7 @@ def incremental_trend_refresh(
     days = list(day_columns(wide.columns))
     old_days = [day for day in days if day <= stored_until]
     table = PartitionedTable(spark, f"{output or new_folder(spark, 'report')}/county_trends", COUNTY_TRENDS, "week")
-    table.seed(_county_trends(wide, old_days))
+    table.seed(lambda: _county_trends(wide, old_days))
     table.recover()
 
     charted = [day for day in old_days if day > CHART_CUTOFF]

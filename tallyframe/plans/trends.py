@@ -8,20 +8,18 @@ from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.functions.labels import DAILY_LABELS, chart_labels
-from tallyframe.operators.hierarchy import daily_series, increment_totals
-from tallyframe.operators.panel import Panel
-from tallyframe.operators.relational import stack
+from tallyframe.operators.hierarchy import JURISDICTION, charted_series, increment_totals
+from tallyframe.operators.panel import Panel, WideLayout
+from tallyframe.operators.relational import join_null_safe
 from tallyframe.operators.smoothing import trend_rows
-from tallyframe.parallel import side_by_side, spread_small_scan
 from tallyframe.plans.defaults import CHART_CUTOFF, RUN_TIME
-from tallyframe.schemas import WIDE_NAMES
-from tallyframe.sources.csv_lines import RawCsv
-from tallyframe.sources.data_sets import publish, write_data_set
-from tallyframe.sources.remote import readable_path
-from tallyframe.sources.report_tree import by_folder, publish_tree
-from tallyframe.sources.tables import METRICS, read_panels
+from tallyframe.plans.raw_files import read_wide_files
+from tallyframe.sources.data_sets import publish
+from tallyframe.sources.report_tree import by_folder, publish_tree, stored_location, tree_location
+from tallyframe.sources.tables import read_panels
 from tallyframe.workspace import new_folder
 
 
@@ -47,27 +45,43 @@ def run_trend_job(
     output: str,
     run_time: datetime = RUN_TIME,
     cutoff: date = CHART_CUTOFF,
+    layout: WideLayout = WideLayout(),
 ) -> DataFrame:
     """The whole daily report from the two wide CSV files, given as paths or URLs; returns the written series.
 
     `output` receives the tree `daily_trends`, its `index` of chart labels, and unreadable lines in `quarantine`.
     """
-    sources = {"cases": cases_csv, "deaths": deaths_csv}
+    totals = read_wide_files(spark, {"cases": cases_csv, "deaths": deaths_csv}, layout, output)
+    _publish_index(_daily_chart_index(totals, run_time), output)
+    return publish_tree(_filed_trends(totals, cutoff), output, "daily_trends")
 
-    def parse(metric: str) -> Panel:
-        path = readable_path(spark, sources[metric], f"{output}/landing", metric)
-        panel, rejected = RawCsv.from_paths(spark, [path], metric).parse_wide(WIDE_NAMES)
-        write_data_set(rejected, output, f"quarantine/{metric}")
-        return panel.transform(spread_small_scan)
 
-    totals = dict(zip(METRICS, side_by_side(spark, parse, METRICS)))
-    write_data_set(_daily_chart_index(totals, run_time), output, "index")
-    return publish_tree(_filed_trends(totals, cutoff), output, "daily_trends")
+def chart_data_index(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    cutoff: date = CHART_CUTOFF,
+) -> DataFrame:
+    """Write the daily report with its `index`, and check that every chart's `location` there leads to its series.
+
+    A location is a folder within the tree `daily_trends`. `n_points`, `total` and `peak` are the count, sum and maximum
+    of the chart's rows that are really stored in that folder.
+    """
+    output, totals = output or new_folder(spark, "report"), read_panels(spark, tables)
+    tree = publish_tree(_filed_trends(totals, cutoff), output, "daily_trends")
+    index = _publish_index(_daily_chart_index(totals, run_time), output)
+    chart = ["metric", *JURISDICTION]
+    figures = tree.groupBy(*chart, stored_location().alias("location")).agg(
+        F.count("*").alias("n_points"), F.sum("daily_new").alias("total"), F.max("daily_new").alias("peak")
+    )
+    followed = join_null_safe(index.select(*chart, "output_name", "location"), figures, [*chart, "location"], "left")
+    return followed.fillna({"n_points": 0})
 
 
 def daily_trends(spark: SparkSession, tables: str, cutoff: date = CHART_CUTOFF) -> DataFrame:
     """The rows of the daily report, without writing them."""
-    return trend_rows(_charted_series(read_panels(spark, tables), cutoff), "daily_new")
+    return trend_rows(charted_series(read_panels(spark, tables), cutoff), "daily_new")
 
 
 def jurisdiction_summary(
@@ -80,9 +94,10 @@ def jurisdiction_summary(
     """Total, title, caption and file name of every chart of the daily report, written as `index` in `output`.
 
     The total adds up the increments of all days, also those before the chart's cutoff. Captions credit `source`.
+    The written index also has the `location` of each chart's series in the report's tree.
     """
     index = daily_chart_labels(spark, tables, run_time, source)
-    return publish(index, output or new_folder(spark, "report"), "index")
+    return _publish_index(index, output or new_folder(spark, "report")).drop("location")
 
 
 def daily_chart_labels(
@@ -96,9 +111,10 @@ def _daily_chart_index(totals: Mapping[str, Panel], run_time: datetime, source:
     return increment_totals(totals).withColumns(chart_labels(DAILY_LABELS, run_time, source))
 
 
-def _charted_series(totals: Mapping[str, Panel], cutoff: date) -> DataFrame:
-    return stack("metric", {metric: panel.after(cutoff).packed() for metric, panel in daily_series(totals).items()})
+def _publish_index(charts: DataFrame, output: str) -> DataFrame:
+    return publish(charts.withColumn("location", tree_location()), output, "index")
 
 
 def _filed_trends(totals: Mapping[str, Panel], cutoff: date) -> DataFrame:
-    return trend_rows(by_folder(_charted_series(totals, cutoff)), "daily_new")
+    rows = trend_rows(charted_series(totals, cutoff, by_folder(totals["cases"].frame)), "daily_new")
+    return rows.select("metric", *JURISDICTION, "date", "daily_new", "trend", "folder")

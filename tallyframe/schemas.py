@@ -39,7 +39,7 @@ WIDE_PLACE = schema(
     population=WHOLE,
 )
 
-# The only descriptive columns that the trend reports need.
+# The descriptive columns that name a place.
 WIDE_NAMES = schema(province_state=TEXT, admin2=TEXT)
 
 # The columns of one day file of the state feed.
@@ -130,4 +130,5 @@ TABLES = {
     "outline_vertices": OUTLINE_VERTICES,
     "report_files": REPORT_FILES,
     "report_lines": REPORT_LINES,
+    "archive_lines": REPORT_LINES,
 }

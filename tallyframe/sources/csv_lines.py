@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from tallyframe.functions.arrays import date_array, let
 from tallyframe.functions.csv_text import csv_fields, real_number, whole_number, without_byte_order_mark
 from tallyframe.functions.dates import header_date, report_date
-from tallyframe.operators.panel import PLACE_NAMES, Panel
+from tallyframe.operators.panel import PLACE_NAMES, Panel, WideLayout, place_columns
 from tallyframe.parallel import spread_small_scan
 from tallyframe.schemas import HEADER_ALIASES, REAL, TEXT, WHOLE
 from tallyframe.sources.tables import read_table
@@ -100,12 +100,28 @@ class RawCsv:
 
     def parse_wide(self, schema: StructType) -> tuple[Panel, DataFrame]:
         """Like `parse` for files with an open-ended set of day columns, which become each row's series."""
+        panel, rejected = self._parse_series(schema)
+        return panel.transform(lambda rows: rows.withColumnsRenamed(PLACE_NAMES)), rejected
+
+    def parse_places(self, layout: WideLayout) -> tuple[Panel, DataFrame]:
+        """Like `parse_wide`, keeping only `state` and `county` besides the series.
+
+        Raises ValueError if a header is neither descriptive in `layout` nor a date.
+        """
+        headers = self._layouts().select(F.explode("names").alias("name"))
+        described = [name.lower() for name in (*layout.descriptive, *layout.levels)]
+        if stray := headers.where(header_date(F.col("name")).isNull() & ~F.col("name").isin(described)).first():
+            raise ValueError(f"Column {stray.name!r} is neither descriptive nor a date.")
+        panel, rejected = self._parse_series(StructType([StructField(name, TEXT) for name in layout.names]))
+        return panel.transform(lambda rows: rows.select(*place_columns(rows, layout), "series")), rejected
+
+    def _parse_series(self, schema: StructType) -> tuple[Panel, DataFrame]:
         days = sorted(row.date for row in self._layout_days().select("date").distinct().collect())
         day_slots = _indexes(date_array(days), F.transform("whole_names", header_date))
         layouts = self._number_layouts(schema, day_cells=True).withColumn("day_slots", day_slots)
         series = let(F.col("wholes"), lambda wholes: F.transform("day_slots", lambda slot: F.get(wholes, slot)))
         accepted, rejected = self._parse(layouts, schema, series.alias("series"))
-        return Panel(accepted.withColumnsRenamed(PLACE_NAMES), tuple(days)), rejected
+        return Panel(accepted, tuple(days)), rejected
 
     def _headed_files(self) -> DataFrame:
         return self.files.dropna(subset="header_line").withColumn("layout", F.md5("header_line"))

@@ -5,7 +5,7 @@ swapped and others not. Markers in the table's `_journal` folder tell the next r
 must have only one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -49,10 +49,9 @@ class PartitionedTable:
     partition: str = "add_date"
 
     def partitions(self) -> list[str]:
-        """The stored values of the partition column, as text. No data is read."""
+        """The values of the partition column that have rows, as text. No data is read."""
         prefix = f"{self.partition}="
-        names = filesystem.list_names(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in filesystem.folders_with_data(self.spark, self.path, prefix)]
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table does not exist yet."""
@@ -62,13 +61,19 @@ class PartitionedTable:
         """Replace each partition that occurs in `rows`, and leave the others. Repeating this changes nothing."""
         write_partitions(rows.select(*self.schema.names), self.path, self.partition)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Fill a new table with `rows`. A table that was filled before is left as it is."""
+    def replace_exactly(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Like `replace`, but those of `partitions` that `rows` lacks are emptied."""
+        at_stake = set(partitions) & set(self.partitions())
+        self.replace(rows)
+        self._empty_absent(at_stake, rows)
+
+    def seed(self, rows: Callable[[], DataFrame]) -> None:
+        """Fill a new table with `rows()`. A table that was filled before is left as it is, even if emptied since."""
         journal = self.journal("seeds")
         interrupted = journal.interrupted()
-        if interrupted or not self.partitions():
+        if interrupted or not any("=" in name for name in filesystem.list_names(self.spark, self.path)):
             with journal.recording("seed"):
-                self.replace(rows)
+                self.replace(rows())
         for entry in interrupted:
             journal.close(entry)
 
@@ -100,9 +105,7 @@ class PartitionedTable:
             rows.select(*self.schema.names).write.parquet(self._staged_path(stage))
             with self.journal("rewrites").recording(stage):
                 self.replace(self._staged(stage))
-            if may_vanish:
-                for value in set(may_vanish) - self._partitions_in(self._staged(stage)):
-                    self._empty(value)
+            self._empty_absent(may_vanish, self._staged(stage))
 
     def recover(self) -> None:
         """Finish any rewrite that was interrupted. Call this before making new rows from the stored ones."""
@@ -121,9 +124,12 @@ class PartitionedTable:
     def _staged(self, stage: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._staged_path(stage))
 
-    def _empty(self, value: str) -> None:
-        nothing = self.spark.createDataFrame([], self.schema).drop(self.partition)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={value}")
+    def _empty_absent(self, partitions: Collection[str], rows: DataFrame) -> None:
+        # A partitioned write of no rows leaves no data file, which is how `partitions` knows an emptied one.
+        for value in set(partitions) - self._partitions_in(rows) if partitions else ():
+            nothing = self.spark.createDataFrame([], self.schema).write.partitionBy(self.partition)
+            folder = f"{self.path}/{self.partition}={value}"
+            nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
     def _partitions_in(self, rows: DataFrame) -> set[str]:
         values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))

@@ -7,36 +7,60 @@
     level=county/folder=<state>/
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.labels import NATION, folder_name
+from tallyframe.operators.hierarchy import Gather
 from tallyframe.parallel import shuffle_partitions
-from tallyframe.session import preferring
 from tallyframe.sources.data_sets import publish
 
+SERIES_PER_FILE = 2_000
+
 _TREE_PATH = ("level", "folder")
+# Only the largest folders are split, which bounds what is broadcast to a few megabytes.
+_MOST_SPLIT_FOLDERS = 50_000
+# Folders differ widely in size. With a few tasks for every core, the cores still finish together.
+_TASKS_PER_PARTITION = 3
+
+
+def tree_location() -> Column:
+    """The relative path of the folder that holds a jurisdiction's rows."""
+    return F.format_string("level=%s/folder=%s", "level", _folder())
 
-# Packed series grow many times over on their way into files, so a large folder is split at a smaller size than usual.
-_PACKED_ROWS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
 
-# A partition that is split writes each of its folders several times, so few folders should share one.
-_LEAST_TREE_PARTITIONS = 200
+def stored_location() -> Column:
+    """The relative path of the folder that a row of a written tree is read from."""
+    return F.regexp_extract("_metadata.file_path", r"(level=[^/]+/folder=[^/]+)/[^/]+$", 1)
 
 
-def by_folder(jurisdictions: DataFrame) -> DataFrame:
-    """Add each row's `folder` and bring the rows of a folder together, spreading a large one over many tasks.
+def by_folder(places: DataFrame, series_per_file: int = SERIES_PER_FILE) -> Gather:
+    """A shuffle that adds each jurisdiction's `folder`, and gives a task a whole folder or one `part` of a large one.
 
-    Apply this while series are still packed, and unpack them afterwards: far fewer bytes are shuffled.
+    `places` tells how large the folders are. Shuffle series while they are still packed: that moves far fewer bytes.
     """
-    parent = F.when(F.col("level") == "county", folder_name(F.col("state"))).otherwise(NATION)
-    partitions = max(shuffle_partitions(jurisdictions.sparkSession), _LEAST_TREE_PARTITIONS)
-    return jurisdictions.withColumn("folder", parent).hint("rebalance", partitions, *_TREE_PATH)
+    states = places.where(F.col("state").isNotNull()).groupBy("state").count()
+    shares = F.create_map(folder_name(F.col("state")), F.col("count"), F.lit(NATION), F.lit(1))
+    sizes = states.select(F.explode(shares).alias("folder", "n")).groupBy("folder").agg(F.sum("n").alias("n"))
+    large = sizes.where(F.col("n") > series_per_file).orderBy(F.desc("n"), "folder").limit(_MOST_SPLIT_FOLDERS)
+    part = F.zeroifnull(F.pmod(F.xxhash64("state", "county"), F.ceil(F.col("n") / series_per_file)))
+
+    def gather(jurisdictions: DataFrame) -> DataFrame:
+        filed = jurisdictions.withColumn("folder", _folder()).join(F.broadcast(large), "folder", "left")
+        tasks = _TASKS_PER_PARTITION * shuffle_partitions(places.sparkSession)
+        return filed.withColumn("part", part).drop("n").repartition(tasks, *_TREE_PATH, "part")
+
+    return gather
 
 
 def publish_tree(rows: DataFrame, output: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Write rows that have `level` and `state` as a folder tree, and return them as read back."""
-    is_filed = "folder" in rows.columns
-    filed = rows if is_filed else by_folder(rows)
-    with preferring(rows.sparkSession, _PACKED_ROWS if is_filed else {}):
-        return publish(filed, output, name, *_TREE_PATH, file_format=file_format).drop("folder")
+    """Write rows that have `level` and `state` as a folder tree, and return them as read back.
+
+    Rows that went through `by_folder` are not shuffled again.
+    """
+    filed = rows if "folder" in rows.columns else rows.withColumn("folder", _folder()).hint("rebalance", *_TREE_PATH)
+    return publish(filed.drop("part"), output, name, *_TREE_PATH, file_format=file_format).drop("folder")
+
+
+def _folder() -> Column:
+    return F.when(F.col("level") == "county", folder_name(F.col("state"))).otherwise(NATION)

@@ -35,12 +35,13 @@ def add_file(tables: Path, name: str, rows: pa.Table | Sequence[dict]) -> str:
     return str(tables)
 
 
-def add_wide(tables: Path, metric: str, days: Sequence[date], places: Sequence[tuple]) -> str:
-    """Write a wide table from (state, county, totals) tuples, with uids counted from 1."""
+def add_wide(tables: Path, metric: str, days: Sequence[date], places: Sequence[tuple], **described: Sequence) -> str:
+    """Write a wide table from (state, county, totals) tuples and any further columns, with uids counted from 1."""
     names = [day_column(day) for day in days]
     columns = pa.schema([*to_arrow_schema(WIDE_PLACE), *(pa.field(name, pa.int64()) for name in names)])
     rows = [
         {"uid": uid, "province_state": state, "admin2": county, **dict(zip(names, totals, strict=True))}
+        | {name: column[uid - 1] for name, column in described.items()}
         for uid, (state, county, totals) in enumerate(places, 1)
     ]
     return add_file(tables, f"{metric}_wide", pa.Table.from_pylist(rows, columns))

@@ -35,6 +35,28 @@ def test_catch_up_loads_both_feeds(run, tmp_path):
     assert values(added) == [("state", january(2), 2), ("world", january(2), 1)]
 
 
+def test_the_cumulative_report_takes_other_descriptive_columns_and_levels(run, spark, tmp_path):
+    days = ",".join(f"1/{day}/21" for day in range(1, 13))
+    # Made up for the test, with one line whose counts are no numbers.
+    lines = [f"Code,Kreis,Land,{days}", f"x,K,L,{','.join(map(str, range(100, 1300, 100)))}", "y,M,L" + ",?" * 12]
+    (tmp_path / "cases.csv").write_text("\n".join(lines))
+    (tmp_path / "deaths.csv").write_text(f"Land,Kreis,{days}\nL,Elsewhere{',2' * 12}")
+    files = ["--cases", (tmp_path / "cases.csv").as_uri(), "--deaths", tmp_path / "deaths.csv", "--output", tmp_path]
+    with pytest.raises(ValueError, match="'code' is neither"):
+        run("cumulative", *files, "--levels", "Land", "Kreis")
+    report = run("cumulative", *files, "--levels", "Land", "Kreis", "--descriptive", "Code")
+
+    assert values(report.where("date = '2021-01-02'").drop("date")) == [
+        ("county", "L", "K", 200, 100, None, None),
+        ("nation", None, None, 200, 100, 2, 0),
+        ("state", "L", None, 200, 100, 2, 0),
+    ]
+    chart = spark.read.parquet(f"{tmp_path}/cumulative_index").where("output_name = 'L/KConfirmed.png'").first()
+    assert (chart.subtitle, chart.caption.splitlines()[0]) == ("with smoothed trend line", "Cumulative: 1,200 cases")
+    assert values(spark.read.parquet(f"{tmp_path}/spline_trends/{chart.location}"), "fit") == pytest.approx([100] * 80)
+    assert values(spark.read.parquet(f"{tmp_path}/quarantine/cases"), "reason") == ["bad_count"]
+
+
 def test_the_job_list_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])

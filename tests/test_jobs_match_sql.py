@@ -56,11 +56,12 @@ def test_jobs_that_count_calendar_days_allow_for_missing_columns(spark, gappy_ta
     assert_same_rows(job(spark, gappy_tables), run_sql(gappy_tables, _statement(job)))
 
 
-def test_only_fitted_and_approximate_jobs_lack_sql():
+def test_only_jobs_with_fitted_approximate_or_freely_spelled_results_lack_sql():
     assert {name for name, job in table_jobs().items() if not _statement(job)} == {
         "approx_increment_quantiles",
         "approx_rate_legend_breaks",
         "approx_reporting_places",
+        "chart_data_index",
         "cluster_county_curves",
         "decompose_waves",
         "forecast_new_cases",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.feeds import WORLD, country_totals
 from tallyframe.plans import loads, revisions
-from tallyframe.plans.nightly import nightly_load_and_map
+from tallyframe.plans.nightly import nightly_load_and_map, read_run_log
 from tallyframe.schemas import WORLD_REPORTS
 from tests.builders import add_file, data_files, january, ring_rows, square, state_report, values, world_report
 from tests.crashes import crash_in_write
@@ -168,7 +168,25 @@ def test_a_stopped_nightly_run_is_finished_by_the_next(spark, state_tables, tmp_
         ("state_history", january(4), 2, None),
     ]
     assert days_of(spark.read.parquet(f"{output}/state_history")) == [1, 2, 2, 4, 4]
-    assert values(spark.read.parquet(f"{output}/run_log"), "as_of") == [january(5)] * 4
+    log = read_run_log(spark, output)
+    assert values(log, "run_number", "step", "status", "rows_added", "mark_after", "as_of") == [
+        (1, "maps", "failed", None, None, january(2)),
+        (1, "state_load", "ok", 2, january(2), january(2)),
+        (1, "world_load", "ok", 1, january(2), january(2)),
+        (2, "maps", "ok", None, None, january(5)),
+        (2, "state_load", "ok", 2, january(4), january(5)),
+        (2, "world_load", "ok", 1, january(3), january(5)),
+    ]
+    assert "outline_vertices" in values(log, "error")[-1]
+
+
+def test_a_last_day_that_was_emptied_is_loaded_again(spark, tmp_path, output):
+    add_file(tmp_path, "country_history", [stored_country(1, "A"), stored_country(2, "A")])
+    tables = add_file(tmp_path, "world_reports", [world_report(2, None)])
+    assert values(revisions.restate_country_history(spark, tables, output), "action") == ["delete"]
+    assert loads.history_in(spark, output, WORLD).last_day() == january(1)
+    add_file(tmp_path, "world_reports", [world_report(2, "B")])
+    assert values(loads.load_world_daily(spark, tables, output), "country") == ["A", "B"]
 
 
 def test_the_first_nightly_run_starts_from_empty_histories(spark, tmp_path):

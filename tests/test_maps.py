@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.operators.ordering import exact_median, with_ranks
 from tallyframe.plans.map_steps import states_by_rate
-from tallyframe.plans.maps import latest_state_rates, rate_map_data
+from tallyframe.plans.maps import incidence_map_tiles, latest_state_rates, rate_map_data, rate_map_labels
 from tallyframe.session import preferring
-from tests.builders import add_file, january, ring_rows, square, values
+from tests.builders import add_file, add_wide, days_from, january, ring_rows, square, values
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -25,6 +26,34 @@ def tables(tmp_path_factory):
     return add_file(folder, "outline_vertices", ring_rows(outlines))
 
 
+def test_a_legend_spans_only_the_outlined_states_of_the_latest_day(spark, tables):
+    labels = rate_map_labels(spark, tables, disease="Flu")
+    assert values(labels, "title", "subtitle", "legend_title", "output_name") == [
+        ("US Flu Incidence Rate", "cases per 100k population", "Case Rate", "USIncidenceRate.png"),
+        ("US Flu Mortality Rate", "deaths per 100 cases", "Mortality Rate", "USMortalityRate.png"),
+    ]
+    assert values(labels, "metric", "map_date", "n_regions", "n_rated", "legend_low", "legend_high") == [
+        ("incidence", january(2), 3, 2, 100.0, 200.0),
+        ("mortality", january(2), 3, 2, 1.0, 4.0),
+    ]
+
+
+def test_tiles_split_as_the_zoom_grows_and_have_no_rate_without_people(spark, tmp_path):
+    days = days_from(january(2), 3)
+    places = [(None, None, totals) for totals in ([1, 3, 2], [0, None, 9], [0, 5, 5], [0, 7, 7])]
+    add_wide(tmp_path, "cases", days, places, long_=[-0.1, -0.9, 0.0, 181.0], lat=[0.0, 0.3, 0.0, 1.0])
+    tables = add_wide(tmp_path, "deaths", days, places[:1], population=[1_000])
+    weeks = incidence_map_tiles(spark, tables, finest_zoom=2).withColumn("week_start", F.day("week_start"))
+    assert values(weeks) == [
+        (0, -1, 0, 4, 2, 1_000, -1, -100.0),
+        (0, -1, 0, 28, 2, 1_000, 2, 200.0),
+        (2, -4, 1, 4, 1, 0, 0, None),
+        (2, -4, 1, 28, 1, 0, 0, None),
+        (2, -1, 0, 4, 1, 1_000, -1, -100.0),
+        (2, -1, 0, 28, 1, 1_000, 2, 200.0),
+    ]
+
+
 def test_latest_rates_are_ranked_in_each_metric(spark, tables):
     ranked = values(latest_state_rates(spark, tables), "region", "incident_rank", "mortality_rank")
     assert ranked == [("alpha", 1, 3), ("beta", 2, 1), ("gamma", 3, 2)]

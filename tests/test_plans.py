@@ -1,7 +1,10 @@
 """Properties of the physical plans that small data would never show to be wrong."""
 
 import re
+from contextlib import ExitStack
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -9,7 +12,7 @@ from tallyframe.operators.feeds import between_days, state_snapshots
 from tallyframe.plans import cumulative, indicators, panels, trends, wide_quality, wide_steps
 from tallyframe.session import preferring
 from tallyframe.sources.tables import read_table
-from tallyframe.workspace import new_folder
+from tallyframe.workspace import materialize, new_folder, stored
 from tests.builders import january
 from tests.compare import physical_plan
 
@@ -53,6 +56,15 @@ def test_the_daily_report_needs_neither_python_nor_a_window(plan_of):
     assert not re.search("Python|Arrow|Window", plan_of(trends.daily_trends))
 
 
+@pytest.mark.parametrize("module", [trends, cumulative])
+def test_series_reach_their_report_tree_in_two_shuffles_without_a_join_of_the_metrics(plan_of, monkeypatch, module):
+    monkeypatch.setattr(module, "publish_tree", lambda rows, *where: rows)
+    plan = plan_of(trends.daily_trend_report if module is trends else cumulative.cumulative_trend_report)
+    of_series = plan.partition("BroadcastExchange")[0]
+    assert of_series.count("Exchange") == of_series.count("FileScan") == 2
+    assert "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("job", [wide_steps.joined_totals, indicators.case_death_lag])
 def test_packed_series_are_not_broadcast(plan_of, job):
     assert "Broadcast" not in plan_of(job)
@@ -87,3 +99,26 @@ def test_preferred_settings_yield_to_the_session_and_do_not_outlast_their_block(
     with preferring(spark, {own: "3", unset: "5"}):
         assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "5")
     assert spark.conf.get(unset, None) is None
+
+
+def test_a_preferred_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.files.openCostInBytes"
+    with ExitStack() as first:
+        first.enter_context(preferring(spark, {name: "5"}))
+        with preferring(spark, {name: "5"}):
+            first.close()
+            assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name, None) is None
+
+
+def test_a_stored_function_leaves_only_its_result_and_spares_its_input(spark):
+    folders = []
+
+    def step(rows):
+        copy = materialize(rows)
+        folders.append(Path(urlsplit(copy.inputFiles()[0]).path).parent)
+        return copy
+
+    result = stored(lambda rows: step(stored(step)(step(rows))))(step(spark.range(3)))
+    assert [folder.exists() for folder in folders] == [True, False, False, True]
+    assert result.count() == 3

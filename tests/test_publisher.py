@@ -9,13 +9,14 @@ from pyarrow.fs import LocalFileSystem
 
 from tallyframe.operators.feeds import STATE, WORLD
 from tallyframe.plans.feed_quality import validate_world_reports
+from tallyframe.plans.nightly import NightlyConfig, control_totals, read_run_log, run_nightly
 from tallyframe.plans.publisher import catch_up_from_publisher, fetch_reports, read_day_files
-from tallyframe.plans.raw_files import quarantine_bad_lines
+from tallyframe.plans.raw_files import load_state_from_csv, load_world_from_csv, quarantine_bad_lines
 from tallyframe.session import preferring
 from tallyframe.sources import remote
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming.day_files import stream_day_files
-from tests.builders import january, values
+from tests.builders import add_file, data_files, january, ring_rows, square, values
 
 FILES = {
     "world/01-01-2021.csv": "Country_Region,Confirmed,Deaths\nIsle d'Or,1,0\nIsle d'Or,2.0,1\n",
@@ -116,6 +117,58 @@ def test_the_file_stream_takes_late_files_and_loads_none_twice(spark, site, tmp_
     assert stream() == stream() == [(january(1), 3), (january(2), 5), (january(3), 7)]
 
 
+@pytest.mark.parametrize(("feed", "load"), [("state", load_state_from_csv), ("world", load_world_from_csv)])
+def test_a_rerun_clears_the_quarantine_of_a_mended_file_and_the_day_of_a_spoilt_one(spark, tmp_path, feed, load):
+    def run(edition, lines):
+        header = {"feed": feed, "header_line": "Confirmed,Country_Region"}
+        files = [{"file_id": day, "file_name": f"01-0{day}-2021.csv", **header} for day in lines]
+        add_file(tmp_path / edition, "report_files", files)
+        rows = [{"line_id": day, "file_id": day, "line_text": text} for day, text in lines.items()]
+        return values(load(spark, add_file(tmp_path / edition, "report_lines", rows), f"{tmp_path}/out"), "confirmed")
+
+    assert run("first", {1: "1,US", 2: "pending,US", 3: "3.0,US"}) == [1, 3]
+    assert run("second", {2: "2,US", 3: "3.5,US"}) == [1, 2]
+    assert {path.parent.name for path in data_files(tmp_path / "out" / "quarantine")} == {"add_date=2021-01-03"}
+
+
+def test_the_nightly_run_takes_a_url_and_a_history_name_per_feed_and_logs_a_failure(spark, site, tmp_path):
+    (tmp_path / "us_01-02-2021.csv").write_text("Country_Region,FIPS,Incident_Rate,Confirmed\nUS,1,2.5,9\n")
+    (unreadable := site / "world" / "01-02-2021.csv").mkdir()
+    for name in ("state_history", "country_history"):
+        add_file(tmp_path, name, [{"add_date": january(1)}])
+    add_file(tmp_path, "state_dim", [{"name": "Alpha", "fips": 1}])
+    add_file(tmp_path, "outline_vertices", ring_rows([("alpha", square(0, 0))]))
+    (tmp_path / "nightly.toml").write_text(
+        f"""tables = "{tmp_path}"
+        output = "{tmp_path}/out"
+        feeds.state = {{ url_pattern = "{tmp_path.as_uri()}/us_{{file_name}}", history = "us_daily" }}
+        feeds.world = {{ url_pattern = "{site.as_uri()}/world/{{file_name}}", history = "world_daily" }}"""
+    )
+    config = NightlyConfig.from_file(f"{tmp_path}/nightly.toml", today=january(3))
+    with pytest.raises(Exception, match="Is a directory"):
+        run_nightly(spark, config)
+    unreadable.rmdir()
+    run_nightly(spark, config)
+
+    assert values(read_run_log(spark, config.output), "run_number", "step", "status", "rows_added", "mark_before") == [
+        (1, "maps", "skipped", None, None),
+        (1, "state_load", "ok", 1, january(1)),
+        (1, "world_load", "failed", 0, january(1)),
+        (2, "maps", "ok", None, None),
+        (2, "state_load", "ok", 0, january(2)),
+        (2, "world_load", "ok", 1, january(1)),
+    ]
+    assert {path.parts[-2] for path in tmp_path.glob("out/*/add_date=*")} == {"us_daily", "world_daily"}
+    assert values(control_totals(spark, config)) == [
+        ("country_history", january(1), None, 1, 0, None),
+        ("country_history", january(3), None, 1, 7, None),
+        ("incidence", january(2), "alpha", None, None, 2.5),
+        ("mortality", january(2), "alpha", None, None, 0.0),
+        ("state_history", january(1), None, 1, 0, None),
+        ("state_history", january(2), None, 1, 9, None),
+    ]
+
+
 def test_every_checked_line_lands_in_exactly_one_place(spark, sample_tables, tmp_path):
     bad = values(quarantine_bad_lines(spark, sample_tables, str(tmp_path)), "line_id")
     good = values(spark.read.parquet(f"{tmp_path}/lines/verdict=accepted"), "line_id")

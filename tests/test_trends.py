@@ -5,10 +5,13 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from tallyframe.operators.hierarchy import roll_up, roll_up_series
+from tallyframe.operators.panel import Panel, WideLayout
 from tallyframe.plans import cumulative, panels, trend_refresh, trends, wide_steps
 from tallyframe.plans.trends_sql import DAILY_TREND_REPORT
 from tallyframe.session import preferring
 from tallyframe.sources import remote
+from tallyframe.sources.report_tree import by_folder
 from tests.builders import add_wide, data_files, days_from, values
 from tests.compare import assert_same_rows, run_sql
 
@@ -170,3 +173,38 @@ def test_exported_files_hold_the_panel_in_name_order(spark, odd_tables, tmp_path
     positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 1
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_the_index_leads_from_every_chart_to_its_series_whatever_the_names(spark, tmp_path):
+    states = ["a/b", "A/B", "..", "é" * 1_500]
+    add_wide(tmp_path, "cases", DAYS, [(state, "../x", [0, 1, 2 + n, 1]) for n, state in enumerate(states)])
+    folder = add_wide(tmp_path, "deaths", DAYS, [("a/b", "../x", [0, 0, 1, 3]), ("Unlisted", "y", [0, 0, 0, 4])])
+    index = trends.chart_data_index(spark, folder, f"{tmp_path}/out")
+    counties = index.where("level = 'county'").orderBy("metric", "peak").collect()
+    assert [(chart.output_name, chart.n_points, chart.total, chart.peak) for chart in counties] == [
+        *((f"{state}/../xConfirmed.png", 2, 0, 1 + n) for n, state in enumerate(states)),
+        ("a/b/../xDeaths.png", 2, 3, 2),
+    ]
+    for chart in counties:
+        assert set(pq.read_table(f"{tmp_path}/out/daily_trends/{chart.location}")["state"].to_pylist()) == {chart.state}
+    assert values(index.where("level = 'nation'"), "metric", "total") == [("cases", 0), ("deaths", 7)]
+    assert values(spark.read.parquet(f"{tmp_path}/out/index"), "location") == values(index, "location")
+
+
+def test_only_large_folders_are_split_over_several_tasks(spark):
+    places = spark.range(300).selectExpr("string(greatest(id, 199)) AS state", "string(id) AS county")
+    parts = by_folder(places, series_per_file=50)(roll_up(places)).select("level", "folder", "part").distinct()
+    sizes = values(parts.groupBy("level", "folder").count(), "count", "level")
+    assert sizes == [(1, "county")] * 100 + [(1, "nation"), (3, "state"), (4, "county")]
+
+
+def test_a_table_with_other_columns_rolls_up_over_any_levels(spark):
+    rows = [("N", "a", "x", 1, 2), ("N", "a", None, 10, 20), ("N", None, "z", 100, 200)]
+    wide = spark.createDataFrame(rows, ["Land", "Bezirk", "Kreis", "1/1/21", "1/2/21"])
+    places = Panel.from_wide(wide, layout=WideLayout(["Bezirk", "Kreis"], levels=["Land"]))
+    assert values(roll_up_series(places, ["state", "bezirk", "kreis"]).frame) == [
+        ("bezirk", "N", "a", None, [11, 22]),
+        ("kreis", "N", "a", "x", [1, 2]),
+        ("nation", None, None, None, [111, 222]),
+        ("state", "N", None, None, [111, 222]),
+    ]
