@@ -12,6 +12,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyframe.llm.tasks import as_binary, bytes_of, computed, items_of, per_worker
 from tallyframe.llm.vocabulary import ByteVocabulary, read_tokenizer
@@ -25,7 +26,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
 
     A special token's string in a text gives its id, and nothing else is added. A null or empty text has no ids.
     """
-    encoder = per_worker(docs.sparkSession, PrefixEncoder, ByteVocabulary(read_tokenizer(tokenizer_file)).definition)
+    encoder = per_worker(docs.sparkSession, PrefixEncoder, _definition(tokenizer_file))
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         return encoder().encode(texts)
@@ -38,19 +39,52 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
 
     Null and unknown ids spell nothing, as does a null list. Bytes that are not UTF-8 become U+FFFD.
     """
-    known = ByteVocabulary(read_tokenizer(tokenizer_file)).token_bytes()
-    unknown = len(known)
-    spellings = per_worker(rows.sparkSession, pa.array, [*known, b""])
+    decoder = per_worker(rows.sparkSession, Decoder, _definition(tokenizer_file))
 
     def decode_lists(lists: pa.Array) -> pa.Array:
+        return decoder().decode(lists)
+
+    return rows.withColumn(text, computed(rows.sparkSession, decode_lists, "string", ids))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """Add `id_bytes`, the ids of `encode` as little-endian unsigned 32-bit integers, and `decoded`, what they spell.
+
+    Calling `encode` and then `decode` gives the same, but needs a second Python process for every task.
+    """
+    encoder = per_worker(docs.sparkSession, PrefixEncoder, definition := _definition(tokenizer_file))
+    decoder = per_worker(docs.sparkSession, Decoder, definition)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids, bounds = items_of(lists := encoder().encode(texts))
+        fields = [as_binary(ids.to_numpy().astype("<u4"), bounds), decoder().decode(lists)]
+        return pa.StructArray.from_arrays(fields, ["id_bytes", "decoded"])
+
+    both = computed(docs.sparkSession, there_and_back, "id_bytes binary, decoded string", text)
+    fields = {name: F.col("decoded")[name] for name in ("id_bytes", "decoded")}
+    return docs.withColumn("decoded", both).withColumns(fields)
+
+
+def _definition(tokenizer_file: str) -> str:
+    """The tokenizer's file, refused here and not in a task if it is of another kind."""
+    return ByteVocabulary(read_tokenizer(tokenizer_file)).definition
+
+
+class Decoder:
+    """Decodes batches of id lists inside a task."""
+
+    def __init__(self, definition: str):
+        self._spellings = pa.array([*ByteVocabulary(definition).token_bytes(), b""])
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list."""
         tokens, bounds = items_of(lists)
-        numbers = tokens.fill_null(unknown).to_numpy()
-        data, ends = bytes_of(spellings().take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers)))
+        unknown = len(self._spellings) - 1
+        ids = tokens.fill_null(unknown).to_numpy()
+        data, ends = bytes_of(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         spelled = as_binary(data, ends[bounds]).to_pylist()
         return pa.array([value.decode(errors="replace") for value in spelled], pa.string())
 
-    return rows.withColumn(text, computed(rows.sparkSession, decode_lists, "string", ids))
-
 
 class PrefixEncoder:
     """Encodes batches of texts inside a task."""

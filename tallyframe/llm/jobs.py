@@ -1,8 +1,7 @@
 """Each corpus operator applied to a folder of tables, with digests in place of bulky results."""
 
-import hashlib
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -48,7 +47,7 @@ def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables: str, tokenizer_file: str = WORD_TOKENIZER) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens, with the CRC-32 of its ids."""
     pieces = pack(_texts(spark, tables), tokenizer_file, SEPARATOR_ID)
-    crc = _id_digest(zlib.crc32, pa.int64(), "bigint").alias("ids_crc32")
+    crc = F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset", "curve_key")
 
 
@@ -95,11 +94,10 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, tables: str, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
     """Encode and decode every document: its number of tokens, and the SHA-256 of its ids and of the decoded text."""
-    decoded = bpe.decode(bpe.encode(_texts(spark, tables), tokenizer_file), tokenizer_file)
-    return decoded.select(
+    return bpe.encode_and_decode(_texts(spark, tables), tokenizer_file).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _id_digest(lambda data: hashlib.sha256(data).hexdigest(), pa.string(), "string").alias("ids_sha256"),
+        (F.length("id_bytes") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -126,15 +124,11 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def _id_digest(digest: Callable[[bytes], object], arrow_type: pa.DataType, spark_type: str) -> Column:
-    """A digest of `ids` as little-endian unsigned 32-bit integers."""
-
-    def digest_lists(lists: pa.Array) -> pa.Array:
-        ids, bounds = items_of(lists)
-        numbers = ids.to_numpy().astype("<u4")
-        return pa.array([digest(numbers[begin:end].tobytes()) for begin, end in pairwise(bounds)], arrow_type)
-
-    return F.arrow_udf(digest_lists, spark_type)("ids")
+def _checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
+    ids, bounds = items_of(lists)
+    numbers = ids.to_numpy().astype("<u4")
+    return pa.array([zlib.crc32(numbers[begin:end]) for begin, end in pairwise(bounds)], pa.int64())
 
 
 def _span_list(rules: Sequence[Rule]) -> Column:

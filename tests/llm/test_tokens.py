@@ -90,7 +90,7 @@ def test_the_jobs_agree_with_the_library(spark, sample_tables):
         return hashlib.sha256(data).hexdigest()
 
     digests = jobs.encoding_digests(spark, sample_tables)
-    assert physical_plan(digests).count("encode_texts(") == 1
+    assert physical_plan(digests).count("ArrowEvalPython") == 1
     assert values(digests) == [
         (doc, len(ids), digest(struct.pack(f"<{len(ids)}I", *ids)), digest(data)) for doc, data, ids in rows
     ]
