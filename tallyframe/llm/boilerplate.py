@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.joins import look_up, one_row_per_id, split_by_filter
+from tallyframe.llm.joins import one_row_per_id, split_by_filter
+from tallyframe.operators.skew import look_up
 from tallyframe.workspace import materialize
 
 # HTML elements that a browser shows on lines of their own, and those that it does not show.

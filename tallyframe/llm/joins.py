@@ -1,9 +1,8 @@
-"""Joins that keep long texts out of shuffles and large groups out of single tasks."""
+"""Joins by id that keep long texts out of shuffles."""
 
-from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.workspace import materialize
@@ -13,10 +12,6 @@ _BITMAP_BITS = 32_768
 _MAX_BITMAPS = 8_192
 _BITS_PER_KEY = 64
 
-# Only the largest groups are broadcast, so any other holds less than a thousandth of the rows.
-_MAX_HOT_GROUPS = 1_000
-_MIN_HOT_ROWS = 100
-
 
 def unused_name(purpose: str) -> str:
     """A name for a helper column that no table has."""
@@ -63,18 +58,3 @@ def split_by_filter(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataF
     byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
     is_set = F.getbit(byte, bit % 8).eqNullSafe(1)
     return probed.where(is_set).drop(numbered, bitmap), probed.where(~is_set).drop(numbered, bitmap)
-
-
-def look_up(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Left-join narrow, distinct `rows` with the stored table `groups`, which has one row per key.
-
-    Its column `size` says how many rows have that key. The largest groups are broadcast, and their rows are scattered
-    in the join that serves the others.
-    """
-    values = F.struct(*(name for name in groups.columns if name not in keys))
-    largest = groups.where(F.col(size) >= _MIN_HOT_ROWS).orderBy(F.desc(size), *keys).limit(_MAX_HOT_GROUPS)
-    probed = rows.join(F.broadcast(largest.select(*keys, values.alias("hot"))), list(keys), "left")
-    salt = F.when(F.col("hot").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(*rows.columns))
-    others = groups.select(*keys, F.xxhash64(*keys).alias("salt"), values.alias("cold"))
-    joined = probed.withColumn("salt", salt).join(others, [*keys, "salt"], "left")
-    return joined.withColumn("found", F.coalesce("hot", "cold")).select(*rows.columns, "found.*")

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm import setsketch
-from tallyframe.llm.joins import look_up, one_row_per_id, split_by_filter, without
+from tallyframe.llm.joins import one_row_per_id, split_by_filter, without
 from tallyframe.llm.linking import Comparison, spanning_links
 from tallyframe.llm.tasks import as_matrix, computed
 from tallyframe.llm.words import split_words
 from tallyframe.operators.components import connected_components
+from tallyframe.operators.skew import look_up
 from tallyframe.workspace import materialize, stored
 
 _WORD_MULTIPLIER = np.uint64(0xD1342543DE82EF95)

@@ -56,8 +56,8 @@ def estimate_similarity(registers: np.ndarray, size: int, others: np.ndarray, ot
     similarities = _TRIED_SHARES * np.minimum(share / (1 - share), (1 - share) / share)
     if_greater = _chance_to_lead(share - (1 - share) * similarities)
     if_smaller = _chance_to_lead(1 - share - share * similarities)
-    equal = len(registers) - greater - smaller
-    likelihood = greater * np.log(if_greater) + smaller * np.log(if_smaller) + equal * np.log1p(-if_greater - if_smaller)
+    equal, if_equal = len(registers) - greater - smaller, 1 - if_greater - if_smaller
+    likelihood = greater * np.log(if_greater) + smaller * np.log(if_smaller) + equal * np.log(if_equal)
     return similarities[np.arange(len(others)), likelihood.argmax(axis=1)]
 
 

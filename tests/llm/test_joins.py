@@ -1,9 +1,6 @@
 """The joins that all operators share."""
 
-from pyspark.sql import functions as F
-
-from tallyframe.llm.joins import fetch, look_up, one_row_per_id, split_by_filter, without
-from tallyframe.session import preferring
+from tallyframe.llm.joins import fetch, one_row_per_id, split_by_filter, without
 from tests.builders import values
 from tests.llm.corpus import clashes_survive, documents, with_clashes
 
@@ -20,13 +17,3 @@ def test_the_filter_clears_nearly_all_unlisted_rows_and_no_listed_one(spark):
     assert 4_000 <= split_by_filter(rows, listed, "id")[0].count() < 5_000
     assert values(fetch(rows, listed, "id")) == list(range(-20_000, 20_000, 10))
     assert values(without(rows, listed, "id")) == [number for number in range(-20_000, 20_000) if number % 10]
-
-
-def test_a_hot_key_is_spread_over_all_tasks(spark):
-    rows = spark.range(9_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
-    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with preferring(spark, shuffled):
-        joined = look_up(rows, rows.groupBy("key").count(), ["key"], "count")
-        tasks = values(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")), "n")
-        assert values(joined, "count") == [1] * 6_000 + [3_000] * 3_000
-    assert max(tasks) < 1.3 * min(tasks)

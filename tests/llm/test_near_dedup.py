@@ -59,7 +59,7 @@ def test_the_job_matches_its_sql(spark, sample_tables):
 
 def test_groups_that_span_many_tiles_lose_no_link(spark):
     first, second, chain = (random_words(seed, 300) for seed in range(3))
-    texts = [edited(first[:200], seed, 1 + seed % 4) for seed in range(150)]
+    texts = [edited(first[:200], seed, 1 + seed % 7) for seed in range(150)]
     texts += [edited(second[:120], 200 + seed, 2) for seed in range(90)] + [" ".join(second[:120])]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 8)] + [texts[7]] * 120
     expected = brute_force(texts)
