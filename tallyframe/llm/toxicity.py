@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +15,27 @@ from tallyframe.llm.joins import fetch, unused_name
 from tallyframe.llm.tasks import computed, limit_batches, per_worker
 from tallyframe.llm.toxicity_features import FEATURES, FeatureExtractor, lexicon_terms, plain_forms
 from tallyframe.llm.words import split_words
+from tallyframe.operators.relational import union_all
+from tallyframe.parallel import side_by_side
 from tallyframe.workspace import materialize
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
 MAX_LEXICON_TERMS = 20_000
 
+# No leaf may rest on a handful of examples, and each split sees half of the features, so that no one decides alone.
+_BOOSTING = {
+    "maxDepth": 3,
+    "stepSize": 0.3,
+    "maxBins": 256,
+    "minInstancesPerNode": 5,
+    "featureSubsetStrategy": "0.5",
+    "seed": 0,
+}
+
 _FOLDS = 4
 _MIN_TERM_WEIGHT = 0.1
 _MAX_TERM_CHARS = 40
-# With fewer examples of a class in a fold, none can be spared for calibration alone.
-_MIN_FOLD_EXAMPLES = 10
 # How many standard errors a term's share of toxic documents is discounted by.
 _CAUTION = 2.0
 
@@ -74,8 +83,8 @@ def fit_toxicity(
     there is nothing to learn and the model scores everything 0.
 
     The lexicon holds the `max_lexicon_terms` words and stems, in whatever language, that mark toxic documents most
-    surely. Trees and calibration see each example through a lexicon learned without its fold, as they will see new
-    texts, and the calibration has a fold of its own if the sample is large enough.
+    surely. The trees see each example through a lexicon learned without its fold, as they will see new texts, and the
+    calibration likewise through trees grown without it.
     """
     examples = materialize(_examples(docs, labels, max_training_rows, key, text, label))
     sizes = examples.groupBy("fold", "label").count().collect()
@@ -90,11 +99,15 @@ def fit_toxicity(
         examples.where(F.col("fold") == fold).withColumn("features", _features(docs.sparkSession, own, "text"))
         for fold, own in enumerate(held_out)
     )
-    described = materialize(reduce(DataFrame.union, folds).drop("text").repartition(_FOLDS, "fold"))
-    can_spare = bool(counts.min() >= _MIN_FOLD_EXAMPLES)
-    boosting = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.3, maxBins=256, seed=0, predictionCol="")
-    trees = boosting.setRawPredictionCol("").fit(described.where("fold > 0") if can_spare else described)
-    rated = trees.transform(described.where("fold = 0") if can_spare else described)
+    described = materialize(union_all(folds).drop("text").repartition(_FOLDS, "fold"))
+
+    def boosted(left_out: int) -> GBTClassificationModel:
+        boosting = GBTClassifier(maxIter=n_trees, predictionCol="", **_BOOSTING).setRawPredictionCol("")
+        is_only_fold = counts[left_out : left_out + 1].sum() == counts.sum()
+        return boosting.fit(described.where((F.col("fold") != left_out) | bool(is_only_fold)))
+
+    *blind, trees = side_by_side(docs.sparkSession, boosted, range(_FOLDS + 1))
+    rated = union_all(own.transform(described.where(F.col("fold") == fold)) for fold, own in enumerate(blind))
     return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="probability", featureIndex=1).fit(rated))
 
 
@@ -153,7 +166,8 @@ def _documents_per_term(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator
         uses = np.sort(encoded.indices.to_numpy().astype(np.int64)[words.codes] * len(batch) + owners)
         term, owner = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(batch))
         counts = np.bincount(term * len(names) + classes[owner], minlength=len(encoded.dictionary) * len(names))
-        yield pa.record_batch([encoded.dictionary, *counts.reshape(-1, len(names)).T.astype(np.int32)], ["term", *names])
+        columns = counts.reshape(-1, len(names)).T.astype(np.int32)
+        yield pa.record_batch([encoded.dictionary, *columns], ["term", *names])
 
 
 def _least_share(toxic: Column, clean: Column) -> Column:
