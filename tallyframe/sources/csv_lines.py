@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +36,12 @@ class RawCsv:
     """CSV files as two tables, so that a file of any size is spread over many tasks.
 
     `files` has `file_id`, `feed`, `file_name` and `header_line`. `lines` has `line_id`, `file_id` and `line_text`
-    for every line below a header. A record never spans lines.
+    for every line below a header, and for the header itself if `with_headers`. A record never spans lines.
     """
 
     files: DataFrame
     lines: DataFrame
+    with_headers: bool = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: str) -> RawCsv:
@@ -58,23 +59,19 @@ class RawCsv:
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line_text"),
         )
-        # Line ids depend on how the files are split, which can change between two scans, so they are written down.
-        text = materialize(numbered)
-        files = materialize(
-            text.where(F.col("split_start") == 0)
-            .groupBy("file_id", "file_name")
-            .agg(F.min("line_id").alias("line_id"), F.min_by("line_text", "line_id").alias("header_line"))
-        )
-        lines = spread_small_scan(text.select("line_id", "file_id", "line_text"), _SPLITS_PER_CORE)
-        return cls(files.drop("line_id").withColumn("feed", F.lit(feed)), lines.join(files, "line_id", "left_anti"))
+        # Only the headers are written down. The text is read again when it is parsed, which is cheaper than a copy.
+        first_splits = numbered.where(F.col("split_start") == 0).groupBy("file_id", "file_name")
+        files = materialize(first_splits.agg(F.min_by("line_text", "line_id").alias("header_line")))
+        lines = spread_small_scan(numbered.select("line_id", "file_id", "line_text"), _SPLITS_PER_CORE)
+        return cls(files.withColumn("feed", F.lit(feed)), lines, with_headers=True)
 
     def of_feed(self, feed: str) -> RawCsv:
         """Only the files of one feed."""
-        return RawCsv(self.files.where(F.col("feed") == feed), self.lines)
+        return replace(self, files=self.files.where(F.col("feed") == feed))
 
     def day_files(self) -> RawCsv:
         """Only the files that are named after a report date."""
-        return RawCsv(self.files.where(report_date(F.col("file_name")).isNotNull()), self.lines)
+        return replace(self, files=self.files.where(report_date(F.col("file_name")).isNotNull()))
 
     def day_columns(self) -> DataFrame:
         """`file_id` and `date` of every day column that a header names."""
@@ -88,7 +85,7 @@ class RawCsv:
         every day column must hold a whole number too.
         """
         checked = self._checked(self._number_layouts(schema, day_cells))
-        return checked.select("line_id", "feed", "file_name", *_VERDICT)
+        return self._verdicts(materialize(checked) if self.with_headers else checked)
 
     def parse(self, schema: StructType) -> tuple[DataFrame, DataFrame]:
         """The accepted lines as the typed columns of `schema`, and the rejected lines as `check` describes them.
@@ -173,7 +170,8 @@ class RawCsv:
         text = F.col("line_text")
         first_bad = F.least(first_unread("whole_fields", "wholes"), first_unread("real_fields", "reals"))
         reason = (
-            F.when(F.trim(text) == "", "blank")
+            F.when((text == F.col("header_line")) & self.with_headers, "header")
+            .when(F.trim(text) == "", "blank")
             .when(text == F.col("header"), "header")
             .when(F.size("fields") != F.col("n_fields"), "field_count")
             .when(F.col("first_bad").isNotNull(), "bad_count")
@@ -198,8 +196,14 @@ class RawCsv:
         verdict = ["reason", "bad_column", F.when(is_rejected, F.col("line_text")).alias("line_text")]
         # Written down once, so that the two halves do not each parse all the text.
         parsed = materialize(checked.select("line_id", "file_id", "feed", "file_name", *verdict, *typed, *extras))
-        rejected = parsed.where(is_rejected).select("line_id", "feed", "file_name", *_VERDICT)
-        return parsed.where(~is_rejected).drop(*_VERDICT), rejected
+        return parsed.where(~is_rejected).drop(*_VERDICT), self._verdicts(parsed.where(is_rejected))
+
+    def _verdicts(self, checked: DataFrame) -> DataFrame:
+        """The verdicts on checked lines. A file's own header is no repeated one, and is left out."""
+        if self.with_headers:
+            own = checked.where(F.col("reason") == "header").groupBy("file_id").agg(F.min("line_id").alias("line_id"))
+            checked = checked.join(own, "line_id", "left_anti")
+        return checked.select("line_id", "feed", "file_name", *_VERDICT)
 
 
 def _column_name(header: Column) -> Column:
