@@ -19,6 +19,7 @@ from tallyframe.workspace import materialize, stored
 _CELL = [*RING, "column", "row"]
 _TILE = ["grid", "column", "row"]
 _EDGES_PER_CELL = 4
+_TILES_PER_POINT = 4
 _MOST_CELLS_ACROSS = 1 << 16
 _FINEST_BOX_GRID = -20
 
@@ -91,7 +92,8 @@ def _tracing_grids(points: DataFrame, boxes: DataFrame) -> DataFrame:
     columns = coarse.withColumn("column", F.explode(F.sequence(_tile("west"), _tile("east"))))
     tiles = columns.withColumn("row", F.explode(F.sequence(_tile("south"), _tile("north"))))
     around = tiles.join(_tiled(points, coarse).groupBy(*_TILE).count(), _TILE)
-    return around.groupBy(*RING).agg((F.max("grid") - F.ceil(F.log2(F.sum("count")) / 2)).alias("grid"))
+    halvings = F.ceil(F.log2(_TILES_PER_POINT * F.sum("count")) / 2)
+    return around.groupBy(*RING).agg((F.max("grid") - halvings).alias("grid"))
 
 
 def _tiled(points: DataFrame, rings: DataFrame) -> DataFrame:
