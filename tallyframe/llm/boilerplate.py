@@ -14,18 +14,21 @@ _BLOCKS = (
     "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
     "|section|table|td|th|title|tr|ul"
 )
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
-# Common character entities. The ampersand comes last, so that nothing is decoded twice.
+_BLOCK_NAME = rf"/?(?:{_BLOCKS})\b"
+_HIDDEN_OR_INLINE = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)|(?!{_BLOCK_NAME})[a-z/!?][^<>]*+>)"
+_LINE_BREAK = rf"(?i)<{_BLOCK_NAME}[^<>]*+>(?:\s*+<{_BLOCK_NAME}[^<>]*+>)*+\s*+"
+# Common character entities.
 _ENTITIES = {
-    "&nbsp;": " ",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&amp;": "&",
+    "amp": "&",
+    "lt": "<",
+    "gt": ">",
+    "quot": '"',
+    "apos": "'",
+    "#39": "'",
+    "#x27": "'",
+    "nbsp": " ",
+    "copy": "©",
+    "middot": "·",
 }
 
 
@@ -36,11 +39,16 @@ def host_of(url: str) -> Column:
 
 
 def visible_lines(html: str) -> Column:
-    """The text of a web page, with one line for each block and no blank lines."""
-    shown = F.regexp_replace(html, _HIDDEN, "")
-    broken = F.regexp_replace(shown, rf"(?i)</?(?:{_BLOCKS})\b[^<>]*+>", "\n")
-    lines = F.regexp_replace(F.regexp_replace(broken, r"<[A-Za-z/!?][^<>]*+>", ""), r"\n\s+", "\n")
-    return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), _ENTITIES.items(), _trimmed(lines))
+    """The text of a web page, with one line for each block."""
+    lines = F.regexp_replace(F.regexp_replace(html, _HIDDEN_OR_INLINE, ""), _LINE_BREAK, "\n")
+    entities = F.create_map(*(F.lit(part) for entity in _ENTITIES.items() for part in entity))
+
+    def decoded(piece: Column, number: Column) -> Column:
+        name = F.left(piece, F.instr(piece, ";") - 1)
+        known = F.concat(F.try_element_at(entities, name), F.substr(piece, F.length(name) + 2))
+        return F.when(number == 0, piece).otherwise(F.coalesce(known, F.concat(F.lit("&"), piece)))
+
+    return F.array_join(F.transform(F.split(_trimmed(lines), "&"), decoded), "")
 
 
 def drop_boilerplate(
@@ -64,8 +72,8 @@ def drop_boilerplate(
     hashed = materialize(hashed.select("id", F.xxhash64("host").alias("site"), _line_hashes().alias("hashes")))
     common = materialize(_common_lines(hashed, max_ratio, min_pages))
 
-    numbered = hashed.select("id", F.posexplode("hashes").alias("number", "line")).where(F.col("line").isNotNull())
-    found = look_up(split_by_filter(numbered, common, "line")[0], common, ["line"], "n_pages")
+    numbered = hashed.select("id", "site", F.posexplode("hashes").alias("number", "line")).dropna()
+    found = look_up(split_by_filter(numbered, common, "line")[0], common, ["site", "line"], "n_pages")
     dropped = found.where(F.col("n_pages").isNotNull()).groupBy("id").agg(F.collect_list("number").alias("dropped"))
 
     others = [pages[f"`{name}`"] for name in pages.drop(text).columns]
@@ -81,16 +89,12 @@ def drop_boilerplate(
 
 
 def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n"))
+    return F.trim(text, F.lit(" \t\r\n"))
 
 
 def _line_hashes() -> Column:
-    """A 128-bit hash of each line together with its host; null for a blank line."""
-
-    def line_hash(line: Column) -> Column:
-        return F.when(line != "", F.unhex(F.md5(F.concat_ws("\n", "host", line))))
-
-    return F.transform(F.transform("lines", _trimmed), line_hash)
+    """A hash of each line together with its host; null for a blank line."""
+    return F.transform(F.transform("lines", _trimmed), lambda line: F.when(line != "", F.xxhash64("host", line)))
 
 
 def _common_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
@@ -98,4 +102,4 @@ def _common_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFr
     once_per_page = hashed.select("site", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))
     counts = once_per_page.groupBy("site", "line").agg(F.count("*").alias("n_pages"))
     rated = look_up(counts.where(F.col("n_pages") >= min_pages), sites, ["site"], "site_pages")
-    return rated.where(F.col("n_pages") / F.col("site_pages") > max_ratio).select("line", "n_pages")
+    return rated.where(F.col("n_pages") / F.col("site_pages") > max_ratio).drop("site_pages")
