@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code in Spark tasks, within a small and fixed amount of memory."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from typing import TypeVar
 
 import numpy as np
@@ -13,7 +15,7 @@ from tallyframe.parallel import spread
 Built = TypeVar("Built")
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
@@ -23,6 +25,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: obj
     def built() -> Built:
         slot = shipped.value
         if "built" not in slot:
+            # A reused worker may still hold what an earlier job built.
+            gc.collect()
             slot["built"] = build(*slot["arguments"])
         return slot["built"]
 
@@ -30,7 +34,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: obj
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches to 6 MiB unless the session has a limit of its own. Working memory is a multiple of that."""
+    """Keep Arrow batches to 3 MiB unless the session has a limit of its own. Working memory is a multiple of that."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
@@ -38,8 +42,15 @@ def limit_batches(spark: SparkSession) -> None:
 def computed(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, source: str) -> Column:
     """The column that `compute` derives from batches of `source`, evaluated once however often it is used."""
     limit_batches(spark)
+
+    @wraps(compute)
+    def frugally(batch: pa.Array) -> pa.Array:
+        result = compute(batch)
+        _release_memory()
+        return result
+
     # Spark repeats a deterministic function for every expression that reads its result.
-    return F.arrow_udf(compute, result_type).asNondeterministic()(source)
+    return F.arrow_udf(frugally, result_type).asNondeterministic()(source)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -64,10 +75,17 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
                 yield from pa.concat_tables(results).combine_chunks().to_batches()
         if pieces:
             yield from work(pa.Table.from_batches(pieces)).to_batches()
+        _release_memory()
 
     return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Otherwise a worker keeps its peak, even while it idles through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the bounds of each value in them."""
     _, offsets, data = values.buffers()

@@ -42,6 +42,8 @@ _ENCLOSING = "!\"'(),.:;?[]{}<>|*_-«»¡¿“”‘’„…"
 
 _STEM_LETTERS = (4, 5, 6, 7)
 _PROXIMITY_WORDS = 5
+# Traits are cheap to work out again, so only the common words are worth keeping.
+_CACHE_BYTES = 8 << 20
 
 
 def plain_forms(words: pa.StringArray) -> pa.StringArray:
@@ -64,7 +66,7 @@ class FeatureExtractor:
     def __init__(self, lexicon: Mapping[str, float]):
         self._terms = pa.array(list(lexicon), pa.string())
         self._weights = np.array([*lexicon.values(), 0], np.float32)
-        self._traits = WordCache(self._word_traits)
+        self._traits = WordCache(self._word_traits, _CACHE_BYTES)
 
     def extract(self, texts: pa.StringArray) -> np.ndarray:
         """One row of features per text; all 0 for a text without words."""

@@ -14,7 +14,7 @@ _ASCII_LETTERS = bytes(range(ord("A"), ord("Z") + 1)) + bytes(range(ord("a"), or
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 32 << 20
 _WORDS_AT_ONCE = 8_192
 
 
