@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.skew import look_up
 from tallyframe.workspace import materialize, stored
 
 
@@ -10,36 +11,32 @@ from tallyframe.workspace import materialize, stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two-column `edges`, each `node` that is not the least of its component, with that least node as `root`.
 
-    Alternates the large-star and small-star steps of Kiveris et al., Connected Components in MapReduce and Beyond
-    (2014). The links never grow in number, and a chain takes a logarithmic number of passes.
+    Every pass points each node at its least partner's least partner, and hands its other links on to that partner, in
+    the manner of Kiveris et al., Connected Components in MapReduce and Beyond (2014). The links never grow in number,
+    a chain takes a logarithmic number of passes, and the links of a hub are never brought together in one task.
     """
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    links = materialize(_downward(edges))
+    while True:
+        nodes = materialize(_nodes(links))
+        if nodes.where(F.col("lowest").isNotNull() & (F.col("n_links") > 1)).isEmpty():
+            return links
+        links = materialize(_downward(_shortened(links, nodes)))
 
 
-def _lowest_link(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its greater end `node` to its lesser end `root`."""
+    links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
+    return links.where(F.col("node") != F.col("root")).distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link's lower end on to the least node that this end links to."""
-    onward = _lowest_link(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node with its `n_links`, and the `lowest` node below it that it links to, if any."""
+    ends = links.select(F.explode(F.array("node", "root")).alias("end"), "root")
+    return ends.groupBy("end").agg(F.count("*").alias("n_links"), F.min(F.nullif("root", "end")).alias("lowest"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep only every node's link to its least partner, and link its other partners to that one."""
-    member = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    with_lowest = links.join(_lowest_link(links), "node")
-    return with_lowest.select(member.alias("node"), F.col("lowest").alias("root")).distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that links to a lower one takes part in no other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
-    uses = ends.groupBy("end").agg(F.count("*").alias("n_links"), F.max("is_upper").alias("is_upper"))
-    return uses.where((F.col("is_upper") == 1) & (F.col("n_links") > 1)).isEmpty()
+def _shortened(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("node", "root"):
+        links = look_up(links, nodes.toDF(end, "n_links", f"below_{end}"), [end], "n_links").drop("n_links")
+    holder = F.when(F.col("root") == F.col("below_node"), F.col("node")).otherwise(F.col("below_node"))
+    return links.select(holder.alias("node"), F.coalesce("below_root", "root").alias("root"))
