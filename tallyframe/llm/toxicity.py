@@ -16,7 +16,6 @@ from tallyframe.llm.tasks import computed, limit_batches, per_worker
 from tallyframe.llm.toxicity_features import FEATURES, FeatureExtractor, lexicon_terms, plain_forms
 from tallyframe.llm.words import split_words
 from tallyframe.operators.relational import union_all
-from tallyframe.parallel import side_by_side
 from tallyframe.workspace import materialize
 
 THRESHOLD = 0.7
@@ -83,8 +82,8 @@ def fit_toxicity(
     there is nothing to learn and the model scores everything 0.
 
     The lexicon holds the `max_lexicon_terms` words and stems, in whatever language, that mark toxic documents most
-    surely. The trees see each example through a lexicon learned without its fold, as they will see new texts, and the
-    calibration likewise through trees grown without it.
+    surely. The trees see each example through a lexicon learned without its fold, as they will see new texts. The
+    calibration has a fold that the trees never see, unless that would leave either of them without a class.
     """
     examples = materialize(_examples(docs, labels, max_training_rows, key, text, label))
     sizes = examples.groupBy("fold", "label").count().collect()
@@ -100,14 +99,10 @@ def fit_toxicity(
         for fold, own in enumerate(held_out)
     )
     described = materialize(union_all(folds).drop("text").repartition(_FOLDS, "fold"))
-
-    def boosted(left_out: int) -> GBTClassificationModel:
-        boosting = GBTClassifier(maxIter=n_trees, predictionCol="", **_BOOSTING).setRawPredictionCol("")
-        is_only_fold = counts[left_out : left_out + 1].sum() == counts.sum()
-        return boosting.fit(described.where((F.col("fold") != left_out) | bool(is_only_fold)))
-
-    *blind, trees = side_by_side(docs.sparkSession, boosted, range(_FOLDS + 1))
-    rated = union_all(own.transform(described.where(F.col("fold") == fold)) for fold, own in enumerate(blind))
+    can_spare = counts[0].all() and counts[1:].sum(axis=0).all()
+    boosting = GBTClassifier(maxIter=n_trees, predictionCol="", **_BOOSTING).setRawPredictionCol("")
+    trees = boosting.fit(described.where("fold > 0") if can_spare else described)
+    rated = trees.transform(described.where("fold = 0") if can_spare else described)
     return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="probability", featureIndex=1).fit(rated))
 
 
