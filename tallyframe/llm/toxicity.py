@@ -33,6 +33,8 @@ _BOOSTING = {
 }
 
 _FOLDS = 4
+# Boosting runs many short jobs over the small table of features, for which a few tasks are quickest.
+_TRAINING_TASKS = 2
 _MIN_TERM_WEIGHT = 0.1
 _MAX_TERM_CHARS = 40
 # How many standard errors a term's share of toxic documents is discounted by.
@@ -98,7 +100,7 @@ def fit_toxicity(
         examples.where(F.col("fold") == fold).withColumn("features", _features(docs.sparkSession, own, "text"))
         for fold, own in enumerate(held_out)
     )
-    described = materialize(union_all(folds).drop("text").repartition(_FOLDS, "fold"))
+    described = materialize(union_all(folds).drop("text").repartition(_TRAINING_TASKS))
     can_spare = counts[0].all() and counts[1:].sum(axis=0).all()
     boosting = GBTClassifier(maxIter=n_trees, predictionCol="", **_BOOSTING).setRawPredictionCol("")
     trees = boosting.fit(described.where("fold > 0") if can_spare else described)
