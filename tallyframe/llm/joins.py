@@ -49,6 +49,8 @@ def split_by_filter(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataF
 
     The listed keys are hashed into a bitmap of bounded size. With very many of them it merely clears fewer rows.
     """
+    # Equal keys hash alike only if they are of the same type.
+    listed = listed.select(F.col(key).try_cast(rows.select(key).schema[0].dataType).alias(key))
     n_bitmaps = min(_MAX_BITMAPS, 1 + listed.count() * _BITS_PER_KEY // _BITMAP_BITS)
     number = F.pmod(F.shiftright(F.xxhash64(key), 32), n_bitmaps)
     bit = F.pmod(F.xxhash64(key), _BITMAP_BITS).cast("int")

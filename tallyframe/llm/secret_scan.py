@@ -1,14 +1,15 @@
 """Finding and masking credentials, with a trigram index that spares most documents most rules."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyframe.llm.joins import fetch, one_row_per_id, without
-from tallyframe.llm.trigrams import search, trigram_index, trigram_query
+from tallyframe.llm.trigrams import Query, search, trigram_index, trigram_query
 from tallyframe.workspace import materialize
 
 
@@ -52,7 +53,7 @@ RULES = BASE_RULES + FORMAT_RULES
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per secret: the document's whole-number id, `kind`, and `start` and `end` in code points from 0.
+    """One row per secret: the document's id, `kind`, and `start` and `end` in code points from 0.
 
     A rule's matches are the leftmost ones that do not overlap; those of different rules may overlap. A rule is tried
     only on the documents that hold its mandatory trigrams, or on all if it has none. Null and empty texts hold no
@@ -102,8 +103,7 @@ def _find(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     indexed = {kind: query for kind, query in queries.items() if query}
     scans = []
     if indexed:
-        index = trigram_index(texts, set().union(*(query.trigrams() for query in indexed.values())))
-        scans.append(fetch(texts, materialize(search(index, indexed)), "id"))
+        scans.append(_candidates(texts, indexed))
     if unindexed := [kind for kind in queries if kind not in indexed]:
         scans.append(texts.withColumn("names", F.lit(unindexed)))
     tried = F.array(*(F.struct(F.lit(rule.kind).alias("kind"), _matches(rule).alias("matches")) for rule in rules))
@@ -114,6 +114,17 @@ def _find(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return located.select("id", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
 
 
+def _candidates(texts: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
+    """The texts that satisfy at least one of the queries, with their `names`."""
+    # Postings hold whole numbers. Other ids go by their hash, where a collision merely adds a candidate.
+    is_whole = isinstance(texts.schema["id"].dataType, IntegralType)
+    numbered = texts.withColumn("number", F.col("id") if is_whole else F.xxhash64("id"))
+    trigrams = set().union(*(query.trigrams() for query in queries.values()))
+    index = trigram_index(numbered.select(F.col("number").alias("id"), "text"), trigrams)
+    found = materialize(search(index, queries).withColumnRenamed("id", "number"))
+    return fetch(numbered, found, "number").select("id", "text", "names")
+
+
 def _matches(rule: Rule) -> Column:
     """For each match, how far its end is from that of the one before, and its secret's `length` if long enough."""
     pattern = F.lit(rule.pattern)

@@ -17,3 +17,9 @@ def test_the_filter_clears_nearly_all_unlisted_rows_and_no_listed_one(spark):
     assert 4_000 <= split_by_filter(rows, listed, "id")[0].count() < 5_000
     assert values(fetch(rows, listed, "id")) == list(range(-20_000, 20_000, 10))
     assert values(without(rows, listed, "id")) == [number for number in range(-20_000, 20_000) if number % 10]
+
+
+def test_keys_of_different_widths_match(spark):
+    narrow, wide = spark.range(20).selectExpr("int(id) AS id"), spark.range(10).union(spark.range(2**40, 2**40 + 1))
+    assert values(fetch(narrow, wide, "id")) == values(fetch(wide, narrow, "id")) == list(range(10))
+    assert values(without(narrow, wide, "id")) == list(range(10, 20))

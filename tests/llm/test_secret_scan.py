@@ -92,3 +92,9 @@ def test_masks_cover_overlapping_secrets_once_and_leave_the_rest(spark):
 def test_rules_need_distinct_kinds(spark):
     with pytest.raises(ValueError, match="kind"):
         find_secrets(documents(spark, []), [Rule("key", "abc"), Rule("key", "xyz")])
+
+
+def test_ids_need_not_be_numbers(spark):
+    rows = [("007", "token=made-up-value"), ("7", "plain words"), ("page-8", f"{HEX}, passwd: made-up-too")]
+    masked = mask_secrets(spark.createDataFrame(rows, "url string, body string"), mask="#", key="url", text="body")
+    assert values(masked) == [("007", "token=#"), ("7", "plain words"), ("page-8", "#, passwd: #")]
