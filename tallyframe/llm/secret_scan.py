@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyframe.llm.joins import fetch, one_row_per_id, without
+from tallyframe.llm.joins import fetch, one_row_per_id, split_by_filter
 from tallyframe.llm.trigrams import Query, search, trigram_index, trigram_query
 from tallyframe.workspace import materialize
 
+# Spark finds a character by walking from the start of its string, so a text is masked in short chunks.
+_CHUNK_CHARS = 256
+
 
 class Rule(NamedTuple):
     """The secret is `group` of a match of `pattern`. The group must end the match, and no match may be empty.
@@ -84,16 +87,23 @@ def mask_secrets(
     by_document = secrets.withColumn("covered", F.max("end").over(earlier)).groupBy("id")
     edits = materialize(by_document.agg(F.array_sort(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail")))
 
-    def part(begin: Column, end: Column) -> Column:
-        return F.substring(F.col("row")[text], (begin + 1).cast("int"), (end - begin).cast("int"))
-
-    rows = docs.select(F.col(key).alias("id"), F.struct("*").alias("row"))
-    before_secrets = F.transform("gaps", lambda gap: part(gap["begin"], gap["end"]))
-    masked = F.array_join(F.array_append(before_secrets, part(F.col("tail"), F.length(F.col("row")[text]))), mask)
-    edited = fetch(rows, edits, "id").select(F.col("row").withField(text, masked).alias("row")).select("row.*")
+    suspects, cleared = split_by_filter(docs.select(F.col(key).alias("id"), F.struct("*").alias("row")), edits, "id")
+    chunks = F.regexp_extract_all(F.col("row")[text], F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    before_secrets = F.transform("gaps", lambda gap: _part(gap["begin"], gap["end"]))
+    masked = F.array_join(F.array_append(before_secrets, _part(F.col("tail"), F.size("chunks") * _CHUNK_CHARS)), mask)
+    checked = suspects.join(edits, "id", "left").withColumn("chunks", chunks).select("row", masked.alias("masked"))
+    edited = F.col("row").withField(text, F.col("masked"))
     if length:
-        edited = edited.withColumn(length, F.length(text).cast(docs.schema[length].dataType))
-    return without(docs, edits.select(F.col("id").alias(key)), key).union(edited)
+        edited = edited.withField(length, F.length("masked").cast(docs.schema[length].dataType))
+    outcome = F.when(F.col("masked").isNull(), F.col("row")).otherwise(edited)
+    return cleared.select("row").union(checked.select(outcome)).select("row.*")
+
+
+def _part(begin: Column, end: Column) -> Column:
+    """The characters from `begin` to `end` of the text that has been cut into `chunks`."""
+    first, last = (F.floor(position / _CHUNK_CHARS).cast("int") for position in (begin, end))
+    touched = F.transform(F.sequence(first, last), lambda number: F.get("chunks", number))
+    return F.substring(F.array_join(touched, ""), (begin % _CHUNK_CHARS + 1).cast("int"), (end - begin).cast("int"))
 
 
 def _find(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:

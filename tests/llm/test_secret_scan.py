@@ -98,3 +98,9 @@ def test_ids_need_not_be_numbers(spark):
     rows = [("007", "token=made-up-value"), ("7", "plain words"), ("page-8", f"{HEX}, passwd: made-up-too")]
     masked = mask_secrets(spark.createDataFrame(rows, "url string, body string"), mask="#", key="url", text="body")
     assert values(masked) == [("007", "token=#"), ("7", "plain words"), ("page-8", "#, passwd: #")]
+
+
+def test_long_lists_of_secrets_and_secrets_at_every_offset_are_masked(spark):
+    texts = [f"{HEX} 👩é.txt\r\n" * 50_000, *(f"{'👩' * before}{HEX}{'é' * (before % 3)}" for before in range(600))]
+    masked = mask_secrets(documents(spark, enumerate(texts)), mask="#")
+    assert [text == texts[doc].replace(HEX, "#") for doc, text in values(masked)] == [True] * len(texts)
