@@ -7,7 +7,11 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# The working memory of a Python task is a multiple of the Arrow batches that it gets.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution broadcasts a join side only once it has measured it, and splits hot partitions.

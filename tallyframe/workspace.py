@@ -10,13 +10,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.session import SMALL_BATCHES, preferring
 from tallyframe.sources.filesystem import NewFolder, own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Parameters = ParamSpec("Parameters")
 
-# What has been materialized so far within the innermost `stored` function.
+# What has been materialized so far within the innermost `scratch_steps` block.
 _steps: ContextVar[list[tuple[DataFrame, NewFolder]]] = ContextVar("steps")
 
 
@@ -36,25 +37,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return copy
 
 
-def stored(function: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFrame]:
-    """Make a function materialize its result, and then remove all other steps that it materialized on the way."""
+@contextmanager
+def scratch_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the steps that a block materializes when it ends, except for those given to the function it yields.
 
-    @wraps(function)
-    def run(*arguments: Parameters.args, **options: Parameters.kwargs) -> DataFrame:
-        own_steps = []
-        token = _steps.set(own_steps)
-        try:
-            result = function(*arguments, **options)
-            if not any(copy is result for copy, _ in own_steps):
-                result = materialize(result)
-        finally:
-            _steps.reset(token)
+    That function materializes its argument if need be, and returns the copy. If the block fails, nothing stays.
+    """
+    own_steps, kept, has_succeeded = [], [], False
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(rows if any(copy is rows for copy, _ in own_steps) else materialize(rows))
+        return kept[-1]
+
+    token = _steps.set(own_steps)
+    try:
+        yield keep
+        has_succeeded = True
+    finally:
+        _steps.reset(token)
         for copy, folder in own_steps:
-            if copy is result:
+            if has_succeeded and any(copy is rows for rows in kept):
                 _steps.get([]).append((copy, folder))
             else:
                 folder.remove()
-        return result
+
+
+def stored(function: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFrame]:
+    """Make a function materialize its result, and then remove all other steps that it materialized on the way."""
+
+    @wraps(function)
+    def run(*arguments: Parameters.args, **options: Parameters.kwargs) -> DataFrame:
+        with scratch_steps() as keep:
+            return keep(function(*arguments, **options))
 
     return run
 
@@ -68,7 +82,8 @@ def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with preferring(rows.sparkSession, SMALL_BATCHES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

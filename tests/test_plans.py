@@ -126,6 +126,18 @@ def test_a_stored_function_leaves_only_its_result_and_spares_its_input(spark):
     assert result.count() == 3
 
 
+def test_a_stored_function_that_fails_leaves_nothing(spark):
+    files = []
+
+    def failing():
+        files.extend(materialize(spark.range(3)).inputFiles())
+        raise KeyError
+
+    with pytest.raises(KeyError):
+        stored(failing)()
+    assert files and not any(Path(urlsplit(file).path).exists() for file in files)
+
+
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     rows = spark.range(9_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
