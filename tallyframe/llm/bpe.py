@@ -31,7 +31,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
     def encode_texts(texts: pa.Array) -> pa.Array:
         return encoder().encode(texts)
 
-    return docs.withColumn(ids, computed(docs.sparkSession, encode_texts, "array<int>", text))
+    return docs.withColumn(ids, computed(encode_texts, "array<int>", text))
 
 
 def decode(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -44,7 +44,7 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
     def decode_lists(lists: pa.Array) -> pa.Array:
         return decoder().decode(lists)
 
-    return rows.withColumn(text, computed(rows.sparkSession, decode_lists, "string", ids))
+    return rows.withColumn(text, computed(decode_lists, "string", ids))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -60,7 +60,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text")
         fields = [as_binary(ids.to_numpy().astype("<u4"), bounds), decoder().decode(lists)]
         return pa.StructArray.from_arrays(fields, ["id_bytes", "decoded"])
 
-    both = computed(docs.sparkSession, there_and_back, "id_bytes binary, decoded string", text)
+    both = computed(there_and_back, "id_bytes binary, decoded string", text)
     fields = {name: F.col("decoded")[name] for name in ("id_bytes", "decoded")}
     return docs.withColumn("decoded", both).withColumns(fields)
 

@@ -78,7 +78,7 @@ def _links_by_cell(distinct: DataFrame, join: "_BlockJoin", tile_rows: int) -> D
     def place(vectors: pa.Array) -> pa.Array:
         return join.place(vectors)
 
-    places = computed(distinct.sparkSession, place, "raw binary, codes binary, cells array<int>", "vector")
+    places = computed(place, "raw binary, codes binary, cells array<int>", "vector")
     placed = distinct.select("id", "copies", F.size("vector").alias("dims"), places.alias("places"))
     stored = materialize(placed.select("id", "copies", "dims", "places.*"))
     entries = stored.withColumn("cell", F.explode("cells")).drop("cells")

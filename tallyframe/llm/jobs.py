@@ -12,15 +12,18 @@ from tallyframe.llm import bpe
 from tallyframe.llm.boilerplate import drop_boilerplate, host_of, visible_lines
 from tallyframe.llm.embedding_dedup import near_duplicate_vectors
 from tallyframe.llm.exact_dedup import mark_exact_duplicates, normalised
+from tallyframe.llm.inverted_index import build_index
 from tallyframe.llm.joins import one_row_per_id
 from tallyframe.llm.near_dedup import Similarity, near_duplicates
 from tallyframe.llm.packing import pack
+from tallyframe.llm.ranked_search import search
 from tallyframe.llm.secret_scan import BASE_RULES, RULES, Rule, find_secrets
 from tallyframe.llm.sharding import assign_shards
 from tallyframe.llm.tasks import items_of
 from tallyframe.llm.token_counts import count_tokens
 from tallyframe.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from tallyframe.sources.tables import table_path
+from tallyframe.workspace import stored
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -28,7 +31,7 @@ SEPARATOR_ID = 2
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read `documents`, `labels`, `pages` or `embeddings` from the folder `tables`."""
+    """Read a table such as `documents`, `labels`, `pages` or `embeddings` from the folder `tables`."""
     return spark.read.parquet(table_path(tables, name))
 
 
@@ -116,6 +119,12 @@ def document_token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+@stored
+def benchmark_matches(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The `k` documents that best match each item of the table `benchmark`: those most likely to give it away."""
+    return search(build_index(_texts(spark, tables)), read_corpus_table(spark, tables, "benchmark"), k, key="item_id")
+
+
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return read_corpus_table(spark, tables, "documents").select("doc_id", "text")
 

@@ -123,7 +123,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    sketch = computed(texts.sparkSession, sketch_texts, "n_shingles bigint, digest binary, registers binary", "text")
+    sketch = computed(sketch_texts, "n_shingles bigint, digest binary, registers binary", "text")
     return texts.select("id", sketch.alias("sketch")).select("id", "sketch.*")
 
 

@@ -52,7 +52,7 @@ def pack(
         return pa.ListArray.from_arrays(bounds // id_type.itemsize, data.view(id_type).astype(np.int32))
 
     texts = one_row_per_id(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id")
-    encoded = computed(spark, encode, "tokens binary, doc_tokens bigint, curve_key bigint", "text")
+    encoded = computed(encode, "tokens binary, doc_tokens bigint, curve_key bigint", "text")
     stored = materialize(texts.select("id", encoded.alias("encoded")).select("id", "encoded.*"))
     # Only lengths are sorted. The tokens move once, to meet their position.
     positions = with_rows_before(stored.drop("tokens"), [F.col("curve_key"), F.col("id")], F.col("doc_tokens"))

@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code in Spark tasks, within a small and fixed amount of memory."""
 
 import gc
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
 from typing import TypeVar
 
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallyframe.parallel import spread
 
 Built = TypeVar("Built")
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 3 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
@@ -33,20 +33,22 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: obj
     return built
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches to 3 MiB unless the session has a limit of its own. Working memory is a multiple of that."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+def in_slices(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The same rows in batches of a few megabytes, whatever the session's limit. A larger row comes alone."""
+    for batch in batches:
+        if batch.nbytes <= _BATCH_BYTES or len(batch) == 1:
+            yield batch
+        else:
+            yield from in_slices([batch.slice(0, len(batch) // 2), batch.slice(len(batch) // 2)])
 
 
-def computed(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, source: str) -> Column:
+def computed(compute: Callable[[pa.Array], pa.Array], result_type: str, source: Column | str) -> Column:
     """The column that `compute` derives from batches of `source`, evaluated once however often it is used."""
-    limit_batches(spark)
 
     @wraps(compute)
     def frugally(batch: pa.Array) -> pa.Array:
-        result = compute(batch)
-        _release_memory()
+        result = pa.concat_arrays([compute(part) for part in in_slices([batch])])
+        release_memory()
         return result
 
     # Spark repeats a deterministic function for every expression that reads its result.
@@ -75,12 +77,12 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
                 yield from pa.concat_tables(results).combine_chunks().to_batches()
         if pieces:
             yield from work(pa.Table.from_batches(pieces)).to_batches()
-        _release_memory()
+        release_memory()
 
     return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back. Otherwise a worker keeps its peak, even while it idles through later stages."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

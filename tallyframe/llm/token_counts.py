@@ -20,7 +20,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", count
     def count_texts(texts: pa.Array) -> pa.Array:
         return counter().count(texts)
 
-    return docs.withColumn(count, computed(docs.sparkSession, count_texts, "bigint", text))
+    return docs.withColumn(count, computed(count_texts, "bigint", text))
 
 
 def whole_tokens(vocabulary: ByteVocabulary) -> frozenset[str]:

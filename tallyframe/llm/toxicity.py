@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.joins import fetch, unused_name
-from tallyframe.llm.tasks import computed, limit_batches, per_worker
+from tallyframe.llm.tasks import computed, in_slices, per_worker
 from tallyframe.llm.toxicity_features import FEATURES, FeatureExtractor, lexicon_terms, plain_forms
 from tallyframe.llm.words import split_words
 from tallyframe.operators.relational import union_all
@@ -124,7 +124,7 @@ def _features(spark: SparkSession, lexicon: Mapping[str, float], text: str) -> C
         bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)
         return pa.ListArray.from_arrays(bounds, extractor().extract(texts).ravel())
 
-    return array_to_vector(computed(spark, extract, "array<double>", text))
+    return array_to_vector(computed(extract, "array<double>", text))
 
 
 def _lexicons(examples: DataFrame, toxic_share: float, max_terms: int) -> list[dict[str, float]]:
@@ -132,14 +132,13 @@ def _lexicons(examples: DataFrame, toxic_share: float, max_terms: int) -> list[d
     names = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield from _documents_per_term(batch, names)
 
     def weight(folds: Sequence[int]) -> Column:
         toxic, clean = (sum(F.col(f"{kind}_{fold}") for fold in folds) for kind in ("toxic", "clean"))
         return F.pow(F.greatest((_least_share(toxic, clean) - toxic_share) / (1 - toxic_share), F.lit(0)), 2)
 
-    limit_batches(examples.sparkSession)
     partial = examples.mapInArrow(count_terms, ", ".join(["term string", *(f"{name} int" for name in names)]))
     counts = partial.where(F.length("term").between(2, _MAX_TERM_CHARS)).groupBy("term")
     variants = [[fold for fold in range(_FOLDS) if fold != left_out] for left_out in range(_FOLDS + 1)]
