@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns they were given. A null text counts as empty, and an empty table stays empty. From the second stage
-on, rows without a `doc_id` are left out and a repeated `doc_id` counts once.
+on, rows without a `doc_id` are left out and a repeated `doc_id` counts once. No stage cuts a very long text; one
+needs up to about 25 times its size in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Only the largest groups are broadcast, so any other holds less than a thousandth of the rows.
@@ -10,16 +10,18 @@ _MAX_HOT_GROUPS = 1_000
 _MIN_HOT_ROWS = 100
 
 
-def look_up(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, scatter_by: Sequence[Column] = ()
+) -> DataFrame:
     """Left-join narrow, distinct `rows` with the stored table `groups`, which has one row per key.
 
     Its column `size` says how many rows have that key. The largest groups are broadcast, and their rows are scattered
-    in the join that serves the others.
+    in the join that serves the others: by all their columns, or else by `scatter_by`.
     """
     values = F.struct(*(name for name in groups.columns if name not in keys))
     largest = groups.where(F.col(size) >= _MIN_HOT_ROWS).orderBy(F.desc(size), *keys).limit(_MAX_HOT_GROUPS)
     probed = rows.join(F.broadcast(largest.select(*keys, values.alias("hot"))), list(keys), "left")
-    salt = F.when(F.col("hot").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(*rows.columns))
+    salt = F.when(F.col("hot").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(*scatter_by or rows.columns))
     others = groups.select(*keys, F.xxhash64(*keys).alias("salt"), values.alias("cold"))
     joined = probed.withColumn("salt", salt).join(others, [*keys, "salt"], "left")
     return joined.withColumn("found", F.coalesce("hot", "cold")).select(*rows.columns, "found.*")
