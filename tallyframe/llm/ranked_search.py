@@ -122,8 +122,7 @@ def accumulate(terms: Sequence[TermList], n_docs: int, k: int) -> tuple[np.ndarr
 
 def _query_terms(queries: DataFrame, key: str, text: str) -> DataFrame:
     def terms_of(texts: pa.Array) -> pa.Array:
-        terms = split_terms(texts)
-        return pa.ListArray.from_arrays(terms.bounds, terms.distinct.take(terms.codes))
+        return split_terms(texts).as_lists()
 
     texts = one_row_per_id(queries.select(F.col(key).alias("query"), F.col(text).alias("text")), "query")
     listed = texts.select("query", computed(terms_of, "array<string>", "text").alias("terms"))

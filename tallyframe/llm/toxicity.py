@@ -1,26 +1,20 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated by isotonic regression."""
 
-from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.joins import fetch, unused_name
-from tallyframe.llm.tasks import computed, in_slices, per_worker
-from tallyframe.llm.toxicity_features import FEATURES, FeatureExtractor, lexicon_terms, plain_forms
-from tallyframe.llm.words import split_words
+from tallyframe.llm.lexicon import learn_lexicons, with_features
 from tallyframe.operators.relational import union_all
-from tallyframe.workspace import materialize
+from tallyframe.workspace import materialize, scratch_steps
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
-MAX_LEXICON_TERMS = 20_000
 
 # No leaf may rest on a handful of examples, and each split sees half of the features, so that no one decides alone.
 _BOOSTING = {
@@ -35,31 +29,29 @@ _BOOSTING = {
 _FOLDS = 4
 # Boosting runs many short jobs over the small table of features, for which a few tasks are quickest.
 _TRAINING_TASKS = 2
-_MIN_TERM_WEIGHT = 0.1
-_MAX_TERM_CHARS = 40
-# How many standard errors a term's share of toxic documents is discounted by.
-_CAUTION = 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """What `fit_toxicity` learns. Without trees, every score is 0."""
 
-    lexicon: Mapping[str, float]
+    lexicon: DataFrame | None = None
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame, text: str = "text", score: str = "score") -> DataFrame:
-        """Add `score`: the chance that each row's whole text is toxic. A null text is scored as an empty one."""
+        """Add `score`: the chance that each row's whole text is toxic.
+
+        A null text is scored as an empty one, and repeated rows each get their score. A very long text is read in
+        full, and needs about 15 times its size in memory.
+        """
         if self.trees is None:
             return docs.withColumn(score, F.lit(0.0))
         # Spark's models refuse to overwrite columns, so theirs get names that no input has.
-        features, chances, calibrated = map(unused_name, ("features", "chances", "calibrated"))
-        trees = self.trees.copy().setFeaturesCol(features).setProbabilityCol(chances)
-        calibration = self.calibration.copy().setFeaturesCol(chances).setPredictionCol(calibrated)
-        described = docs.withColumn(features, _features(docs.sparkSession, self.lexicon, text))
-        scored = calibration.transform(trees.transform(described))
-        return scored.withColumn(score, F.col(calibrated)).drop(features, chances, calibrated)
+        features, raw, calibrated = map(unused_name, ("features", "raw", "calibrated"))
+        rated = _rated(self.trees, _described(docs, self.lexicon, text, features), features, raw)
+        scored = self.calibration.copy().setFeaturesCol(raw).setPredictionCol(calibrated).transform(rated)
+        return scored.withColumn(score, F.col(calibrated)).drop(features, raw, calibrated)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
         """The rows whose score is below `threshold`, unchanged."""
@@ -71,7 +63,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_lexicon_terms: int = MAX_LEXICON_TERMS,
     n_trees: int = 12,
     key: str = "doc_id",
     text: str = "text",
@@ -80,32 +71,39 @@ def fit_toxicity(
     """Learn a lexicon, trees and their calibration from at most `max_training_rows` labelled documents.
 
     The sample is drawn by a hash of the id. A label is 1 for toxic and 0 for clean; other labels and those without a
-    document are ignored. Equal ids or texts count once, and as toxic if any label says so. Unless both classes occur,
-    there is nothing to learn and the model scores everything 0.
+    document are ignored. Equal ids or texts count once, and as toxic if any label says so.
 
-    The lexicon holds the `max_lexicon_terms` words and stems, in whatever language, that mark toxic documents most
-    surely. The trees see each example through a lexicon learned without its fold, as they will see new texts. The
-    calibration has a fold that the trees never see, unless that would leave either of them without a class.
+    The lexicon holds all words and stems, in whatever language, that surely mark toxic documents. The trees see each
+    example through a lexicon learned without its fold, as they will see new texts. One fold is kept from them for the
+    calibration. Unless they get both classes, there is nothing to learn and the model scores everything 0.
+    """
+    with scratch_steps() as keep:
+        examples = materialize(_examples(docs, labels, max_training_rows, key, text, label))
+        is_for_trees = F.col("fold") > 0
+        classes = F.collect_set(F.when(is_for_trees, F.col("label")))
+        toxic_share, n_classes = examples.agg(F.avg("label"), F.size(classes)).first()
+        if n_classes < 2:
+            return ToxicityModel()
+
+        *held_out, lexicon = learn_lexicons(examples, _FOLDS, toxic_share)
+        folds = (_described(examples.where(F.col("fold") == fold), own) for fold, own in enumerate(held_out))
+        described = materialize(union_all(folds).drop("text").repartition(_TRAINING_TASKS))
+        boosting = GBTClassifier(maxIter=n_trees, predictionCol="", **_BOOSTING).setRawPredictionCol("")
+        trees = boosting.fit(described.where(is_for_trees))
+        return ToxicityModel(keep(lexicon), trees, fit_calibration(_rated(trees, described.where(~is_for_trees))))
+
+
+def fit_calibration(rated: DataFrame) -> IsotonicRegressionModel:
+    """The rising curve that best turns a `raw` score from 0 to 1 into the chance that `label` is 1.
+
+    Trees give very many rows the same score, so rows are first summed into one weighted point per score. The curve also
+    assumes one clean example at 0 and one toxic example at 1, so it is defined however few rows there are.
     """
-    examples = materialize(_examples(docs, labels, max_training_rows, key, text, label))
-    sizes = examples.groupBy("fold", "label").count().collect()
-    counts = np.zeros((_FOLDS, 2), int)
-    for fold, is_toxic, count in sizes:
-        counts[fold, is_toxic] = count
-    if not counts.sum(axis=0).all():
-        return ToxicityModel({})
-
-    *held_out, lexicon = _lexicons(examples, counts[:, 1].sum() / counts.sum(), max_lexicon_terms)
-    folds = (
-        examples.where(F.col("fold") == fold).withColumn("features", _features(docs.sparkSession, own, "text"))
-        for fold, own in enumerate(held_out)
-    )
-    described = materialize(union_all(folds).drop("text").repartition(_TRAINING_TASKS))
-    can_spare = counts[0].all() and counts[1:].sum(axis=0).all()
-    boosting = GBTClassifier(maxIter=n_trees, predictionCol="", **_BOOSTING).setRawPredictionCol("")
-    trees = boosting.fit(described.where("fold > 0") if can_spare else described)
-    rated = trees.transform(described.where("fold = 0") if can_spare else described)
-    return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="probability", featureIndex=1).fit(rated))
+    with scratch_steps():
+        ends = rated.sparkSession.range(0, 2, numPartitions=1).select("id", "id")
+        by_score = rated.select("raw", "label").union(ends).groupBy("raw")
+        points = materialize(by_score.agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
+        return IsotonicRegression(featuresCol="raw", weightCol="weight").fit(points)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, key: str, text: str, label: str) -> DataFrame:
@@ -117,56 +115,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, key: str, text:
     return distinct.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS).cast("int"))
 
 
-def _features(spark: SparkSession, lexicon: Mapping[str, float], text: str) -> Column:
-    extractor = per_worker(spark, FeatureExtractor, dict(lexicon))
-
-    def extract(texts: pa.Array) -> pa.Array:
-        bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)
-        return pa.ListArray.from_arrays(bounds, extractor().extract(texts).ravel())
-
-    return array_to_vector(computed(extract, "array<double>", text))
-
-
-def _lexicons(examples: DataFrame, toxic_share: float, max_terms: int) -> list[dict[str, float]]:
-    """One lexicon without each fold, and then the one from all examples."""
-    names = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            yield from _documents_per_term(batch, names)
-
-    def weight(folds: Sequence[int]) -> Column:
-        toxic, clean = (sum(F.col(f"{kind}_{fold}") for fold in folds) for kind in ("toxic", "clean"))
-        return F.pow(F.greatest((_least_share(toxic, clean) - toxic_share) / (1 - toxic_share), F.lit(0)), 2)
-
-    partial = examples.mapInArrow(count_terms, ", ".join(["term string", *(f"{name} int" for name in names)]))
-    counts = partial.where(F.length("term").between(2, _MAX_TERM_CHARS)).groupBy("term")
-    variants = [[fold for fold in range(_FOLDS) if fold != left_out] for left_out in range(_FOLDS + 1)]
-    weights = F.array(*map(weight, variants)).alias("weights")
-    weighed = counts.agg(*(F.sum(name).alias(name) for name in names)).select("term", weights)
-    telling = weighed.where(F.array_max("weights") >= _MIN_TERM_WEIGHT)
-    terms = telling.orderBy(F.array_max("weights").desc(), "term").limit(max_terms).collect()
-    return [
-        {term: weights[number] for term, weights in terms if weights[number] >= _MIN_TERM_WEIGHT}
-        for number in range(len(variants))
-    ]
-
-
-def _documents_per_term(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """In how many of the batch's documents each term occurs, by fold and label."""
-    words = split_words(batch["text"])
-    owners = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
-    classes = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-    for terms in lexicon_terms(plain_forms(words.distinct)):
-        encoded = terms.dictionary_encode()
-        uses = np.sort(encoded.indices.to_numpy().astype(np.int64)[words.codes] * len(batch) + owners)
-        term, owner = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(batch))
-        counts = np.bincount(term * len(names) + classes[owner], minlength=len(encoded.dictionary) * len(names))
-        columns = counts.reshape(-1, len(names)).T.astype(np.int32)
-        yield pa.record_batch([encoded.dictionary, *columns], ["term", *names])
+def _described(docs: DataFrame, lexicon: DataFrame, text: str = "text", features: str = "features") -> DataFrame:
+    return with_features(docs, lexicon, text, features).withColumn(features, array_to_vector(features))
 
 
-def _least_share(toxic: Column, clean: Column) -> Column:
-    """The lower end of Wilson's interval for the share of toxic documents."""
-    spread = _CAUTION * F.sqrt(F.nvl(F.try_divide(toxic * clean, toxic + clean), F.lit(0)) + _CAUTION**2 / 4)
-    return (toxic + _CAUTION**2 / 2 - spread) / (toxic + clean + _CAUTION**2)
+def _rated(trees: GBTClassificationModel, rows: DataFrame, features: str = "features", raw: str = "raw") -> DataFrame:
+    """Add `raw`: the chance of being toxic as the trees give it."""
+    chances = trees.copy().setFeaturesCol(features).setProbabilityCol(raw).transform(rows)
+    return chances.withColumn(raw, vector_to_array(raw)[1])

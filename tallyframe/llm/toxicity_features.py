@@ -60,6 +60,17 @@ def lexicon_terms(plain: pa.StringArray) -> list[pa.StringArray]:
     return [plain, *(pc.binary_join_element_wise(stem, "~", "") for stem in stems)]
 
 
+def distinct_terms(texts: pa.StringArray) -> Words:
+    """All terms under which a lexicon can list a text's words, once each."""
+    words = split_words(texts)
+    terms = pa.concat_arrays(lexicon_terms(plain_forms(words.distinct))).dictionary_encode()
+    owners = np.arange(len(texts)).repeat(np.diff(words.bounds))
+    by_word = terms.indices.to_numpy().reshape(1 + len(_STEM_LETTERS), len(words.distinct))
+    uses = np.sort(owners << 32 | by_word[:, words.codes], axis=None)
+    uses = uses[np.diff(uses, prepend=-1) > 0]
+    return Words(terms.dictionary, uses & 0xFFFFFFFF, np.searchsorted(uses >> 32, np.arange(len(texts) + 1)))
+
+
 class FeatureExtractor:
     """Computes `FEATURES` for batches of texts inside a task. `lexicon` weighs terms from 0 to 1."""
 

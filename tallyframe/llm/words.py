@@ -33,6 +33,10 @@ class Words(NamedTuple):
         result[filled] = combined
         return result
 
+    def as_lists(self) -> pa.ListArray:
+        """One list of words for each text."""
+        return pa.ListArray.from_arrays(self.bounds, self.distinct.take(self.codes))
+
 
 def split_words(texts: pa.StringArray) -> Words:
     """The runs of characters between ASCII white space."""

@@ -1,4 +1,7 @@
-"""Toxicity, by its features and by held-out accuracy. The insults here are made up for the tests."""
+"""Toxicity, against plain Python and by held-out accuracy. The insults here are made up for the tests."""
+
+import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyframe.llm.jobs import toxicity_scores
-from tallyframe.llm.toxicity import fit_toxicity
+from tallyframe.llm.lexicon import learn_lexicons, with_features
+from tallyframe.llm.toxicity import fit_calibration, fit_toxicity
 from tallyframe.llm.toxicity_features import FEATURES, FeatureExtractor
+from tallyframe.workspace import materialize
 from tests.builders import add_file, values
 from tests.llm.corpus import AWKWARD_TEXTS, clashes_survive, documents, random_words, with_clashes
 
@@ -25,6 +30,23 @@ def invented_text(seed, is_toxic):
     return " ".join(random_words(seed, 30, 500) + [f"grumf{ending}" for ending in random_words(seed, 3 * is_toxic)])
 
 
+def lexicon_by_hand(examples, toxic_share):
+    counts = [Counter(), Counter()]
+    for text, label, _ in examples:
+        words = text.split()
+        counts[label].update({*words, *(f"{word[:letters]}~" for word in words for letters in (4, 5, 6, 7))})
+    weights = {}
+    for term, toxic in counts[1].items():
+        total = toxic + counts[0][term]
+        least_share = (toxic + 2 - 2 * math.sqrt(toxic * (total - toxic) / total + 1)) / (total + 4)
+        weights[term] = max(0, (least_share - toxic_share) / (1 - toxic_share)) ** 2
+    return {term: weight for term, weight in weights.items() if weight >= 0.1}
+
+
+def letters(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
 def test_features_see_through_capitals_punctuation_and_look_alikes():
     (found,) = features("YOU 1d1ot, grumfish st*pid thing!", lexicon={"grumf~": 0.5, "thing": 0.25})
     assert found == pytest.approx(
@@ -82,3 +104,52 @@ def test_new_forms_of_learned_stems_are_caught_and_awkward_rows_are_scored(spark
 def test_without_both_classes_everything_scores_zero(spark):
     docs = documents(spark, [(1, "idiot"), (2, "fine")])
     assert values(fit_toxicity(docs, labels(spark, [(1, 1)])).score(docs), "score") == [0, 0]
+
+
+def test_the_lexicons_lose_no_telling_term_however_many_long_or_short(spark):
+    planted = [f"z{letters(number)}" for number in range(12_000)] + ["q", "y" * 500]
+    examples = []
+    for doc in range(2_000):
+        own = planted[doc // 20 :: 100] if doc % 4 == 0 else planted[doc : doc + 2]
+        examples.append((" ".join([letters(doc % 97), *own, *own[:3]]), int(doc % 4 == 0), doc % 3))
+    lexicons = learn_lexicons(spark.createDataFrame(examples, "text string, label int, fold int"), 3, 0.25)
+    for left_out, lexicon in enumerate(lexicons):
+        expected = lexicon_by_hand([example for example in examples if example[2] != left_out], 0.25)
+        assert dict(values(lexicon, "term", "weight")) == pytest.approx(expected)
+    assert len(expected) > 20_000 and {"q", "y" * 500} <= expected.keys()
+
+
+def test_a_joined_lexicon_gives_the_same_features_as_a_broadcast_one(spark):
+    entries = [(f"w{number}", 150, 0.1 + number / 1_000) for number in (2, 6, 8, 9, 26, 268)] + [("grumf~", 5, 0.5)]
+    lexicon = materialize(spark.createDataFrame(entries, "term string, n_docs bigint, weight double"))
+    texts = [*AWKWARD_TEXTS, *(invented_text(doc, doc % 2) for doc in range(200)), *["you grumfer"] * 120]
+    docs = with_clashes(documents(spark, enumerate(texts)), "entries").selectExpr("*", "map(1, 2) AS unhashable")
+    broadcast, joined = (with_features(docs, lexicon, "text", "found", limit) for limit in (1_000, 0))
+    assert values(joined, "doc_id", "found") == values(broadcast, "doc_id", "found")
+    assert joined.columns == broadcast.columns and clashes_survive(joined)
+
+
+@pytest.mark.parametrize("n_rows", [0, 3, 3_000])
+def test_the_calibration_equals_pooling_adjacent_violators_row_by_row(spark, n_rows):
+    random = np.random.default_rng(n_rows)
+    rows = [(raw, int(random.random() < raw**2)) for raw in (random.integers(-30, 40, n_rows).clip(1) / 40).tolist()]
+    pools = []
+    for raw, label in sorted([(0.0, 0), *rows, (1.0, 1)], key=lambda row: (row[0], -row[1])):
+        pools.append(({raw}, label, 1))
+        while len(pools) > 1 and pools[-2][1] / pools[-2][2] >= pools[-1][1] / pools[-1][2]:
+            one, other = pools.pop(), pools.pop()
+            pools.append((one[0] | other[0], one[1] + other[1], one[2] + other[2]))
+    expected = {raw: toxic / count for raws, toxic, count in pools for raw in raws}
+    calibration = fit_calibration(spark.createDataFrame(rows, "raw double, label int"))
+    found = calibration.transform(spark.createDataFrame([(raw,) for raw in expected], "raw double"))
+    assert dict(values(found)) == pytest.approx(expected)
+
+
+def test_no_more_than_the_given_number_of_labelled_rows_is_learned_from(spark):
+    docs = spark.range(600).selectExpr("id AS doc_id", "concat(id, if(id % 2 = 0, ' grumf', ' fine')) AS text")
+    holders = []
+    for toxic_remainder, word in enumerate(["grumf", "fine"]):
+        marks = docs.selectExpr("doc_id", f"int(doc_id % 2 = {toxic_remainder}) AS toxic")
+        model = fit_toxicity(docs, marks, max_training_rows=100, n_trees=1)
+        holders += values(model.lexicon.where(f"term = '{word}'"), "n_docs")
+    assert sum(holders) == 100
