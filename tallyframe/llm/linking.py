@@ -1,6 +1,7 @@
 """Links that connect the similar members of groups, without listing pairs or giving one task a large group."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,44 +14,76 @@ from tallyframe.workspace import materialize
 
 # Takes the number of one row and those of others, and says which of the others are similar to it.
 Comparison = Callable[[int, np.ndarray], np.ndarray]
+Comparing = Callable[[pa.Table], Comparison]
 
 _ANCHORS = 8
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, comparing: Callable[[pa.Table], Comparison]) -> DataFrame:
-    """Pairs of `id` and `root` with the same connected components as all similar pairs within the groups.
+class Linked(NamedTuple):
+    """`links` has pairs of `id` and `root`. `crowded` has the ids of the groups that were given up, if any were."""
+
+    links: DataFrame
+    crowded: DataFrame | None = None
 
-    The stored table `members` has `group`, `id` and `tiles`, the number of tasks that the group has to be split over.
-    `payloads` has one row per id, with the columns that `comparing` needs to set up a comparison of some members.
 
-    Every tile of a split group also gets the same few anchors, which tie a mass of similar members together in one
-    pass. Only members that this leaves loose go on to meet every other tile.
+def links_in_small_groups(members: DataFrame, payloads: DataFrame, comparing: Comparing) -> DataFrame:
+    """Pairs of `id` and `root` with the same connected components as all similar pairs within the groups.
+
+    `members` has `group` and `id`, and every group must fit a task. `payloads` has one row per id, with the columns
+    that `comparing` needs to set up a comparison of some members.
     """
-    id_type = members.schema["id"].dataType.simpleString()
+    rows = members.select("group", "id", F.lit(False).alias("is_anchor")).join(payloads, "id")
+    return _resolved(rows, ["group"], comparing).select("id", "root")
 
-    def resolve(rows: DataFrame, *keys: str) -> DataFrame:
-        schema = f"group bigint, id {id_type}, root {id_type}, is_loose boolean"
-        return materialize(map_groups(rows, keys, lambda tile: _resolve_tile(tile, comparing), schema))
 
-    tiled = members.select("group", "id", "tiles", _own_tile("tiles").alias("tile"), F.lit(False).alias("is_anchor"))
-    split = tiled.where(F.col("tiles") > 1)
-    if split.isEmpty():
-        return resolve(tiled.join(payloads, "id"), "group").select("id", "root")
+def spanning_links(
+    members: DataFrame, payloads: DataFrame, comparing: Comparing, tile_weight: int, linear_only: bool = False
+) -> Linked:
+    """Like `links_in_small_groups`, for groups of any size. The stored table `members` also has `weight` and `rank`.
 
-    anchors = split.groupBy("group", "tiles", F.pmod(F.hash("id"), _ANCHORS)).agg(F.min("id").alias("id"))
+    A group is split into tiles of about `tile_weight`. Each also gets the same few anchors of low rank, which tie a
+    mass of similar members together in one pass. Only members that this leaves loose go on to meet every other tile.
+    If they fill several tiles themselves, that is quadratic work, and with `linear_only` the group is given up instead.
+    """
+    tiles = F.ceil(F.sum("weight") / tile_weight).alias("tiles")
+    sizes = materialize(members.groupBy("group").agg(F.count("*").alias("size"), tiles))
+    sized = materialize(look_up(members, sizes, ["group"], "size").where(F.col("size") > 1))
+    tiled = sized.select("group", "id", "tiles", _own_tile("tiles").alias("tile"), F.lit(False).alias("is_anchor"))
+    is_split = F.col("tiles") > 1
+    if sized.where(is_split).isEmpty():
+        return Linked(links_in_small_groups(sized, payloads, comparing))
+
+    by_class = sized.where(is_split).groupBy("group", "tiles", F.pmod(F.hash("id"), _ANCHORS))
+    anchors = by_class.agg(F.min(F.struct("rank", "id"))["id"].alias("id"))
     anchors = anchors.select("group", "id", "tiles", F.lit(True).alias("is_anchor")).join(payloads, "id")
     anchored = tiled.join(payloads, "id").unionByName(anchors.withColumn("tile", _every_tile("tiles")))
-    within = resolve(anchored, "group", "tile")
+    within = _resolved(anchored, ["group", "tile"], comparing)
+    links, loose = within.select("id", "root"), within.where("is_loose").select("group", "id", "is_loose")
+    if loose.isEmpty():
+        return Linked(links)
 
-    loose = within.where("is_loose").select("group", "id", "is_loose")
-    flagged = split.join(loose, ["group", "id"], "left")
+    flagged = tiled.where(is_split).join(loose, ["group", "id"], "left")
     loose_tiles = F.ceil(F.max("tiles") * F.count("is_loose") / F.count("*")).alias("loose_tiles")
-    sizes = materialize(flagged.groupBy("group").agg(F.count("*").alias("size"), loose_tiles))
-    unsettled = look_up(flagged, sizes, ["group"], "size").where(F.col("loose_tiles") > 0).join(payloads, "id")
-    hosts = unsettled.withColumn("loose_tile", _every_tile("loose_tiles"))
-    guests = unsettled.where("is_loose").withColumn("loose_tile", _own_tile("loose_tiles"))
-    across = resolve(hosts.unionByName(guests.withColumn("tile", _every_tile("tiles"))), "group", "tile", "loose_tile")
-    return within.union(across).select("id", "root")
+    counts = materialize(flagged.groupBy("group").agg(F.count("*").alias("size"), loose_tiles))
+    unsettled = materialize(look_up(flagged, counts, ["group"], "size").where(F.col("loose_tiles") > 0))
+    is_crowded = (F.col("loose_tiles") > 1) & linear_only
+    if not unsettled.where(~is_crowded).isEmpty():
+        links = links.union(_across_tiles(unsettled.where(~is_crowded).join(payloads, "id"), comparing))
+    crowded = unsettled.where(is_crowded).select("id")
+    return Linked(links, None if crowded.isEmpty() else crowded)
+
+
+def _across_tiles(rows: DataFrame, comparing: Comparing) -> DataFrame:
+    hosts = rows.withColumn("loose_tile", _every_tile("loose_tiles"))
+    guests = rows.where("is_loose").withColumn("loose_tile", _own_tile("loose_tiles"))
+    met = hosts.unionByName(guests.withColumn("tile", _every_tile("tiles")))
+    return _resolved(met, ["group", "tile", "loose_tile"], comparing).select("id", "root")
+
+
+def _resolved(rows: DataFrame, keys: Sequence[str], comparing: Comparing) -> DataFrame:
+    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"group bigint, id {id_type}, root {id_type}, is_loose boolean"
+    return materialize(map_groups(rows, keys, lambda tile: _resolve_tile(tile, comparing), schema))
 
 
 def _own_tile(tiles: str) -> Column:
@@ -61,7 +94,7 @@ def _every_tile(tiles: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
 
 
-def _resolve_tile(tile: pa.Table, comparing: Callable[[pa.Table], Comparison]) -> pa.Table:
+def _resolve_tile(tile: pa.Table, comparing: Comparing) -> pa.Table:
     """The rows that are linked to an earlier one, and those that are not tied to the anchors' largest component."""
     tile = tile.sort_by([("is_anchor", "descending"), ("id", "ascending")])
     compare, rows = comparing(tile), np.arange(len(tile))

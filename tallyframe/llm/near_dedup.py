@@ -3,6 +3,9 @@
 Documents with equal shingle sets are represented by one of them. Representatives that agree on a band of registers
 share a bucket, in which their similarity is estimated from the sketches. Those that may be similar enough form
 families, and only the texts of a family are brought together and compared in full.
+
+Texts made from one template fill large buckets without being similar enough. Estimating or comparing all their pairs
+would take quadratic time, so such a bucket joins a family whole, and `prefix_filter` picks the texts worth comparing.
 """
 
 import hashlib
@@ -19,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm import setsketch
-from tallyframe.llm.joins import one_row_per_id, split_by_filter, without
-from tallyframe.llm.linking import Comparison, spanning_links
+from tallyframe.llm.joins import fetch, one_row_per_id, split_by_filter, without
+from tallyframe.llm.linking import Comparison, links_in_small_groups, spanning_links
+from tallyframe.llm.prefix_filter import candidate_groups
 from tallyframe.llm.tasks import as_matrix, computed
 from tallyframe.llm.words import split_words
 from tallyframe.operators.components import connected_components
@@ -40,15 +44,15 @@ class Similarity:
     A document is the set of its runs of `shingle_words` words, with A to Z in lower case. With fewer words its whole
     sequence is the one shingle, and without words it is similar to nothing. With the default bands, three pairs in a
     million are missed at a similarity of exactly 0.8, and far fewer above it; a lower threshold needs shorter bands.
-    A task compares about `tile_rows` documents at most, counting a long one once per `tile_row_shingles`.
+    Documents are compared in tiles of about `tile_rows`, where a long one counts once per `tile_row_shingles`.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 32
     band_registers: int = 5
-    tile_rows: int = 2_048
-    tile_row_shingles: int = 512
+    tile_rows: int = 128
+    tile_row_shingles: int = 4_096
 
     @property
     def n_registers(self) -> int:
@@ -62,7 +66,8 @@ def near_duplicates(
     """Each document's id, `n_shingles`, `component_id` (the smallest id that its links reach) and `kept`.
 
     Every link is confirmed on the full sets. A null or blank text has no shingles and is its own component. There is
-    one row per id; rows without an id are left out.
+    one row per id; rows without an id are left out. A very long text is read in full, and needs about 15 times its size
+    in memory, as do the few others that are compared with it at once.
     """
     texts = one_row_per_id(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id")
     return _components(texts, similarity).withColumnRenamed("id", key)
@@ -128,7 +133,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _likely_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between sets that share a band and whose estimated similarity does not rule out the threshold."""
+    """Links between sets that share a band, unless their bucket is small and the estimate rules out the threshold."""
     width = similarity.band_registers * setsketch.REGISTER.itemsize
     starts = range(1, similarity.bands * width, width)
     bands = F.array(*(F.xxhash64(F.lit(start), F.substring("registers", start, width)) for start in starts))
@@ -136,9 +141,9 @@ def _likely_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     roster = F.count("*").alias("size"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("roster")
     shared = entries.groupBy("group").agg(*roster).where(F.col("size") > 1)
     # Near copies meet in most bands. Of buckets with the same members, one is enough.
-    buckets = materialize(shared.groupBy("size", "least", "roster").agg(F.min("group").alias("group"))["group", "size"])
+    buckets = materialize(shared.groupBy("size", "least", "roster").agg(F.min("group").alias("group")).drop("roster"))
     members = look_up(split_by_filter(entries, buckets, "group")[0], buckets, ["group"], "size").dropna(subset="size")
-    members = materialize(members.select("group", "id", F.ceil(F.col("size") / similarity.tile_rows).alias("tiles")))
+    members, is_small = materialize(members), F.col("size") <= similarity.tile_rows
     error = math.sqrt(similarity.threshold * (1 - similarity.threshold) / similarity.n_registers)
     least = similarity.threshold - _ESTIMATE_MARGIN * error - 0.01
 
@@ -156,18 +161,21 @@ def _likely_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
         return compare
 
-    payloads = split_by_filter(sets.select("id", "n_shingles", "registers"), members, "id")[0]
-    return spanning_links(members, payloads, comparing)
+    payloads = split_by_filter(sets.select("id", "n_shingles", "registers"), members.where(is_small), "id")[0]
+    estimated = links_in_small_groups(members.where(is_small), payloads, comparing)
+    return estimated.union(members.where(~is_small).select("id", "least"))
 
 
 def _confirmed_links(families: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between members of a family whose full sets reach the threshold."""
     relatives = families.select(F.col("node").alias("id"), "root").union(families.select("root", "root").distinct())
-    weight = F.ceil(F.col("n_shingles") / similarity.tile_row_shingles).alias("weight")
-    weighed = materialize(relatives.join(sets, "id").select(F.xxhash64("root").alias("group"), "id", weight))
-    tiles = F.ceil(F.sum("weight") / similarity.tile_rows).alias("tiles")
-    sizes = materialize(weighed.groupBy("group").agg(F.count("*").alias("size"), tiles))
-    members = materialize(look_up(weighed, sizes, ["group"], "size").select("group", "id", "tiles"))
+    sized = relatives.join(sets, "id").select(F.xxhash64("root").alias("group"), "id", F.col("n_shingles").alias("n"))
+    weight = F.ceil(F.col("n") / similarity.tile_row_shingles)
+    members = materialize(sized.withColumns({"weight": weight, "rank": F.col("n")}))
+    own_texts = materialize(split_by_filter(texts, members, "id")[0])
+
+    def shingle_lists(batch: pa.Array) -> pa.Array:
+        return pa.array([own.view(np.int64) for own in shingle_sets(batch, similarity.shingle_words)])
 
     def comparing(tile: pa.Table) -> Comparison:
         hashed = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
@@ -187,7 +195,14 @@ def _confirmed_links(families: DataFrame, sets: DataFrame, texts: DataFrame, sim
 
         return compare
 
-    return spanning_links(members, split_by_filter(texts, members, "id")[0], comparing)
+    links, crowded = spanning_links(members, own_texts, comparing, similarity.tile_rows, linear_only=True)
+    if crowded is None:
+        return links
+    elements = computed(shingle_lists, "array<bigint>", "text").alias("elements")
+    groups = candidate_groups(fetch(own_texts, crowded, "id").select("id", elements), similarity.threshold)
+    payloads = split_by_filter(own_texts, groups, "id")[0]
+    filtered = spanning_links(groups.withColumn("weight", weight), payloads, comparing, similarity.tile_rows)
+    return links.union(filtered.links)
 
 
 def _sizes_allow(size: int, others: np.ndarray, threshold: float) -> np.ndarray:

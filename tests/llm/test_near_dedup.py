@@ -4,9 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.llm import jobs, jobs_sql, setsketch
 from tallyframe.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
+from tallyframe.llm.prefix_filter import candidate_groups
 from tests.builders import values
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import AWKWARD_TEXTS, clashes_survive, documents, least_reachable, random_words, with_clashes
@@ -76,3 +78,40 @@ def test_awkward_texts_and_pairs_right_at_the_threshold(spark):
     kept = drop_near_duplicates(docs)
     assert values(kept, "doc_id") == [doc for doc, *_, is_kept in brute_force(texts) if is_kept]
     assert kept.columns == docs.columns and clashes_survive(kept.drop("text"))
+
+
+def test_an_empty_table_has_no_components(spark):
+    assert near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_copies_planted_among_texts_of_one_template_are_all_found(spark):
+    template = random_words(0, 160)
+    words = [template + random_words(doc, 22 + doc % 40) for doc in range(1, 500)]
+    texts = [" ".join(own) for own in words] + [edited(own, seed, seed % 9) for seed, own in enumerate(words[::7])]
+    texts += [" ".join(template + random_words(999, 14))]
+    expected = brute_force(texts, width=4)
+    assert 400 < sum(row[3] for row in expected) < 500
+    assert values(near_duplicates(documents(spark, enumerate(texts)), Similarity(shingle_words=4))) == expected
+
+
+def groups_of(sets, threshold=0.8):
+    by_group = candidate_groups(sets, threshold).groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return values(by_group, "ids")
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_all_similar_sets_share_a_candidate_group(spark, threshold):
+    random = np.random.default_rng(0)
+    sets = [set(random.zipf(1.5, random.integers(1, 25)).tolist()) for _ in range(900)]
+    pairs = combinations(enumerate(sets), 2)
+    similar = {(a, b) for (a, one), (b, other) in pairs if len(one & other) / len(one | other) >= threshold}
+    rows = spark.createDataFrame(list(enumerate(map(list, sets))), "id bigint, elements array<bigint>")
+    met = {pair for group in groups_of(rows, threshold) for pair in combinations(group, 2)}
+    assert len(similar) > 100 and similar <= met
+
+
+@pytest.mark.parametrize("n_sets", [1_000, 4_000])
+def test_a_template_adds_no_comparisons(spark, n_sets):
+    own = "transform(sequence(1, 25), place -> xxhash64(if(id % 10 = 1, id - 1, id), place))"
+    sets = spark.range(n_sets).selectExpr("id", f"concat(sequence(1L, 160L), {own}) AS elements")
+    assert groups_of(sets) == [[first, first + 1] for first in range(0, n_sets, 10)]
