@@ -3,29 +3,38 @@
 Unit vectors with a cosine of `t` or more lie within a squared distance of `2 - 2t`. If their coordinates are split
 into blocks, at least one block stays within its proportional share of that distance. So a range join in each block
 finds every link, and a random rotation beforehand makes all blocks equally selective.
+
+The joins run on codes of one byte a coordinate. Only vectors that have a candidate there are fetched and verified.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from tallyframe.llm.joins import one_row_per_id
-from tallyframe.llm.tasks import as_matrix, computed, map_groups
+from tallyframe.llm.cells import map_cells, split_into_cells
+from tallyframe.llm.joins import one_row_per_id, split_by_filter
+from tallyframe.llm.range_join import nearby, within
+from tallyframe.llm.tasks import computed, items_of
 from tallyframe.operators.components import connected_components
 from tallyframe.operators.skew import look_up
 from tallyframe.workspace import materialize, stored
 
 # Rotated coordinates are stored as bytes, in which this many steps make one standard deviation.
 _STEPS_PER_DEVIATION = 36
-_MAX_CUT_AXES = 8
-_STRIPE_ROWS = 64
+_ROTATION_PASSES = 3
+# A vector weighs as one row for every so many components.
+_DIMS_PER_ROW = 64
+# Up to this length, sums of products of codes are exact in single precision.
+_SINGLE_PRECISION_DIMS = 128
+
+_ENTRY = ["id", "weight", "start", "width", "cell", "is_home"]
 
 
 @stored
@@ -43,142 +52,156 @@ def near_duplicate_vectors(
     null, empty or zero, or that hold a null or non-finite component, link with nothing; nor do vectors of different
     lengths link. There is one row per id; rows without an id are left out.
 
-    Identical vectors take part in the join once. A task holds two tiles of about `tile_rows` vectors at most, and
-    returns link counts and a spanning forest instead of pairs.
+    Identical vectors take part in the join once. A block has `block_dims` coordinates, or the square root of the length
+    if that is more. A task holds two tiles of about `tile_rows` vectors of 64 components, or fewer longer ones, so a
+    very long vector is handled whole. Tasks return link counts and a spanning forest instead of pairs.
     """
     is_single = rows.select(vector).schema[0].dataType.elementType == FloatType()
     values = F.col(vector) if is_single else F.col(vector).cast("array<double>")
     vectors = one_row_per_id(rows.select(F.col(key).alias("id"), values.alias("vector")), "id")
-    usable = vectors.where(_is_usable("vector"))
-    distinct = materialize(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    # Each cut leaves about two thirds of a cell's vectors on either side, the shared margin included.
-    cut_axes = math.ceil(math.log(1 + distinct.count() / tile_rows, 1.5))
-    number_type = np.dtype(np.float32 if is_single else np.float64)
-    join = _BlockJoin(threshold, block_dims, min(max(cut_axes, 2), _MAX_CUT_AXES), number_type)
-
-    found = materialize(_links_by_cell(distinct, join, tile_rows))
+    encoded = computed(_encode, "digest binary, codes array<tinyint>", "vector").alias("encoded")
+    coded = materialize(vectors.select("id", encoded).select("id", "encoded.*"))
+    usable = coded.where(F.col("digest").isNotNull())
+    figures = F.min("id").alias("id"), F.count("*").alias("copies"), F.first("codes").alias("codes")
+    distinct = materialize(usable.groupBy("digest").agg(*figures))
+
+    found = _links_by_cell(distinct, vectors, BlockJoin(threshold, block_dims), tile_rows)
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     outcomes = distinct.join(counts, "id", "left").join(roots, "id", "left")
-    n_links = (F.nvl("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    outcomes = materialize(outcomes.select("vector", "copies", n_links, F.coalesce("root", "id").alias("component_id")))
-    linked = look_up(usable, outcomes, ["vector"], "copies").select("id", "n_links", "component_id")
-    everyone = linked.union(vectors.where(~_is_usable("vector")).select("id", F.lit(0), "id"))
-    return everyone.withColumn("kept", F.col("id") == F.col("component_id")).withColumnRenamed("id", key)
+    outcomes = outcomes.select("digest", "copies", n_links, F.coalesce("root", "id").alias("root")).where("n_links > 0")
+    linked = look_up(usable.drop("codes"), materialize(outcomes), ["digest"], "copies")
+    everyone = linked.unionByName(coded.where(F.col("digest").isNull()).select("id"), allowMissingColumns=True)
+    component = F.coalesce("root", "id")
+    result = everyone.select("id", F.zeroifnull("n_links"), component, component == F.col("id"))
+    return result.toDF(key, "n_links", "component_id", "kept")
 
 
-def _is_usable(vector: str) -> Column:
-    finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return F.col(vector).isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-
-
-def _links_by_cell(distinct: DataFrame, join: "_BlockJoin", tile_rows: int) -> DataFrame:
-    """For every task that links a vector: its `id`, its number of `links` there, and its `root` there."""
+def rotated_codes(vectors: np.ndarray) -> np.ndarray:
+    """The rows of a matrix at unit length, rotated and rounded to bytes.
 
-    def place(vectors: pa.Array) -> pa.Array:
-        return join.place(vectors)
-
-    places = computed(place, "raw binary, codes binary, cells array<int>", "vector")
-    placed = distinct.select("id", "copies", F.size("vector").alias("dims"), places.alias("places"))
-    stored = materialize(placed.select("id", "copies", "dims", "places.*"))
-    entries = stored.withColumn("cell", F.explode("cells")).drop("cells")
-    # A block has 256 cells at most, however many vectors there are.
-    crowded = entries.groupBy("dims", "cell").count().where(F.col("count") > tile_rows)
-    tiles = F.ceil(F.nvl("count", F.lit(1)) / tile_rows)
-    tiled = entries.join(F.broadcast(crowded), ["dims", "cell"], "left").select(
-        *entries.columns,
-        F.pmod(F.xxhash64("id"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
-    )
-    met = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("other")
-    id_type = distinct.schema["id"].dataType.simpleString()
-    return map_groups(met, ["dims", "cell", "low", "high"], join.link, f"id {id_type}, links bigint, root {id_type}")
+    The rotation alternates random signs with the Hartley transform, which is orthogonal and needs no square matrix.
+    """
+    rotated = _unit(vectors)
+    for signs in np.random.RandomState(0).choice([-1.0, 1.0], (_ROTATION_PASSES, vectors.shape[1])):
+        spectrum = np.fft.fft(rotated * signs, norm="ortho")
+        rotated = spectrum.real - spectrum.imag
+    return (rotated * (_STEPS_PER_DEVIATION * math.sqrt(vectors.shape[1]))).round().clip(-127, 127).astype(np.int8)
 
 
 @dataclass(frozen=True)
-class _BlockJoin:
-    """The work inside tasks. A block's first `cut_axes` axes are each cut in two, which makes its cells.
-
-    A vector lies in its own cell and in every higher one that it can reach within the block's budget. A pair belongs
-    to the first block in which it is close, and there to the lowest cell that holds both, so it is counted once.
-    """
+class BlockJoin:
+    """The range joins of all blocks. A pair belongs to the first block in which it is close, so it counts once."""
 
     threshold: float
     block_dims: int
-    cut_axes: int
-    number_type: np.dtype
-
-    def place(self, vectors: pa.ListArray) -> pa.StructArray:
-        """Each vector's `raw` bytes, its rotated and rounded coordinates `codes`, and its `cells` in all blocks."""
-        rotation = lru_cache(4)(_rotation)
-        places = []
-        for vector in vectors:
-            raw = vector.values.to_numpy().astype(self.number_type)
-            rotated = rotation(len(raw)) @ _unit(raw) * (_STEPS_PER_DEVIATION * math.sqrt(len(raw)))
-            codes = rotated.round().clip(-127, 127).astype(np.int8)
-            places.append((raw.tobytes(), codes.tobytes(), self._cells(codes)))
-        fields = {"raw": pa.binary(), "codes": pa.binary(), "cells": pa.list_(pa.int32())}
-        return pa.array(places, pa.struct(fields))
-
-    def link(self, rows: pa.Table) -> pa.Table:
-        """Range-join one or two tiles of a cell, and verify the candidates on the original vectors."""
+
+    @property
+    def axis_budget(self) -> int:
+        """The squared distance that linked codes may have, for each of their coordinates."""
+        # Rounding moves two coordinates at most one step further apart, and clipping only brings them closer.
+        return math.ceil((math.sqrt(max(0.0, 2 - 2 * self.threshold)) * _STEPS_PER_DEVIATION + 1.001) ** 2)
+
+    def block_tests(self, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pairs of one or two tiles that are tested in their cell's block. Two guests never are."""
+        start, width = rows["start"][0].as_py(), rows["width"][0].as_py()
+        codes, tiles, is_home = _matrix(rows["codes"]), rows["tile"].to_numpy(), rows["is_home"].to_numpy()
+        points = codes[:, start : start + width].astype(_exact_type(codes))
+        low, high = (tiles == rows[side][0].as_py() for side in ("low", "high"))
+        homes, budget = np.flatnonzero(low & is_home), self.axis_budget * points.shape[1]
+        if rows["low"][0] == rows["high"][0]:
+            yield from nearby(points, homes, None, budget)
+        else:
+            yield from nearby(points, np.flatnonzero(high & is_home), np.flatnonzero(low), budget)
+        yield from nearby(points, homes, np.flatnonzero(high & ~is_home), budget)
+
+    def screen(self, rows: pa.Table) -> pa.Table:
+        """The entries that have a candidate."""
+        has_candidate = np.zeros(len(rows), bool)
+        for left, right, _ in self._candidates(rows):
+            has_candidate[left] = has_candidate[right] = True
+        return rows.select(_ENTRY).filter(has_candidate)
+
+    def verify(self, rows: pa.Table) -> pa.Table:
+        """Each linked vector's number of `links` and its `root`, by the cosines of the original vectors."""
         rows = rows.sort_by("id")
-        block, cell = divmod(rows["cell"][0].as_py(), 1 << _MAX_CUT_AXES)
-        codes, units = as_matrix(rows["codes"], np.int8), _unit(as_matrix(rows["raw"], self.number_type))
-        blocks, budgets = self._blocks(codes), self._budgets(codes.shape[1])
-        homes = self._is_above(blocks[:, block]) @ (1 << np.arange(self._axes))
-        tiles, copies = rows["tile"].to_numpy(), rows["copies"].to_numpy()
-        low, high = (np.flatnonzero(tiles == rows[side][0].as_py()) for side in ("low", "high"))
+        units, copies = _unit(_matrix(rows["vector"])), rows["copies"].to_numpy()
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for left, right in _pairs_in_range(blocks[:, block], low, high, budgets[block]):
-            left, right = _where(left, right, (homes[left] | homes[right]) == cell)
-            left, right = _where(left, right, _dots(units, left, right) >= self.threshold)
-            for earlier in range(block):
-                gaps = blocks[left, earlier] - blocks[right, earlier]
-                left, right = _where(left, right, np.einsum("ij,ij->i", gaps, gaps) > budgets[earlier])
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            _unite(roots, left, right)
+        for left, right, is_candidate in self._candidates(rows):
+            is_link = is_candidate & (units[left] @ units[right].T >= self.threshold)
+            links[left] += is_link @ copies[right]
+            links[right] += copies[left] @ is_link
+            one, other = (is_link & (roots[left, None] != roots[right])).nonzero()
+            _unite(roots, left[one], right[other])
         return pa.table({"id": rows["id"], "links": links, "root": rows["id"].take(roots)}).filter(links > 0)
 
-    @property
-    def _axes(self) -> int:
-        return min(self.cut_axes, self.block_dims)
+    def _candidates(self, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pairs whose codes are close as a whole and in this block, but in no earlier block."""
+        codes, start, width = _matrix(rows["codes"]), rows["start"][0].as_py(), rows["width"][0].as_py()
 
-    @property
-    def _axis_budget(self) -> float:
-        # Rounding moves two coordinates at most one step further apart, and clipping only brings them closer.
-        return (math.sqrt(max(0.0, 2 - 2 * self.threshold)) * _STEPS_PER_DEVIATION + 1.001) ** 2
+        def close_in(left: np.ndarray, right: np.ndarray, axes: slice) -> np.ndarray:
+            first, second = (codes[side, axes].astype(_exact_type(codes)) for side in (left, right))
+            return within(first, second, self.axis_budget * first.shape[1])
 
-    @property
-    def _cut(self) -> int:
-        # Vectors spill upwards only, so a cut above the middle leaves both sides about equally full.
-        return round(math.sqrt(self._axis_budget * self.block_dims) / 2)
+        for left, right, is_close in self.block_tests(rows):
+            left, right, is_close = _marked(left, right, is_close)
+            left, right, is_close = _marked(left, right, is_close & close_in(left, right, slice(None)))
+            if len(left):
+                for earlier in range(0, start, width):
+                    is_close &= ~close_in(left, right, slice(earlier, earlier + width))
+                yield _marked(left, right, is_close)
+
+
+@stored
+def _links_by_cell(distinct: DataFrame, vectors: DataFrame, join: BlockJoin, tile_rows: int) -> DataFrame:
+    """For every task that links a vector: its `id`, its number of `links` there, and its `root` there."""
+    entries = split_into_cells(_block_points(distinct, join), join.block_dims, tile_rows)
+    # A code takes an eighth of the room of a double, so a tile of codes can have that many more rows.
+    codes, schema = distinct.select("id", "codes"), entries.select(_ENTRY).schema
+    screened = materialize(map_cells(entries, codes, 8 * tile_rows, join.screen, schema).distinct())
+    wanted, originals = (split_by_filter(table, screened, "id")[0] for table in (distinct.drop("digest"), vectors))
+    id_type = distinct.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, links bigint, root {id_type}"
+    return map_cells(screened, wanted.join(originals, "id"), tile_rows, join.verify, schema)
+
+
+def _block_points(coded: DataFrame, join: BlockJoin) -> DataFrame:
+    """Every vector as a point in each of its blocks, which has `width` coordinates from `start` on."""
+    dims, start, width = F.size("codes"), F.col("start"), F.col("width")
+    sized = coded.withColumn("width", F.greatest(F.lit(join.block_dims), F.floor(F.sqrt(dims)).cast("int")))
+    return sized.withColumn("start", F.explode(F.sequence(F.lit(0), dims - 1, width))).select(
+        "id",
+        start,
+        width,
+        F.ceil(dims / _DIMS_PER_ROW).alias("weight"),
+        F.xxhash64(dims, start).alias("cell"),
+        F.slice("codes", start + 1, join.block_dims).cast("array<int>").alias("point"),
+        (F.least(width, dims - start).cast("bigint") * join.axis_budget).alias("budget"),
+    )
 
-    def _budgets(self, dims: int) -> np.ndarray:
-        return np.floor(self._axis_budget * np.minimum(self.block_dims, dims - np.arange(0, dims, self.block_dims)))
 
-    def _blocks(self, codes: np.ndarray) -> np.ndarray:
-        """Codes by block and axis, the last block filled up with zeros. Their sums of squares are exact."""
-        padding = np.zeros((*codes.shape[:-1], -codes.shape[-1] % self.block_dims), np.int8)
-        padded = np.concatenate([codes, padding], axis=-1, dtype=np.float32)
-        return padded.reshape(*codes.shape[:-1], -1, self.block_dims)
+def _encode(vectors: pa.Array) -> pa.Array:
+    """Each vector's `digest` and `codes`; both are null for one that links with nothing."""
+    numbers, bounds = items_of(vectors)
+    values, lengths = numbers.fill_null(math.nan).to_numpy(), np.diff(bounds)
+    digests, codes = [None] * len(vectors), [None] * len(vectors)
+    for dims in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == dims)
+        matrix = values[bounds[rows, None] + np.arange(dims)]
+        is_usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+        for row, original, coded in zip(rows[is_usable], matrix[is_usable], rotated_codes(matrix[is_usable])):
+            digests[row], codes[row] = hashlib.sha256(original).digest()[:16], coded
+    fields = [pa.array(digests, pa.binary()), pa.array(codes, pa.list_(pa.int8()))]
+    return pa.StructArray.from_arrays(fields, ["digest", "codes"])
 
-    def _is_above(self, points: np.ndarray) -> np.ndarray:
-        return points[:, : self._axes] >= self._cut
 
-    def _cells(self, codes: np.ndarray) -> np.ndarray:
-        blocks = self._blocks(codes)
-        is_upper = (np.arange(1 << self._axes) >> np.arange(self._axes)[:, None] & 1).astype(bool)
-        distances = np.maximum(self._cut - blocks[:, : self._axes], 0) ** 2 @ is_upper
-        reached = (distances <= self._budgets(len(codes))[:, None]) & ~(self._is_above(blocks) @ ~is_upper)
-        block, cell = reached.nonzero()
-        return (block << _MAX_CUT_AXES | cell).astype(np.int32)
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _rotation(dims: int) -> np.ndarray:
-    basis, triangle = np.linalg.qr(np.random.RandomState(0).standard_normal((dims, dims)))
-    return basis * np.sign(np.diag(triangle))
+def _exact_type(codes: np.ndarray) -> type:
+    return np.float32 if codes.shape[1] <= _SINGLE_PRECISION_DIMS else np.float64
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -187,36 +210,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=-1, keepdims=True))
 
 
-def _pairs_in_range(
-    points: np.ndarray, first: np.ndarray, second: np.ndarray, budget: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of a `first` and a `second` row within a squared distance, sweeping stripes along the last axis."""
-    is_self_join, reach = np.array_equal(first, second), math.sqrt(budget)
-    first, second = (rows[np.argsort(points[rows, -1], kind="stable")] for rows in (first, second))
-    squares, along = (points * points).sum(axis=1), points[second, -1].astype(np.float64)
-    targets = np.vstack([-2 * points[second].T, squares[second]])
-    probes, limits = np.column_stack([points, np.ones_like(squares)]), np.float32(budget) - squares
-    for start in range(0, len(first), _STRIPE_ROWS):
-        stripe = first[start : start + _STRIPE_ROWS]
-        begin = start if is_self_join else np.searchsorted(along, points[stripe[0], -1] - reach)
-        end = np.searchsorted(along, points[stripe[-1], -1] + reach, "right")
-        close = np.flatnonzero(probes[stripe] @ targets[:, begin:end] <= limits[stripe, None])
-        row, column = np.divmod(close, max(end - begin, 1))
-        if is_self_join:
-            row, column = _where(row, column, row < column)
-        yield stripe[row], second[begin + column]
-
-
-def _where(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return left[wanted], right[wanted]
-
-
-def _dots(units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The dot product of each pair. Many pairs share their rows, so one matrix product serves them."""
-    if len(left) < len(units):
-        return np.einsum("ij,ij->i", units[left], units[right])
-    sides = [np.bincount(rows, minlength=len(units)) > 0 for rows in (left, right)]
-    return (units[sides[0]] @ units[sides[1]].T)[sides[0].cumsum()[left] - 1, sides[1].cumsum()[right] - 1]
+def _marked(left: np.ndarray, right: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same pairs, without the rows of either side that are in no marked one."""
+    columns = np.flatnonzero(marks.any(axis=0))
+    marks = marks.take(columns, axis=1)
+    rows = marks.any(axis=1)
+    return left[rows], right[columns], marks[rows]
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tallyframe.llm import jobs, jobs_sql
-from tallyframe.llm.embedding_dedup import near_duplicate_vectors
+from tallyframe.llm.cells import split_into_cells
+from tallyframe.llm.embedding_dedup import BlockJoin, near_duplicate_vectors, rotated_codes
+from tallyframe.llm.range_join import nearby
 from tests.builders import values
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import least_reachable, with_clashes
@@ -44,3 +46,32 @@ def test_unusable_vectors_link_with_nothing_and_size_does_not_matter(spark):
     alone = [(row, 0, row, True) for row in range(12)]
     assert values(found) == [*alone, (20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False), (23, 0, 23, True)]
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
+
+
+def test_very_long_vectors_are_compared_whole(spark):
+    first, second = np.random.default_rng(0).normal(size=(2, 50_000))
+    vectors = [first, first + 0.3 * second, np.concatenate([first[:40_000], second[40_000:]])]
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vector.tolist() for vector in vectors)))
+    assert values(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
+def test_cells_are_cut_until_they_are_small_and_every_close_pair_meets_once(spark):
+    points = np.random.default_rng(0).normal(0, 40, (1_500, 3)).round().astype(int)
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "id bigint, point array<int>")
+    placed = split_into_cells(rows.selectExpr("*", "1 AS weight", "0L AS cell", "150 AS budget"), 3, 5).toPandas()
+    meetings = np.zeros((len(points), len(points)), int)
+    for _, cell in placed.groupby("cell"):
+        meetings[np.ix_(cell.id, cell.id)] += np.logical_or.outer(cell.is_home.to_numpy(), cell.is_home.to_numpy())
+    assert (meetings[((points[:, None] - points) ** 2).sum(axis=2) <= 150] == 1).all()
+    homes = placed.groupby("cell").is_home.sum()
+    assert len(homes) > 300 and homes.max() < 10
+
+
+def test_the_share_of_pairs_that_a_task_tests_falls_as_it_gets_more_vectors():
+    def tested_share(count):
+        block = rotated_codes(np.random.default_rng(0).normal(size=(count, 64)))[:, :8].astype(np.float32)
+        tests = nearby(block, np.arange(count), None, 8 * BlockJoin(0.95, 8).axis_budget)
+        return sum(is_close.size for *_, is_close in tests) / math.comb(count, 2)
+
+    small, medium, large = map(tested_share, (2_000, 8_000, 32_000))
+    assert large < 0.7 * medium < 0.7 * 0.7 * small
