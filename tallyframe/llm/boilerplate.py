@@ -5,32 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.html_text import trimmed
 from tallyframe.llm.joins import one_row_per_id, split_by_filter
 from tallyframe.operators.skew import look_up
 from tallyframe.workspace import materialize
 
-# HTML elements that a browser shows on lines of their own, and those that it does not show.
-_BLOCKS = (
-    "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
-    "|section|table|td|th|title|tr|ul"
-)
-_BLOCK_NAME = rf"/?(?:{_BLOCKS})\b"
-_HIDDEN_OR_INLINE = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)|(?!{_BLOCK_NAME})[a-z/!?][^<>]*+>)"
-_LINE_BREAK = rf"(?i)<{_BLOCK_NAME}[^<>]*+>(?:\s*+<{_BLOCK_NAME}[^<>]*+>)*+\s*+"
-# Common character entities.
-_ENTITIES = {
-    "amp": "&",
-    "lt": "<",
-    "gt": ">",
-    "quot": '"',
-    "apos": "'",
-    "#39": "'",
-    "#x27": "'",
-    "nbsp": " ",
-    "copy": "©",
-    "middot": "·",
-}
-
 
 def host_of(url: str) -> Column:
     """The lower-case host of a URL, without user and port; null if it names none."""
@@ -38,19 +17,6 @@ def host_of(url: str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def visible_lines(html: str) -> Column:
-    """The text of a web page, with one line for each block."""
-    lines = F.regexp_replace(F.regexp_replace(html, _HIDDEN_OR_INLINE, ""), _LINE_BREAK, "\n")
-    entities = F.create_map(*(F.lit(part) for entity in _ENTITIES.items() for part in entity))
-
-    def decoded(piece: Column, number: Column) -> Column:
-        name = F.left(piece, F.instr(piece, ";") - 1)
-        known = F.concat(F.try_element_at(entities, name), F.substr(piece, F.length(name) + 2))
-        return F.when(number == 0, piece).otherwise(F.coalesce(known, F.concat(F.lit("&"), piece)))
-
-    return F.array_join(F.transform(F.split(_trimmed(lines), "&"), decoded), "")
-
-
 def drop_boilerplate(
     pages: DataFrame,
     max_ratio: float = 0.1,
@@ -64,7 +30,8 @@ def drop_boilerplate(
     Such a line must also stand on `min_pages` pages, or a small site would lose everything. Lines are compared without
     the white space around them, and count once per page. Blank lines stay, as do all lines of a page without a host.
     Adds `n_lines` and `n_dropped`. A null text becomes empty and has no lines, but counts as a page of its host.
-    There is one row per id; rows without an id are left out.
+    There is one row per id; rows without an id are left out. A very long text is handled whole, and needs a few times
+    its size in memory.
     """
     pages = one_row_per_id(pages, key)
     lines = F.when(F.col(text) != "", F.split(text, "\n")).otherwise(F.array()).alias("lines")
@@ -88,13 +55,9 @@ def drop_boilerplate(
     return joined.select(page.alias("page")).select("page.*")
 
 
-def _trimmed(text: Column) -> Column:
-    return F.trim(text, F.lit(" \t\r\n"))
-
-
 def _line_hashes() -> Column:
     """A hash of each line together with its host; null for a blank line."""
-    return F.transform(F.transform("lines", _trimmed), lambda line: F.when(line != "", F.xxhash64("host", line)))
+    return F.transform(F.transform("lines", trimmed), lambda line: F.when(line != "", F.xxhash64("host", line)))
 
 
 def _common_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:

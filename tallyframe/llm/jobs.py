@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import bpe
-from tallyframe.llm.boilerplate import drop_boilerplate, host_of, visible_lines
+from tallyframe.llm.boilerplate import drop_boilerplate, host_of
 from tallyframe.llm.embedding_dedup import near_duplicate_vectors
 from tallyframe.llm.exact_dedup import mark_exact_duplicates, normalised
+from tallyframe.llm.html_text import visible_lines
 from tallyframe.llm.inverted_index import build_index
 from tallyframe.llm.joins import one_row_per_id
 from tallyframe.llm.near_dedup import Similarity, near_duplicates

@@ -1,12 +1,48 @@
-"""Boilerplate lines, against counting in plain Python."""
+"""Page text against Python's HTML parser, and boilerplate lines against counting in plain Python."""
 
+import html
+import re
 from collections import Counter
+from html.entities import html5
+from html.parser import HTMLParser
+from urllib.parse import urlsplit
 
-from tallyframe.llm.boilerplate import drop_boilerplate, host_of, visible_lines
+from pyspark.sql import functions as F
+
+from tallyframe.llm.boilerplate import drop_boilerplate, host_of
+from tallyframe.llm.html_text import unescaped, visible_lines
 from tallyframe.llm.jobs import page_texts_without_boilerplate, read_corpus_table
 from tests.builders import values
 from tests.llm.corpus import clashes_survive, with_clashes
 
+BLOCKS = "article aside br div footer form h1 h2 h3 header hr li main nav ol p pre section table td th title tr ul"
+
+
+class TextParser(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.parts = []
+
+    def handle_starttag(self, tag, attributes=None):
+        self.parts.append("\0" * (tag in BLOCKS.split()))
+
+    handle_endtag = handle_starttag
+
+    def handle_data(self, data):
+        self.parts.append("" if self.cdata_elem in ("script", "style") else data)
+
+
+def parsed_text(page):
+    parser = TextParser()
+    parser.feed(page)
+    parser.close()
+    return re.sub(r"\0[\0\s]*", "\n", "".join(parser.parts), flags=re.ASCII).strip(" \t\r\n")
+
+
+def applied(spark, column, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "number int, html string")
+    return [text for _, text in values(rows.select("number", column.alias("text")))]
+
 
 def pages(spark, rows):
     return spark.createDataFrame(rows, "page_id bigint, host string, text string")
@@ -14,7 +50,7 @@ def pages(spark, rows):
 
 def test_the_job_equals_counting_every_line_of_every_host(spark, sample_tables):
     raw = read_corpus_table(spark, sample_tables, "pages")
-    rows = values(raw.select("page_id", host_of("url").alias("host"), visible_lines("html").alias("text")))
+    rows = [(page, urlsplit(url).hostname, parsed_text(source)) for page, url, source in values(raw)]
     totals = Counter(host for _, host, _ in rows)
     counts = Counter((host, line) for _, host, text in rows for line in {line.strip() for line in text.split("\n")})
 
@@ -53,8 +89,33 @@ def test_very_long_pages_and_an_empty_table(spark):
 
 
 def test_hosts_and_visible_text(spark):
-    html = "<title>T</title><script>x='</p>'</script><!-- <p>no --><P class=a>1 < 2 &amp;lt; <b>b</b><br/>c</P>"
+    page = "<title>T</title><script>x='</p>'</script><!-- <p>no --><P class=a>1 < 2 &amp;lt; <b>b</b><br/>c</P>"
     urls = ["HTTPS://u:p@Example.ORG:8080/a?b#c", "//example.org?x", "not a url", None]
-    rows = spark.createDataFrame([(url, html) for url in urls], "url string, html string")
+    rows = spark.createDataFrame([(url, page) for url in urls], "url string, html string")
     assert values(rows.select(host_of("url").alias("host"))) == [None, None, "example.org", "example.org"]
     assert values(rows.select(visible_lines("html").alias("text")).distinct()) == ["T\n1 < 2 &lt; b\nc"]
+
+
+def test_tags_end_where_the_parser_says_whatever_their_attributes_hold(spark):
+    sources = [
+        '<a title="a>b" href=x>link</a>',
+        "one<p data-x = '<b>' class=\"<!--\">two</p >three<!-- > -->four",
+        "<img alt=it's>it's <i x=\"'\" y='\"'>so</i>",
+        '<script type="a>b">if (a<b) s = "</scripts>"</SCRIPT >after<style>p>a{}</style>',
+        "<p-card>inline</p-card><pre>block</pre><br />x <3 y<!DOCTYPE z><?php ?>",
+        "caf&eacute; it&#8217;s &lt;p&gt; &#x1F600;",
+        f"<a {'x=1 ' * 100_000}>many</a>",
+    ]
+    assert applied(spark, visible_lines("html"), sources) == list(map(parsed_text, sources))
+
+
+def test_what_is_never_closed_hides_the_rest_of_the_page(spark):
+    sources = [f"seen{opening * 200_000}" for opening in ("<a ", "<p x=", "<!-- ", "<script>")]
+    assert applied(spark, visible_lines("html"), [*sources, 'seen<a x="y>z', None]) == ["seen"] * 5 + [None]
+
+
+def test_every_kind_of_character_reference_is_decoded_as_python_does(spark):
+    numbers = [*range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1FFFF, 0x10FFFD, 0x110000, 10**30]
+    texts = [f"a&{name}b" for name in html5] + [f"&#{number};&#x{number:X} &#0{number}z" for number in numbers]
+    texts += ["&", "&&;", "&#;&#x;&#xg", "&unknown; &notit; &amp;amp;", "AT&T; x", "&#0000000000065;"]
+    assert applied(spark, unescaped(F.col("html")), texts) == list(map(html.unescape, texts))
