@@ -3,6 +3,7 @@
 All of them follow the same rules for awkward input:
 
 - A null text counts as empty, and an empty table gives an empty result.
+- A very long text is never cut. It goes through a task alone, which needs up to about 25 times its size in memory.
 - An operator that works row by row answers for every row, whatever its id.
 - An operator that relates documents to each other names them by id. It leaves out rows without an id and takes one
   of the rows that share an id; see `joins.one_row_per_id`.

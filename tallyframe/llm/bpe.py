@@ -24,7 +24,8 @@ _REMEMBERED_PAIRS = 1 << 17
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add `ids`: the tokens of each row's whole text under a byte-level BPE tokenizer.
 
-    A special token's string in a text gives its id, and nothing else is added. A null or empty text has no ids.
+    A special token's string in a text gives its id, and nothing else is added. A null or empty text has no ids. A very
+    long one is encoded whole, and needs about 15 times its size in memory.
     """
     encoder = per_worker(docs.sparkSession, PrefixEncoder, _definition(tokenizer_file))
 
@@ -50,7 +51,8 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add `id_bytes`, the ids of `encode` as little-endian unsigned 32-bit integers, and `decoded`, what they spell.
 
-    Calling `encode` and then `decode` gives the same, but needs a second Python process for every task.
+    Calling `encode` and then `decode` gives the same, also for null, empty and very long texts, but needs a second
+    Python process for every task.
     """
     encoder = per_worker(docs.sparkSession, PrefixEncoder, definition := _definition(tokenizer_file))
     decoder = per_worker(docs.sparkSession, Decoder, definition)

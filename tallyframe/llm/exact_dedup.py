@@ -1,6 +1,7 @@
 """Exact duplicates by progressive refinement: by length, then by prefix hash, then by the hash of the whole text.
 
 Texts are equal if they are identical once every run of ASCII white space is one space. Null equals the empty text.
+A very long text is compared to its last character. It needs a few times its size in memory.
 """
 
 from collections.abc import Sequence

@@ -35,7 +35,8 @@ def pack(
 
     A document is its token ids followed by `separator_id`, so a null or empty text is the separator alone. Its place
     on the curve comes from a random projection of its hashed token counts; ties go by id. Rows without an id are left
-    out, and an id is packed once. The tokenizer must be one that never merges across words.
+    out, and an id is packed once. The tokenizer must be one that never merges across words. A very long text is
+    tokenized whole, in about 15 times its size of memory, and runs through as many sequences as it needs.
 
     Returns one row per piece of a document: its id, `start` (the document's tokens before the piece), `length`, `ids`,
     `doc_tokens`, `sequence_id`, `offset` (within the sequence) and `curve_key`.

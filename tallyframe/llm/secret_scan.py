@@ -60,7 +60,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc
 
     A rule's matches are the leftmost ones that do not overlap; those of different rules may overlap. A rule is tried
     only on the documents that hold its mandatory trigrams, or on all if it has none. Null and empty texts hold no
-    secrets. Rows without an id are left out, and an id is scanned once.
+    secrets. A very long text is scanned whole, in a few times its size of memory. Rows without an id are left out, and
+    an id is scanned once.
     """
     texts = one_row_per_id(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id")
     return _find(texts, rules).withColumnRenamed("id", key)

@@ -22,8 +22,8 @@ def assign_shards(
     first point clockwise whose shard is not full. A shard holds at most `1 + slack` times the mean, and without slack
     the counts are at most one apart. A further shard or a few more rows move only a small part of the ids.
 
-    Only the id decides, so copies of a text spread like any other rows. There is one row per id; rows without an id
-    are left out.
+    Only the id decides, so copies, null texts and very long ones spread like any other rows. There is one row per id;
+    rows without an id are left out.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be at least one shard and one virtual node, and slack must not be negative.")

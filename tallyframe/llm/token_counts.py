@@ -13,6 +13,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", count
     """Add `count`: the exact number of tokens in each row's whole text under a byte-level BPE tokenizer.
 
     A special token's string in a text counts as one, and nothing else is added. A null or empty text has 0 tokens.
+    A very long one is counted whole, and needs about 15 times its size in memory.
     """
     vocabulary = ByteVocabulary(read_tokenizer(tokenizer_file))
     counter = per_worker(docs.sparkSession, TokenCounter, vocabulary.definition, whole_tokens(vocabulary))

@@ -1,10 +1,14 @@
 """Exact duplicates."""
 
+import hashlib
+import re
+from collections import defaultdict
+
 from tallyframe.llm import jobs, jobs_sql
 from tallyframe.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from tests.builders import values
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import clashes_survive, documents, with_clashes
+from tests.llm.corpus import clashes_survive, documents, sample_texts, with_clashes
 
 LONG = "long text " * 200_000
 ROWS = [
@@ -30,6 +34,15 @@ def test_the_job_matches_its_sql(spark, sample_tables):
     assert_same_rows(jobs.exact_duplicate_groups(spark, sample_tables), expected)
 
 
+def test_the_job_equals_grouping_whole_texts_in_plain_python(spark, sample_tables):
+    groups = defaultdict(list)
+    for doc, text in sorted(sample_texts(sample_tables).items()):
+        groups[re.sub(rb"\s+", b" ", text.encode())].append(doc)
+    digests = {text: hashlib.sha256(text).hexdigest() for text in groups}
+    expected = [(doc, own[0], len(own), doc == own[0], digests[text]) for text, own in groups.items() for doc in own]
+    assert values(jobs.exact_duplicate_groups(spark, sample_tables)) == sorted(expected)
+
+
 def test_only_runs_of_ascii_space_are_ignored_and_the_very_end_counts(spark):
     marked = mark_exact_duplicates(with_clashes(documents(spark, ROWS), "keep_id", "kept")).drop("text")
     groups = [[1], [2, 3], [4, 5, 9], [6], [7], [8], [11, 13], [12]]

@@ -1,6 +1,8 @@
 """The whole pipeline. The insults and credentials here are made up for the tests."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ import pytest
 import corpus_pipeline
 from tallyframe import workspace
 from tallyframe.llm import jobs
+from tallyframe.session import SMALL_BATCHES
 from tests.builders import add_file, values
 from tests.compare import physical_plan
 from tests.llm.corpus import clashes_survive, documents, library_ids, random_words, with_clashes
@@ -57,3 +60,30 @@ def test_line_copy_and_secret_jobs_run_no_python_and_no_cross_join(spark, sample
     monkeypatch.setattr(workspace, "_written", recording)
     plans.append(physical_plan(job(spark, sample_tables)))
     assert len(plans) > 1 and not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", "".join(plans))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.page_texts_without_boilerplate,
+        jobs.exact_duplicate_groups,
+        jobs.packed_pieces,
+        jobs.toxicity_scores,
+        jobs.document_shards,
+        jobs.embedding_components,
+        jobs.secret_spans,
+        jobs.encoding_digests,
+        jobs.near_duplicate_components,
+        jobs.document_token_counts,
+        jobs.benchmark_matches,
+    ],
+)
+def test_a_job_leaves_no_setting_behind_and_no_table_that_its_result_does_not_read(spark, sample_tables, job):
+    session = spark.newSession()
+    for name in SMALL_BATCHES:
+        session.conf.unset(name)
+    scratch = Path(urlsplit(workspace.new_folder(session, "any")).path).parent
+    settings, folders = session.conf.getAll, set(scratch.glob("*"))
+    read = {Path(urlsplit(file).path).parent for file in job(session, sample_tables).inputFiles()}
+    assert session.conf.getAll == settings
+    assert set(scratch.glob("*")) - folders <= read

@@ -1,6 +1,7 @@
 """Sharding, against walking the ring one id at a time."""
 
 import math
+import zlib
 from bisect import bisect_left
 from collections import Counter
 
@@ -38,6 +39,7 @@ def test_one_more_shard_moves_few_rows(spark):
 def test_the_sample_is_balanced_to_one_row(spark, sample_tables):
     rows, texts = document_shards(spark, sample_tables).collect(), sample_texts(sample_tables)
     assert {row.doc_id: row.size for row in rows} == {doc: len(text.encode()) + 16 for doc, text in texts.items()}
+    assert all(row.text_crc32 == zlib.crc32(texts[row.doc_id].encode()) for row in rows)
     slots = [sorted(row.slot for row in rows if row.shard == shard) for shard in range(40)]
     assert all(own in (list(range(len(rows) // 40)), list(range(len(rows) // 40 + 1))) for own in slots)
 

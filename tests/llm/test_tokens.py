@@ -75,6 +75,16 @@ def test_awkward_rows_are_encoded_decoded_and_counted(spark):
     assert count_tokens(bpe.encode(docs.limit(0), BYTE_TOKENIZER), BYTE_TOKENIZER).collect() == []
 
 
+def test_awkward_rows_go_there_and_back_in_one_step(spark):
+    texts = [*AWKWARD_TEXTS, "A very long text, indeed.\n" * 200_000, "twice", "twice"]
+    docs = with_clashes(documents(spark, [(None, text) for text in texts]), "id_bytes", "decoded").coalesce(1)
+    result, ids = bpe.encode_and_decode(docs, BYTE_TOKENIZER), library_ids(BYTE_TOKENIZER, texts)
+    expected = [(struct.pack(f"<{len(own)}I", *own), text or "") for text, own in zip(texts, ids)]
+    assert values(result, "id_bytes", "decoded") == sorted(expected)
+    assert result.columns == docs.columns and clashes_survive(result.drop("id_bytes", "decoded"))
+    assert bpe.encode_and_decode(docs.limit(0), BYTE_TOKENIZER).collect() == []
+
+
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, encoders):
     lists = [[], [50256, 64], [99_999, 65], *(random.Random(seed).choices(range(300), k=9) for seed in range(50))]
     rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1]]], "ids array<int>").coalesce(1)
