@@ -1,4 +1,4 @@
-"""Fields and numbers of one line of CSV text.
+"""Fields and numbers of one record of CSV text.
 
 Spark's CSV reader binds fields by position under one schema and pads or cuts lines to fit it. The feeds change
 their headers from file to file and a miscounted line must be reported, so lines are split into arrays instead.
@@ -7,8 +7,11 @@ their headers from file to file and a miscounted line must be reported, so lines
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field and the comma before it. Possessive repeats keep long quoted fields off the regex stack.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# A quoted field up to its closing quote. Possessive repeats keep a long one off the regex stack.
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+# One field and the comma before it.
+_FIELD = rf',({_OPEN_FIELD}"(?=,|\z)|[^,]*+)'
+_OPEN_LINE = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 _WHOLE_NUMBER = r"\A-?\d+(\.0)?\z"
 _REAL_NUMBER = r"\A[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\z"
 
@@ -18,6 +21,17 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, r"\A\uFEFF", "")
 
 
+def ends_in_quotes(line: Column, began_in_quotes: bool = False) -> Column:
+    """Whether a line ends inside a quoted field. Only a quote at the very start of a field opens one."""
+    text = F.concat(F.lit('"'), line) if began_in_quotes else line
+    return F.when(line.contains('"'), text.rlike(_OPEN_LINE)).otherwise(began_in_quotes)
+
+
+def without_carriage_return(record: Column) -> Column:
+    """A record without the first half of a CRLF line end."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of a line as an array of untrimmed text, with their quoting removed."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)

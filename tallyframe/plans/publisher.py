@@ -42,6 +42,14 @@ def read_day_files(spark: SparkSession, folder: str, feed: Feed, first: date, la
     return parse_day_files(RawCsv.from_paths(spark, paths, feed.name), feed, output)
 
 
+def scan_published(
+    spark: SparkSession, url_pattern: str, feed: Feed, first: date, last: date, output: str
+) -> DataFrame:
+    """Like `read_day_files`, straight from the publisher's URLs. No file is kept, and a large one is read in ranges."""
+    urls = [url_pattern.format(feed=feed.name, file_name=day_file(day)) for day in day_range(first, last)]
+    return parse_day_files(RawCsv.from_urls(spark, urls, feed.name, skip_absent=True), feed, output)
+
+
 def read_published(
     spark: SparkSession, url_pattern: str, feed: Feed, first: date, last: date, output: str
 ) -> DataFrame:

@@ -1,13 +1,13 @@
 """Jobs on the publisher's files as raw text: checking their lines and headers, and loading them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.csv_text import without_byte_order_mark
 from tallyframe.operators.feeds import FEED_NAMES, STATE, WORLD, Feed, dated, report_days
-from tallyframe.operators.panel import Panel, WideLayout
+from tallyframe.operators.panel import PLACE_NAMES, Panel, WideLayout
 from tallyframe.operators.relational import stack
 from tallyframe.parallel import side_by_side, spread_small_scan
 from tallyframe.plans.loads import history_in
@@ -15,9 +15,8 @@ from tallyframe.schemas import TEXT, WHOLE, schema
 from tallyframe.sources.csv_lines import RawCsv
 from tallyframe.sources.data_sets import publish, write_data_set
 from tallyframe.sources.partitioned_table import PartitionedTable
-from tallyframe.sources.remote import readable_path
 from tallyframe.sources.tables import METRICS
-from tallyframe.workspace import new_folder
+from tallyframe.workspace import new_folder, scratch_steps
 
 
 def parse_day_files(raw: RawCsv, feed: Feed, output: str) -> DataFrame:
@@ -61,14 +60,38 @@ def read_wide_files(
     """Each metric's places from the path or URL of its wide CSV file. Rejected lines go to `quarantine` in `output`."""
 
     def parse(metric: str) -> Panel:
-        path = readable_path(spark, sources[metric], f"{output}/landing", metric)
-        panel, rejected = RawCsv.from_paths(spark, [path], metric).parse_places(layout)
+        panel, rejected = RawCsv.from_sources(spark, [sources[metric]], metric).parse_places(layout)
         write_data_set(rejected, output, f"quarantine/{metric}")
         return panel.transform(spread_small_scan)
 
     return dict(zip(sources, side_by_side(spark, parse, list(sources))))
 
 
+def load_confirmed_cases(spark: SparkSession, cases_csv: str, world_csvs: Sequence[str], output: str) -> DataFrame:
+    """Load a wide file of cases and any world day files, given as paths or URLs, into one long table of their counts.
+
+    It has one row per record of a day file, and per record and day of the wide file. Repeats and nulls stay, and names
+    keep every character, line breaks included. The table is written as `confirmed_cases` in `output` and returned as
+    read back; unreadable records go to `quarantine_confirmed`.
+    """
+    names = dict.fromkeys(("country_region", *PLACE_NAMES, "combined_key"), TEXT)
+
+    def wide_cells() -> tuple[DataFrame, DataFrame]:
+        panel, rejected = RawCsv.from_sources(spark, [cases_csv], "cases").parse_wide(schema(**names))
+        return panel.transform(spread_small_scan).rows("confirmed"), rejected
+
+    def daily_records() -> tuple[DataFrame, DataFrame]:
+        raw = RawCsv.from_sources(spark, world_csvs, WORLD.name).day_files()
+        accepted, rejected = raw.parse(schema(**names, confirmed=WHOLE))
+        return dated(accepted).withColumnsRenamed({**PLACE_NAMES, "add_date": "date"}), rejected
+
+    columns = ["feed", "date", F.col("country_region").alias("country"), "state", "county", "combined_key", "confirmed"]
+    with scratch_steps():
+        (cells, bad_places), (records, bad_records) = wide_cells(), daily_records()
+        write_data_set(bad_places.union(bad_records), output, "quarantine_confirmed")
+        return publish(cells.select(columns).union(records.select(columns)), output, "confirmed_cases", "feed")
+
+
 def scan_wide_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The raw wide files as a typed long panel. Rejected lines are written to `quarantine/<metric>` in `output`."""
     output = output or new_folder(spark, "scan")

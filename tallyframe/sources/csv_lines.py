@@ -4,18 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyframe.functions.arrays import date_array, let
-from tallyframe.functions.csv_text import csv_fields, real_number, whole_number, without_byte_order_mark
+from tallyframe.functions.csv_text import (
+    csv_fields,
+    ends_in_quotes,
+    real_number,
+    whole_number,
+    without_byte_order_mark,
+    without_carriage_return,
+)
 from tallyframe.functions.dates import header_date, report_date
 from tallyframe.operators.panel import PLACE_NAMES, Panel, WideLayout, place_columns
 from tallyframe.parallel import spread_small_scan
 from tallyframe.schemas import HEADER_ALIASES, REAL, TEXT, WHOLE
+from tallyframe.sources import remote
+from tallyframe.sources.csv_records import join_spanning_lines
 from tallyframe.sources.tables import read_table
+from tallyframe.sources.url_lines import RANGE_BYTES, read_url_lines
 from tallyframe.workspace import materialize
 
 _VERDICT = ("reason", "bad_column", "line_text")
@@ -36,7 +47,8 @@ class RawCsv:
     """CSV files as two tables, so that a file of any size is spread over many tasks.
 
     `files` has `file_id`, `feed`, `file_name` and `header_line`. `lines` has `line_id`, `file_id` and `line_text`
-    for every line below a header, and for the header itself if `with_headers`. A record never spans lines.
+    for every line below a header, and for the header itself if `with_headers`. A line here is a whole record: it ends
+    at an LF or CRLF outside of quotes, and keeps every line break inside them.
     """
 
     files: DataFrame
@@ -52,18 +64,53 @@ class RawCsv:
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Sequence[str], feed: str) -> RawCsv:
         """The files of one feed at `paths`, which may be files, folders or patterns. Each starts with a header."""
-        numbered = spark.read.text(list(paths)).select(
-            F.monotonically_increasing_id().alias("line_id"),
+        lines = spark.read.text(list(paths), lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("line_text"),
         )
-        # Only the headers are written down. The text is read again when it is parsed, which is cheaper than a copy.
-        first_splits = numbered.where(F.col("split_start") == 0).groupBy("file_id", "file_name")
-        files = materialize(first_splits.agg(F.min_by("line_text", "line_id").alias("header_line")))
-        lines = spread_small_scan(numbered.select("line_id", "file_id", "line_text"), _SPLITS_PER_CORE)
-        return cls(files.withColumn("feed", F.lit(feed)), lines, with_headers=True)
+        # Text is read again when it is parsed, which is cheaper than a copy. But Spark may split the files differently
+        # each time, so the lines are written down if records have to be put together.
+        return cls._from_lines(lines, feed, pinned=materialize)
+
+    @classmethod
+    def from_urls(
+        cls,
+        spark: SparkSession,
+        urls: Sequence[str],
+        feed: str,
+        range_bytes: int = RANGE_BYTES,
+        skip_absent: bool = False,
+    ) -> RawCsv:
+        """The files of one feed at `urls`, each fetched once and in parallel ranges; see `read_url_lines`."""
+        lines = read_url_lines(spark, urls, range_bytes, skip_absent)
+        fetched = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+        return cls._from_lines(fetched, feed, pinned=lambda stored: stored)
+
+    @classmethod
+    def from_sources(cls, spark: SparkSession, sources: Sequence[str], feed: str) -> RawCsv:
+        """The files of one feed, which are either at web addresses or at paths and URLs that Spark reads itself."""
+        is_on_the_web = any(urlsplit(source).scheme in remote.DOWNLOADED_SCHEMES for source in sources)
+        return (cls.from_urls if is_on_the_web else cls.from_paths)(spark, sources, feed)
+
+    @classmethod
+    def _from_lines(cls, lines: DataFrame, feed: str, pinned: Callable[[DataFrame], DataFrame]) -> RawCsv:
+        text, split_start = F.col("line_text"), F.col("split_start")
+        header = F.min_by(text, F.when(split_start == 0, F.col("line_id"))).alias("header_line")
+        files = materialize(lines.groupBy("file_id").agg(header, F.bool_or(ends_in_quotes(text)).alias("spans_lines")))
+        if not files.where("spans_lines").isEmpty():
+            lines = join_spanning_lines(pinned(lines))
+            files = materialize(lines.where(split_start == 0).groupBy("file_id").agg(header))
+        file_name = F.regexp_extract("file_id", r"\A[^?#]*/([^/?#]*)", 1)
+        listing = files.select(
+            "file_id",
+            F.lit(feed).alias("feed"),
+            F.coalesce(F.try_url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))), file_name).alias("file_name"),
+            without_carriage_return(F.col("header_line")).alias("header_line"),
+        )
+        records = lines.select("line_id", "file_id", without_carriage_return(text).alias("line_text"))
+        return cls(listing, spread_small_scan(records, _SPLITS_PER_CORE), with_headers=True)
 
     def of_feed(self, feed: str) -> RawCsv:
         """Only the files of one feed."""

@@ -3,15 +3,14 @@
 from collections.abc import Iterator
 from http import HTTPStatus
 from http.client import HTTPResponse
-from posixpath import basename, dirname
+from posixpath import dirname
 from urllib.error import HTTPError, URLError
-from urllib.parse import urlsplit
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 from uuid import uuid4
 
 import pandas as pd
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.sources.filesystem import full_uri
@@ -47,21 +46,9 @@ def fetch_files(requests: DataFrame, url_pattern: str, landing: str) -> DataFram
     return fetched.select("feed", "file_name", F.col("n_bytes").isNotNull().alias("found"), "n_lines", "n_bytes")
 
 
-def readable_path(spark: SparkSession, source: str, landing: str, feed: str) -> str:
-    """A path at which Spark can read `source`. An http(s) URL is first downloaded into `<landing>/<feed>`."""
-    url = urlsplit(source)
-    if url.scheme not in DOWNLOADED_SCHEMES:
-        return source
-    name = basename(url.path) or f"{feed}.csv"
-    request = spark.createDataFrame([(feed, name)], "feed string, file_name string")
-    if not fetch_files(request, source, landing).first().found:
-        raise FileNotFoundError(source)
-    return f"{landing}/{feed}/{name}"
-
-
 def download(url: str, system: FileSystem, target: str) -> tuple[int | None, int | None]:
     """Copy `url` to `target` and return its numbers of lines and bytes; both are None if there is no such file."""
-    response = _open(url)
+    response = open_url(url)
     if response is None:
         return None, None
     # Spark skips names that start with a dot, so no reader meets a half-written file.
@@ -83,7 +70,8 @@ def download(url: str, system: FileSystem, target: str) -> tuple[int | None, int
     return n_lines + open_line, n_bytes
 
 
-def _open(url: str) -> HTTPResponse | None:
+def open_url(url: str | Request) -> HTTPResponse | None:
+    """The response for `url`; None if there is no such file. Any other error is raised."""
     try:
         return urlopen(url, timeout=_TIMEOUT_SECONDS)
     except HTTPError as error:
