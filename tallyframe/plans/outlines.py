@@ -1,4 +1,4 @@
-"""Jobs on the state outlines: sizes, borders, hotspots, thinning, and where places lie."""
+"""Jobs on the state outlines: importing them, their sizes, borders, hotspots, thinning, and where places lie."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,22 @@ from tallyframe.operators.ordering import exact_median
 from tallyframe.operators.rates import outlined_rates, project
 from tallyframe.operators.rings import region_shapes
 from tallyframe.operators.simplify import mark_kept
+from tallyframe.sources.data_sets import publish
+from tallyframe.sources.geojson import read_outlines
 from tallyframe.sources.tables import read_places, read_table
-from tallyframe.workspace import materialize, stored
+from tallyframe.workspace import materialize, scratch_steps, stored
+
+
+def import_outlines(
+    spark: SparkSession, geojson: str, name_property: str, output: str, by_line: bool = False, holes: bool = True
+) -> DataFrame:
+    """Store the outlines in GeoJSON files as the table `outline_vertices` in `output`, and return it as read back.
+
+    With the folder of input tables as `output`, the map jobs use these outlines. A rerun replaces an earlier import,
+    but never a table that came from elsewhere. See `read_outlines` for the columns and the options.
+    """
+    with scratch_steps():
+        return publish(read_outlines(spark, geojson, name_property, by_line, holes), output, "outline_vertices.parquet")
 
 
 def outline_areas_and_centres(spark: SparkSession, tables: str) -> DataFrame:
