@@ -53,11 +53,13 @@ class FeedConfig:
         url_pattern: The URL of its day files, with the placeholder `{file_name}`.
         reports: The Parquet table with the rows of its day files, used if there is no URL.
         history: The name of its history: a table of the database, or else a folder in the output.
+        columns: What that table calls the history's columns, if they match neither by name nor by position.
     """
 
     url_pattern: str | None = None
     reports: str | None = None
     history: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -185,7 +187,8 @@ def _log_run(spark: SparkSession, config: NightlyConfig, steps: list[_Step]) ->
 def _history(spark: SparkSession, config: NightlyConfig, feed: Feed) -> History:
     name = config.of(feed).history
     if config.database_url:
-        return history_table(Database(spark, config.database_url, config.database_options), feed, name)
+        renames = {name or feed.history_table: config.of(feed).columns}
+        return history_table(Database(spark, config.database_url, config.database_options, renames=renames), feed, name)
     return working_copy(spark, config.tables, config.output, feed, name)
 
 

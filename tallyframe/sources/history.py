@@ -92,7 +92,7 @@ class DatabaseHistory(History):
     schema: StructType
 
     def last_day(self) -> date | None:
-        return self.database.last_day(self.table)
+        return self.database.last_day(self.table, self.schema)
 
     def read_days(self, first: date | None, last: date | None) -> DataFrame:
         return self.database.read(self.table, self.schema, "confirmed", first, last)
