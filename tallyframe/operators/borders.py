@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.skew import look_up
 from tallyframe.workspace import materialize
 
 _POINT = ["lon", "lat"]
 
 # A point on more outlines than this is busy, and the regions that meet there are never listed in pairs.
 BUSY_POINT_REGIONS = 32
+# A group has a clique for every subset of its busiest points. At any further points, its partners are listed.
+CLIQUE_POINTS = 6
 
 
 @dataclass(frozen=True)
@@ -20,37 +23,36 @@ class Borders:
     """All borders, in a form that does not list the pairs among the many regions that share the same points.
 
     Regions with exactly the same two or more busy points form a group: through those they border each other and the
-    same other groups. `members` gives each such `region` its `group`, named after the least region in it, and `links`
-    pairs each `group` with every `neighbour` group. `pairs` lists every other `region` and `neighbour`, both ways.
+    same other groups. `members` gives each such `region` its `group`, named after the least region in it. All groups
+    that have the same two or more `points` among their busiest form one of the `cliques`, and `links` pairs each
+    `group` with every other `neighbour` group. `pairs` lists every other `region` and `neighbour`, both ways.
     """
 
     members: DataFrame
+    cliques: DataFrame
     links: DataFrame
     pairs: DataFrame
 
     @classmethod
-    def of(cls, vertices: DataFrame, busy_above: int = BUSY_POINT_REGIONS) -> Borders:
-        """The borders among the regions of `vertices`. They do not depend on which points count as busy."""
+    def of(
+        cls, vertices: DataFrame, busy_above: int = BUSY_POINT_REGIONS, clique_points: int = CLIQUE_POINTS
+    ) -> Borders:
+        """The borders among the regions of `vertices`. They depend on neither of the two limits."""
         points = vertices.select("region", *_POINT).distinct()
         crowds = points.groupBy(*_POINT).agg(F.count("*").alias("n_regions")).where(F.col("n_regions") > 1)
-        shared = materialize(points.join(crowds, _POINT))
-        busy, quiet = shared.where(F.col("n_regions") > busy_above), shared.where(F.col("n_regions") <= busy_above)
-        # A set of points is known by two sums of independent 64-bit hashes, which need neither order nor collecting.
-        digest = F.array(*(F.sum(F.xxhash64(F.lit(seed), *_POINT).cast("decimal(38,0)")) for seed in (1, 2)))
-        regions = busy.groupBy("region").agg(
-            F.count("*").alias("n_points"),
-            digest.alias("digest"),
-            F.max(F.struct("n_regions", *_POINT)).alias("busiest"),
-        )
+        shared = materialize(points.join(crowds, _POINT).withColumn("is_busy", F.col("n_regions") > busy_above))
+        busy = shared.where("is_busy")
+        regions = busy.groupBy("region").agg(F.count("*").alias("n_points"), _set_digest(*_POINT))
         groups = regions.where(F.col("n_points") > 1).groupBy("digest").agg(F.min("region").alias("group"))
-        members = materialize(regions.join(groups, "digest").select("region", "group", "busiest.lon", "busiest.lat"))
-        leaders = members.where(F.col("region") == F.col("group")).drop("region")
-        group_points = busy.select(F.col("region").alias("group"), *_POINT).join(leaders, "group", "left_semi")
-        return cls(members.drop(*_POINT), _links(group_points, busiest=leaders), _pairs(quiet, busy))
+        members = materialize(regions.join(groups, "digest").select("region", "group"))
+        leaders = busy.join(members.where(F.col("region") == F.col("group")), "region", "left_semi")
+        ranked = materialize(_mark_busiest(leaders.select("region", *_POINT), busy_above, clique_points))
+        return cls(members, _cliques(ranked), _pairs(ranked).withColumnRenamed("region", "group"), _pairs(shared))
 
     def spanning_edges(self) -> DataFrame:
         """Enough pairs of bordering regions to connect all that a chain of borders connects."""
-        return self.members.union(self.links).union(self.pairs)
+        stars = _with_clique_figures(self.cliques.where(F.size("points") == 2), F.min("group").alias("least"))
+        return self.members.union(stars.select("group", "least")).union(self.links).union(self.pairs)
 
     def with_neighbour_mean(self, regions: DataFrame, value: str) -> DataFrame:
         """Add each region's `n_neighbours`, the number `n_rated` of them with a `value`, and their `neighbour_mean`."""
@@ -61,11 +63,17 @@ class Borders:
             return neighbours.join(figures.withColumnRenamed(key, "neighbour"), "neighbour").groupBy(key).agg(sums)
 
         grouped = regions.join(self.members, "region", "left").withColumn("group", F.coalesce("group", "region"))
-        within = grouped.groupBy("group").agg(*(F.sum(part).alias(name) for name, part in own.items()))
-        groups = within.join(summed_over(self.links, within, "group", "linked"), "group", "left")
+        within = materialize(grouped.groupBy("group").agg(*(F.sum(part).alias(name) for name, part in own.items())))
+        totals = F.struct(*(F.sum(name).alias(name) for name in own)).alias("clique")
+        # Inclusion and exclusion: over all subsets of two or more shared points, these factors add up to 1.
+        factor = (F.size("points") - 1) * (1 - F.size("points") % 2 * 2)
+        united = F.struct(*(F.sum(factor * F.col("clique")[name]).alias(name) for name in own)).alias("united")
+        in_cliques = _with_clique_figures(self.cliques.join(within, "group"), totals).groupBy("group").agg(united)
+        linked = summed_over(self.links, within, "group", "linked")
+        groups = within.join(in_cliques, "group", "left").join(linked, "group", "left")
         paired = summed_over(self.pairs, regions.withColumns(own), "region", "paired")
         n, n_rated, total = (
-            F.col(name) - part + F.zeroifnull(F.col("linked")[name]) + F.zeroifnull(F.col("paired")[name])
+            F.coalesce(f"united.{name}", name) - part + F.zeroifnull(f"linked.{name}") + F.zeroifnull(f"paired.{name}")
             for name, part in own.items()
         )
         mean = F.try_divide(total, n_rated)
@@ -73,34 +81,46 @@ class Borders:
         return grouped.join(paired, "region", "left").join(groups, "group").select(*regions.columns, *figures)
 
 
-def _pairs(quiet: DataFrame, busy: DataFrame) -> DataFrame:
-    """The bordering regions that need a quiet point to make up their two."""
+def _set_digest(*columns: str) -> Column:
+    """A set is known by two sums of independent 64-bit hashes, which need neither order nor collecting."""
+    sums = (F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2))
+    return F.array(*sums).alias("digest")
 
-    def common(own: DataFrame, points: DataFrame, on: list[str], name: str) -> DataFrame:
-        met = own.join(points.select(F.col("region").alias("neighbour"), *_POINT), on)
-        return met.groupBy("region", "neighbour").agg(F.count("*").alias(name))
 
-    touching = common(quiet, quiet, _POINT, "n_quiet").where(F.col("region") != F.col("neighbour"))
-    at_busy = common(touching.join(busy, "region"), busy, ["neighbour", *_POINT], "n_busy")
-    counted = touching.join(at_busy, ["region", "neighbour"], "left").fillna({"n_busy": 0})
-    return counted.where("n_busy < 2 AND n_quiet + n_busy >= 2").select("region", "neighbour")
+def _mark_busiest(points: DataFrame, busy_above: int, clique_points: int) -> DataFrame:
+    """The shared points, with `is_busy` for each region's busiest. Of points on the same regions, two are enough."""
+    crowds = points.groupBy(*_POINT).agg(F.count("*").alias("n_regions"), _set_digest("region"))
+    two = F.array_distinct(F.array(F.min(F.struct(*_POINT)), F.max(F.struct(*_POINT)))).alias("two")
+    alike = crowds.where(F.col("n_regions") > 1).groupBy("digest", "n_regions").agg(two)
+    telling = look_up(points, materialize(alike.select("n_regions", F.inline("two"))), _POINT, "n_regions").dropna()
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("n_regions"), *_POINT))
+    return telling.withColumn("is_busy", (rank <= clique_points) & (F.col("n_regions") > busy_above))
 
 
-def _links(points: DataFrame, busiest: DataFrame) -> DataFrame:
-    """The pairs of groups that share two of their `points`.
+def _cliques(points: DataFrame) -> DataFrame:
+    """Each region as `group`, with every subset of two or more of its busy `points`."""
+    own = points.where("is_busy").groupBy("region").agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("busy"))
+    choices = own.withColumn("choice", F.explode(F.sequence(F.lit(1), F.pow(2, F.size("busy")).cast("int") - 1)))
+    subset = F.filter("busy", lambda _, place: F.getbit("choice", place) == 1)
+    return choices.where(F.bit_count("choice") > 1).select(F.col("region").alias("group"), subset.alias("points"))
 
-    One of the two is not the group's busiest point. Partners are therefore sought only at its other points, and the
-    busiest is merely looked up for them afterwards, so a corner at which very many regions meet does not pair them all.
-    """
-    partners = points.withColumnRenamed("group", "neighbour")
-    candidates = (
-        points.join(busiest, ["group", *_POINT], "left_anti")
-        .join(partners, _POINT)
-        .where(F.col("group") != F.col("neighbour"))
-        .groupBy("group", "neighbour")
-        .agg(F.count("*").alias("n_points"))
-    )
-    confirmed = candidates.join(busiest, "group").join(
-        partners.withColumn("shares_busiest", F.lit(True)), ["neighbour", *_POINT], "left"
-    )
-    return confirmed.where((F.col("n_points") > 1) | F.col("shares_busiest")).select("group", "neighbour")
+
+def _with_clique_figures(cliques: DataFrame, figures: Column) -> DataFrame:
+    """Add to every member of a clique the aggregate `figures` over all of its members."""
+    totals = materialize(cliques.groupBy("points").agg(F.count("*").alias("n_groups"), figures))
+    return look_up(cliques, totals, ["points"], "n_groups")
+
+
+def _pairs(points: DataFrame) -> DataFrame:
+    """The bordering regions that need, to make up their two, a point that is not busy for both of them."""
+    partners = points.select(F.col("region").alias("neighbour"), *_POINT, F.col("is_busy").alias("is_busy_there"))
+    met = points.where(~F.col("is_busy")).join(partners, _POINT).where(F.col("region") != F.col("neighbour"))
+    # A region does not search at its busy points, so it is told who found it there.
+    back = F.when(F.col("is_busy_there"), F.expr("struct(neighbour AS region, region AS neighbour)"))
+    both_ways = met.select(F.inline(F.array_compact(F.array(F.struct("region", "neighbour"), back))))
+    touching = both_ways.groupBy("region", "neighbour").agg(F.count("*").alias("n_quiet"))
+    own_busy = touching.join(points.where("is_busy"), "region")
+    common = own_busy.join(partners.where("is_busy_there"), ["neighbour", *_POINT])
+    at_busy = common.groupBy("region", "neighbour").agg(F.count("*").alias("n_busy"))
+    counted = touching.join(at_busy, ["region", "neighbour"], "left").fillna({"n_busy": 0})
+    return counted.where("n_busy < 2 AND n_quiet + n_busy >= 2").select("region", "neighbour")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import containment
-from tallyframe.operators.borders import BUSY_POINT_REGIONS, Borders
+from tallyframe.operators.borders import BUSY_POINT_REGIONS, CLIQUE_POINTS, Borders
 from tallyframe.operators.components import connected_components
 from tallyframe.operators.containment import containing_rings
 from tallyframe.operators.rings import region_shapes, ring_edges
@@ -92,21 +92,21 @@ def test_rings_that_all_reach_one_point_are_not_paired_with_all_points_in_their_
     assert 0 < 5 * sum(candidates) < sum(lon < x + 1 and lat < y + 1 for lon, lat in points for x, y in corners)
 
 
-def with_neighbours(vertices, busy_above=BUSY_POINT_REGIONS):
+def with_neighbours(vertices, *limits):
     """The neighbour figures of regions that are named by numbers, with that number as their value."""
     regions = vertices.select("region", F.col("region").cast("double").alias("value")).distinct()
-    return Borders.of(vertices, busy_above).with_neighbour_mean(regions, "value")
+    return Borders.of(vertices, *limits).with_neighbour_mean(regions, "value")
 
 
-@pytest.mark.parametrize("busy_above", [1, 4, BUSY_POINT_REGIONS])
-def test_neighbours_equal_comparing_all_pairs(spark, busy_above):
+@pytest.mark.parametrize("limits", [(1, CLIQUE_POINTS), (1, 3), (4, CLIQUE_POINTS), (BUSY_POINT_REGIONS, 1)])
+def test_neighbours_equal_comparing_all_pairs(spark, limits):
     random = np.random.default_rng(0)
     shapes = [[(0, 0)] * (number % 2) + random.integers(0, 7, (5, 2)).tolist() for number in range(40)]
     shapes += shapes[:3] * 2 + [[(0, 0), (90, 90)], [(0, 0), (91, 91)]]
     points = [set(map(tuple, shape)) for shape in shapes]
     numbers = range(len(shapes))
     partners = [[b for b in numbers if a != b and len(points[a] & points[b]) > 1] for a in numbers]
-    found = with_neighbours(outlines(spark, [(str(number), shape) for number, shape in enumerate(shapes)]), busy_above)
+    found = with_neighbours(outlines(spark, [(str(number), shape) for number, shape in enumerate(shapes)]), *limits)
     expected = [(number, len(others), np.mean(others) if others else None) for number, others in enumerate(partners)]
     assert values(found, "value", "n_neighbours", "neighbour_mean") == expected
 
@@ -120,6 +120,18 @@ def test_no_corner_edge_or_outline_shared_by_all_regions_lists_all_pairs(spark,
     assert values(with_neighbours(vertices).agg(F.sum("n_neighbours").alias("total"))) == [2 * n_pairs]
 
 
+def test_a_grid_whose_halves_each_share_two_points_needs_no_pairs_at_all(spark):
+    points = "array(-1 - id % 2, -3 - id % 2, id % 100, 100 + id div 100)"
+    vertices = spark.range(10_000).selectExpr("string(id) AS region", f"explode({points}) AS lon", "0 AS lat")
+    borders = Borders.of(vertices)
+    assert borders.links.isEmpty() and borders.pairs.isEmpty() and borders.cliques.count() == 11 * 10_000
+    regions = spark.range(10_000).selectExpr("string(id) AS region", "double(id) AS value")
+    expected = [(own, 4_999, (sum(range(own % 2, 10_000, 2)) - own) / 4_999) for own in range(10_000)]
+    assert values(borders.with_neighbour_mean(regions, "value"), "value", "n_neighbours", "neighbour_mean") == expected
+    roots = connected_components(borders.spanning_edges())
+    assert values(roots.groupBy("root").count()) == [("0", 4_999), ("1", 4_999)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = np.random.default_rng(0).permutation(300).tolist()
     edges = [*pairwise(chain), *((399, leaf) for leaf in range(300, 399)), (400, 401), (401, 402), (402, 400), (9, 9)]
