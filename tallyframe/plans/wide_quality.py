@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import count_where, differences
 from tallyframe.operators.anomalies import falls, flat_spells, monotone_fit, spikes
+from tallyframe.operators.apportion import share_out
 from tallyframe.operators.feeds import domestic, of_days, report_days
-from tallyframe.operators.hierarchy import JURISDICTION, has_county, place_increments, roll_up_series
+from tallyframe.operators.hierarchy import JURISDICTION, county_increments, has_county, place_increments, roll_up_series
 from tallyframe.operators.panel import Panel, day_columns
 from tallyframe.operators.relational import stack
 from tallyframe.schemas import WIDE_NAMES
 from tallyframe.sources.csv_lines import RawCsv
-from tallyframe.sources.tables import read_panel, read_panels, read_table, read_wide
+from tallyframe.sources.tables import read_panel, read_panels, read_places, read_table, read_wide
 
 _PLACE = ("uid", "state", "county")
 
@@ -81,6 +82,18 @@ def spread_backlogs(spark: SparkSession, tables: str, min_days: int = 7, min_tot
     )
 
 
+def allocate_unassigned_cases(spark: SparkSession, tables: str, pool_name: str = "Unassigned") -> DataFrame:
+    """Every county's new cases, `adjusted` by its share of those that its state books under `pool_name`.
+
+    Shares follow the populations in the death table and are whole numbers, so each state's daily total stays.
+    """
+    places = read_places(spark, tables, "deaths").where(F.col("population") > 0)
+    weights = places.groupBy("state", "county").agg(F.sum("population").alias("weight"))
+    reported = county_increments(read_panel(spark, tables, "cases"))
+    shared = share_out(reported.transform(lambda rows: rows.join(weights, ["state", "county"], "left")), pool_name)
+    return shared.withColumn("adjusted", F.col("reported") + F.col("allocated"))
+
+
 def backlog_spikes(
     spark: SparkSession, tables: str, at_least: int = 20, factor: float = 5.0, baseline_days: int = 14
 ) -> DataFrame:

@@ -92,3 +92,30 @@ later AS (SELECT state, county, date, sum(cell)::BIGINT AS new_value FROM cells
 SELECT state, county, date, old_value, new_value, new_value - old_value AS revision
 FROM (FROM later SEMI JOIN earlier USING (state, county)) LEFT JOIN earlier USING (state, county, date)
 WHERE date IN (SELECT date FROM earlier) AND old_value IS DISTINCT FROM new_value"""
+
+ALLOCATE_UNASSIGNED_CASES = f"""
+WITH {CELLS}, {STEPS},
+counties AS (
+    SELECT state, county, date, sum(increment)::BIGINT AS reported
+    FROM steps WHERE metric = 'cases' AND state IS NOT NULL AND county IS NOT NULL GROUP BY ALL
+),
+weights AS (
+    SELECT province_state AS state, admin2 AS county, sum(population) AS weight
+    FROM deaths_wide WHERE population > 0 AND county <> 'Unassigned' GROUP BY ALL
+),
+quotas AS (
+    SELECT *, sum(reported) FILTER (county = 'Unassigned') OVER day AS pool, sum(weight) OVER day AS total,
+           abs(pool) * weight // total AS whole, abs(pool) * weight % total AS rest
+    FROM counties LEFT JOIN weights USING (state, county)
+    WINDOW day AS (PARTITION BY state, date)
+),
+shares AS (
+    SELECT *, row_number() OVER (day ORDER BY rest DESC NULLS LAST, county) AS place,
+           abs(pool) - sum(whole) OVER day AS left_over, sign(pool) * (whole + (place <= left_over)::INT) AS share
+    FROM quotas
+    WINDOW day AS (PARTITION BY state, date)
+)
+SELECT state, county, date, reported,
+       coalesce(if(county = 'Unassigned', -sum(share) OVER (PARTITION BY state, date), share), 0)::BIGINT AS allocated,
+       reported + allocated AS adjusted
+FROM shares"""
