@@ -15,10 +15,12 @@ from tallyframe.operators.relational import stack
 from tallyframe.plans.cumulative import run_cumulative_job
 from tallyframe.plans.defaults import FIRST_REPORT_DAY
 from tallyframe.plans.nightly import NightlyConfig, run_nightly
+from tallyframe.plans.outlines import import_outlines
 from tallyframe.plans.publisher import catch_up_from_publisher
+from tallyframe.plans.raw_files import load_confirmed_cases
 from tallyframe.plans.trends import run_trend_job
 from tallyframe.session import build_session
-from tallyframe.streaming.day_files import stream_day_files
+from tallyframe.streaming.day_files import stream_histories
 
 # How a job's parameter is read from the command line, by the type of its default value.
 _OPTION_STYLES = {
@@ -69,6 +71,18 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="a folder with the subfolders state and world")
     stream.add_argument("--output", required=True)
 
+    confirmed = _add_command(commands, "confirmed", _confirmed)
+    confirmed.add_argument("--cases", required=True, help="the wide CSV file of cases: a path or a URL")
+    confirmed.add_argument("--world", nargs="+", required=True, help="the world feed's day files: paths or URLs")
+    confirmed.add_argument("--output", required=True)
+
+    outlines = _add_command(commands, "outlines", _outlines)
+    outlines.add_argument("--geojson", required=True, help="a file, a folder or a pattern")
+    outlines.add_argument("--property", default="name", help="the property that names a feature's state")
+    outlines.add_argument("--by-line", action="store_true", help="every line of a file is one feature")
+    outlines.add_argument("--no-holes", dest="holes", action="store_false", help="keep only the outer rings")
+    outlines.add_argument("--output", required=True, help="usually the folder of the input tables")
+
     nightly = _add_command(commands, "nightly", _nightly)
     nightly.add_argument("--config", required=True, help="a TOML file with the keys of NightlyConfig")
 
@@ -121,13 +135,22 @@ def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
         feed.name: catch_up_from_publisher(spark, pattern, feed, options.output, options.as_of, options.start)
         for feed, pattern in zip(FEEDS, patterns)
     }
-    return _rows_per_day(added)
+    return _rows_per_day(stack("feed", {feed: rows.select("add_date") for feed, rows in added.items()}))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the CSV day files that have arrived in a folder since the last run, late ones too."""
-    histories = {f.name: stream_day_files(spark, f"{options.landing}/{f.name}", f, options.output) for f in FEEDS}
-    return _rows_per_day(histories)
+    return _rows_per_day(stream_histories(spark, options.landing, options.output))
+
+
+def _confirmed(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load a wide file and world day files into one long table of confirmed cases."""
+    return load_confirmed_cases(spark, options.cases, options.world, options.output)
+
+
+def _outlines(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Import state outlines from GeoJSON as the vertex table that the maps need."""
+    return import_outlines(spark, options.geojson, options.property, options.output, options.by_line, options.holes)
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -135,6 +158,5 @@ def _nightly(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_nightly(spark, NightlyConfig.from_file(options.config, date.today()))
 
 
-def _rows_per_day(histories: dict[str, DataFrame]) -> DataFrame:
-    counts = {feed: rows.groupBy("add_date").count() for feed, rows in histories.items()}
-    return stack("feed", counts).orderBy("add_date", "feed", ascending=False)
+def _rows_per_day(histories: DataFrame) -> DataFrame:
+    return histories.groupBy("feed", "add_date").count().orderBy("add_date", "feed", ascending=False)

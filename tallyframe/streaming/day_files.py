@@ -2,13 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators.feeds import Feed
+from tallyframe.operators.feeds import FEED_NAMES, FEEDS, Feed
+from tallyframe.operators.relational import stack
+from tallyframe.parallel import side_by_side
 from tallyframe.plans.loads import history_in
 from tallyframe.plans.raw_files import load_day_files
 from tallyframe.sources.csv_lines import RawCsv
 from tallyframe.streaming.runner import for_each_batch, stream_paths
 
 
+def stream_histories(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """Bring both histories in `output` up to date with the subfolders `state` and `world` of `landing`, and stop.
+
+    No file is too late, and each may have a header never seen before. Returns the counts in both histories by `feed`,
+    with each row's state or country as `name`.
+    """
+
+    def counts(feed: Feed) -> DataFrame:
+        history = stream_day_files(spark, f"{landing}/{feed.name}", feed, output)
+        named = history.withColumnsRenamed({"province_state": "name", "country": "name"})
+        return named.select("add_date", "name", "confirmed", "deaths", "recovered")
+
+    return stack("feed", dict(zip(FEED_NAMES, side_by_side(spark, counts, FEEDS))))
+
+
 def stream_day_files(spark: SparkSession, folder: str, feed: Feed, output: str) -> DataFrame:
     """Load every CSV day file in `folder` that earlier runs have not seen into the feed's history in `output`.
 

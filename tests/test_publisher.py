@@ -15,8 +15,9 @@ from tallyframe.plans.raw_files import load_state_from_csv, load_world_from_csv,
 from tallyframe.session import preferring
 from tallyframe.sources import remote
 from tallyframe.sources.tables import read_table
-from tallyframe.streaming.day_files import stream_day_files
+from tallyframe.streaming.day_files import stream_day_files, stream_histories
 from tests.builders import add_file, data_files, january, ring_rows, square, values
+from tests.crashes import crash_in_write
 
 FILES = {
     "world/01-01-2021.csv": "Country_Region,Confirmed,Deaths\nIsle d'Or,1,0\nIsle d'Or,2.0,1\n",
@@ -117,6 +118,28 @@ def test_the_file_stream_takes_late_files_and_loads_none_twice(spark, site, tmp_
     assert stream() == stream() == [(january(1), 3), (january(2), 5), (january(3), 7)]
 
 
+def test_both_streams_survive_a_crash_and_take_a_late_file_with_a_new_header(spark, site, tmp_path):
+    output = str(tmp_path / "output")
+    (site / "state" / "01-09-2021.csv").write_text("Province_State,Country_Region,Confirmed\nA,US,9\nA,US,9\nB,us,1\n")
+    with crash_in_write(after_storing="add_date = '2021-01-01'"):
+        stream_histories(spark, str(site), output)
+    (site / "state" / "01-04-2021.csv").write_text('Deaths,Country_Region,Province_State\n4,US,"Two\nlines"\nx,US,C')
+    assert values(stream_histories(spark, str(site), output)) == [
+        ("state", january(4), "Two\nlines", 0, 4, 0),
+        *[("state", january(9), "A", 9, 0, 0)] * 2,
+        ("world", january(1), "Isle d'Or", 3, 1, 0),
+        ("world", january(3), "Évre", 7, 2, 0),
+    ]
+    assert values(spark.read.parquet(f"{output}/quarantine/state"), "line_text") == ["x,US,C"]
+
+
+def test_whole_numbers_end_where_64_bits_do_and_leading_zeros_do_not_count(spark, tmp_path):
+    counts = [2**63 - 1, f"-{2**63}.0", f"{'0' * 30}7", 2**63, -(2**63) - 1]
+    add_file(tmp_path, "report_files", [{"file_id": 1, "feed": "world", "file_name": "f", "header_line": "Deaths"}])
+    lines = [{"line_id": number, "file_id": 1, "line_text": str(count)} for number, count in enumerate(counts)]
+    assert values(quarantine_bad_lines(spark, add_file(tmp_path, "report_lines", lines)), "line_id") == [3, 4]
+
+
 @pytest.mark.parametrize(("feed", "load"), [("state", load_state_from_csv), ("world", load_world_from_csv)])
 def test_a_rerun_clears_the_quarantine_of_a_mended_file_and_the_day_of_a_spoilt_one(spark, tmp_path, feed, load):
     def run(edition, lines):
