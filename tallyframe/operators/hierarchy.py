@@ -146,6 +146,10 @@ def cumulative_series(cases: Panel, deaths: Panel, gather: Gather | None = None)
 
     That array holds null for a jurisdiction or a day that the death table lacks.
     """
-    sums = roll_up_together({"cases": cases, "deaths": deaths}, gather).withColumnRenamed("deaths", "series")
-    aligned = Panel(sums, deaths.days).on(cases.days).frame.withColumnRenamed("series", "deaths")
-    return Panel(aligned.withColumnRenamed("cases", "series"), cases.days)
+    return on_case_days(roll_up_together({"cases": cases, "deaths": deaths}, gather), cases.days, deaths.days)
+
+
+def on_case_days(sums: DataFrame, case_days: tuple[date, ...], death_days: tuple[date, ...]) -> Panel:
+    """The result of `roll_up_together` in the form of `cumulative_series`."""
+    aligned = Panel(sums.withColumnRenamed("deaths", "series"), death_days).on(case_days).frame
+    return Panel(aligned.withColumnRenamed("series", "deaths").withColumnRenamed("cases", "series"), case_days)

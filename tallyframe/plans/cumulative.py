@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.labels import CUMULATIVE_LABELS, CUMULATIVE_SUBTITLE, chart_labels
-from tallyframe.operators.hierarchy import JURISDICTION, cumulative_series, roll_up_metrics
+from tallyframe.operators.hierarchy import (
+    JURISDICTION,
+    cumulative_series,
+    on_case_days,
+    roll_up_metrics,
+    roll_up_together,
+)
 from tallyframe.operators.panel import Panel, WideLayout, day_columns
 from tallyframe.operators.relational import stack
 from tallyframe.operators.splines import spline_trend
@@ -20,7 +26,7 @@ from tallyframe.plans.raw_files import read_wide_files
 from tallyframe.sources.data_sets import write_data_set
 from tallyframe.sources.report_tree import by_folder, publish_tree, tree_location
 from tallyframe.sources.tables import METRICS, read_panels, read_wide
-from tallyframe.workspace import new_folder
+from tallyframe.workspace import new_folder, temporary_copy
 
 
 def cumulative_trend_report(
@@ -30,7 +36,8 @@ def cumulative_trend_report(
 
     The series are written as the folder tree `cumulative_trends` in `output`, in `parquet` or `csv` files.
     """
-    report = _filed_series(read_panels(spark, tables))
+    totals = read_panels(spark, tables)
+    report = _totals_and_changes(cumulative_series(**totals, gather=by_folder(totals["cases"].frame)))
     return publish_tree(report, output or new_folder(spark, "report"), "cumulative_trends", file_format)
 
 
@@ -48,13 +55,18 @@ def run_cumulative_job(
     as `cumulative_index`, and unreadable lines in `quarantine`. A rerun replaces all of them.
     """
     totals = read_wide_files(spark, {"cases": cases_csv, "deaths": deaths_csv}, layout, output)
-    last_day = totals["cases"].days[-1:]
-    closing = {metric: panel.on([day for day in last_day if day in panel.days]) for metric, panel in totals.items()}
     labels = chart_labels(CUMULATIVE_LABELS, run_time) | {"subtitle": F.lit(CUMULATIVE_SUBTITLE)}
-    index = _closing_totals(**closing).withColumns(labels).withColumn("location", tree_location())
-    write_data_set(index, output, "cumulative_index")
-    publish_tree(_splines(totals), output, "spline_trends")
-    return publish_tree(_filed_series(totals), output, "cumulative_trends")
+    with temporary_copy(spark, roll_up_together(totals)) as sums:
+        series = on_case_days(sums, totals["cases"].days, totals["deaths"].days)
+        index = _closing_totals(series).withColumns(labels).withColumn("location", tree_location())
+        write_data_set(index, output, "cumulative_index")
+        by_metric = {
+            metric: Panel(sums.dropna(subset=metric).select(*JURISDICTION, F.col(metric).alias("series")), panel.days)
+            for metric, panel in totals.items()
+        }
+        publish_tree(_splines(by_metric), output, "spline_trends")
+        filed = series.transform(by_folder(totals["cases"].frame))
+        return publish_tree(_totals_and_changes(filed), output, "cumulative_trends")
 
 
 def cumulative_summary(
@@ -69,7 +81,7 @@ def last_cumulative(spark: SparkSession, tables: str) -> DataFrame:
     cases, deaths = (read_wide(spark, tables, metric) for metric in METRICS)
     last_day = list(day_columns(cases.columns))[-1:]
     in_deaths = [day for day in last_day if day in day_columns(deaths.columns)]
-    return _closing_totals(Panel.from_wide(cases, last_day), Panel.from_wide(deaths, in_deaths))
+    return _closing_totals(cumulative_series(Panel.from_wide(cases, last_day), Panel.from_wide(deaths, in_deaths)))
 
 
 def spline_trend_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -79,12 +91,11 @@ def spline_trend_report(spark: SparkSession, tables: str, output: str | None = N
 
 def spline_trends(spark: SparkSession, tables: str) -> DataFrame:
     """A penalised spline with a 95% band through the cumulative report's new cases and new deaths."""
-    return _splines(read_panels(spark, tables))
+    return _splines(roll_up_metrics(**read_panels(spark, tables)))
 
 
-def _filed_series(totals: Mapping[str, Panel]) -> DataFrame:
-    rows = cumulative_series(**totals, gather=by_folder(totals["cases"].frame)).rows("cum_confirmed")
-    index = F.col("index")
+def _totals_and_changes(filed: Panel) -> DataFrame:
+    rows, index = filed.rows("cum_confirmed"), F.col("index")
     new_cases, new_deaths = (
         F.get(sums, index) - F.when(index == 0, 0).otherwise(F.get(sums, index - 1)) for sums in ("series", "deaths")
     )
@@ -99,16 +110,15 @@ def _filed_series(totals: Mapping[str, Panel]) -> DataFrame:
     )
 
 
-def _closing_totals(cases: Panel, deaths: Panel) -> DataFrame:
-    """Each jurisdiction's `total` per metric, from panels that hold the closing day alone."""
-    sums = cumulative_series(cases, deaths).frame.where(F.col("series").isNotNull())
-    closing = sums.select(*JURISDICTION, F.get("series", 0).alias("cases"), F.get("deaths", 0).alias("deaths"))
+def _closing_totals(series: Panel) -> DataFrame:
+    """Each jurisdiction's `total` per metric on the last day of its cumulative series."""
+    sums, last = series.frame.where(F.col("series").isNotNull()), len(series.days) - 1
+    closing = sums.select(*JURISDICTION, F.get("series", last).alias("cases"), F.get("deaths", last).alias("deaths"))
     per_metric = closing.unpivot(list(JURISDICTION), list(METRICS), "metric", "total")
     return per_metric.select("metric", *JURISDICTION, "total")
 
 
-def _splines(totals: Mapping[str, Panel]) -> DataFrame:
-    sums = roll_up_metrics(**totals)
+def _splines(sums: Mapping[str, Panel]) -> DataFrame:
     days = sums["cases"].days
 
     def curves(panel: Panel) -> DataFrame:
