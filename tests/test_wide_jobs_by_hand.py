@@ -167,3 +167,26 @@ def test_the_long_panel_with_its_preview_profile_catalog_and_state_sums(spark, w
     ]
     states = values(panels.state_increments_with_territories(spark, tables))
     assert [row[2:] for row in states] == [(0, 0), (2, 2), (0, 0), (1, -1)]
+
+
+def test_unassigned_cases_go_to_the_largest_remainders_and_then_to_the_first_names(spark, wide):
+    names = [("A", county) for county in ("a", "Z", "m", "m", "empty", "Unassigned")] + [("C", "p"), ("C", "q")]
+    wide("deaths", *((*name, [0] * 3) for name in names), population=[1, 1, 1, 2, -4, 50, 3 * 10**18, 10**18])
+    booked = {"A": [5, 7, -1], "B": [0, 3, 3], "C": [0, 10**18 + 2, None]}
+    pools = [(state, "Unassigned", totals) for state, totals in booked.items()]
+    places = [(*name, [0, 0, 0]) for name in [*names, ("B", "unpeopled")]] + [("D", "alone", [1, 2, 4]), *pools]
+    result = wide_quality.allocate_unassigned_cases(spark, wide("cases", *places, ("A", "m", [0, 10, 10])))
+    rows = values(result, "state", "county", "date", "allocated", "adjusted")
+    assert {second[:2]: (second[3:], third[3:]) for second, third in zip(rows[1::3], rows[2::3])} == {
+        ("A", "Unassigned"): ((-2, 0), (8, 0)),
+        ("A", "Z"): ((1, 1), (-2, -2)),
+        ("A", "a"): ((0, 0), (-1, -1)),
+        ("A", "empty"): ((0, 0), (0, 0)),
+        ("A", "m"): ((1, 11), (-5, -5)),
+        ("B", "Unassigned"): ((0, 3), (0, 0)),
+        ("B", "unpeopled"): ((0, 0), (0, 0)),
+        ("C", "Unassigned"): ((-(10**18) - 2, 0), (0, 0)),
+        ("C", "p"): ((75 * 10**16 + 2,) * 2, (0, 0)),
+        ("C", "q"): ((25 * 10**16,) * 2, (0, 0)),
+        ("D", "alone"): ((0, 1), (0, 2)),
+    }
