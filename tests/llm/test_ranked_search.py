@@ -25,7 +25,8 @@ def terms(text):
 
 def brute_force(texts, queries, k=10):
     docs = {doc: counts for doc, text in enumerate(texts) if (counts := terms(text))}
-    holders, total = Counter(term for counts in docs.values() for term in counts), sum(map(Counter.total, docs.values()))
+    holders = Counter(term for counts in docs.values() for term in counts)
+    total = sum(map(Counter.total, docs.values()))
     weights = {term: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * n + 1))) for term, n in holders.items()}
 
     def score(asked, counts):
