@@ -27,9 +27,9 @@ def ends_in_quotes(line: Column, began_in_quotes: bool = False) -> Column:
     return F.when(line.contains('"'), text.rlike(_OPEN_LINE)).otherwise(began_in_quotes)
 
 
-def without_carriage_return(record: Column) -> Column:
-    """A record without the first half of a CRLF line end."""
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+def without_line_end(record: Column) -> Column:
+    """A record without the LF, CRLF or CR that ends it."""
+    return F.rtrim(record, F.lit("\r\n"))
 
 
 def csv_fields(line: Column) -> Column:

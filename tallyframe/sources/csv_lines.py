@@ -17,14 +17,14 @@ from tallyframe.functions.csv_text import (
     real_number,
     whole_number,
     without_byte_order_mark,
-    without_carriage_return,
+    without_line_end,
 )
 from tallyframe.functions.dates import header_date, report_date
 from tallyframe.operators.panel import PLACE_NAMES, Panel, WideLayout, place_columns
 from tallyframe.parallel import spread_small_scan
 from tallyframe.schemas import HEADER_ALIASES, REAL, TEXT, WHOLE
 from tallyframe.sources import remote
-from tallyframe.sources.csv_records import join_spanning_lines
+from tallyframe.sources.csv_records import join_spanning_lines, numbered_lines
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.url_lines import RANGE_BYTES, read_url_lines
 from tallyframe.workspace import materialize
@@ -48,7 +48,7 @@ class RawCsv:
 
     `files` has `file_id`, `feed`, `file_name` and `header_line`. `lines` has `line_id`, `file_id` and `line_text`
     for every line below a header, and for the header itself if `with_headers`. A line here is a whole record: it ends
-    at an LF or CRLF outside of quotes, and keeps every line break inside them.
+    at an LF, CRLF or CR outside of quotes, and keeps every line break inside them. Files are split at line feeds only.
     """
 
     files: DataFrame
@@ -67,12 +67,11 @@ class RawCsv:
         lines = spark.read.text(list(paths), lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("line_text"),
         )
         # Text is read again when it is parsed, which is cheaper than a copy. But Spark may split the files differently
         # each time, so the lines are written down if records have to be put together.
-        return cls._from_lines(lines, feed, pinned=materialize)
+        return cls._from_lines(numbered_lines(lines), feed, pinned=materialize)
 
     @classmethod
     def from_urls(
@@ -84,8 +83,7 @@ class RawCsv:
         skip_absent: bool = False,
     ) -> RawCsv:
         """The files of one feed at `urls`, each fetched once and in parallel ranges; see `read_url_lines`."""
-        lines = read_url_lines(spark, urls, range_bytes, skip_absent)
-        fetched = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+        fetched = materialize(numbered_lines(read_url_lines(spark, urls, range_bytes, skip_absent)))
         return cls._from_lines(fetched, feed, pinned=lambda stored: stored)
 
     @classmethod
@@ -107,9 +105,9 @@ class RawCsv:
             "file_id",
             F.lit(feed).alias("feed"),
             F.coalesce(F.try_url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))), file_name).alias("file_name"),
-            without_carriage_return(F.col("header_line")).alias("header_line"),
+            without_line_end(F.col("header_line")).alias("header_line"),
         )
-        records = lines.select("line_id", "file_id", without_carriage_return(text).alias("line_text"))
+        records = lines.select("line_id", "file_id", without_line_end(text).alias("line_text"))
         return cls(listing, spread_small_scan(records, _SPLITS_PER_CORE), with_headers=True)
 
     def of_feed(self, feed: str) -> RawCsv:

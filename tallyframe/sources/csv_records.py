@@ -15,15 +15,24 @@ MAX_RECORD_BYTES = 16 << 20
 
 _SPLIT = ["file_id", "split_start"]
 _LINE = [*_SPLIT, "line_id", "line_text"]
+_AFTER_LINE_END = r"(?<=\n|\r(?!\n))(?!\z)"
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Turn the `line_text` between each two line feeds into lines that keep their LF, CRLF or CR, with a `line_id`."""
+    line = F.concat("line_text", F.lit("\n"))
+    has_lone_return = F.replace(line, F.lit("\r\n")).contains("\r")
+    lines = F.explode(F.when(has_lone_return, F.split(line, _AFTER_LINE_END)).otherwise(F.array(line)))
+    return text.withColumn("line_text", lines).withColumn("line_id", F.monotonically_increasing_id())
 
 
 @stored
 def join_spanning_lines(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """One row per record, with the ids of its first line and with the line feeds inside it restored.
+    """One row per record: the text of all its lines, under the ids of the first.
 
-    The stored table `lines` has `file_id`, `split_start`, a `line_id` that counts up by one within a split, and the
-    `line_text` between two line feeds. A quote that is never closed, or not within `max_record_bytes`, is taken for a
-    mistake. The lines that it covers then stay apart, so that each can still be loaded or set aside.
+    `lines` is the stored result of `numbered_lines`, with the `file_id` and `split_start` of each. A quote that is
+    never closed, or not within `max_record_bytes`, is taken for a mistake. The lines that it covers then stay apart, so
+    that each can still be loaded or set aside.
     """
     by_file = Window.partitionBy("file_id").orderBy("split_start")
     scanned = _scan(_split_effects(lines), by_file, F.lit(False))
@@ -35,7 +44,7 @@ def join_spanning_lines(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYT
     is_cut, fits = F.col("is_rest") | F.col("ends_open"), F.col("n_bytes") <= max_record_bytes
     mended = _across_splits(pieces.where(is_cut), max_record_bytes)
     records = pieces.where(~is_cut).select(*_LINE, fits.alias("is_sound")).unionByName(mended)
-    parts = F.when(F.col("is_sound"), F.array("line_text")).otherwise(F.split("line_text", "\n"))
+    parts = F.when(F.col("is_sound"), F.array("line_text")).otherwise(F.split("line_text", _AFTER_LINE_END))
     rows = records.select(*_SPLIT, "line_id", F.posexplode(parts).alias("number", "line_text"))
     numbered = rows.withColumn("line_id", F.col("line_id") + F.col("number"))
     return placed.where("is_plain").select(_LINE).union(numbered.select(_LINE))
@@ -85,7 +94,7 @@ def _pieces(lines: DataFrame) -> DataFrame:
     pieces = numbered.groupBy(*_SPLIT, "record").agg(
         F.min("line_id").alias("line_id"), _joined("line_id"), F.bool_and("ends_open").alias("ends_open")
     )
-    n_bytes = (F.octet_length("line_text") + 1).alias("n_bytes")
+    n_bytes = F.octet_length("line_text").alias("n_bytes")
     return pieces.select(*_LINE, n_bytes, "ends_open", (F.col("record") == 0).alias("is_rest"))
 
 
@@ -104,4 +113,4 @@ def _across_splits(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
 
 def _joined(order: str) -> Column:
     in_order = F.sort_array(F.collect_list(F.struct(order, "line_text")))
-    return F.array_join(in_order["line_text"], "\n").alias("line_text")
+    return F.array_join(in_order["line_text"], "").alias("line_text")

@@ -9,6 +9,7 @@ from tallyframe.plans.loads import history_in
 from tallyframe.plans.raw_files import load_day_files
 from tallyframe.sources.csv_lines import RawCsv
 from tallyframe.streaming.runner import for_each_batch, stream_paths
+from tallyframe.workspace import scratch_steps
 
 
 def stream_histories(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -35,7 +36,8 @@ def stream_day_files(spark: SparkSession, folder: str, feed: Feed, output: str)
     history = history_in(spark, output, feed)
 
     def load(arrived: DataFrame) -> None:
-        load_day_files(RawCsv.from_paths(spark, [row.path for row in arrived.collect()], feed.name), feed, output)
+        with scratch_steps():
+            load_day_files(RawCsv.from_paths(spark, [row.path for row in arrived.collect()], feed.name), feed, output)
 
     for_each_batch(stream_paths(spark, f"{folder}/*.csv"), "append", history.path, load)
     return history.read()

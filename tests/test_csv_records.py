@@ -19,14 +19,14 @@ HEADER = ["one", "two\nlines", "three"]
 def joined(spark, files, lines_per_split, **options):
     """The records of each file, when a split ends after every so many lines."""
     rows = [
-        (file, number // lines_per_split, 10_000 * file + number, line)
+        (file, number // lines_per_split, 10_000 * file + number, f"{line}\n")
         for file, text in enumerate(files)
         for number, line in enumerate(text.split("\n"))
     ]
     lines = spark.createDataFrame(rows, "file_id bigint, split_start bigint, line_id bigint, line_text string")
     records = values(join_spanning_lines(lines, **options), "file_id", "line_id", "line_text")
     assert len({record[1] for record in records}) == len(records)
-    return [[text for own, _, text in records if own == file] for file in range(len(files))]
+    return [[text[:-1] for own, _, text in records if own == file] for file in range(len(files))]
 
 
 def records_by_python(text):
@@ -56,8 +56,8 @@ def test_fields_keep_every_character_however_their_files_are_split(spark, tmp_pa
     chance, signs = random.Random(split_bytes), ["é", "word", " ", ",", '"', "\n", "\r\n", "\r"]
     rows = [["".join(chance.choices(signs, k=chance.randrange(6))) for _ in HEADER] for _ in range(120)]
     rows.insert(50, ["before", "one,two,three\n" * 60, "after"])
-    paths = [tmp_path / "a+b c.csv", tmp_path / "marked.csv"]
-    for path, line_end, encoding in zip(paths, ["\n", "\r\n"], ["utf-8", "utf-8-sig"]):
+    paths = [tmp_path / "a+b c.csv", tmp_path / "marked.csv", tmp_path / "old.csv"]
+    for path, line_end, encoding in zip(paths, ["\n", "\r\n", "\r"], ["utf-8", "utf-8-sig", "utf-8"]):
         csv.writer(text := io.StringIO(newline=""), lineterminator=line_end).writerows([HEADER, *rows])
         path.write_bytes(text.getvalue().encode(encoding))
     with preferring(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
