@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.html_text import trimmed
 from tallyframe.llm.joins import one_row_per_id, split_by_filter
 from tallyframe.operators.skew import look_up
-from tallyframe.workspace import materialize
+from tallyframe.workspace import materialize, stored
 
 
 def host_of(url: str) -> Column:
@@ -37,7 +37,7 @@ def drop_boilerplate(
     lines = F.when(F.col(text) != "", F.split(text, "\n")).otherwise(F.array()).alias("lines")
     hashed = pages.where(F.col(host).isNotNull()).select(F.col(key).alias("id"), F.col(host).alias("host"), lines)
     hashed = materialize(hashed.select("id", F.xxhash64("host").alias("site"), _line_hashes().alias("hashes")))
-    common = materialize(_common_lines(hashed, max_ratio, min_pages))
+    common = _common_lines(hashed, max_ratio, min_pages)
 
     numbered = hashed.select("id", "site", F.posexplode("hashes").alias("number", "line")).dropna()
     found = look_up(split_by_filter(numbered, common, "line")[0], common, ["site", "line"], "n_pages")
@@ -60,6 +60,7 @@ def _line_hashes() -> Column:
     return F.transform(F.transform("lines", trimmed), lambda line: F.when(line != "", F.xxhash64("host", line)))
 
 
+@stored
 def _common_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     sites = materialize(hashed.groupBy("site").agg(F.count("*").alias("site_pages")))
     once_per_page = hashed.select("site", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))

@@ -60,6 +60,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, tables: str) -> Toxicit
     return fit_toxicity(docs, read_corpus_table(spark, tables, "labels").where(~_is_held_out()))
 
 
+@stored
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's chance of being toxic, the verdict, and whether its label was held out of training."""
     docs = _texts(spark, tables)

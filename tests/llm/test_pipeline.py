@@ -78,12 +78,12 @@ def test_line_copy_and_secret_jobs_run_no_python_and_no_cross_join(spark, sample
         jobs.benchmark_matches,
     ],
 )
-def test_a_job_leaves_no_setting_behind_and_no_table_that_its_result_does_not_read(spark, sample_tables, job):
+def test_a_job_leaves_behind_no_setting_and_no_unread_table(spark, sample_tables, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(workspace, "_scratch_folder", lambda _: str(tmp_path))
     session = spark.newSession()
     for name in SMALL_BATCHES:
         session.conf.unset(name)
-    scratch = Path(urlsplit(workspace.new_folder(session, "any")).path).parent
-    settings, folders = session.conf.getAll, set(scratch.glob("*"))
+    settings = session.conf.getAll
     read = {Path(urlsplit(file).path).parent for file in job(session, sample_tables).inputFiles()}
     assert session.conf.getAll == settings
-    assert set(scratch.glob("*")) - folders <= read
+    assert set(tmp_path.iterdir()) <= read
