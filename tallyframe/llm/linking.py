@@ -20,7 +20,7 @@ _ANCHORS = 8
 
 
 class Linked(NamedTuple):
-    """`links` has pairs of `id` and `root`. `crowded` has the ids of the groups that were given up, if any were."""
+    """`links` has pairs of `id` and `root`. If groups were given up, `crowded` has each `id` and `tile`."""
 
     links: DataFrame
     crowded: DataFrame | None = None
@@ -69,7 +69,7 @@ def spanning_links(
     is_crowded = (F.col("loose_tiles") > 1) & linear_only
     if not unsettled.where(~is_crowded).isEmpty():
         links = links.union(_across_tiles(unsettled.where(~is_crowded).join(payloads, "id"), comparing))
-    crowded = unsettled.where(is_crowded).select("id")
+    crowded = unsettled.where(is_crowded).select("id", F.xxhash64("group", "tile").alias("tile"))
     return Linked(links, None if crowded.isEmpty() else crowded)
 
 

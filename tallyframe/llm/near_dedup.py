@@ -199,7 +199,7 @@ def _confirmed_links(families: DataFrame, sets: DataFrame, texts: DataFrame, sim
     if crowded is None:
         return links
     elements = computed(shingle_lists, "array<bigint>", "text").alias("elements")
-    groups = candidate_groups(fetch(own_texts, crowded, "id").select("id", elements), similarity.threshold)
+    groups = candidate_groups(fetch(own_texts, crowded, "id").select("id", "tile", elements), similarity.threshold)
     payloads = split_by_filter(own_texts, groups, "id")[0]
     filtered = spanning_links(groups.withColumn("weight", weight), payloads, comparing, similarity.tile_rows)
     return links.union(filtered.links)

@@ -4,9 +4,13 @@ Order all elements from the rarest to the most common. Two sets share nothing be
 are similar only if enough of both is left from there on. Sets that have only a template in common never get that far.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.tasks import items_of, map_groups
 from tallyframe.operators.skew import look_up
 from tallyframe.workspace import materialize, stored
 
@@ -15,11 +19,14 @@ from tallyframe.workspace import materialize, stored
 def candidate_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """Groups of sets, such that any two with a similarity of `threshold` or more meet in at least one.
 
-    `sets` has an `id` and an array of distinct `elements`. The result has `group`, `id`, the set's size `n` and its
-    `rank`: how many of its elements are rarer than all that brought it to the group. Sets of low rank link most easily.
+    `sets` has an `id`, an array of distinct `elements` and the number of a `tile` that fits a task. An element is
+    counted and looked up once per tile, so tiles of similar sets are cheapest.
+
+    The result has `group`, `id`, the set's size `n` and its `rank`: how many of its elements are rarer than all that
+    brought it to the group. Sets of low rank link most easily.
     """
     size, left = F.col("n"), F.col("n_left")
-    prefixes = materialize(_ranked_elements(materialize(sets)).where(left / size >= threshold))
+    prefixes = materialize(_prefixes(materialize(sets), threshold))
     figures = F.count("*").alias("holders"), F.min(F.struct("n", "id")).alias("smallest")
     hosts = materialize(prefixes.groupBy("element").agg(*figures).where(F.col("holders") > 1))
     at_best = left / (size + F.col("smallest.n") - left)
@@ -28,13 +35,29 @@ def candidate_groups(sets: DataFrame, threshold: float) -> DataFrame:
     return able.groupBy(F.xxhash64("smallest.id").alias("group"), "id", "n").agg(F.min(size - left).alias("rank"))
 
 
-def _ranked_elements(sets: DataFrame) -> DataFrame:
-    """Each `element` that a set shares with another, with the number `n_left` of its elements from that one on."""
-    uses = sets.select("id", F.size("elements").cast("bigint").alias("n"), "elements")
-    uses = uses.select("id", "n", F.explode("elements").alias("element"))
-    shared = materialize(uses.groupBy("element").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
-    counted = look_up(uses, shared, ["element"], "holders").dropna(subset="holders")
-    commonest_first = F.sort_array(F.collect_list(F.struct("holders", "element")), asc=False)["element"]
-    ordered = counted.groupBy("id", "n").agg(commonest_first.alias("elements"))
-    placed = ordered.select("id", "n", F.posexplode("elements").alias("place", "element"))
-    return placed.select("id", "n", "element", (F.col("place") + 1).alias("n_left"))
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each shared `element` that could be a set's first in common, and its `n_left` elements from there on."""
+    uses = materialize(map_groups(sets, ["tile"], _count_tile, "tile bigint, element bigint, count bigint"))
+    shared = materialize(uses.groupBy("element").agg(F.sum("count").alias("holders")).where(F.col("holders") > 1))
+    counted = look_up(uses.drop("count"), shared, ["element"], "holders").dropna(subset="holders")
+    schema = f"id {sets.schema['id'].dataType.simpleString()}, n bigint, element bigint, n_left bigint"
+    both = sets.unionByName(counted, allowMissingColumns=True)
+    return map_groups(both, ["tile"], lambda rows: _tile_prefixes(rows, threshold), schema)
+
+
+def _count_tile(sets: pa.Table) -> pa.Table:
+    elements, counts = np.unique(sets["elements"].combine_chunks().flatten(), return_counts=True)
+    return pa.table({"tile": pa.repeat(sets["tile"][0], len(elements)), "element": elements, "count": counts})
+
+
+def _tile_prefixes(rows: pa.Table, threshold: float) -> pa.Table:
+    sets = rows.filter(rows["elements"].is_valid())
+    shared = rows.filter(rows["element"].is_valid()).sort_by([("holders", "descending"), ("element", "ascending")])
+    elements, bounds = items_of(sets["elements"].combine_chunks())
+    sizes, places = np.diff(bounds).astype(np.int64), pc.index_in(elements, shared["element"]).fill_null(-1).to_numpy()
+    # Each set's shared elements, from the most common to the rarest.
+    uses = np.sort((np.arange(len(sets)).repeat(sizes) << 32 | places)[places >= 0])
+    owners, places = uses >> 32, uses & 0xFFFFFFFF
+    n_left = np.arange(1, len(uses) + 1) - np.searchsorted(owners, owners)
+    found = {"id": sets["id"].take(owners), "n": sizes[owners], "element": shared["element"].take(places)}
+    return pa.table(found | {"n_left": n_left}).filter(n_left / sizes[owners] >= threshold)

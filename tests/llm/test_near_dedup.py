@@ -95,8 +95,8 @@ def test_copies_planted_among_texts_of_one_template_are_all_found(spark):
 
 
 def groups_of(sets, threshold=0.8):
-    by_group = candidate_groups(sets, threshold).groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    return values(by_group, "ids")
+    groups = candidate_groups(sets.withColumn("tile", F.col("id") % 7), threshold).groupBy("group")
+    return values(groups.agg(F.sort_array(F.collect_list("id")).alias("ids")), "ids")
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
