@@ -80,7 +80,7 @@ def _character(code: Column) -> Column:
     irregular = _constant_map({str(number): html.unescape(f"&#{number};") for number in range(_FIRST_REGULAR)})
     with_byte_order = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
     return (
-        F.when(code.isNull() | (code > _LAST_CODE_POINT) | code.between(*_SURROGATES), "�")
+        F.when(code.isNull() | (code > _LAST_CODE_POINT) | code.between(*_SURROGATES), "\ufffd")
         .when(code < _FIRST_REGULAR, irregular[code.cast("string")])
         .when(code.between(*_NON_CHARACTERS) | (code % 0x10000 >= 0xFFFE), "")
         .otherwise(F.decode(with_byte_order, "UTF-32"))

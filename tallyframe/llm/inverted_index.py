@@ -57,7 +57,7 @@ def build_index(
 
     A shard covers about `shard_bytes` of text, so no term's row is large, however common the term is. A longer text is
     indexed whole, and needs about 15 times its size in memory. A null or empty text has no terms. Rows without an id
-    are left out, and a repeated id counts once.
+    are left out, a repeated id counts once, and other columns are ignored. An empty table gives an empty index.
     """
     return InvertedIndex(_index_rows(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), shard_bytes), key)
 

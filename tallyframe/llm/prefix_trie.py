@@ -77,7 +77,7 @@ def prefix_trie(
 
     Ids are whole numbers or text, and rows without one are left out. Turns are equal if their roles and texts are, with
     null as empty. They follow `order`, null first; ties go by a hash of role and text, and a repeated row is one more
-    turn. Without any conversation there is no node, not even a root.
+    turn. Without any conversation there is no node, not even a root. Other columns are ignored.
 
     A text of any length is reduced to 128 bits where it is read, and never shuffled. A shard has about `shard_turns`
     turns. A longer conversation stays whole, and needs about a kilobyte of memory a turn.

@@ -73,7 +73,7 @@ def search(
     Equal scores are ranked by ascending id. Statistics cover the whole index, less the documents without terms. A null
     or empty query finds nothing, and neither does any query in an empty index. A very long query counts in full. Rows
     without an id are left out, and a repeated id counts once. If queries and documents have the same name for their
-    id, that of the query gets the prefix `query_`.
+    id, that of the query gets the prefix `query_`. Other columns are ignored.
 
     A task searches one shard for one block of queries, which has about `block_terms` terms, and returns `k` rows a
     query at most. So neither the corpus nor the set of queries has to fit anywhere.
