@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ordering import with_rows_before
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.skew import look_up
 from tallyframe.workspace import materialize
 
+# The counties of a larger state are ranked by many tasks together.
+COUNTIES_PER_TASK = 100_000
 
-def share_out(counties: Panel, pool_name: str) -> DataFrame:
+_DAY = ["state", "date"]
+
+
+def share_out(counties: Panel, pool_name: str, counties_per_task: int = COUNTIES_PER_TASK) -> DataFrame:
     """Hand each day's count of a state's county `pool_name` to its other counties, in proportion to their `weight`.
 
     Returns `state`, `county`, `date`, the count as `reported` and what was `allocated`, which for the pool is minus
@@ -18,20 +24,40 @@ def share_out(counties: Panel, pool_name: str) -> DataFrame:
     is_pool, weight, total = F.col("county") == pool_name, F.col("weight"), F.col("state_weight")
     weighed = materialize(counties.frame.withColumn("weight", F.when(~is_pool & (weight > 0), weight).otherwise(0)))
     pool = F.first(F.when(is_pool, F.col("series")), ignorenulls=True).alias("pool")
-    states = weighed.groupBy("state").agg(pool, F.sum(weight).alias("state_weight"), F.count("*").alias("n_counties"))
-    served = look_up(weighed, materialize(states), ["state"], "n_counties", scatter_by=[F.col("county")])
+    figures = pool, F.sum(weight).alias("state_weight"), F.count("*").alias("n_counties")
+    states = materialize(weighed.groupBy("state").agg(*figures))
+    served = look_up(weighed, states, ["state"], "n_counties", scatter_by=[F.col("county")])
 
     amount = F.col("amount")
     to_share = F.zeroifnull(F.when(total > 0, F.get("pool", F.col("index")))).alias("amount")
     columns = ["state", "county", "date", "reported"]
-    days = Panel(served, counties.days).rows("reported").select(*columns, weight, total, to_share)
-    # Only these rows are shuffled, and by day, so that a large state is spread over many tasks.
+    days = Panel(served, counties.days).rows("reported").select(*columns, weight, total, "n_counties", to_share)
+    # Only these rows are shuffled.
     takes_part = (amount != 0) & (weight > 0)
 
     quota = F.abs(amount).cast("decimal(19,0)") * weight.cast("decimal(19,0)")
-    split = days.where(takes_part).withColumns({"whole": F.call_function("div", quota, total), "rest": quota % total})
-    day = Window.partitionBy("state", "date").orderBy(F.desc("rest"), "county")
+    parts = F.call_function("div", quota, total).alias("whole"), (quota % total).alias("rest")
+    split = days.where(takes_part).select(*columns, "n_counties", amount, *parts)
+    is_large = F.col("n_counties") > counties_per_task
+    decided = _rank_by_day(split.where(~is_large))
+    if not states.where(is_large).isEmpty():
+        decided = decided.union(_rank_by_range(split.where(is_large)))
+    share = (F.col("whole") + F.col("gets_extra").cast("int")) * F.signum(amount).cast("int")
+    others = days.where(~takes_part).select(*columns, F.when(is_pool, -amount).otherwise(0))
+    return decided.select(*columns, share.alias("allocated")).union(others)
+
+
+def _rank_by_day(split: DataFrame) -> DataFrame:
+    """Add `gets_extra`: whether a county gets one of the units that are left over."""
+    day = Window.partitionBy(_DAY).orderBy(F.desc("rest"), "county")
     handed_out = F.sum("whole").over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    share = F.col("whole") + (F.row_number().over(day) <= F.abs(amount) - handed_out).cast("int")
-    shares = split.select(*columns, (share * F.signum(amount).cast("int")).alias("allocated"))
-    return shares.union(days.where(~takes_part).select(*columns, F.when(is_pool, -amount).otherwise(0)))
+    return split.withColumn("gets_extra", F.row_number().over(day) <= F.abs("amount") - handed_out)
+
+
+def _rank_by_range(split: DataFrame) -> DataFrame:
+    """Like `_rank_by_day`, without ever bringing a state's counties together."""
+    ranked = materialize(with_rows_before(split, [*map(F.col, _DAY), F.desc("rest"), F.col("county")]))
+    end = F.min("rows_before") + F.max(F.abs("amount")) - F.sum("whole")
+    ends = materialize(ranked.groupBy(_DAY).agg(end.alias("end"), F.count("*").alias("size")))
+    gets_extra = (F.col("rows_before") < F.col("end")).alias("gets_extra")
+    return look_up(ranked, ends, _DAY, "size").select(*split.columns, gets_extra)

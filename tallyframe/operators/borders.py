@@ -40,7 +40,8 @@ class Borders:
         """The borders among the regions of `vertices`. They depend on neither of the two limits."""
         points = vertices.select("region", *_POINT).distinct()
         crowds = points.groupBy(*_POINT).agg(F.count("*").alias("n_regions")).where(F.col("n_regions") > 1)
-        shared = materialize(points.join(crowds, _POINT).withColumn("is_busy", F.col("n_regions") > busy_above))
+        counted = look_up(points, materialize(crowds), _POINT, "n_regions").dropna(subset="n_regions")
+        shared = materialize(counted.withColumn("is_busy", F.col("n_regions") > busy_above))
         busy = shared.where("is_busy")
         regions = busy.groupBy("region").agg(F.count("*").alias("n_points"), _set_digest(*_POINT))
         groups = regions.where(F.col("n_points") > 1).groupBy("digest").agg(F.min("region").alias("group"))

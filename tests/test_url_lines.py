@@ -72,7 +72,7 @@ def test_a_file_that_changes_or_breaks_off_is_an_error(monkeypatch, later, messa
 
 def test_a_large_file_is_read_by_many_tasks_and_gives_the_lines_of_sparks_own_reader(spark, tmp_path):
     path = tmp_path / "large.csv"
-    path.write_text("﻿" + "\n".join(f"{number},{'é' * (number % 300)}" for number in range(20_000)), "utf-8")
+    path.write_text("\ufeff" + "\n".join(f"{number},{'é' * (number % 300)}" for number in range(20_000)), "utf-8")
     lines = read_url_lines(spark, [path.as_uri()], range_bytes=1_200_000)
     assert values(lines, "line_text") == values(spark.read.text(str(path)))
     sizes = values(lines.groupBy(F.spark_partition_id()).count(), "count")

@@ -1,7 +1,10 @@
 """The jobs on the wide tables, at the boundaries of their rules and with results that were worked out by hand."""
 
+from functools import partial
+
 import pytest
 
+from tallyframe.operators.apportion import share_out
 from tallyframe.plans import indicators, panels, wide_quality
 from tallyframe.plans.raw_files import scan_wide_csv
 from tests.builders import FIRST_DAY, add_file, add_wide, days_from, january, state_report, values
@@ -169,7 +172,9 @@ def test_the_long_panel_with_its_preview_profile_catalog_and_state_sums(spark, w
     assert [row[2:] for row in states] == [(0, 0), (2, 2), (0, 0), (1, -1)]
 
 
-def test_unassigned_cases_go_to_the_largest_remainders_and_then_to_the_first_names(spark, wide):
+@pytest.mark.parametrize("per_task", [3, 100])
+def test_unassigned_cases_go_to_the_largest_remainders_and_then_to_the_first_names(spark, wide, monkeypatch, per_task):
+    monkeypatch.setattr(wide_quality, "share_out", partial(share_out, counties_per_task=per_task))
     names = [("A", county) for county in ("a", "Z", "m", "m", "empty", "Unassigned")] + [("C", "p"), ("C", "q")]
     wide("deaths", *((*name, [0] * 3) for name in names), population=[1, 1, 1, 2, -4, 50, 3 * 10**18, 10**18])
     booked = {"A": [5, 7, -1], "B": [0, 3, 3], "C": [0, 10**18 + 2, None]}
