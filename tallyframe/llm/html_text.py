@@ -2,13 +2,14 @@
 
 import html
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable
 from html.entities import html5, name2codepoint
 
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.functions.arrays import let
+from tallyframe.functions.arrays import let, long_array
 
 # HTML elements that a browser shows on lines of their own.
 _BLOCKS = (
@@ -34,6 +35,7 @@ _SURROGATES = (0xD800, 0xDFFF)
 _NON_CHARACTERS = (0xFDD0, 0xFDEF)
 # References to the control characters below this code point are dropped or read as Windows-1252.
 _FIRST_REGULAR = 0xA0
+_SPARK_HASH_SEED = 42
 
 
 def visible_lines(page: str) -> Column:
@@ -53,8 +55,7 @@ def trimmed(text: Column) -> Column:
 
 def unescaped(text: Column) -> Column:
     """Text with the characters for its named, decimal and hexadecimal references, by the rules of HTML5."""
-    # Spark searches a map from its start, so the well-known names of the lowest characters come first.
-    named = _constant_map(dict(sorted(html5.items(), key=lambda item: name2codepoint.get(item[0][:-1], 1 << 16))))
+    named = _characters_by_name_hash()
 
     def decoded(piece: Column, number: Column) -> Column:
         def replacing(reference: Column, character: Column) -> Column:
@@ -62,7 +63,7 @@ def unescaped(text: Column) -> Column:
 
         name = F.left(piece, F.instr(piece, ";"))
         numeric, bare = (F.regexp_extract(piece, pattern, 0) for pattern in (_NUMERIC_REFERENCE, _BARE_REFERENCE))
-        by_name = (F.when(own != "", replacing(own, F.try_element_at(named, own))) for own in (name, bare))
+        by_name = (F.when(own != "", replacing(own, named[F.xxhash64(own)])) for own in (name, bare))
         known = F.when(numeric != "", replacing(numeric, let(_code_point(numeric), _character)))
         literal = F.concat(F.lit("&"), piece)
         return F.when(number == 0, piece).otherwise(F.coalesce(known, *by_name, literal))
@@ -77,15 +78,22 @@ def _code_point(reference: Column) -> Column:
 
 
 def _character(code: Column) -> Column:
-    irregular = _constant_map({str(number): html.unescape(f"&#{number};") for number in range(_FIRST_REGULAR)})
+    irregular = _text_array(html.unescape(f"&#{number};") for number in range(_FIRST_REGULAR))
     with_byte_order = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
     return (
         F.when(code.isNull() | (code > _LAST_CODE_POINT) | code.between(*_SURROGATES), "\ufffd")
-        .when(code < _FIRST_REGULAR, irregular[code.cast("string")])
+        .when(code < _FIRST_REGULAR, irregular[code])
         .when(code.between(*_NON_CHARACTERS) | (code % 0x10000 >= 0xFFFE), "")
         .otherwise(F.decode(with_byte_order, "UTF-32"))
     )
 
 
-def _constant_map(entries: Mapping[str, str]) -> Column:
-    return F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
+def _characters_by_name_hash() -> Column:
+    """Spark searches a map key by key, which is quickest with numbers as keys and the best-known names first."""
+    names = sorted(html5, key=lambda name: name2codepoint.get(name[:-1], _LAST_CODE_POINT))
+    hashes = (int.from_bytes(xxhash.xxh64_digest(name.encode(), _SPARK_HASH_SEED), signed=True) for name in names)
+    return F.map_from_arrays(long_array(hashes), _text_array(html5[name] for name in names))
+
+
+def _text_array(texts: Iterable[str]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
