@@ -27,10 +27,12 @@ def candidate_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """
     size, left = F.col("n"), F.col("n_left")
     prefixes = materialize(_prefixes(materialize(sets), threshold))
-    figures = F.count("*").alias("holders"), F.min(F.struct("n", "id")).alias("smallest")
+    # The size of the largest set that a holder could be similar to, with room for rounding.
+    reach = F.max(left * (1 + 1 / threshold) - size + 1).alias("reach")
+    figures = F.count("*").alias("holders"), F.min(F.struct("n", "id")).alias("smallest"), reach
     hosts = materialize(prefixes.groupBy("element").agg(*figures).where(F.col("holders") > 1))
     at_best = left / (size + F.col("smallest.n") - left)
-    able = look_up(prefixes, hosts, ["element"], "holders").where(at_best >= threshold)
+    able = look_up(prefixes, hosts, ["element"], "holders").where((at_best >= threshold) & (size <= F.col("reach")))
     # Similar sets meet at many elements. Those with the same smallest set form one group, so that they meet about once.
     return able.groupBy(F.xxhash64("smallest.id").alias("group"), "id", "n").agg(F.min(size - left).alias("rank"))
 

@@ -111,7 +111,9 @@ def test_all_similar_sets_share_a_candidate_group(spark, threshold):
 
 
 @pytest.mark.parametrize("n_sets", [1_000, 4_000])
-def test_a_template_adds_no_comparisons(spark, n_sets):
+def test_a_template_and_its_excerpts_add_no_comparisons(spark, n_sets):
     own = "transform(sequence(1, 25), place -> xxhash64(if(id % 10 = 1, id - 1, id), place))"
     sets = spark.range(n_sets).selectExpr("id", f"concat(sequence(1L, 160L), {own}) AS elements")
-    assert groups_of(sets) == [[first, first + 1] for first in range(0, n_sets, 10)]
+    excerpts = spark.range(2).selectExpr("-1 - id", "sequence(80 * id + 1, 80 * id + 80)")
+    compared = [group for group in groups_of(sets.union(excerpts)) if len(group) > 1]
+    assert compared == [[first, first + 1] for first in range(0, n_sets, 10)]
