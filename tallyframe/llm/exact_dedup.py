@@ -32,10 +32,21 @@ def mark_exact_duplicates(
     There is one row per id; rows without an id are left out.
     """
     docs = one_row_per_id(docs, key)
-    copies = _copies(docs, key, text, prefix_chars)
-    marked = docs.drop("keep_id", "group_size").join(copies, key, "left")
-    filled = marked.withColumns({"keep_id": F.coalesce("keep_id", key), "group_size": F.nvl("group_size", F.lit(1))})
-    return filled.withColumn("kept", F.col(key) == F.col("keep_id"))
+    return _marked(docs.drop("keep_id", "group_size"), _copies(docs, key, text, prefix_chars), key)
+
+
+@stored
+def exact_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", prefix_chars: int = PREFIX_CHARS
+) -> DataFrame:
+    """The ids with the columns of `mark_exact_duplicates`, and with `text_sha256` to recognise each text elsewhere.
+
+    That digest of the normalised text is taken along in the first pass, so that no text is normalised again for it.
+    """
+    texts = one_row_per_id(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id")
+    outlines = _outlines(texts, prefix_chars, F.sha2("text", 256).alias("text_sha256"))
+    marked = _marked(outlines, _refined(texts, outlines.drop("text_sha256")), "id")
+    return marked.select(F.col("id").alias(key), "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_duplicates(
@@ -50,15 +61,27 @@ def drop_exact_duplicates(
 def _copies(docs: DataFrame, key: str, text: str, prefix_chars: int) -> DataFrame:
     """`keep_id` and `group_size` of the documents that have a copy."""
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    outlines = texts.select("id", normalised("text").alias("text")).select(
-        "id", F.octet_length("text").alias("length"), F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix")
-    )
-    same_length = _not_alone(materialize(outlines), ["length"]).select(outlines.columns)
+    return _refined(texts, _outlines(texts, prefix_chars)).withColumnRenamed("id", key)
+
+
+def _outlines(texts: DataFrame, prefix_chars: int, *also: Column) -> DataFrame:
+    """The `length` and the hashed `prefix` of every normalised text, and whatever else is wanted of it."""
+    length, prefix = F.octet_length("text").alias("length"), F.xxhash64(F.substring("text", 1, prefix_chars))
+    normal = texts.select("id", normalised("text").alias("text"))
+    return materialize(normal.select("id", length, prefix.alias("prefix"), *also))
+
+
+def _refined(texts: DataFrame, outlines: DataFrame) -> DataFrame:
+    same_length = _not_alone(outlines, ["length"]).select(outlines.columns)
     same_prefix = _not_alone(materialize(same_length), ["length", "prefix"]).select("id")
     survivors = fetch(texts, materialize(same_prefix), "id")
     digests = survivors.select("id", F.unhex(F.sha2(normalised("text"), 256)).alias("digest"))
-    copies = _not_alone(materialize(digests), ["digest"])
-    return copies.select(F.col("id").alias(key), "keep_id", "group_size")
+    return _not_alone(materialize(digests), ["digest"]).select("id", "keep_id", "group_size")
+
+
+def _marked(rows: DataFrame, copies: DataFrame, key: str) -> DataFrame:
+    alone = {"keep_id": F.coalesce("keep_id", key), "group_size": F.nvl("group_size", F.lit(1))}
+    return rows.join(copies, key, "left").withColumns(alone).withColumn("kept", F.col(key) == F.col("keep_id"))
 
 
 def _not_alone(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm import bpe
 from tallyframe.llm.boilerplate import drop_boilerplate, host_of
 from tallyframe.llm.embedding_dedup import near_duplicate_vectors
-from tallyframe.llm.exact_dedup import mark_exact_duplicates, normalised
+from tallyframe.llm.exact_dedup import exact_duplicates
 from tallyframe.llm.html_text import visible_lines
 from tallyframe.llm.inverted_index import build_index
 from tallyframe.llm.joins import one_row_per_id
@@ -44,8 +44,7 @@ def page_texts_without_boilerplate(spark: SparkSession, tables: str) -> DataFram
 
 def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the copy that stays, the number of copies, and the SHA-256 of its normalised text."""
-    docs = _texts(spark, tables).withColumn("text_sha256", F.sha2(normalised("text"), 256))
-    return mark_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_duplicates(_texts(spark, tables))
 
 
 def packed_pieces(spark: SparkSession, tables: str, tokenizer_file: str = WORD_TOKENIZER) -> DataFrame:
