@@ -5,17 +5,26 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.geo import region_key
 from tallyframe.operators.ordering import with_rows_before
+from tallyframe.sources.json_arrays import RUN_MEMBER, detach_elements, read_pieces
 from tallyframe.workspace import materialize
 
+WHOLE_FILE_BYTES = 32 << 20
+
 # Coordinates are nested as deeply as their geometry's type says, so they are first read as text.
 _FEATURE = "properties map<string,string>, geometry struct<type string, coordinates string>"
 _DOCUMENT = f"features array<struct<{_FEATURE}>>, {_FEATURE}"
 _RINGS = "array<array<array<double>>>"
 _STRICT = {"mode": "FAILFAST"}
+_RUN_SLICES = 256
 
 
 def read_outlines(
-    spark: SparkSession, location: str, name_property: str = "name", by_line: bool = False, holes: bool = True
+    spark: SparkSession,
+    location: str,
+    name_property: str = "name",
+    by_line: bool = False,
+    holes: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """One row per point of every ring of the Polygon and MultiPolygon features in a file, folder or pattern.
 
@@ -23,11 +32,14 @@ def read_outlines(
     the feature and its `position` in the ring, both from 1. Altitudes and other kinds of geometry are ignored. The map
     jobs take every ring for land, so `holes` can leave out the inner ones.
 
-    A file holds a FeatureCollection or a single Feature, and is parsed by one task. With `by_line` each line is such a
-    document, and a file of any size is split. Broken JSON is an error, as is an outline without `name_property`.
+    A file holds a FeatureCollection or a single Feature. One task parses a file of up to `whole_file_bytes`; a larger
+    one is split between its features, however it is laid out. With `by_line` each line is such a document. Broken JSON
+    is an error, as is an outline without `name_property`.
     """
-    documents = spark.read.schema(_DOCUMENT).options(multiLine=not by_line, **_STRICT).json(location)
-    features = documents.select(F.inline(F.coalesce("features", F.array(F.struct("properties", "geometry")))))
+    if by_line:
+        features = _features(spark.read.schema(_DOCUMENT).options(**_STRICT).json(location))
+    else:
+        features = _features_of_files(spark, location, whole_file_bytes)
     name = F.try_element_at("properties", F.lit(name_property)).alias("name")
     listed = features.select(name, F.posexplode_outer(_rings(F.col("geometry"), holes)).alias("ring", "points"))
     sized = listed.withColumn("size", F.array_size("points")).where(F.col("size") > 0)
@@ -49,6 +61,34 @@ def read_outlines(
     )
 
 
+def _features(documents: DataFrame) -> DataFrame:
+    return documents.select(F.inline(F.coalesce("features", F.array(F.struct("properties", "geometry")))))
+
+
+def _features_of_files(spark: SparkSession, location: str, whole_file_bytes: int) -> DataFrame:
+    documents = spark.read.schema(_DOCUMENT).options(multiLine=True, **_STRICT).json(location)
+    of_small_files = _features(documents.where(F.col("_metadata.file_size") <= whole_file_bytes))
+    pieces = read_pieces(spark, location, over_bytes=whole_file_bytes)
+    return of_small_files if pieces.isEmpty() else of_small_files.union(_features_of_pieces(pieces))
+
+
+def _features_of_pieces(pieces: DataFrame) -> DataFrame:
+    """The features that stayed in their files' objects, and the detached ones that stood under `features`."""
+    objects, run = detach_elements(pieces), F.col("run")
+    remains = objects.where(run.isNull())
+    listed = F.from_json("text", f"features array<struct<{RUN_MEMBER} bigint>>", _STRICT)["features"][RUN_MEMBER]
+    runs = remains.select("file_id", F.explode(listed).alias("run")).dropna()
+    # A run may hold all features of a file, so it is matched in several slices.
+    slices = runs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_RUN_SLICES - 1))))
+    sliced = objects.where(run.isNotNull()).withColumn("slice", F.pmod(F.hash("text"), _RUN_SLICES))
+    detached = sliced.join(slices, ["file_id", "run", "slice"], "left_semi")
+    return _features(_parsed(remains, _DOCUMENT)).union(_parsed(detached, _FEATURE))
+
+
+def _parsed(objects: DataFrame, schema: str) -> DataFrame:
+    return objects.select(F.inline(F.array(F.from_json("text", schema, _STRICT))))
+
+
 def _rings(geometry: Column, holes: bool) -> Column:
     kind, coordinates = geometry["type"], geometry["coordinates"]
     single, several = (F.from_json(coordinates, nesting, _STRICT) for nesting in (_RINGS, f"array<{_RINGS}>"))

@@ -7,7 +7,8 @@ import pytest
 from tallyframe.plans.maps import rate_map_data
 from tallyframe.plans.outlines import import_outlines
 from tallyframe.session import preferring
-from tallyframe.sources.geojson import read_outlines
+from tallyframe.sources.geojson import WHOLE_FILE_BYTES, read_outlines
+from tallyframe.sources.json_arrays import detach_elements, read_pieces
 from tests.builders import add_file, january, square, values
 
 AWKWARD = [(0.1 + 0.2, -0.0), (2e-308, 1e23), (-179.99999999999997, 5), (0.1 + 0.2, -0.0)]
@@ -55,6 +56,38 @@ def test_a_file_with_one_feature_a_line_is_split_and_holes_can_be_left_out(spark
     assert values(vertices, "name", "ring", "position", "lon", "lat") == points_of([RINGS[0], *RINGS[2:]])
 
 
+@pytest.mark.parametrize("split_bytes", [211, 1 << 20])
+def test_large_files_give_the_same_outlines_wherever_they_are_split(spark, tmp_path, split_bytes):
+    names = ['}, {"a": [', "ends in \\", '\\"},{', "{{{", "]}é", "line\nbreak"]
+    tricky = [feature(name, "Polygon", [square(number, 0)]) for number, name in enumerate(names)]
+    drafts = [feature("Draft", "Polygon", [[(0, 0)]])] * 2
+    system = {"type": "name", "properties": {"name": "plane"}, "more": {}}
+    spacious = {"drafts": drafts, "features": [*FEATURES, None, *tricky[:3]], "crs": system, "last": [{}, {}]}
+    (tmp_path / "spacious.json").write_text(json.dumps(spacious, indent=0, ensure_ascii=False) + "\n", "utf-8-sig")
+    (tmp_path / "compact.json").write_text(json.dumps({"crs": system, "features": tricky[3:]}, separators=",:"))
+    (tmp_path / "single.json").write_text(json.dumps(feature("Alone", "Polygon", [AWKWARD])))
+    small = {"properties": {"NAME": "Small"}, "geometry": {"type": "Polygon", "coordinates": [[(1, 2)]]}}
+    (tmp_path / "small.json").write_text(json.dumps(small))
+
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        vertices = read_outlines(spark, str(tmp_path), "NAME", whole_file_bytes=120)
+    rings = [*RINGS, *((name, 1, square(number, 0)) for number, name in enumerate(names))]
+    rings += [("Alone", 1, AWKWARD), ("Small", 1, [(1, 2)])]
+    assert sorted(values(vertices, "name", "ring", "position", "lon", "lat")) == sorted(points_of(rings))
+
+
+def test_no_row_grows_with_a_collection_on_one_line(spark, tmp_path):
+    features = [feature(f"Region {number}", "Polygon", [square(number, 0)]) for number in range(2_000)]
+    (tmp_path / "states.geojson").write_text(json.dumps({"features": features}))
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        pieces = read_pieces(spark, str(tmp_path))
+        assert pieces.select("split_start").distinct().count() > 5
+        objects = detach_elements(pieces).collect()
+    assert max(len(row.text) for row in objects) < 400
+    assert sorted(row.text for row in objects if row.run) == sorted(map(json.dumps, features[:-1]))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
 @pytest.mark.parametrize(
     ("text", "message"),
     [
@@ -64,7 +97,7 @@ def test_a_file_with_one_feature_a_line_is_split_and_holes_can_be_left_out(spark
     ],
     ids=["cut short", "nested wrongly", "nameless"],
 )
-def test_an_outline_that_cannot_be_read_is_an_error(spark, tmp_path, text, message):
+def test_an_outline_that_cannot_be_read_is_an_error(spark, tmp_path, text, message, whole_file_bytes):
     (tmp_path / "states.geojson").write_text(text)
     with pytest.raises(Exception, match=message):
-        read_outlines(spark, str(tmp_path), "NAME")
+        read_outlines(spark, str(tmp_path), "NAME", whole_file_bytes=whole_file_bytes)
