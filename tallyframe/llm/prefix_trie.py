@@ -3,6 +3,9 @@
 Conversations are sorted by their turns and cut into shards of equal size, so a common opening, or a mass of copies,
 simply fills several shards. A shard indexes each position and turn to the bitset of its conversations, and is walked
 depth first. Only the nodes along a cut between two shards are incomplete after that, and their parts are added up.
+
+A very long conversation takes part as segments. Those that follow the same turns form a trie of their own, whose root
+stands for the node above it and hands its sums up to that node.
 """
 
 from __future__ import annotations
@@ -15,17 +18,18 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.llm.segments import DIGEST_BYTES, SEGMENT, cut_into_segments
 from tallyframe.llm.tasks import map_groups
 from tallyframe.operators.ordering import with_rows_before
 from tallyframe.operators.skew import look_up
 from tallyframe.workspace import materialize, stored
 
 SHARD_TURNS = 8_192
+SEGMENT_TURNS = 4_096
 
-_DIGEST_BYTES = 16
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_bytes")
 _NODE = ["conv_id", "depth"]
 _DIGESTS_AT_ONCE = 10_000
@@ -68,6 +72,7 @@ def prefix_trie(
     turns: DataFrame,
     conversations: DataFrame | None = None,
     shard_turns: int = SHARD_TURNS,
+    segment_turns: int = SEGMENT_TURNS,
     key: str = "conv_id",
     order: str = "turn",
     role: str = "role",
@@ -80,14 +85,46 @@ def prefix_trie(
     turn. Without any conversation there is no node, not even a root. Other columns are ignored.
 
     A text of any length is reduced to 128 bits where it is read, and never shuffled. A shard has about `shard_turns`
-    turns. A longer conversation stays whole, and needs about a kilobyte of memory a turn.
+    turns, and needs about a kilobyte of memory for each. A conversation is cut after every `segment_turns` turns, so
+    even one that holds most of the table is spread over many shards. Neither size changes the result.
     """
     id_type = "string" if turns.select(key).dtypes[0][1] == "string" else "bigint"
     conversation = F.col(key).cast(id_type).alias("id")
     said = [F.coalesce(source, F.lit("")).alias(name) for name, source in {"role": role, "text": text}.items()]
     listed = None if conversations is None else conversations.select(conversation)
-    parts = _shard_nodes(_paths(turns.select(conversation, F.col(order).alias("turn"), *said), listed), shard_turns)
+    named = turns.select(conversation, F.col(order).alias("turn"), *said)
+    trie = _put_together(_node_parts(named, listed, shard_turns, segment_turns))
+    is_stand_in = F.col("parent_conv_id").isNull() & (F.col("depth") > 0)
+    return PrefixTrie(trie.nodes.where(~is_stand_in), trie.ends)
+
+
+@stored
+def _node_parts(turns: DataFrame, listed: DataFrame | None, shard_turns: int, segment_turns: int) -> DataFrame:
+    """Every shard's nodes. Later segments are walked twice: first to learn what lies below the segments before them."""
+    whole, cut = cut_into_segments(turns, listed, segment_turns)
+    nothing_below = {"below": F.lit(None).cast("array<bigint>")}
+    segments = whole.withColumns(nothing_below)
+    if cut is not None:
+        later = cut.where(F.col("start") > 0).withColumns(nothing_below)
+        nodes = _put_together(_shard_nodes(later, shard_turns, segment_turns)).nodes
+        roots = nodes.where(F.col("parent_conv_id").isNull())
+        segments = segments.unionByName(cut.join(_sums_below(cut, roots, segment_turns), SEGMENT))
+    return _shard_nodes(segments, shard_turns, segment_turns)
+
+
+def _sums_below(segments: DataFrame, roots: DataFrame, segment_turns: int) -> DataFrame:
+    """What each segment adds to its last node: `below` holds children, leaves and saved bytes.
+
+    Each later trie is booked on its least member, so every node above it gets its sums exactly once.
+    """
+    booked = roots.select(F.col("conv_id").alias("id"), (F.col("depth") - segment_turns).alias("start"), *_SUMS)
+    from_the_end = Window.partitionBy("id").orderBy(F.desc("start"))
+    below = F.array(F.col("n_children"), *(F.sum(name).over(from_the_end) for name in ("n_leaves", "saved_bytes")))
+    return segments.select(SEGMENT).join(booked, SEGMENT, "left").fillna(0).select(*SEGMENT, below.alias("below"))
+
 
+def _put_together(parts: DataFrame) -> PrefixTrie:
+    """Add up the parts of the nodes along the cuts between shards, and tell their children and ends their names."""
     complete, cut = parts.where(F.col("node").isNull()), parts.where(F.col("node").isNotNull())
     totals = [F.min("conv_id").alias("conv_id"), F.count("*").alias("n_parts"), *(F.sum(n).alias(n) for n in _SUMS)]
     merged = materialize(cut.groupBy("node", "parent", "depth").agg(*totals))
@@ -107,34 +144,24 @@ def prefix_trie(
     )
 
 
-def _paths(turns: DataFrame, listed: DataFrame | None) -> DataFrame:
-    """Each conversation's `id`, the digests of its turns as `path`, and the `sizes` of their texts."""
-    spelled = F.concat_ws(":", F.length("role"), "role", "text")
-    digest = F.substring(F.unhex(F.sha2(spelled, 256)), 1, _DIGEST_BYTES).alias("digest")
-    steps = turns.select("id", F.struct("turn", digest, F.octet_length("text").alias("size")).alias("step"))
-    if listed is not None:
-        steps = steps.unionByName(listed, allowMissingColumns=True)
-    gathered = steps.dropna(subset="id").groupBy("id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    return gathered.select("id", F.col("steps.digest").alias("path"), F.col("steps.size").alias("sizes"))
-
-
 @stored
-def _shard_nodes(paths: DataFrame, shard_turns: int) -> DataFrame:
+def _shard_nodes(paths: DataFrame, shard_turns: int, segment_turns: int) -> DataFrame:
     """Every shard's nodes. Those along a cut have a digest as `node`, which their children have as `parent`."""
     weight = F.size("path") + 1
-    placed = with_rows_before(paths, [F.col("path"), F.col("id")], weight)
+    placed = with_rows_before(paths, [F.col("stem"), F.col("path"), F.col("id")], weight)
     own, following = (F.floor((F.col("rows_before") + step) / shard_turns) for step in (0, weight))
     # A shard's last conversation is also shown to the next shard, which tells from it what has been counted already.
     shown = placed.withColumn("shard", F.explode(F.array_distinct(F.array(own, following))))
     rows = shown.select("shard", *paths.columns, (own != F.col("shard")).alias("is_earlier"), "rows_before")
     id_type = paths.schema["id"].dataType.simpleString()
     ids = f"conv_id {id_type}, parent_conv_id {id_type}, members array<{id_type}>, node binary, parent binary"
-    return map_groups(rows, ["shard"], _walk_shard, ", ".join([ids, *(f"{name} bigint" for name in ("depth", *_SUMS))]))
+    schema = ", ".join([ids, *(f"{name} bigint" for name in ("depth", *_SUMS))])
+    return map_groups(rows, ["shard"], lambda shard: _walk_shard(shard, segment_turns), schema)
 
 
 @dataclass(slots=True)
 class _Node:
-    """A node as one shard sees it. `members` and `ending` are bitsets of the shard's conversations."""
+    """A node as one shard sees it. `members` and `ending` are bitsets of the shard's segments."""
 
     parent: _Node | None
     depth: int
@@ -147,18 +174,23 @@ class _Node:
     saved_bytes: int = 0
 
 
-def _walk_shard(shard: pa.Table) -> pa.Table:
+def _walk_shard(shard: pa.Table, segment_turns: int) -> pa.Table:
     # Bits follow the ids, so a bitset's lowest bit is its least member. The earlier shard's conversation comes last.
     shard = shard.sort_by([("is_earlier", "ascending"), ("id", "ascending")])
     ids, paths, sizes, is_earlier = (shard[name].to_pylist() for name in ("id", "path", "sizes", "is_earlier"))
+    starts, stems, below = (shard[name].to_pylist() for name in ("start", "stem", "below"))
     own = (1 << is_earlier.count(False)) - 1
     at_cuts = ~own | 1 << int(shard["rows_before"].to_numpy().argmax())
 
-    nodes = list(_depth_first(paths, own))
+    nodes = list(_depth_first(paths, stems, own, segment_turns))
     for node in nodes:
         if node.members & at_cuts:
-            history = node.parent.digest + paths[_lowest(node.members)][node.depth - 1] if node.parent else b""
-            node.digest = hashlib.sha256(history).digest()[:_DIGEST_BYTES]
+            member = _lowest(node.members)
+            history = node.parent.digest + paths[member][node.depth - 1] if node.parent else stems[member].encode()
+            node.digest = hashlib.sha256(history).digest()[:DIGEST_BYTES]
+        if node.depth == segment_turns:
+            booked = (below[bit] or (0, 0, 0) for bit in _bits(node.members & own))
+            node.n_children, node.n_leaves, node.saved_bytes = map(sum, zip(*booked))
     for node in reversed(nodes):
         _add_up(node, own, sizes[_lowest(node.members)][node.depth - 1] if node.parent else 0)
 
@@ -169,25 +201,28 @@ def _walk_shard(shard: pa.Table) -> pa.Table:
         "members": pa.array([[ids[bit] for bit in _bits(node.ending & own)] for node in nodes], pa.list_(id_type)),
         "node": pa.array([node.digest for node in nodes], pa.binary()),
         "parent": pa.array([node.parent and node.parent.digest for node in nodes], pa.binary()),
+        "depth": pa.array([starts[_lowest(node.members)] + node.depth for node in nodes], pa.int64()),
     }
-    counts = {name: pa.array([getattr(node, name) for node in nodes], pa.int64()) for name in ("depth", *_SUMS)}
+    counts = {name: pa.array([getattr(node, name) for node in nodes], pa.int64()) for name in _SUMS}
     return pa.table(columns | counts)
 
 
-def _depth_first(paths: Sequence[Sequence[bytes]], own: int) -> Iterator[_Node]:
-    """The nodes with a member in the bitset `own`, each before its children."""
-    postings, by_length = defaultdict(int), defaultdict(int)
-    for bit, path in enumerate(paths):
+def _depth_first(paths: Sequence[Sequence[bytes]], stems: Sequence[str], own: int, full: int) -> Iterator[_Node]:
+    """The nodes with a member in the bitset `own`, each before its children. Paths of `full` length go on elsewhere."""
+    postings, by_length, by_stem = defaultdict(int), defaultdict(int), defaultdict(int)
+    for bit, (path, stem) in enumerate(zip(paths, stems)):
         by_length[len(path)] |= 1 << bit
+        by_stem[stem] |= 1 << bit
         for step in enumerate(path):
             postings[step] |= 1 << bit
 
-    stack = [_Node(None, 0, (1 << len(paths)) - 1)] if own else []
+    stack = [_Node(None, 0, members) for members in by_stem.values() if members & own]
     while stack:
         node = stack.pop()
-        node.ending = node.members & by_length[node.depth]
+        exhausted = node.members & by_length[node.depth]
+        node.ending = exhausted if node.depth < full else 0
         yield node
-        unplaced = (node.members ^ node.ending) & own
+        unplaced = (node.members ^ exhausted) & own
         while unplaced:
             child = node.members & postings[node.depth, paths[_lowest(unplaced)][node.depth]]
             stack.append(_Node(node, node.depth + 1, child))

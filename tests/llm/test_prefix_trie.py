@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyframe.llm.prefix_trie import prefix_trie
+from tallyframe.llm.segments import cut_into_segments
 from tests.builders import values
 from tests.llm.corpus import with_clashes
 
@@ -51,6 +52,27 @@ def test_every_node_is_right_wherever_the_shards_are_cut(spark, shard_turns):
     assert sorted(sum(runs, [])) == sorted(conversations) and max(map(len, runs)) <= shard_turns
 
 
+@pytest.mark.parametrize(("shard_turns", "segment_turns"), [(50, 1), (7, 3)])
+def test_every_node_is_right_wherever_conversations_are_cut(spark, shard_turns, segment_turns):
+    chance, said, conversations = random.Random(1), [("user", "hi"), ("bot", "grüß dich"), ("", "")], {0: []}
+    for conv in chance.sample(range(1, 120), 119):
+        opening = chance.choice(list(conversations.values()))[: chance.randrange(25)]
+        conversations[conv] = opening + chance.choices(said, k=chance.randrange(5))
+    assert max(map(len, conversations.values())) > 9
+    turns = turns_of(spark, chance.sample(rows := as_rows(conversations), len(rows)))
+    trie = prefix_trie(turns, spark.range(120).toDF("conv_id"), shard_turns, segment_turns)
+    assert values(trie.with_end_digests()) == brute_force(conversations)
+
+
+def test_a_conversation_of_one_repeated_row_that_fills_the_table_is_cut_into_bounded_rows(spark):
+    turns = spark.range(3_004).selectExpr("greatest(id, 2999) AS id", "NULL::int AS turn", "'' AS role", "'hi' AS text")
+    whole, cut = cut_into_segments(turns, None, 100)
+    assert sorted(row.id for row in whole.collect()) == [3_000, 3_001, 3_002, 3_003]
+    segments = cut.orderBy("start").collect()
+    assert [(row.start, len(row.path)) for row in segments] == [*((n, 100) for n in range(0, 3_000, 100)), (3_000, 0)]
+    assert len({row.stem for row in segments}) == len(segments)
+
+
 def test_nulls_ties_repeats_and_very_long_texts(spark):
     long = "é" * 2_000_000
     rows = [(1, 5, "ab", "c"), (1, None, None, None), (2, 0, "", ""), (2, 1, "a", "bc"), (None, 0, "x", "y")]
