@@ -12,6 +12,7 @@ from tallyframe.llm.hilbert import hilbert_keys
 from tallyframe.llm.joins import one_row_per_id
 from tallyframe.llm.tasks import as_binary, bytes_of, computed, items_of, mix, per_worker
 from tallyframe.llm.vocabulary import read_tokenizer
+from tallyframe.llm.word_encoder import WordEncoder
 from tallyframe.llm.words import WordCache, join_lists, split_for_tokenizer
 from tallyframe.operators.ordering import with_rows_before
 from tallyframe.workspace import materialize
@@ -104,7 +105,7 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._word_ids = WordCache(self._encode_words)
+        self._word_ids = WordCache(WordEncoder(self._tokenizer, definition))
         self._separator_id = separator_id
         n_ids = max(self._tokenizer.get_vocab_size(), separator_id + 1)
         self.id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
@@ -132,8 +133,3 @@ class DocumentEncoder:
     def _ids(self, texts: pa.StringArray) -> pa.ListArray:
         words = split_for_tokenizer(texts, self._special_tokens)
         return join_lists(words, self._word_ids(words.distinct))
-
-    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.int32()))

@@ -23,6 +23,11 @@ def read_tokenizer(file: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
 
 
+def as_symbols(text: str) -> str:
+    """A text as a byte-level vocabulary spells it."""
+    return text.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)
+
+
 class ByteVocabulary:
     """The tokens and merges of a byte-level BPE tokenizer. Raises ValueError for any other kind."""
 
@@ -42,7 +47,7 @@ class ByteVocabulary:
     def pre_tokens(self, text: str) -> list[str | int]:
         """The pieces of `text` that no merge crosses, spelled as the vocabulary does. A special token is its id."""
         if _PLAIN_WORD.fullmatch(text):
-            return [text.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)]
+            return [as_symbols(text)]
         pieces = []
         for number, part in enumerate(self._special.split(text)):
             if number % 2:

@@ -16,6 +16,7 @@ from tallyframe.llm.hilbert import hilbert_keys
 from tallyframe.llm.jobs import WORD_TOKENIZER, packed_pieces
 from tallyframe.llm.packing import DocumentEncoder, pack, sequences
 from tallyframe.llm.vocabulary import read_tokenizer
+from tallyframe.llm.word_encoder import WordEncoder
 from tests.builders import values
 from tests.llm.corpus import AWKWARD_TEXTS, documents, library_ids, sample_texts, with_clashes
 
@@ -42,6 +43,21 @@ def test_tokenizing_word_by_word_gives_the_ids_of_the_whole_text(encoders, text)
     assert np.frombuffer(tokens, "<u2").tolist() == [*library.encode(text).ids, 2]
 
 
+@pytest.mark.parametrize("variation", [None, "no normalizer", "added word"])
+def test_plain_words_skip_preparation_only_where_that_changes_no_id(variation):
+    library = Tokenizer.from_str(read_tokenizer(WORD_TOKENIZER))
+    if variation == "no normalizer":
+        library.normalizer = None
+    elif variation == "added word":
+        library.add_tokens(["ab"])
+    characters = [chr(code) for code in range(0x100)]
+    words = [f"{first}{second}" for first in characters for second in characters]
+    words += [f"{space}Straß{last}" for space in ("", " ", "\n", "  ") for last in characters]
+    encoder = WordEncoder(library, library.to_str())
+    assert encoder.skips_preparation == (variation is None)
+    assert encoder(pa.array(words)).to_pylist() == [library.encode(word).ids for word in words]
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_once_in_single_steps(axes, bits):
     cells = np.array(list(product(range(1 << bits), repeat=axes)))
