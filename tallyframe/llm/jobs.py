@@ -18,7 +18,7 @@ from tallyframe.llm.joins import one_row_per_id
 from tallyframe.llm.near_dedup import Similarity, near_duplicates
 from tallyframe.llm.packing import pack
 from tallyframe.llm.ranked_search import search
-from tallyframe.llm.secret_scan import BASE_RULES, RULES, Rule, find_secrets
+from tallyframe.llm.secret_scan import BASE_RULES, FORMAT_RULES, RULES, Rule, find_secrets
 from tallyframe.llm.sharding import assign_shards
 from tallyframe.llm.tasks import items_of
 from tallyframe.llm.token_counts import count_tokens
@@ -87,11 +87,15 @@ def embedding_components(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a SHA-256 of those that the base rules find."""
+    """Every document's secrets as `kind:start:end`, with counts and a SHA-256 of those that the base rules find.
+
+    A base rule's span is its whole match, so that of an assignment starts at the name.
+    """
     docs = _texts(spark, tables)
+    rules = [*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
     counts = {f"n_{rule.kind}": F.count_if(F.col("kind") == rule.kind) for rule in BASE_RULES}
     columns = {**counts, "base": _span_list(BASE_RULES), "spans": _span_list(RULES)}
-    found = find_secrets(docs).groupBy("doc_id").agg(*(column.alias(name) for name, column in columns.items()))
+    found = find_secrets(docs, rules).groupBy("doc_id").agg(*(column.alias(name) for name, column in columns.items()))
     everyone = one_row_per_id(docs.select("doc_id"), "doc_id").join(found, "doc_id", "left").fillna(0).fillna("")
     return everyone.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
 

@@ -19,13 +19,15 @@ _CHUNK_CHARS = 256
 class Rule(NamedTuple):
     """The secret is `group` of a match of `pattern`. The group must end the match, and no match may be empty.
 
-    A match whose secret has fewer than `min_length` characters is dropped, but still uses up its text.
+    A match whose secret has fewer than `min_length` characters is dropped, but still uses up its text. The span
+    that is reported is the secret's, or with `whole_match` that of the match, such as a value together with its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids and long hexadecimal strings.
@@ -137,12 +139,13 @@ def _candidates(texts: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match, how far its end is from that of the one before, and its secret's `length` if long enough."""
+    """For each match, how far its end is from that of the one before, and its span's `length` unless it is dropped."""
     pattern = F.lit(rule.pattern)
 
     def measured(match: Column) -> Column:
-        advance, length = F.length(match["gap"]) + F.length(match["whole"]), F.length(match["secret"])
-        return F.struct(advance.alias("advance"), F.when(length >= rule.min_length, length).alias("length"))
+        gap, whole, secret = (F.length(match[part]) for part in ("gap", "whole", "secret"))
+        length = F.when(secret >= rule.min_length, whole if rule.whole_match else secret)
+        return F.struct((gap + whole).alias("advance"), length.alias("length"))
 
     parts = F.arrays_zip(
         F.split("text", pattern).alias("gap"),

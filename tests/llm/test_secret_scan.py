@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tallyframe.llm.jobs import secret_spans
 from tallyframe.llm.secret_scan import BASE_RULES, RULES, Rule, find_secrets, mask_secrets
 from tallyframe.llm.trigrams import search, trigram_index, trigram_query
-from tests.builders import values
+from tests.builders import add_file, values
 from tests.llm.corpus import AWKWARD_TEXTS, clashes_survive, documents, sample_texts, with_clashes
 
 HEX = "0123456789abcdef" * 2
@@ -24,9 +25,10 @@ MADE_UP = [
 ]
 
 
-def scan(text, rules=RULES):
-    found = [(match.span(rule.group), rule) for rule in rules for match in re.finditer(rule.pattern, text or "", re.A)]
-    spans = [(rule.kind, start, end) for (start, end), rule in found if end - start >= rule.min_length]
+def scan(text, rules=RULES, whole=()):
+    found = [(match, rule) for rule in rules for match in re.finditer(rule.pattern, text or "", re.A)]
+    kept = [(match, rule) for match, rule in found if len(match[rule.group]) >= rule.min_length]
+    spans = [(rule.kind, *match.span(0 if rule in whole else rule.group)) for match, rule in kept]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -75,11 +77,20 @@ def test_the_job_lists_the_spans_of_every_document(spark, sample_tables):
     expected = []
     for doc, text in sorted(sample_texts(sample_tables).items()):
         counts = [len(scan(text, [rule])) for rule in BASE_RULES]
-        digest = hashlib.sha256(listed(scan(text, BASE_RULES)).encode()).hexdigest()
-        expected.append((doc, *counts, digest, listed(scan(text))))
+        digest = hashlib.sha256(listed(scan(text, BASE_RULES, whole=BASE_RULES)).encode()).hexdigest()
+        expected.append((doc, *counts, digest, listed(scan(text, whole=BASE_RULES))))
     assert values(secret_spans(spark, sample_tables)) == expected
 
 
+def test_a_listed_assignment_starts_at_its_name_and_only_its_value_must_be_long(spark, tmp_path):
+    texts = [f"👩 Token = '{HEX}'", "password=short", None]
+    tables = add_file(tmp_path, "documents", pa.table({"doc_id": [0, 1, 2], "text": texts}))
+    spans = "assign:2:43,hex:11:43"
+    digest, of_none = (hashlib.sha256(listed.encode()).hexdigest() for listed in (spans, ""))
+    expected = [(0, 1, 0, 1, digest, spans), (1, 0, 0, 0, of_none, ""), (2, 0, 0, 0, of_none, "")]
+    assert values(secret_spans(spark, tables)) == expected
+
+
 def test_masks_cover_overlapping_secrets_once_and_leave_the_rest(spark):
     texts = [f"{HEX} é token={HEX}x{HEX}! end", "clean", None, f"AKIA{'X' * 16}{HEX[10:]}00"]
     docs = with_clashes(documents(spark, enumerate(texts)).selectExpr("*", "7L AS n_chars"), "tail")
