@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.days import day_range
-from tallyframe.functions.arrays import array_sum, let
+from tallyframe.functions.arrays import array_sum, int_array, let
 from tallyframe.functions.ratios import shrunk_ratio
 from tallyframe.operators.panel import Panel
 from tallyframe.parallel import spread
@@ -51,13 +51,18 @@ def forecast_increments(counties: Panel, last_day: date, horizon: int) -> DataFr
     weekday pattern. All days up to `last_day` are learned from, and no later one.
     """
     evidence = materialize(_evidence(counties, last_day, horizon))
-    constants = _best_constants(evidence.where(F.size("outcome") == horizon), horizon)
+    # The sums around a county depend on the saturation alone. Stored for each of its values, they spare every pass of
+    # the search a shuffle of the counties.
+    nation = materialize(evidence.groupBy("fortnight").agg(_pooled(_WEEKS + _WEEKDAYS).alias("in_nation")))
+    states = evidence.groupBy("fortnight", "state").agg(_pooled(_WEEKS).alias("in_state"))
+    evidence = materialize(spread(evidence, "fortnight", "state").join(states, ["fortnight", "state"]))
+    constants = _best_constants(evidence.where(F.size("outcome") == horizon), nation, horizon)
     logger.info("Forecasting with %s", constants)
-    days = _forecasts(evidence.where(F.size("outcome") == 0), [constants], horizon)
+    days = _forecasts(evidence.where(F.size("outcome") == 0), nation, [constants], horizon)
     return days.select("state", "county", F.date_add(F.lit(last_day), "ahead").alias("date"), "forecast")
 
 
-def _best_constants(past: DataFrame, horizon: int) -> Constants:
+def _best_constants(past: DataFrame, nation: DataFrame, horizon: int) -> Constants:
     """Descend to the constants whose past forecasts have the least absolute error.
 
     Each pass tries every single change of a base. The next base combines all changes that helped, until a pass finds
@@ -76,26 +81,30 @@ def _best_constants(past: DataFrame, horizon: int) -> Constants:
         if not untried:
             return min([base, *(dict(zip(_CHOICES, values)) for values in errors)], key=error)
         earlier_best = min(errors.values(), default=None)
-        errors |= zip(untried, _past_errors(past, [dict(zip(_CHOICES, values)) for values in untried], horizon))
+        trials = [dict(zip(_CHOICES, values)) for values in untried]
+        errors |= zip(untried, _past_errors(past, nation, trials, horizon))
         if earlier_best is None or min(errors.values()) < earlier_best:
             base = {name: min([base, *own], key=error)[name] for name, own in variants.items()}
 
 
-def _past_errors(past: DataFrame, trials: Sequence[Constants], horizon: int) -> list[int]:
+def _past_errors(past: DataFrame, nation: DataFrame, trials: Sequence[Constants], horizon: int) -> list[int]:
     # Whole thousandths add up to the same in any order of the rows.
     miss = (1000 * F.abs(F.col("forecast") - F.get("outcome", F.col("ahead") - 1))).cast("bigint")
-    errors = dict(_forecasts(past, trials, horizon).groupBy("trial").agg(F.sum(miss)).collect())
+    errors = dict(_forecasts(past, nation, trials, horizon).groupBy("trial").agg(F.sum(miss)).collect())
     return [errors.get(trial, 0) for trial in range(len(trials))]
 
 
-def _forecasts(evidence: DataFrame, trials: Sequence[Constants], horizon: int) -> DataFrame:
+def _forecasts(evidence: DataFrame, nation: DataFrame, trials: Sequence[Constants], horizon: int) -> DataFrame:
     """The `forecast` for each row of evidence, each numbered `trial` and each day `ahead`."""
     fields = (", ".join(f"'{name}', {float(value)}D" for name, value in trial.items()) for trial in trials)
     table = F.expr(f"array({', '.join(f'named_struct({own})' for own in fields)})")
-    pooled = _with_surroundings(evidence, sorted({float(trial["saturation"]) for trial in trials}))
-    tried = spread(pooled).select("*", F.posexplode(table).alias("trial", "constants"))
-    tried = tried.where(F.col("saturation") == F.col("constants.saturation")).drop("saturation")
-    fitted = _with_weekday_shares(tried.select("*", "constants.*")).withColumn("growth", _weekly_growth())
+    # The nation has one row per fortnight, however many counties there are.
+    placed = evidence.join(F.broadcast(nation), "fortnight")
+    tried = placed.select("*", F.posexplode(table).alias("trial", "constants")).select("*", "constants.*")
+    choice = F.get(int_array(_CHOICES["saturation"].index(trial["saturation"]) for trial in trials), "trial")
+    sums = {scope: F.get(scope, choice) for scope in ("in_state", "in_nation")}
+    pooled = tried.withColumns({**sums, "in_county": _worth(_WEEKS, F.col("saturation"))})
+    fitted = _with_weekday_shares(pooled).withColumn("growth", _weekly_growth())
     days = fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     weight, growth, ahead = map(F.col, ("last_week_weight", "growth", "ahead"))
     level = weight * F.col("last_week") + (1 - weight) * F.col("week_before") * growth
@@ -104,25 +113,24 @@ def _forecasts(evidence: DataFrame, trials: Sequence[Constants], horizon: int) -
     return days.withColumn("forecast", F.greatest(expected - F.col("median_shift"), F.lit(0.0)))
 
 
-def _with_surroundings(evidence: DataFrame, saturations: Sequence[float]) -> DataFrame:
-    """For each `saturation`, what the counts are worth `in_county`, and their sums `in_state` and `in_nation`."""
+def _worth(names: Sequence[str], saturation: Column) -> Column:
+    """What a county's counts are worth. Large ones are scaled down, so that no large county drowns out the rest."""
 
-    def worth(name: str) -> Column:
-        # Large counts are scaled down, so that no large county drowns out the rest.
+    def scaled(name: str) -> Column:
         cases = sum(map(F.col, _WEEKS if name in _WEEKS else _WEEKDAYS))
-        return (F.col(name) / (1 + cases / F.col("saturation"))).alias(name)
+        return (F.col(name) / (1 + cases / saturation)).alias(name)
 
-    def sums(names: Sequence[str]) -> Column:
-        thousandths = {name: (1000 * F.col("in_county")[name]).cast("bigint") for name in names}
+    return F.struct(*map(scaled, names))
+
+
+def _pooled(names: Sequence[str]) -> Column:
+    """The aggregate that adds up what the counties' counts are worth, with one element for each saturation."""
+
+    def sums(saturation: float) -> Column:
+        thousandths = {name: (1000 * _worth([name], F.lit(float(saturation)))[name]).cast("bigint") for name in names}
         return F.struct(*((F.sum(count) / 1000).alias(name) for name, count in thousandths.items()))
 
-    repeated = evidence.withColumn("saturation", F.explode(F.lit(list(saturations))))
-    counties = repeated.withColumn("in_county", F.struct(*map(worth, _WEEKS + _WEEKDAYS)))
-    moment = ["fortnight", "saturation"]
-    states = counties.groupBy(*moment, "state").agg(sums(_WEEKS).alias("in_state"))
-    nation = counties.groupBy(*moment).agg(sums(_WEEKS + _WEEKDAYS).alias("in_nation"))
-    # The nation has a few rows per fortnight, however many counties there are.
-    return counties.join(states, [*moment, "state"]).join(F.broadcast(nation), moment)
+    return F.array(*map(sums, _CHOICES["saturation"]))
 
 
 def _weekly_growth() -> Column:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyframe.days import column_day
+from tallyframe.operators import forecasting
 from tallyframe.operators.anomalies import monotone_fit, pool_adjacent_violators
 from tallyframe.operators.clustering import cluster_shapes
 from tallyframe.operators.forecasting import forecast_increments
@@ -187,6 +188,21 @@ def test_forecasts_learn_from_the_past_whether_growth_lasts_and_which_days_are_r
     assert monday > 15 > 1 > max(other_days)
 
 
+def test_trying_constants_shuffles_no_county(spark, monkeypatch):
+    plans, forecasts = [], forecasting._forecasts
+
+    def recorded(*arguments):
+        rows = forecasts(*arguments)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(forecasting, "_forecasts", recorded)
+    county = panel_of(spark, [5] * 42).with_column("state", F.lit("A")).with_column("county", F.lit("B"))
+    assert values(forecast_increments(county, county.days[-1], 7), "forecast") == pytest.approx([5] * 7, abs=0.01)
+    assert len(plans) > 1
+    assert not any("Exchange" in plan.replace("BroadcastExchange", "") for plan in plans)
+
+
 def test_predicted_deaths_beat_the_past_mean_without_seeing_later_deaths(spark, sample_tables, tmp_path):
     past_mean = f"""
         WITH {JURISDICTION_SUMS},
