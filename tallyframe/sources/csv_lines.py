@@ -71,7 +71,7 @@ class RawCsv:
         )
         # Text is read again when it is parsed, which is cheaper than a copy. But Spark may split the files differently
         # each time, so the lines are written down if records have to be put together.
-        return cls._from_lines(numbered_lines(lines), feed, pinned=materialize)
+        return cls._from_lines(numbered_lines(lines), feed)
 
     @classmethod
     def from_urls(
@@ -84,7 +84,7 @@ class RawCsv:
     ) -> RawCsv:
         """The files of one feed at `urls`, each fetched once and in parallel ranges; see `read_url_lines`."""
         fetched = materialize(numbered_lines(read_url_lines(spark, urls, range_bytes, skip_absent)))
-        return cls._from_lines(fetched, feed, pinned=lambda stored: stored)
+        return cls._from_lines(fetched, feed)
 
     @classmethod
     def from_sources(cls, spark: SparkSession, sources: Sequence[str], feed: str) -> RawCsv:
@@ -93,13 +93,14 @@ class RawCsv:
         return (cls.from_urls if is_on_the_web else cls.from_paths)(spark, sources, feed)
 
     @classmethod
-    def _from_lines(cls, lines: DataFrame, feed: str, pinned: Callable[[DataFrame], DataFrame]) -> RawCsv:
+    def _from_lines(cls, lines: DataFrame, feed: str) -> RawCsv:
         text, split_start = F.col("line_text"), F.col("split_start")
         header = F.min_by(text, F.when(split_start == 0, F.col("line_id"))).alias("header_line")
         files = materialize(lines.groupBy("file_id").agg(header, F.bool_or(ends_in_quotes(text)).alias("spans_lines")))
         if not files.where("spans_lines").isEmpty():
-            lines = join_spanning_lines(pinned(lines))
-            files = materialize(lines.where(split_start == 0).groupBy("file_id").agg(header))
+            lines = join_spanning_lines(lines)
+            if not files.where(ends_in_quotes(F.col("header_line"))).isEmpty():
+                files = materialize(lines.where(split_start == 0).groupBy("file_id").agg(header))
         file_name = F.regexp_extract("file_id", r"\A[^?#]*/([^/?#]*)", 1)
         listing = files.select(
             "file_id",

@@ -3,8 +3,17 @@
 Whether a line ends inside a quoted field depends only on its own text and on whether it began inside one. So a line
 keeps, flips or resets that state, and so does a whole split. A prefix scan over one summary per split tells each split
 how it begins, and a second scan inside each split finds the ends of its records. No task sees a whole file.
+
+From a reset on, it no longer matters how the split began. The records after it are therefore put together as they are
+read, and only the remaining lines are shuffled for the two scans.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,14 +35,64 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     return text.withColumn("line_text", lines).withColumn("line_id", F.monotonically_increasing_id())
 
 
-@stored
 def join_spanning_lines(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """One row per record: the text of all its lines, under the ids of the first.
 
-    `lines` is the stored result of `numbered_lines`, with the `file_id` and `split_start` of each. A quote that is
-    never closed, or not within `max_record_bytes`, is taken for a mistake. The lines that it covers then stay apart, so
-    that each can still be loaded or set aside.
+    `lines` is the result of `numbered_lines`, with the `file_id` and `split_start` of each, and is read once. A quote
+    that is never closed, or not within `max_record_bytes`, is taken for a mistake. The lines that it covers then stay
+    apart, so that each can still be loaded or set aside.
     """
+    columns = lines.select(*_LINE, F.lit(True).alias("is_record")).schema
+    join = partial(_join_in_place, max_record_bytes=max_record_bytes)
+    rows = materialize(_with_effects(lines.select(_LINE)).mapInArrow(join, columns))
+    undecided = rows.where(~F.col("is_record")).select(_LINE)
+    return rows.where("is_record").select(_LINE).union(_join_by_scans(undecided, max_record_bytes))
+
+
+def _join_in_place(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join the lines that make a sound record however their split began, as a row that `is_record`; keep the others.
+
+    Such a record begins and ends outside of quotes, so the other lines read the same without it.
+    """
+    closed_at = None
+    for batch in filter(len, batches):
+        ids, opens, stays = (batch[name].to_numpy(zero_copy_only=False) for name in ("line_id", "opens", "stays"))
+        same_split = [pc.equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False) for name in _SPLIT]
+        resumes = closed_at == (*(batch[name][0].as_py() for name in _SPLIT), ids[0] - 1)
+        follows = np.r_[resumes, np.all([np.diff(ids) == 1, *same_split], axis=0)]
+        ends_closed = _ends_closed(opens, stays, follows)
+        closed_at = (*(batch[name][-1].as_py() for name in _SPLIT), ids[-1]) if ends_closed[-1] else None
+
+        after_closed = np.r_[True, ends_closed[:-1]]
+        is_first = after_closed | ~follows
+        firsts = np.flatnonzero(is_first)
+        n_lines = np.diff(firsts, append=len(batch))
+        n_bytes = np.add.reduceat(pc.binary_length(batch["line_text"]).to_numpy(), firsts, dtype=np.int64)
+        is_sound = (after_closed & follows)[firsts] & ends_closed[firsts + n_lines - 1] & (n_bytes <= max_record_bytes)
+        in_record = np.repeat(is_sound, n_lines)
+
+        starts, text = np.flatnonzero(is_first | ~in_record), batch["line_text"]
+        parts = pa.ListArray.from_arrays(np.r_[starts, len(batch)].astype(np.int32), text)
+        rows = batch.select([*_SPLIT, "line_id"]).take(starts)
+        rows = rows.append_column("line_text", pc.binary_join(parts, pa.scalar("", text.type)))
+        yield rows.append_column("is_record", pa.array(in_record[starts]))
+
+
+def _ends_closed(opens: np.ndarray, stays: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Whether each line is certain to end outside of quotes.
+
+    A line that `follows` begins as the one before it ended, or outside if it is the very first. Others begin anyhow.
+    """
+    numbers, resets = np.arange(1, len(opens) + 1), opens == stays
+    last_reset, last_gap = (np.maximum.accumulate(numbers * marked) for marked in (resets, ~follows))
+    is_odd = np.logical_xor.accumulate(opens & ~stays)
+    at_last_reset = np.r_[False, opens != is_odd][last_reset]
+    return (last_reset >= last_gap) & (at_last_reset == is_odd)
+
+
+@stored
+def _join_by_scans(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The records of stored lines, from one scan over each file's splits and one inside each split."""
     by_file = Window.partitionBy("file_id").orderBy("split_start")
     scanned = _scan(_split_effects(lines), by_file, F.lit(False))
     is_plain = ~F.col("begins_open") & ~F.col("has_opening")

@@ -9,6 +9,7 @@ import pytest
 from tallyframe.plans.raw_files import load_confirmed_cases
 from tallyframe.schemas import TEXT, schema
 from tallyframe.session import preferring
+from tallyframe.sources import csv_records
 from tallyframe.sources.csv_lines import RawCsv
 from tallyframe.sources.csv_records import join_spanning_lines
 from tests.builders import january, values
@@ -51,6 +52,21 @@ def test_a_quote_that_is_closed_never_or_far_too_late_swallows_no_lines(spark, l
     ]
 
 
+def test_only_the_lines_around_a_cut_are_shuffled(spark, monkeypatch):
+    shuffled, pieces = [], csv_records._pieces
+    monkeypatch.setattr(csv_records, "_pieces", lambda lines: shuffled.append(lines.count()) or pieces(lines))
+    records = [f'{number},"a,\nb,\nc"' if number % 3 else "plain" for number in range(3_000)]
+    assert joined(spark, ["\n".join(records)], 1_000) == [records]
+    assert sum(shuffled) < 200
+
+
+@pytest.mark.parametrize("lines_per_batch", [1, 7])
+def test_records_do_not_depend_on_the_batches_that_a_task_reads(spark, lines_per_batch):
+    files = ["".join(random.Random(seed).choices('a,"\n', k=300)) + '\nx"' for seed in range(30)]
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_batch)}):
+        assert joined(spark, files, 30) == list(map(records_by_python, files))
+
+
 @pytest.mark.parametrize(("by_url", "split_bytes"), [(False, 170), (False, 1 << 20), (True, 333)])
 def test_fields_keep_every_character_however_their_files_are_split(spark, tmp_path, by_url, split_bytes):
     chance, signs = random.Random(split_bytes), ["é", "word", " ", ",", '"', "\n", "\r\n", "\r"]
