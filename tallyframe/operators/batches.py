@@ -10,19 +10,24 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tallyframe.operators.panel import Panel
 
+# A fit needs many times the memory of its series, and by default Spark sends 10,000 of them at once.
+SERIES_PER_FIT = 500
+
 
 def fit_series(panel: Panel, fit: Callable[[np.ndarray], pa.ListArray], result: StructType, number: str) -> DataFrame:
     """Replace every series, which must have no nulls, by any number of `result` rows, counted from 1 as `number`.
 
-    `fit` gets a batch of series as the rows of a matrix, and returns one list of structs for each.
+    `fit` gets up to `SERIES_PER_FIT` series as the rows of a matrix, and returns one list of structs for each.
     """
     keys = panel.frame.drop("series").schema
     length = len(panel.days)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = batch["series"].flatten().to_numpy().astype(float).reshape(len(batch), length)
-            yield batch.drop_columns("series").append_column("results", fit(matrix))
+            for start in range(0, len(batch), SERIES_PER_FIT):
+                part = batch.slice(start, SERIES_PER_FIT)
+                matrix = part["series"].flatten().to_numpy().astype(float).reshape(len(part), length)
+                yield part.drop_columns("series").append_column("results", fit(matrix))
 
     fitted = panel.frame.mapInArrow(fit_batches, StructType([*keys, StructField("results", ArrayType(result))]))
     rows = fitted.select(*keys.names, F.posexplode("results").alias("index", "result"))
