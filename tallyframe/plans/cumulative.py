@@ -24,7 +24,7 @@ from tallyframe.operators.splines import spline_trend
 from tallyframe.plans.defaults import RUN_TIME
 from tallyframe.plans.raw_files import read_wide_files
 from tallyframe.sources.data_sets import write_data_set
-from tallyframe.sources.report_tree import by_folder, publish_tree, tree_location
+from tallyframe.sources.report_tree import by_folder, in_folder_order, publish_tree, tree_location
 from tallyframe.sources.tables import METRICS, read_panels, read_wide
 from tallyframe.workspace import new_folder, temporary_copy
 
@@ -95,7 +95,7 @@ def spline_trends(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _totals_and_changes(filed: Panel) -> DataFrame:
-    rows, index = filed.rows("cum_confirmed"), F.col("index")
+    rows, index = filed.transform(in_folder_order).rows("cum_confirmed"), F.col("index")
     new_cases, new_deaths = (
         F.get(sums, index) - F.when(index == 0, 0).otherwise(F.get(sums, index - 1)) for sums in ("series", "deaths")
     )

@@ -18,7 +18,7 @@ from tallyframe.operators.smoothing import trend_rows
 from tallyframe.plans.defaults import CHART_CUTOFF, RUN_TIME
 from tallyframe.plans.raw_files import read_wide_files
 from tallyframe.sources.data_sets import publish
-from tallyframe.sources.report_tree import by_folder, publish_tree, stored_location, tree_location
+from tallyframe.sources.report_tree import by_folder, in_folder_order, publish_tree, stored_location, tree_location
 from tallyframe.sources.tables import read_panels
 from tallyframe.workspace import new_folder
 
@@ -116,5 +116,5 @@ def _publish_index(charts: DataFrame, output: str) -> DataFrame:
 
 
 def _filed_trends(totals: Mapping[str, Panel], cutoff: date) -> DataFrame:
-    rows = trend_rows(charted_series(totals, cutoff, by_folder(totals["cases"].frame)), "daily_new")
+    rows = trend_rows(in_folder_order(charted_series(totals, cutoff, by_folder(totals["cases"].frame))), "daily_new")
     return rows.select("metric", *JURISDICTION, "date", "daily_new", "trend", "folder")

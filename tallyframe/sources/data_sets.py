@@ -21,7 +21,7 @@ CSV_OPTIONS = {
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "nullValue": r"\N"}}
 
 # A folder costs the same however few bytes it gets, so a small write into many folders should still use every core.
-_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 def write_data_set(rows: DataFrame, output: str, name: str, *partition_by: str, file_format: str = "parquet") -> None:
@@ -51,7 +51,7 @@ def write_partitions(rows: DataFrame, path: str, partition: str) -> None:
 
 def _overwrite(rows: DataFrame, path: str, scope: str, partition_by: Sequence[str], file_format: str) -> None:
     writer = rows.write.format(file_format).options(partitionOverwriteMode=scope, **_FORMAT_OPTIONS[file_format])
-    with preferring(rows.sparkSession, _MANY_FOLDERS if partition_by else {}):
+    with preferring(rows.sparkSession, MANY_FOLDERS if partition_by else {}):
         writer.mode("overwrite").partitionBy(*partition_by).save(path)
 
 

@@ -18,6 +18,13 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """What the operating system calls `path`; None if it lies on a file system that only Spark can reach."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _resolve(spark, path)
@@ -45,6 +52,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder the unused path `target` on the same file system."""
+    system, location = _resolve(spark, source)
+    if exists(spark, target) or not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 class NewFolder:
     """A folder under a name that nothing else has. These are the only folders that the library ever removes."""
 

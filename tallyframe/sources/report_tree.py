@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from tallyframe.functions.labels import NATION, folder_name
 from tallyframe.operators.hierarchy import Gather
 from tallyframe.parallel import shuffle_partitions
-from tallyframe.sources.data_sets import publish
+from tallyframe.session import preferring
+from tallyframe.sources import filesystem
+from tallyframe.sources.data_sets import claim, read_data_set, write_data_set
+from tallyframe.sources.small_folders import write_folders
 
 SERIES_PER_FILE = 2_000
 
@@ -22,6 +25,7 @@ _TREE_PATH = ("level", "folder")
 _MOST_SPLIT_FOLDERS = 50_000
 # Folders differ widely in size. With a few tasks for every core, the cores still finish together.
 _TASKS_PER_PARTITION = 3
+_UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def tree_location() -> Column:
@@ -53,13 +57,42 @@ def by_folder(places: DataFrame, series_per_file: int = SERIES_PER_FILE) -> Gath
     return gather
 
 
+def in_folder_order(filed: DataFrame) -> DataFrame:
+    """Bring each folder's rows together within their task. Like the shuffle, this is best done to packed series."""
+    return filed.sortWithinPartitions(*_TREE_PATH)
+
+
 def publish_tree(rows: DataFrame, output: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Write rows that have `level` and `state` as a folder tree, and return them as read back.
 
-    Rows that went through `by_folder` are not shuffled again.
+    Rows that went through `by_folder` must also be `in_folder_order`, and are not shuffled again.
     """
-    filed = rows if "folder" in rows.columns else rows.withColumn("folder", _folder()).hint("rebalance", *_TREE_PATH)
-    return publish(filed.drop("part"), output, name, *_TREE_PATH, file_format=file_format).drop("folder")
+    spark = rows.sparkSession
+    if "folder" not in rows.columns:
+        rows = in_folder_order(rows.withColumn("folder", _folder()).hint("rebalance", *_TREE_PATH))
+    filed = rows.drop("part")
+    if file_format == "parquet" and filesystem.mounted_path(spark, output):
+        _write_mounted(filed, output, name)
+    else:
+        write_data_set(filed, output, name, *_TREE_PATH, file_format=file_format)
+    return read_data_set(spark, f"{output}/{name}", filed.schema, file_format).drop("folder")
+
+
+def _write_mounted(filed: DataFrame, output: str, name: str) -> None:
+    """Draft the tree beside its place. The nation's rows then open the new edition, and the other levels move in."""
+    spark = filed.sparkSession
+    path, draft = claim(spark, output, name), filesystem.NewFolder(spark, output, "_draft-")
+    try:
+        write_folders(filed, filesystem.mounted_path(spark, draft.path), _TREE_PATH)
+        nation = read_data_set(spark, f"{draft.path}/level=nation", filed.drop("level").schema)
+        with preferring(spark, _UNFINISHED):
+            write_data_set(nation.withColumn("level", F.lit("nation")), output, name, *_TREE_PATH)
+        for level in filesystem.list_names(spark, draft.path):
+            if level != "level=nation":
+                filesystem.move(spark, f"{draft.path}/{level}", f"{path}/{level}")
+        filesystem.touch(spark, f"{path}/_SUCCESS")
+    finally:
+        draft.remove()
 
 
 def _folder() -> Column:
