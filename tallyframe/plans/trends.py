@@ -72,9 +72,13 @@ def chart_data_index(
     tree = publish_tree(_filed_trends(totals, cutoff), output, "daily_trends")
     index = _publish_index(_daily_chart_index(totals, run_time), output)
     chart = ["metric", *JURISDICTION]
-    figures = tree.groupBy(*chart, stored_location().alias("location")).agg(
+    # A path is taken apart once for each chart in its file, not for each row.
+    per_file = tree.groupBy(*chart, F.col("_metadata.file_path").alias("file_path")).agg(
         F.count("*").alias("n_points"), F.sum("daily_new").alias("total"), F.max("daily_new").alias("peak")
     )
+    figures = per_file.groupBy(*chart, stored_location("file_path").alias("location")).agg(
+        F.sum("n_points").alias("n_points"), F.sum("total").alias("total"), F.max("peak").alias("peak")
+    )
     followed = join_null_safe(index.select(*chart, "output_name", "location"), figures, [*chart, "location"], "left")
     return followed.fillna({"n_points": 0})
 

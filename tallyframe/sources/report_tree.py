@@ -33,9 +33,9 @@ def tree_location() -> Column:
     return F.format_string("level=%s/folder=%s", "level", _folder())
 
 
-def stored_location() -> Column:
-    """The relative path of the folder that a row of a written tree is read from."""
-    return F.regexp_extract("_metadata.file_path", r"(level=[^/]+/folder=[^/]+)/[^/]+$", 1)
+def stored_location(file_path: str) -> Column:
+    """The relative path of the folder of a written tree in which the file named by the column `file_path` lies."""
+    return F.regexp_extract(file_path, r"(level=[^/]+/folder=[^/]+)/[^/]+$", 1)
 
 
 def by_folder(places: DataFrame, series_per_file: int = SERIES_PER_FILE) -> Gather:

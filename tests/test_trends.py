@@ -191,6 +191,12 @@ def test_the_index_leads_from_every_chart_to_its_series_whatever_the_names(spark
     assert values(spark.read.parquet(f"{tmp_path}/out/index"), "location") == values(index, "location")
 
 
+def test_the_index_takes_paths_apart_only_after_adding_up_their_rows(spark, tables):
+    plan = trends.chart_data_index(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    per_row = plan.rpartition("Aggregate")[2].partition("\n")[2]
+    assert "file_path" in per_row and "regexp_extract" not in per_row
+
+
 def test_only_large_folders_are_split_over_several_tasks(spark):
     places = spark.range(300).selectExpr("string(greatest(id, 199)) AS state", "string(id) AS county")
     parts = by_folder(places, series_per_file=50)(roll_up(places)).select("level", "folder", "part").distinct()
